@@ -2,14 +2,16 @@
 
 The statements lie in ``sql`` folders beside the jobs. They are a second, independent account of the
 rules, which the tests compare with Spark's results. A statement may read the input tables and, by
-file name, any other statement.
+file name, any other statement. Where it writes ``@name``, that statement's text is pasted in, which
+applies its rules to whatever the surrounding WITH clause has put in place of its inputs.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_READ = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_PASTED = re.compile(r"@(\w+)")
 
 
 @cache
@@ -24,10 +26,15 @@ def plain_sql(name: str) -> str:
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        for table in _TABLE_NAME.findall(statements()[step]):
+        text = _expanded(step)
+        for table in _READ.findall(text):
             if table in statements() and table not in steps:
                 add(table)
-        steps[step] = f"{step} AS (\n{statements()[step]})"
+        steps[step] = f"{step} AS (\n{text})"
 
     add(name)
     return "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM {name}"
+
+
+def _expanded(name: str) -> str:
+    return _PASTED.sub(lambda mention: "\n" + _expanded(mention[1]), statements()[name])

@@ -111,6 +111,12 @@ def product_dimension(silver: Tables) -> DataFrame:
     return number_rows(product_attributes(silver), ascending(*_PRODUCT_ORDER), "product_key")
 
 
+def dimensions(silver: Tables) -> tuple[DataFrame, DataFrame]:
+    """The product and the customer dimension, built side by side."""
+    builds = [partial(product_dimension, silver), partial(customer_dimension, silver)]
+    return tuple(run_together(silver[CUSTOMERS].sparkSession, builds))
+
+
 def link_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Cleaned sales lines under their business names, with the surrogate keys they match.
 

@@ -1,10 +1,10 @@
 SELECT file_name, line_no,
-    fields[1]::BIGINT AS cst_id,
+    TRY_CAST(fields[1] AS BIGINT) AS cst_id,
     fields[2] AS cst_key,
     fields[3] AS cst_firstname,
     fields[4] AS cst_lastname,
     fields[5] AS cst_marital_status,
     fields[6] AS cst_gndr,
-    fields[7]::DATE AS cst_create_date
+    TRY_CAST(fields[7] AS DATE) AS cst_create_date
 FROM sound_records
 WHERE target_table = 'crm_cust_info'

@@ -45,7 +45,7 @@ class FileSystem:
 
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new, uniquely named folder that is removed when the application ends."""
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        folder = self.qualify(f"{parent}/starloom-{prefix}-{uuid4().hex}")
         self._files.mkdirs(self._path(folder))
         self._files.deleteOnExit(self._path(folder))
         return folder

@@ -1,7 +1,6 @@
 """Scratch space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,8 @@ from starloom.sources.filesystem import FileSystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; only local mode may go without one."""
@@ -25,8 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused folder that lasts until the application ends."""
-    parent = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
-    return f"{parent}/{label}-{uuid4().hex}"
+    owner = application, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    if owner not in _application_folders:
+        files = FileSystem(spark, parent)
+        _application_folders[owner] = files.create_temporary_folder(parent, application)
+    return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,9 +43,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@cache
-def _application_folder(application: str, parent: str) -> str:
-    files = FileSystem(SparkSession.active(), parent)
-    return files.create_temporary_folder(files.qualify(parent), f"starloom-{application}")

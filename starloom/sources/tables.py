@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.schemas import BRONZE, INPUTS, Columns, Tables, ddl
+from starloom.schemas import BRONZE, DELIVERIES, INPUTS, Columns, Tables, ddl
 
 # The moment that jobs take as "now" unless told otherwise, so that a rerun gives the same rows.
 LOAD_TIME = datetime(2025, 1, 1)
@@ -37,6 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[table])).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_with_deliveries(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A CRM table followed by its later deliveries; ``received_at`` is null for extracted rows."""
+    extracted, delivered = (read_table(spark, data_dir, t) for t in (table, DELIVERIES[table]))
+    return extracted.unionByName(delivered, allowMissingColumns=True)
+
+
 def read_bronze(spark: SparkSession, data_dir: str) -> Tables:
     """The six raw tables of a folder."""
     return LazyTables(BRONZE, lambda table: read_table(spark, data_dir, table))
