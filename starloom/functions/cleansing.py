@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +17,14 @@ def trim_text(text: Column) -> Column:
     return F.trim(text)
 
 
+def upper_ascii(text: Column | str) -> Column:
+    """Put the ASCII letters in upper case and leave every other character as written."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def decode(code: Column, labels: Spellings, default: str = UNKNOWN) -> Column:
     """The label that lists ``code`` among its upper-case spellings, ignoring case and padding."""
-    return F.coalesce(_label(F.upper(F.trim(code)), labels), F.lit(default))
+    return F.coalesce(_label(upper_ascii(F.trim(code)), labels), F.lit(default))
 
 
 def canonicalize(text: Column, aliases: Spellings, blank: str = UNKNOWN) -> Column:

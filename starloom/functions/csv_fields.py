@@ -5,6 +5,8 @@ field as null. Here commas separate fields, double quotes protect commas and lin
 inside quotes stand for one, and only an unquoted empty field is null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ _QUOTED_SECTION = r'"((?:[^"]++|"")*+)"'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
+# The usual spellings of each type, which are valid whatever their digits.
+_PLAIN_VALUE = {
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    "date": "[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
+
 
 def has_open_quote(text: Column) -> Column:
     """Whether a text holds an odd number of double quotes."""
@@ -38,6 +47,12 @@ def field_value(field: Column, kind: str) -> Column:
     return F.when(field != "", F.replace(field, F.lit('"')).try_cast(kind))
 
 
+def plain_record_pattern(kinds: Iterable[str], max_text_length: int) -> str:
+    """A pattern that matches most valid records and no bad one, far faster than judging them."""
+    text = f'"[^"]{{0,{max_text_length}}}+"|[^,"]{{1,{max_text_length}}}+'
+    return r"\A" + ",".join(f"(?:{_PLAIN_VALUE.get(kind, text)})?+" for kind in kinds) + r"\r?\z"
+
+
 def record_fault(record: Column, kinds: Column, max_text_length: int) -> Column:
     """The first of ``FAULTS`` that applies to a record, or null; ``kinds`` lists its types."""
 

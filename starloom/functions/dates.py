@@ -5,33 +5,42 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def has_eight_characters(number: Column) -> Column:
+# Arithmetic is several times faster than formatting the number and parsing the text.
+_EIGHT_CHARACTERS = "{n} >= 10000000 AND {n} <= 99999999 OR {n} >= -9999999 AND {n} <= -1000000"
+_AS_DATE = "make_date({n} div 10000, {n} div 100 % 100, {n} % 100)"
+
+# Either a day that every year has, or 29 February of a leap year.
+_ON_CALENDAR = """
+    {n} >= 10000000 AND {n} <= 99999999 AND {n} % 10000 < 1300 AND {n} % 100 > 0 AND (
+        {n} % 100
+            <= get(array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31), {n} div 100 % 100)
+        OR {n} % 40000 = 229 AND {n} % 1000000 != 229
+        OR {n} % 4000000 = 229
+    )
+"""
+
+
+def has_eight_characters(column: str) -> Column:
     """Whether an integer's decimal text, counting a minus sign, is as long as yyyymmdd."""
-    return number.between(10_000_000, 99_999_999) | number.between(-9_999_999, -1_000_000)
+    return F.expr(_EIGHT_CHARACTERS.format(n=column))
 
 
-def int_to_date(number: Column, strict: bool = False) -> Column:
+def int_to_date(column: str, strict: bool = False) -> Column:
     """Read a yyyymmdd integer as a date; a number of another length gives null.
 
     An eight-character number that is no calendar date gives null too, or fails the job if
-    ``strict``. Arithmetic does the work, which is much cheaper than formatting and parsing text.
+    ``strict``.
     """
-    year, month_and_day = (number / 10_000).cast("int"), number % 10_000
-    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    month, day = (month_and_day / 100).cast("int"), number % 100
-    longest = F.get(F.expr("array(0, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"), month)
-    on_calendar = day.between(1, longest) & ((month_and_day != 229) | leap)
-    parsed = F.when(year.between(1000, 9999) & on_calendar, F.make_date(year, month, day))
+    parsed = F.when(F.expr(_ON_CALENDAR.format(n=column)), F.expr(_AS_DATE.format(n=column)))
     if strict:
-        complaint = F.concat(F.lit("not a calendar date: "), number.cast("string"))
-        return parsed.when(has_eight_characters(number), F.raise_error(complaint))
+        complaint = F.concat(F.lit("not a calendar date: "), F.col(column).cast("string"))
+        return parsed.when(has_eight_characters(column), F.raise_error(complaint))
     return parsed
 
 
-def is_impossible_date(number: Column) -> Column:
-    """Whether a number is as long as yyyymmdd but names no day. Never null."""
-    return number.isNotNull() & has_eight_characters(number) & int_to_date(number).isNull()
+def is_impossible_date(column: str) -> Column:
+    """Whether a number is as long as yyyymmdd but names no day."""
+    return has_eight_characters(column) & ~F.expr(_ON_CALENDAR.format(n=column))
 
 
 def month_of(day: Column | str) -> Column:

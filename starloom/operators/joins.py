@@ -9,6 +9,7 @@ is called, so a side that is costly to compute should be stored first.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,10 @@ _KEY_SAMPLE = 0.01
 _SLICES_PER_PARTITION = 4
 _BYTES_PER_FIELD = 8
 
+# A hot key is joined on a grid, with one cell per pair of a row slice and a table slice.
+_GRID_SIZE = ["_row_slices", "_table_slices"]
+_GRID_CELL = ["_row_slice", "_table_slice"]
+
 
 def lookup(
     rows: DataFrame,
@@ -47,20 +52,21 @@ def enrich(rows: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
     return enriched
 
 
-def if_small(table: DataFrame) -> DataFrame | None:
-    """``table`` in a form that Spark will broadcast, or None if it is too large for that.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is small enough to be looked up without shuffling the other side."""
+    return _planner_broadcasts(table) or _measured_bytes(table) <= _limits(table)[1]
 
-    A table within Spark's own threshold is left to the planner; any other is measured. A session
-    that switches automatic broadcasts off gets none from here either.
-    """
+
+def _limits(table: DataFrame) -> tuple[int, int]:
+    """The largest estimated and the largest measured size to broadcast; -1 if switched off."""
     spark = table.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return None
-    limit = broadcast_bytes(spark)
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= min(threshold, limit):
-        return table
-    return F.broadcast(table) if _measured_bytes(table) <= limit else None
+    estimated = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated, broadcast_bytes(spark) if estimated >= 0 else -1
+
+
+def _planner_broadcasts(table: DataFrame) -> bool:
+    """Whether Spark's own size check passes, which saves the job that measuring takes."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _limits(table)[0]
 
 
 def _measured_bytes(table: DataFrame) -> int:
@@ -80,24 +86,43 @@ def _lookup(
     key_source: DataFrame,
 ) -> DataFrame:
     table = table.where(~any_missing(*keys))
-    small = if_small(table)
-    if small is not None:
-        return _join(rows, small, keys, how, also)
+    join = partial(_join, how=how, also=also)
+    if _planner_broadcasts(table):
+        return join(rows, table, keys)
+    size = _measured_bytes(table)
+    if size <= _limits(table)[1]:
+        return join(rows, table, keys, hint="broadcast")
+
+    # Hashing a partition of the table, where it fits, spares the other side its sort.
+    if size <= broadcast_bytes(rows.sparkSession) * shuffle_partitions(rows.sparkSession):
+        join = partial(join, hint="shuffle_hash")
     # A row can meet several slices of the table only where each of its matches is a result.
     may_split_table = how == "inner" or (how == "left" and also is None)
     hot = _hot_keys(key_source, table if may_split_table else table.limit(0), keys)
     if hot is None:
-        return _join(rows, table, keys, how, also)
-    return _sliced_join(rows, table, keys, how, also, hot)
+        return join(rows, table, keys)
+
+    left = _onto_grid(rows, hot, keys, own="_row", other="_table")
+    right = _onto_grid(table, hot, keys, own="_table", other="_row").drop(*_GRID_SIZE)
+    joined = join(left, right.withColumn("_matched", F.lit(True)), [*keys, *_GRID_CELL])
+    if how == "left":
+        # A key that is hot in the table has matches, so an empty cell is not a missing match.
+        joined = joined.where(F.isnotnull("_matched") | (F.col("_table_slices") == 1))
+    return joined.drop(*_GRID_SIZE, *_GRID_CELL, "_matched")
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType, also: Column | None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: JoinType,
+    also: Column | None,
+    hint: str | None = None,
 ) -> DataFrame:
     twins = {key: f"_twin_{key}" for key in keys}
-    match = all_of(F.col(key) == F.col(twin) for key, twin in twins.items())
-    condition = match if also is None else match & also
-    return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    match = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
+    table = (table.hint(hint) if hint else table).withColumnsRenamed(twins)
+    return rows.join(table, match if also is None else match & also, how).drop(*twins.values())
 
 
 def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -106,8 +131,7 @@ def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     A key is dominant if it outweighs a fixed share of its side, so there are at most a few per
     shuffle partition. The sample only steers how rows are spread and never changes the result.
     """
-    spark = rows.sparkSession
-    sides = ["_row_slices", "_table_slices"]
+    spark, sides = rows.sparkSession, _GRID_SIZE
     both = rows.select(*keys, F.lit(sides[0]).alias("_side")).union(
         table.select(*keys, F.lit(sides[1]))
     )
@@ -128,32 +152,13 @@ def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     return weights.withColumns(needed).where(F.greatest(*sides) > 1)
 
 
-def _sliced_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: JoinType,
-    also: Column | None,
-    hot: DataFrame,
-) -> DataFrame:
-    """Join on a grid: each side cuts a hot key into slices and repeats them along the other's."""
-    left = _onto_grid(rows, hot, keys, own="_row", other="_table")
-    right = _onto_grid(table, hot, keys, own="_table", other="_row")
-    cell = [*keys, "_row_slice", "_table_slice"]
-    right = right.drop("_row_slices", "_table_slices").withColumn("_matched", F.lit(True))
-    joined = _join(left, right, cell, how, also)
-    if how == "left":
-        # A key that is hot in the table has matches, so an empty cell is not a missing match.
-        joined = joined.where(F.col("_matched").isNotNull() | (F.col("_table_slices") == 1))
-    return joined.drop("_row_slice", "_table_slice", "_row_slices", "_table_slices", "_matched")
-
-
 def _onto_grid(
     side: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str
 ) -> DataFrame:
+    """Cut each hot key into this side's slices, and repeat them along the other side's."""
     twins = {key: f"_hot_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("_row_slices", "_table_slices")}
+    at_least_one = {name: F.greatest(name, F.lit(1)) for name in _GRID_SIZE}
     # The input partition is a salt that parts even identical rows, and a retried task repeats it.
     return (
         side.join(F.broadcast(hot.withColumnsRenamed(twins)), same_key, "left")

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import enrich, if_small
+from starloom.operators.joins import enrich, fits_broadcast
 from starloom.sources.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def flag_orphans(child: DataFrame, flags: Mapping[str, tuple[str, DataFrame]]) -
     lookups, verdicts = [], {}
     for flag, (key, parent) in flags.items():
         known = parent.toDF(key)
-        if if_small(known) is not None:
+        if fits_broadcast(known):
             listed, listed_is_orphan = known.distinct(), False
         else:
             missing = child.select(key).distinct().join(known.distinct(), key, "anti")

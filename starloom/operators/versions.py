@@ -8,12 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.ordering import (
-    Preference,
-    ascending,
-    most_preferred,
-    prefer_latest_date,
-)
+from starloom.functions.ordering import Preference, ascending, most_preferred, prefer_latest_date
 from starloom.functions.predicates import holds
 from starloom.operators.joins import lookup
 from starloom.session import shuffle_partitions

@@ -11,13 +11,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.cleansing import UNKNOWN
+from starloom.functions.cleansing import UNKNOWN, upper_ascii
 from starloom.functions.ordering import prefer_latest_date
 from starloom.functions.predicates import any_missing
 from starloom.operators.components import with_component
 from starloom.operators.joins import lookup
 from starloom.operators.similarity import one_edit_pairs
-from starloom.plans.identity.matching import fold_case, full_name, loose_number
+from starloom.plans.identity.matching import full_name, loose_number
 from starloom.sources.scratch import materialize
 
 # The best name agreement counts, and some is required: birth date and country are looked up by
@@ -64,11 +64,11 @@ def with_golden_id(customers: DataFrame) -> DataFrame:
         "customer_id",
         full_name().alias("same_name"),
         full_name().alias("similar_name"),
-        fold_case(_known("first_name")).alias("same_first_name"),
-        fold_case(_known("last_name")).alias("same_last_name"),
+        upper_ascii(_known("first_name")).alias("same_first_name"),
+        upper_ascii(_known("last_name")).alias("same_last_name"),
         _known("birthdate").alias("birthdate"),
         F.nullif(loose_number("customer_number"), F.lit("")).alias("number"),
-        fold_case(F.trim(_known("country"))).alias("country"),
+        upper_ascii(F.trim(_known("country"))).alias("country"),
     )
     # Only the last field, the country, is free text, so joining the fields is unambiguous.
     entries = [

@@ -28,3 +28,9 @@ def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged record per person, matched on name, number, birth date and country."""
     customers = customer_attributes(read_silver(spark, data_dir))
     return golden.golden_records(golden.with_golden_id(customers))
+
+
+def customer_golden_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The golden record that each customer id belongs to, for rolling sales up by person."""
+    customers = customer_attributes(read_silver(spark, data_dir))
+    return golden.with_golden_id(customers).select("customer_id", "golden_id").distinct()

@@ -1,10 +1,9 @@
 """Links between customers by loosely written numbers, shared numbers and nearly equal names."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.cleansing import upper_ascii
 from starloom.operators.components import star_links, with_component
 from starloom.operators.joins import lookup
 from starloom.operators.similarity import one_edit_pairs
@@ -18,19 +17,14 @@ from starloom.sources.scratch import materialize
 
 def loose_number(number: str) -> Column:
     """A customer number reduced to its ASCII letters and digits, upper case, without prefixes."""
-    bare = F.upper(F.regexp_replace(number, "[^A-Za-z0-9]+", ""))
+    bare = upper_ascii(F.regexp_replace(number, "[^A-Za-z0-9]+", ""))
     return F.regexp_replace(bare, rf"\A(?:{ERP_ID_PREFIX})++", "")
 
 
-def fold_case(name: Column | str) -> Column:
-    """A name with its ASCII letters in lower case and everything else as written."""
-    return F.translate(name, ascii_uppercase, ascii_lowercase)
-
-
 def full_name() -> Column:
-    """A dimension row's first and last name, case folded; null unless it has both."""
+    """A dimension row's first and last name, in ASCII upper case; null unless it has both."""
     complete = (F.col("first_name") != "") & (F.col("last_name") != "")
-    return F.when(complete, fold_case(F.concat_ws(" ", "first_name", "last_name")))
+    return F.when(complete, upper_ascii(F.concat_ws(" ", "first_name", "last_name")))
 
 
 def recover_erp_keys(silver: Tables) -> DataFrame:
@@ -90,7 +84,8 @@ def clusters_by_number(records: DataFrame) -> DataFrame:
     identified = records.where(F.isnotnull("cst_id"))
     numbers = identified.select("cst_id", F.trim("cst_key").alias("number"))
     links = star_links(numbers.where(F.col("number") != ""), ["number"], "cst_id")
-    clustered = with_component(identified.select("cst_id").distinct(), "cst_id", links, "cluster_id")
+    ids = identified.select("cst_id").distinct()
+    clustered = with_component(ids, "cst_id", links, "cluster_id")
     joined = clustered.where(F.col("cst_id") != F.col("cluster_id"))
     others = joined.groupBy("cluster_id").agg(F.count("*").alias("others"))
     return lookup(clustered, materialize(others), ["cluster_id"]).select(

@@ -15,11 +15,10 @@ def customer_versions(records: DataFrame) -> DataFrame:
     A record that changes nothing after cleaning starts no version. Records are first reduced to
     one per id and day, so the windows see groups that the calendar bounds.
     """
-    dated = records.withColumnRenamed("cst_create_date", "valid_from")
     keys = ["cst_id", "valid_from"]
-    daily = best_per_key(
-        dated.select(*keys, *CUSTOMER_TIES).dropna(subset=keys), keys, prefer_smallest(*CUSTOMER_TIES)
-    ).withColumns(customer_rules())
+    renamed = records.withColumnRenamed("cst_create_date", "valid_from")
+    dated = renamed.select(*keys, *CUSTOMER_TIES).dropna(subset=keys)
+    daily = best_per_key(dated, keys, prefer_smallest(*CUSTOMER_TIES)).withColumns(customer_rules())
     in_time = Window.partitionBy("cst_id").orderBy("valid_from")
     values = F.struct(*CUSTOMER_TIES)
     compared = daily.withColumn("repeats", values.eqNullSafe(F.lag(values).over(in_time)))

@@ -9,7 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.csv_fields import field_value, record_fault, split_fields
+from starloom.functions.csv_fields import (
+    field_value,
+    plain_record_pattern,
+    record_fault,
+    split_fields,
+)
+from starloom.functions.predicates import any_of
+from starloom.operators.filtering import where_computed
 from starloom.operators.joins import lookup
 from starloom.schemas import BRONZE, LINEAGE, MAX_TEXT_LENGTH, Tables
 from starloom.session import run_together
@@ -29,12 +36,12 @@ WHOLE_TABLE = ("target_table",)
 def judge_records(records: DataFrame) -> DataFrame:
     """The data records of known tables, each with a ``reason`` that is null if it is valid."""
     wanted = _is_data() & F.col("target_table").isin(*BRONZE)
-    return records.where(wanted).withColumn("reason", _fault())
+    return records.where(wanted).withColumn("reason", _fault(list(BRONZE)))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that break their table's declared schema, with the reason."""
-    return judge_records(records).where(F.isnotnull("reason"))
+    return where_computed(judge_records(records), F.isnotnull("reason"))
 
 
 def parse_records(valid: DataFrame, table: str) -> DataFrame:
@@ -62,7 +69,7 @@ def load_bronze(
     """
     records = records.where(F.col("target_table").isin(*tables))
     with layer.change() as draft:
-        draft.replace(LOAD_REPORT, _file_report(records, fails))
+        draft.replace(LOAD_REPORT, _file_report(records, tables, fails))
         report = draft.read(LOAD_REPORT)
         failed = report.where(F.col("status") == "failed").select(*WHOLE_FILE)
         sound = lookup(records.where(_is_data()), failed, WHOLE_FILE, "anti")
@@ -85,9 +92,9 @@ def stored_bronze(release: Release) -> Tables:
     return LazyTables(BRONZE, lambda table: release.read(table).select(*BRONZE[table]))
 
 
-def _file_report(records: DataFrame, fails: Sequence[str]) -> DataFrame:
-    files = records.select(*WHOLE_FILE, "line_no", F.when(_is_data(), _fault()).alias("reason"))
-    files = files.groupBy(*WHOLE_FILE).agg(
+def _file_report(records: DataFrame, tables: Sequence[str], fails: Sequence[str]) -> DataFrame:
+    judged = records.withColumn("reason", F.when(_is_data(), _fault(tables)))
+    files = judged.groupBy(*WHOLE_FILE).agg(
         F.count_if(_is_data()).alias("records"), F.count("reason").alias("bad_records")
     )
     failed = F.col("bad_records") > 0
@@ -107,7 +114,11 @@ def _is_data() -> Column:
     return F.col("line_no") != 1
 
 
-def _fault() -> Column:
-    entries = (x for table, columns in BRONZE.items() for x in (table, list(columns.values())))
-    kinds = F.try_element_at(F.create_map(*map(F.lit, entries)), F.col("target_table"))
-    return record_fault(F.col("line_text"), kinds, MAX_TEXT_LENGTH)
+def _fault(tables: Sequence[str]) -> Column:
+    target, record = F.col("target_table"), F.col("line_text")
+    plain, kinds = [], []
+    for table in tables:
+        is_target, declared = target == table, BRONZE[table].values()
+        plain.append(is_target & record.rlike(plain_record_pattern(declared, MAX_TEXT_LENGTH)))
+        kinds.append(F.when(is_target, F.split(F.lit(",".join(declared)), ",")))
+    return F.when(~any_of(plain), record_fault(record, F.coalesce(*kinds), MAX_TEXT_LENGTH))

@@ -76,7 +76,7 @@ def product_rules() -> Rules:
 def sales_rules() -> Rules:
     """Real dates, and an amount and a price that are each repaired from the raw values."""
     measures = [F.col(name) for name in SALES_MEASURES]
-    return {name: int_to_date(F.col(name)) for name in SALES_DATES} | {
+    return {name: int_to_date(name) for name in SALES_DATES} | {
         "sls_sales": cleansing.repair_amount(*measures),
         "sls_price": cleansing.repair_price(*measures),
     }
@@ -159,7 +159,7 @@ def with_load_time(rows: DataFrame, load_time: datetime) -> DataFrame:
 
 def impossible_sales_date() -> Column:
     """A raw sales line's first date that has eight characters but names no day; else null."""
-    return F.coalesce(*(F.when(is_impossible_date(F.col(d)), F.col(d)) for d in SALES_DATES))
+    return F.coalesce(*(F.when(is_impossible_date(d), F.col(d)) for d in SALES_DATES))
 
 
 def refresh_silver(

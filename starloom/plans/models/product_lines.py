@@ -7,7 +7,7 @@ and without retraining, the model learned from all other product numbers.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.cleansing import UNKNOWN
+from starloom.functions.cleansing import UNKNOWN, upper_ascii
 from starloom.operators.joins import lookup
 from starloom.plans.layers.silver import PRODUCT_LINES
 from starloom.sources.scratch import materialize
@@ -27,8 +27,9 @@ def predict_lines(products: DataFrame) -> DataFrame:
     )
     everywhere = [f"all_{index}" for index in range(len(PRODUCT_LINES))]
     at_home = [f"own_{index}" for index in range(len(PRODUCT_LINES))]
-    tallies = [F.count_if(F.col("product_line") == line) for line in PRODUCT_LINES]
-    own = materialize(clues.groupBy("family", "clue").agg(*tallies).toDF("family", "clue", *at_home))
+    label = F.col("product_line")
+    tallies = (F.count_if(label == line).alias(name) for line, name in zip(PRODUCT_LINES, at_home))
+    own = materialize(clues.groupBy("family", "clue").agg(*tallies))
     overall = own.groupBy("clue").sum(*at_home).toDF("clue", *everywhere)
     counted = lookup(lookup(clues, overall, ["clue"]), own, ["family", "clue"])
 
@@ -49,7 +50,7 @@ def predict_lines(products: DataFrame) -> DataFrame:
 
 
 def _clues() -> Column:
-    name = F.lower(F.coalesce("product_name", F.lit("")))
+    name = upper_ascii(F.coalesce("product_name", F.lit("")))
     words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0)
     others = F.array(
         F.lit(_ANY),

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.filtering import where_computed
 from starloom.plans.quality.silver_checks import implausible_day
 from starloom.sources.scratch import materialize
 
@@ -15,7 +16,7 @@ FIGURES = ["recency_days", "order_count", "sales_amount"]
 
 def buying_figures(sales: DataFrame, customers: DataFrame, today: date) -> DataFrame:
     """Days since the last order, orders and amount of each known customer with a paid line."""
-    paid = sales.where((F.col("sls_sales") > 0) & ~implausible_day("sls_order_dt", today))
+    paid = where_computed(sales, (F.col("sls_sales") > 0) & ~implausible_day("sls_order_dt", today))
     figures = paid.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
         F.datediff(F.lit(today), F.max("sls_order_dt")).alias("recency_days"),
         F.count_distinct("sls_ord_num").alias("order_count"),

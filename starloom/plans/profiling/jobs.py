@@ -12,7 +12,7 @@ from starloom.operators.statistics import describe_columns
 from starloom.plans.layers.gold import product_attributes
 from starloom.plans.layers.silver import read_silver
 from starloom.plans.profiling import profiles, sketches
-from starloom.schemas import SALES, SALES_MEASURES
+from starloom.schemas import DEMOGRAPHICS, LOCATIONS, SALES, SALES_MEASURES
 from starloom.sources.tables import TODAY, read_bronze, read_table
 from starloom.sources.warehouse import Warehouse
 
@@ -62,6 +62,21 @@ def profile_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.unmatched_keys(read_bronze(spark, data_dir), TODAY)
 
 
+def profile_unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales lines, in full, whose product or customer is certainly not in silver."""
+    return profiles.unmatched_rows(read_bronze(spark, data_dir), TODAY, [SALES])
+
+
+def profile_unmatched_erp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ERP rows, in full, whose aligned id is certainly no customer number in silver."""
+    return profiles.unmatched_rows(read_bronze(spark, data_dir), TODAY, [DEMOGRAPHICS, LOCATIONS])
+
+
+def profile_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales lines, in full, whose order number is missing or padded."""
+    return read_table(spark, data_dir, SALES).where(profiles.bad_order_number())
+
+
 def profile_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order dates that are not positive, malformed, out of range or too late."""
     return profiles.suspect_order_dates(read_bronze(spark, data_dir))
@@ -116,5 +131,5 @@ def approx_active_customers(
     """Store monthly sketches of buyers per product line, and estimate longer periods from them."""
     silver = read_silver(spark, data_dir)
     monthly = sketches.monthly_buyer_sketches(silver[SALES], product_attributes(silver))
-    stored = Warehouse(spark, output_dir).audit.replace(BUYER_SKETCHES, monthly)
+    stored = Warehouse(spark, output_dir).marts.replace(BUYER_SKETCHES, monthly)
     return sketches.buyers_per_period(stored)

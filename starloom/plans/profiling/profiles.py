@@ -19,7 +19,7 @@ from starloom.functions.predicates import (
     out_of_order,
     out_of_range,
 )
-from starloom.operators.membership import absence_is_certain, orphans
+from starloom.operators.membership import absence_is_certain, not_in, orphans
 from starloom.operators.numbering import number_rows, number_within
 from starloom.operators.stacking import count_per_label, stack, stack_labelled
 from starloom.operators.statistics import value_counts
@@ -175,12 +175,24 @@ def unmatched_keys(bronze: Tables, today: date) -> DataFrame:
     return stack_labelled("check_name", found)
 
 
+def unmatched_rows(bronze: Tables, today: date, tables: Collection[str]) -> DataFrame:
+    """The raw rows of the given tables, with keys aligned, that certainly have no parent."""
+    silver = clean(bronze, today)
+    found = {}
+    for name, (table, key, parent_table, parent_key) in FOREIGN_KEYS.items():
+        if table in tables:
+            aligned = cleaning_rules(table, today).get(key, F.col(key))
+            parent = silver[parent_table].select(parent_key)
+            found[name] = not_in(bronze[table].withColumn(key, aligned), key, parent)
+    return stack_labelled("check_name", found)
+
+
 def suspect_order_dates(bronze: Tables, bounds: tuple[int, int] = ORDER_DATE_BOUNDS) -> DataFrame:
     """Lines whose integer order date is not positive, malformed, out of bounds or too late."""
     ordered, shipped, due = SALES_DATES
     faults = {
         "nonpositive": F.col(ordered) <= 0,
-        "wrong_length": ~has_eight_characters(F.col(ordered)),
+        "wrong_length": ~has_eight_characters(ordered),
         "out_of_range": out_of_range(ordered, *bounds),
         "misordered": out_of_order(ordered, shipped, due),
     }

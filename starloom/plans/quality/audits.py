@@ -10,7 +10,7 @@ from starloom.functions.dates import month_of
 from starloom.functions.predicates import any_missing
 from starloom.operators.joins import enrich, lookup
 from starloom.operators.numbering import running_total
-from starloom.operators.stacking import stack_labelled
+from starloom.operators.stacking import stack, stack_labelled
 from starloom.operators.statistics import value_counts
 from starloom.plans.layers.gold import customer_attributes, product_attributes
 from starloom.plans.layers.silver import cleaning_rules, sales_rules, source_rows
@@ -61,28 +61,25 @@ def cleansing_impact(bronze: Tables, today: date) -> DataFrame:
 
     The cleaning rules are evaluated beside the raw values, so no join has to pair the rows.
     """
-    impacts = {}
-    for table, columns in BRONZE.items():
-        rules = cleaning_rules(table, today)
-        changing = [name for name in columns if name in rules]
-        effects = source_rows(table, bronze[table]).select(
-            *(_effect(name, rules[name]).alias(name) for name in changing)
+
+    def effects(table: str) -> DataFrame:
+        raw, rules = bronze[table], cleaning_rules(table, today)
+        changing = [name for name in raw.columns if name in rules]
+        judged = source_rows(table, raw).select(*(_effect(n, rules[n]).alias(n) for n in changing))
+        # A row that weighs nothing lists every column, also those of an empty table.
+        listed = raw.sparkSession.range(1, numPartitions=1).selectExpr(
+            *(f"string(NULL) AS {name}" for name in raw.columns), "0 AS row_count"
         )
-        counts = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                total("row_count").alias("rows_compared"),
-                *(
-                    total(F.when(effect == kind, F.col("row_count"))).alias(kind)
-                    for kind in ("filled", "blanked", "rewritten", "unchanged")
-                ),
-            )
-            for name in columns
-            for effect in [F.col(name) if name in changing else F.lit("unchanged")]
-        ]
-        summary = value_counts(effects, *changing).agg(F.array(*counts).alias("columns"))
-        impacts[table] = summary.select(F.inline("columns"))
-    return stack_labelled("table_name", impacts)
+        patterns = stack([value_counts(judged, *changing), listed])
+        return patterns.unpivot("row_count", raw.columns, "column_name", "effect")
+
+    cells = stack_labelled("table_name", {table: effects(table) for table in BRONZE})
+    effect, rows = F.coalesce("effect", F.lit("unchanged")), F.col("row_count")
+    kinds = ["filled", "blanked", "rewritten", "unchanged"]
+    return cells.groupBy("table_name", "column_name").agg(
+        total(rows).alias("rows_compared"),
+        *(total(F.when(effect == kind, rows)).alias(kind) for kind in kinds),
+    )
 
 
 def price_outliers(sales: DataFrame, factor: int = 5) -> DataFrame:
@@ -106,12 +103,10 @@ def price_outliers(sales: DataFrame, factor: int = 5) -> DataFrame:
 
 
 def _effect(name: str, cleaned: Column) -> Column:
+    """What cleaning does to a raw value; null if nothing."""
     raw = F.col(name)
     # A sales date that survives is the day its number spelled: a new type, not a new value.
-    differs = F.lit(False) if name in SALES_DATES else raw != cleaned
-    return (
-        F.when(cleaned.isNull(), F.when(raw.isNull(), "unchanged").otherwise("blanked"))
-        .when(raw.isNull(), "filled")
-        .when(differs, "rewritten")
-        .otherwise("unchanged")
-    )
+    if name in SALES_DATES:
+        return F.when(raw.isNotNull() & cleaned.isNull(), "blanked")
+    change = F.when(raw.isNull(), "filled").when(cleaned.isNull(), "blanked").otherwise("rewritten")
+    return F.when(~raw.eqNullSafe(cleaned), change)

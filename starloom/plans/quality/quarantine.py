@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.predicates import any_missing, measures_unusable, names_of_true
+from starloom.operators.filtering import where_computed
 from starloom.operators.membership import flag_orphans
 from starloom.plans.layers.silver import impossible_sales_date, sales_rules
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES_KEY, Tables
@@ -53,8 +54,8 @@ def load_with_quarantine(layer: Layer, raw_sales: DataFrame, silver: Tables) ->
     judged = with_reasons(raw_sales, silver)
     usable = F.col("reasons") == ""
     outputs = {
-        ACCEPTED: judged.where(usable).drop("reasons").withColumns(sales_rules()),
-        QUARANTINED: judged.where(~usable),
+        ACCEPTED: where_computed(judged, usable).drop("reasons").withColumns(sales_rules()),
+        QUARANTINED: where_computed(judged, ~usable),
     }
     with layer.change() as draft:
 

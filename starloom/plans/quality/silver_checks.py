@@ -19,6 +19,7 @@ from starloom.functions.predicates import (
     out_of_range,
 )
 from starloom.operators.checks import check_domain, check_key, check_overlap
+from starloom.operators.filtering import where_computed
 from starloom.operators.membership import absence_is_certain, flag_orphans, orphans
 from starloom.operators.stacking import count_per_label, stack
 from starloom.plans.layers.silver import (
@@ -174,7 +175,7 @@ def run_check(check: Check, silver: Tables) -> DataFrame:
     """The violations that one check finds."""
     rows = silver[check.table]
     if isinstance(check, RowCheck):
-        return rows.where(check.test(*check.columns))
+        return where_computed(rows, check.test(*check.columns))
     if isinstance(check, TableCheck):
         return check.find(rows)
     parent = silver[check.parent].select(check.parent_key)

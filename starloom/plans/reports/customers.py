@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number, month_of
+from starloom.operators.filtering import where_computed
 from starloom.operators.numbering import rank_descending
 from starloom.plans.quality.silver_checks import implausible_day
 from starloom.sources.scratch import materialize
@@ -31,7 +32,7 @@ def buying_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def cohort_retention(sales: DataFrame, customers: DataFrame, today: date) -> DataFrame:
     """Per month of first order, how many of its known customers order in each later month."""
     active = (
-        sales.where(~implausible_day("sls_order_dt", today))
+        where_computed(sales, ~implausible_day("sls_order_dt", today))
         .select(F.col("sls_cust_id").alias("cst_id"), month_of("sls_order_dt").alias("month"))
         .distinct()
         .join(customers, "cst_id", "semi")

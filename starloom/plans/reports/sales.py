@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import percentile_of_histogram, total
 from starloom.functions.dates import month_number, month_of
+from starloom.operators.filtering import where_computed
 
 # The dimensions of the cube, with the letters that spell a grouping.
 _CUBE = {"order_year": "y", "country": "c", "category": "p"}
@@ -88,7 +89,8 @@ def shipping_times(star: DataFrame) -> DataFrame:
 
     Lines are counted per number of days first, so the window holds a histogram and not the lines.
     """
-    shipped = star.where((F.col("ship_date") >= F.col("order_date")) & F.isnotnull("due_date"))
+    measurable = (F.col("ship_date") >= F.col("order_date")) & F.isnotnull("due_date")
+    shipped = where_computed(star, measurable)
     histogram = shipped.groupBy(
         "country",
         month_of("order_date").alias("order_month"),

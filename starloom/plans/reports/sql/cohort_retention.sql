@@ -4,7 +4,9 @@ WITH orders AS (
     FROM silver_sales SEMI JOIN silver_customers ON cst_id = sls_cust_id
     WHERE sls_order_dt BETWEEN DATE '1900-01-01' AND DATE '2025-01-01'
 ),
-cohorts AS (SELECT cohort_month, count(DISTINCT sls_cust_id) AS cohort_size FROM orders GROUP BY ALL)
+cohorts AS (
+    SELECT cohort_month, count(DISTINCT sls_cust_id) AS cohort_size FROM orders GROUP BY ALL
+)
 SELECT cohort_month, date_diff('month', cohort_month, sls_order_dt)::INTEGER AS months_since,
     count(DISTINCT sls_cust_id) AS active_customers, cohort_size,
     active_customers / cohort_size AS retention

@@ -10,6 +10,7 @@ import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,24 +93,39 @@ class Draft(Release):
         self.tables.setdefault(table, StoredTable(dict(rows.dtypes)))
         self.replace_partitions(table, (), rows)
 
-    def replace_partitions(self, table: str, partitions: Collection[str], rows: DataFrame) -> None:
-        """Empty the named partitions and add ``rows``. All other files stay as they are."""
+    def replace_partitions(
+        self,
+        table: str,
+        partitions: Collection[str],
+        rows: DataFrame,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Empty the named partitions and add ``rows``. All other files stay as they are.
+
+        ``kept`` are rows read from those partitions that are to remain. They are grouped by
+        partition already, so they are copied without a shuffle.
+        """
         stored = self.tables[table]
         emptied = set(stored.folders_of(partitions))
-        kept = [folder for folder in stored.folders if folder not in emptied]
-        self.tables[table] = replace(stored, folders=kept + self._write(table, rows))
+        others = [folder for folder in stored.folders if folder not in emptied]
+        self.tables[table] = replace(stored, folders=others + self._write(table, rows, kept))
 
-    def _write(self, table: str, rows: DataFrame) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, kept: DataFrame | None) -> list[str]:
         stored = self.tables[table]
         folder = f"{self.number:06d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table}/{folder}"
-        rows = conform(rows, stored.columns)
         if stored.partitioned_by is None:
-            rows.write.parquet(path)
+            conform(rows, stored.columns).write.parquet(path)
             return [folder]
+
+        def labelled(part: DataFrame) -> DataFrame:
+            return conform(part, stored.columns).withColumn(_PARTITION, self.partition_label(table))
+
         # Rebalancing gathers a small partition into one file and splits a dominant one.
-        labelled = rows.withColumn(_PARTITION, self.partition_label(table))
-        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        grouped = labelled(rows).hint("rebalance", _PARTITION)
+        if kept is not None:
+            grouped = grouped.union(labelled(kept))
+        grouped.write.partitionBy(_PARTITION).parquet(path)
         return [f"{folder}/{name}" for name in FileSystem(self.spark, path).names_in(path)]
 
 
@@ -117,11 +133,21 @@ class Layer:
     """The tables under one folder; a scratch folder if none is given."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        root = root or scratch_folder(spark, "layer")
-        self._files = FileSystem(spark, root)
         self.spark = spark
-        self.root = self._files.qualify(root)
-        self._releases = f"{self.root}/_releases"
+        self._location = root or scratch_folder(spark, "layer")
+
+    @cached_property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self._location)
+
+    @cached_property
+    def root(self) -> str:
+        """The layer's folder, as an absolute path with its scheme."""
+        return self._files.qualify(self._location)
+
+    @property
+    def _releases(self) -> str:
+        return f"{self.root}/_releases"
 
     def current(self) -> Release:
         """The latest release, found from the folder alone. A new layer is release 0 and empty."""
@@ -151,6 +177,23 @@ class Layer:
             draft.replace(table, rows, partitioned_by)
         return draft.read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier releases and failed changes, for a retention policy to remove.
+
+        Only meaningful while nothing writes to the layer.
+        """
+        tables = self.current().tables
+        used = {f"{name}/{folder}" for name, table in tables.items() for folder in table.folders}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in self._files.names_in(f"{self.root}/{parent}"):
+                if any(folder.startswith(f"{parent}{name}/") for folder in used):
+                    yield from unused_in(f"{parent}{name}/")
+                elif parent + name not in used:
+                    yield f"{self.root}/{parent}{name}"
+
+        return list(unused_in(""))
+
     def _publish(self, draft: Draft) -> None:
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         text = json.dumps({"number": draft.number, "notes": draft.notes, "tables": tables})

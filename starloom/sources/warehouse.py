@@ -11,6 +11,7 @@ from starloom.sources.layer import Draft, Layer, Release
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import empty_table_sql
 
+_LAYERS = ["bronze", "silver", "gold", "marts", "audit"]
 _DECLARED = {
     "bronze": {table: LINEAGE | columns for table, columns in BRONZE.items()},
     "silver": SILVER,
@@ -19,29 +20,27 @@ _DECLARED = {
 
 
 class Warehouse:
-    """Bronze, silver and gold under one folder.
+    """Bronze, silver and gold under one folder, with ``marts`` and ``audit`` beside them.
 
-    In the catalog the layers are the schemas ``<prefix>bronze``, ``<prefix>silver`` and
-    ``<prefix>gold``. Without a folder the warehouse lives in scratch space under a prefix of its
-    own, so that a trial never takes over the names of a real one.
+    Marts hold stored aggregates. Audit holds findings, rejects and failures, apart so that
+    reporting changes no other layer. In the catalog each layer is the schema ``<prefix><layer>``.
+    Without a folder the warehouse lives in scratch space under a prefix of its own, so that a trial
+    never takes over the names of a real one.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
         self.prefix = prefix if root else f"scratch_{uuid4().hex[:12]}_"
-        self.layers = {name: Layer(spark, f"{self.root}/{name}") for name in _DECLARED}
-        self.bronze, self.silver, self.gold = self.layers.values()
-
-    @property
-    def audit(self) -> Layer:
-        """Findings, rejects and failures. They sit apart so that reporting changes no layer."""
-        return Layer(self.spark, f"{self.root}/audit")
+        self.layers = {name: Layer(spark, f"{self.root}/{name}") for name in _LAYERS}
+        self.bronze, self.silver, self.gold, self.marts, self.audit = self.layers.values()
 
     def reset(self) -> None:
-        """Drop every table of the three layers and declare the standard ones, empty."""
-        for name, layer in self.layers.items():
-            with layer.change() as draft:
+        """Drop every table of bronze, silver and gold and declare the standard ones, empty."""
+        for name in _DECLARED:
+            with self.layers[name].change() as draft:
+                for table in draft.tables:
+                    self.spark.sql(f"DROP VIEW IF EXISTS `{self.prefix}{name}`.`{table}`")
                 draft.tables.clear()
                 draft.notes.clear()
                 _create_missing(draft, name)

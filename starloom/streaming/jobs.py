@@ -1,10 +1,9 @@
-"""Jobs that backfill the tables in ``data_dir`` through the streaming loads.
+"""Jobs that replay the tables in ``data_dir`` through the streaming loads.
 
-Each lands its input in three deliveries, stops after the first and resumes for the others. Tables
-are stored in the warehouse at ``output_dir``, or else in scratch space.
+Each lands its input in three deliveries, stops after the first and resumes for the others. It
+starts from nothing, in a scratch layer. ``starloom stream`` runs the loads on a real warehouse.
 """
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,79 +13,66 @@ from starloom.operators.stacking import stack, stack_labelled
 from starloom.plans.layers.bronze import REJECTED_RECORDS
 from starloom.plans.layers.gold import store_dimensions
 from starloom.plans.layers.silver import read_silver
-from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, EXTRACTS, FACT_SALES, SALES
+from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, EXTRACTS, FACT_SALES, LOADED_AT, SALES
 from starloom.sources.deliveries import by_arrival, by_file
+from starloom.sources.layer import Layer
 from starloom.sources.tables import LOAD_TIME, read_table
-from starloom.sources.warehouse import Warehouse
 from starloom.streaming import loads
 from starloom.streaming.runner import replay
 
 _DELIVERIES = 3
 
 
-def stream_bronze_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV records one by one instead of file by file, and count them by outcome."""
-    layer = Warehouse(spark, output_dir).bronze
+    layer = Layer(spark)
     records = read_table(spark, data_dir, EXTRACTS)
     replay(by_file(records, _DELIVERIES), partial(loads.ingest_records, layer=layer))
     release = layer.current()
-    files = {t: release.read(t).select("file_name", F.lit("loaded").alias("reason")) for t in BRONZE}
+    loaded = F.lit("loaded").alias("reason")
+    files = {table: release.read(table).select("file_name", loaded) for table in BRONZE}
     stored = stack([stack_labelled("target_table", files), release.read(REJECTED_RECORDS)])
     return stored.groupBy("target_table", F.col("reason").alias("outcome")).agg(
         F.count("*").alias("records"), F.count_distinct("file_name").alias("file_count")
     )
 
 
-def stream_silver_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving sales lines into silver, storing a line that is sent again only once."""
-    layer = Warehouse(spark, output_dir).silver
-    replay(_arrivals(spark, data_dir, SALES), partial(loads.clean_sales_once, layer=layer))
-    return layer.read(SALES)
+    layer = Layer(spark)
+    lines = _arrivals(spark, data_dir, SALES)
+    replay(lines, partial(loads.clean_sales_once, layer=layer, load_time=LOAD_TIME))
+    return layer.read(SALES).drop(LOADED_AT)
 
 
-def stream_latest_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the latest cleaned record per customer from changes that arrive out of order."""
-    layer = Warehouse(spark, output_dir).silver
+    layer = Layer(spark)
     changes = _arrivals(spark, data_dir, CUSTOMERS)
     replay(changes, partial(loads.track_latest_customers, layer=layer))
     return layer.read(loads.CURRENT_CUSTOMERS)
 
 
-def stream_fact_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving sales lines into fact rows, with keys from one state of the dimensions."""
-    layer = Warehouse(spark, output_dir).gold
+    layer = Layer(spark)
     with layer.change() as draft:
         store_dimensions(draft, read_silver(spark, data_dir))
     replay(_arrivals(spark, data_dir, SALES), partial(loads.append_facts, layer=layer))
     return layer.read(FACT_SALES)
 
 
-def stream_daily_sales(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_time: datetime = LOAD_TIME,
-) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals current as new, late and corrected lines arrive."""
-    layer = Warehouse(spark, output_dir).silver
+    layer = Layer(spark)
     lines = _arrivals(spark, data_dir, SALES)
-    replay(lines, partial(loads.total_daily_sales, layer=layer, load_time=load_time))
+    replay(lines, partial(loads.total_daily_sales, layer=layer, load_time=LOAD_TIME))
     return layer.read(loads.DAILY_SALES)
 
 
-def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in arriving sales lines per hour of arrival."""
-    layer, silver = Warehouse(spark, output_dir).audit, read_silver(spark, data_dir)
+    layer, silver = Layer(spark), read_silver(spark, data_dir)
     lines = _arrivals(spark, data_dir, SALES)
     replay(lines, partial(loads.monitor_quality, layer=layer, silver=silver))
     return layer.read(loads.HOURLY_FAULTS)

@@ -19,10 +19,12 @@ from starloom.plans.incremental.merges import merge_batch, quarantine_of, start_
 from starloom.plans.layers.bronze import REJECTED_RECORDS, judge_records, parse_records
 from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import (
+    clean_table,
     customer_rules,
     impossible_sales_date,
     latest_customer_first,
     sales_rules,
+    with_load_time,
 )
 from starloom.plans.quality.quarantine import flag_unknown_keys
 from starloom.schemas import (
@@ -67,7 +69,7 @@ def ingest_records(records: DataFrame, layer: Layer) -> None:
     drain(judge_records(records), layer, "ingest_records", write)
 
 
-def clean_sales_once(lines: DataFrame, layer: Layer) -> None:
+def clean_sales_once(lines: DataFrame, layer: Layer, load_time: datetime) -> None:
     """Append each distinct raw sales line, cleaned, or quarantine it for an impossible date.
 
     The state is an aggregate and not ``dropDuplicates``, which would shuffle every copy of a line
@@ -78,11 +80,12 @@ def clean_sales_once(lines: DataFrame, layer: Layer) -> None:
     seen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        new = materialize(batch.where("is_new").drop("is_new"))
         possible = impossible_sales_date().isNull()
+        new = materialize(batch.where("is_new").withColumn("possible", possible))
+        cleaned = clean_table(SALES, new.where("possible"), load_time.date())
         outputs = {
-            SALES: new.where(possible).withColumns(sales_rules()),
-            quarantine_of(SALES): new.where(~possible),
+            SALES: with_load_time(cleaned, load_time),
+            quarantine_of(SALES): new.where("NOT possible").select(*BRONZE[SALES]),
         }
         run_together(layer.spark, [partial(draft.append, *output) for output in outputs.items()])
 

@@ -6,6 +6,7 @@ release that also notes the batch's number, so a repeat is recognized and skippe
 
 from collections.abc import Callable, Sequence
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,14 @@ def read_landing(spark: SparkSession, folder: str, columns: Columns, max_files:
     return reader.parquet(folder)
 
 
-def commit_batch(layer: Layer, name: str, write: BatchWriter, batch: DataFrame, number: int) -> None:
+def commit_batch(
+    layer: Layer, name: str, write: BatchWriter, batch: DataFrame, number: int
+) -> None:
     """Publish what ``write`` makes of a micro-batch, unless that batch is published already."""
     with layer.change() as draft:
-        if number > draft.notes.get(name, -1):
+        if number > draft.notes.get(f"{name}.batch", -1):
             write(draft, batch)
-            draft.notes[name] = number
+            draft.notes[f"{name}.batch"] = number
         else:
             # Spark saves a batch's state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -37,11 +40,16 @@ def commit_batch(layer: Layer, name: str, write: BatchWriter, batch: DataFrame,
 def drain(
     stream: DataFrame, layer: Layer, name: str, write: BatchWriter, mode: str = "append"
 ) -> None:
-    """Process all that has landed since the stream of this name last ran, then stop."""
+    """Process all that has landed since the stream of this name last ran, then stop.
+
+    The layer notes where the progress is saved, so resetting the layer also restarts the stream.
+    """
+    with layer.change() as draft:
+        progress = draft.notes.setdefault(f"{name}.progress", f"_streams/{name}-{uuid4().hex}")
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, number: commit_batch(layer, name, write, batch, number))
-        .option("checkpointLocation", f"{layer.root}/_streams/{name}")
+        .option("checkpointLocation", f"{layer.root}/{progress}")
         .trigger(availableNow=True)
         .start()
     )

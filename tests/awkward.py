@@ -5,6 +5,7 @@ lists, so ties, repeats, nulls and dangling keys are the rule rather than the ex
 """
 
 import random
+from collections.abc import Iterable
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,7 +13,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from starloom.schemas import (
-    BRONZE,
     CATEGORIES,
     CUSTOMERS,
     DELIVERIES,
@@ -22,6 +22,7 @@ from starloom.schemas import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    Columns,
 )
 
 Rows = dict[str, list[tuple]]
@@ -34,6 +35,8 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+SIZES = {CUSTOMERS: 80, PRODUCTS: 50, SALES: 300, DEMOGRAPHICS: 25, LOCATIONS: 20, CATEGORIES: 5}
+
 IDS = [None, -1, 0, *range(1, 30), 2**40]
 NUMBERS = [None, "", " ", "K1 ", "k2", "NASK3", *(f"K{n}" for n in range(14))]
 FIRST_NAMES = [None, "", " Ann ", "Ann", "ann", "Anne", "An", "Ánn", "A😀n", "Aﬁn", "Ann\t"]
@@ -125,13 +128,12 @@ def awkward_tables(seed: int = 0) -> Rows:
         drawn = [tuple(map(draw.choice, choices)) for _ in range(count)]
         return drawn + drawn[: count // 5]
 
-    sizes = {CUSTOMERS: 80, PRODUCTS: 50, SALES: 300, DEMOGRAPHICS: 25, LOCATIONS: 20, CATEGORIES: 5}
-    tables = {table: rows(extracted[table], size) for table, size in sizes.items()}
+    tables = {table: rows(extracted[table], size) for table, size in SIZES.items()}
     for table, name in DELIVERIES.items():
-        tables[name] = rows([*delivered[table], ARRIVALS], sizes[table] // 2)
+        tables[name] = rows([*delivered[table], ARRIVALS], SIZES[table] // 2)
 
     tables[EXTRACTS] = [("other.csv", 2, "unknown_table", '"')]
-    for table, size in sizes.items():
+    for table, size in SIZES.items():
         files = {
             "sound": [csv_record(row, draw) for row in rows(extracted[table], size)],
             "empty": [],
@@ -139,7 +141,7 @@ def awkward_tables(seed: int = 0) -> Rows:
             + [csv_record(row, draw, corrupt=True) for row in rows(extracted[table], 40)],
         }
         for kind, records in files.items():
-            numbered = enumerate(['﻿"header', *records], start=1)
+            numbered = enumerate(['\ufeff"header', *records], start=1)
             tables[EXTRACTS] += [(f"{table}/{kind}.csv", n, table, text) for n, text in numbered]
     return tables
 
@@ -159,10 +161,15 @@ def csv_record(row: tuple, draw: random.Random, corrupt: bool = False) -> str:
     return ",".join(fields) + draw.choice(["", "\r"])
 
 
+def arrow_table(rows: Iterable[tuple], columns: Columns) -> pa.Table:
+    """Rows as an Arrow table with the declared columns."""
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, tables: Rows) -> str:
     """Write a folder of input tables; those not given are empty."""
+    folder.mkdir(exist_ok=True)
     for table, columns in INPUTS.items():
-        schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
-        rows = [dict(zip(columns, row, strict=True)) for row in tables.get(table, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")
+        pq.write_table(arrow_table(tables.get(table, []), columns), folder / f"{table}.parquet")
     return str(folder)

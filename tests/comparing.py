@@ -2,12 +2,16 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.schemas import INPUTS
+from starloom.schemas import INPUTS, Columns, ddl
+from tests.awkward import arrow_table
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -42,3 +46,23 @@ def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, s
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows without their order but with their repeats."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: Columns | str) -> DataFrame:
+    """A DataFrame of the given rows; ``columns`` may be spelled like "id int, name string"."""
+    if isinstance(columns, str):
+        columns = dict(column.split() for column in columns.split(","))
+    return spark.createDataFrame(arrow_table(rows, columns), ddl(columns))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def largest_partition(rows: DataFrame) -> int:
+    """The number of rows in the fullest partition."""
+    sizes = rows.select(F.spark_partition_id().alias("id")).groupBy("id").count()
+    return sizes.agg(F.max("count")).first()[0]
