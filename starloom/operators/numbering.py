@@ -36,10 +36,9 @@ def number_within(
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater non-null ``value``; ties share a rank."""
-    ties = materialize(rows.groupBy(value).agg(F.count("*").alias("_ties")))
-    counted = running_total(ties, [], [F.desc(value)], F.col("_ties"), "_through")
-    ranks = counted.select(value, (F.col("_through") - F.col("_ties") + 1).alias(name))
-    return lookup(rows, ranks, [value])
+    numbered = number_rows(rows, [F.desc(value)], name)
+    ranks = numbered.groupBy(value).agg(F.min(name).alias(name))
+    return lookup(numbered.drop(name), ranks, [value])
 
 
 def running_total(
@@ -51,7 +50,7 @@ def running_total(
     """
     largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if keys and largest <= slice_rows(rows.sparkSession):
+    if largest <= slice_rows(rows.sparkSession):
         return rows.withColumn(name, F.sum(value).over(so_far.partitionBy(*keys).orderBy(*order)))
 
     sliced = _sorted_slices(rows, [*map(F.col, keys), *order])

@@ -20,9 +20,12 @@ def one_edit_pairs(texts: DataFrame, block: Sequence[str], node: str, text: str)
     """
     gap = F.col("_gap")
     shortened = F.concat(F.left(text, gap), F.substr(text, gap + 2))
+    # Deleting any character of a run gives the same text, so only the run's last one is deleted.
+    ends_run = F.substr(text, gap + 1, F.lit(1)) != F.substr(text, gap + 2, F.lit(1))
     variants = (
         texts.repartition(shuffle_partitions(texts.sparkSession), *block, node)
         .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .where(ends_run | (gap == F.length(text)))
         .select(F.xxhash64(*block, shortened).alias("_variant"), *block, node)
     )
     left, right = (variants.withColumnRenamed(node, side) for side in "ab")

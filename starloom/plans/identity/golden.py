@@ -87,7 +87,10 @@ def with_golden_id(customers: DataFrame) -> DataFrame:
     )
     hubs = groups.where(F.col("hub") < F.col("last")).select("block", "name", "hub")
     alike = lookup(claims, hubs, ["block", "name"], "inner").select("customer_id", "hub")
-    similar = one_edit_pairs(groups.where("fuzzy"), ["block"], "hub", "name").select("a", "b")
+    spellings = groups.where("fuzzy").select("block", "name", "hub")
+    varied = spellings.groupBy("block").count().where(F.col("count") > 1).select("block")
+    compared = lookup(spellings, varied, ["block"], "semi")
+    similar = one_edit_pairs(materialize(compared), ["block"], "hub", "name").select("a", "b")
     return with_component(customers, "customer_id", alike.union(similar), "golden_id")
 
 

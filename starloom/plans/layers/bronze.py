@@ -75,7 +75,8 @@ def load_bronze(
         sound = lookup(records.where(_is_data()), failed, WHOLE_FILE, "anti")
 
         def load(table: str) -> None:
-            draft.replace(table, parse_records(sound, table))
+            draft.create(table, LINEAGE | BRONZE[table])
+            draft.append(table, parse_records(sound, table))
 
         run_together(layer.spark, [partial(load, table) for table in tables])
         draft.notes["load_id"] = load_id

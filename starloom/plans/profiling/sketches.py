@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
@@ -11,14 +11,14 @@ from starloom.operators.joins import enrich
 # 2^14 buckets give a distinct count with a standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
 
-# A quantile is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size places a quantile within about 0.02% of the rows.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def column_cardinalities(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the distinct ones."""
 
-    def describe(name: str):
+    def describe(name: str) -> Column:
         # Hashing first lets one sketch take every type, and count empty text, which it would skip.
         fingerprint = F.when(F.isnotnull(name), F.xxhash64(name))
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _DISTINCT_PRECISION))
@@ -34,20 +34,19 @@ def column_cardinalities(rows: DataFrame) -> DataFrame:
 
 def quantiles(rows: DataFrame, percent_points: Sequence[int]) -> DataFrame:
     """Per integer column and percent point, one of the column's values near that position."""
-    shares = [point / 100 for point in percent_points]
     described = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("bigint"), shares, _QUANTILE_ACCURACY).alias("at"),
+            F.kll_sketch_agg_bigint(name, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         for name in rows.columns
     ]
     columns = rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
     points = F.posexplode(F.lit(list(percent_points))).alias("place", "percent_point")
-    return columns.select("*", points).select(
-        "column_name", "percent_point", "value_count", F.get("at", "place").alias("approx_value")
-    )
+    values = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percent_points]))
+    value = F.when(F.col("value_count") > 0, F.get(values, "place")).alias("approx_value")
+    return columns.select("*", points).select("column_name", "percent_point", "value_count", value)
 
 
 def frequent_values(rows: DataFrame, share: float) -> DataFrame:
@@ -56,17 +55,16 @@ def frequent_values(rows: DataFrame, share: float) -> DataFrame:
     One pass with a fixed number of counters finds a few candidates that include every such value;
     a second pass counts only those.
     """
-    names = rows.columns
-    candidates = rows.freqItems(names, share).first()
-    cells = [
-        F.struct(
+
+    def cell(name: str, candidates: list) -> Column:
+        listed = F.col(name).isin([value for value in candidates if value is not None])
+        return F.struct(
             F.lit(name).alias("column_name"),
-            (F.isnull(name) | F.col(name).isin(values)).alias("candidate"),
-            F.when(F.col(name).isin(values), F.col(name).cast("string")).alias("key_value"),
+            (F.isnull(name) | listed).alias("candidate"),
+            F.col(name).cast("string").alias("key_value"),
         )
-        for name, found in zip(names, candidates)
-        for values in [[value for value in found if value is not None]]
-    ]
+
+    cells = map(cell, rows.columns, rows.freqItems(rows.columns, share).first())
     counted = (
         rows.select(F.inline(F.array(*cells)))
         .where("candidate")

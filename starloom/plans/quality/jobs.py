@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.predicates import holds, names_of_true
-from starloom.operators.joins import enrich
-from starloom.operators.membership import orphans
 from starloom.operators.stacking import stack_labelled
 from starloom.plans.layers import gold
 from starloom.plans.layers.silver import clean, read_silver
@@ -28,8 +26,6 @@ from starloom.schemas import (
     CUSTOMERS,
     DELIVERIES,
     DEMOGRAPHICS,
-    DIM_CUSTOMERS,
-    GOLD,
     LOCATIONS,
     PRODUCTS,
     RECEIVED_AT,
@@ -175,13 +171,8 @@ def gold_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the star that reach no customer, found without building that dimension."""
-    silver = read_silver(spark, data_dir)
-    strays = orphans(silver[SALES], "sls_cust_id", silver[CUSTOMERS].select("cst_id"))
-    products = gold.product_dimension(silver).withColumn("sls_prd_key", F.col("product_number"))
-    blanks = {name: F.lit(None).cast(kind) for name, kind in GOLD[DIM_CUSTOMERS].items()}
-    described = enrich(strays, (products, "sls_prd_key")).withColumnsRenamed(gold.SALES_NAMES)
-    return described.withColumns(blanks).select(*gold.STAR_COLUMNS)
+    """The rows of the star that reach no customer, with their product attributes."""
+    return gold_checks.sales_without_customer(read_silver(spark, data_dir))
 
 
 def gold_product_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from starloom.functions.dates import month_number, month_of
 from starloom.operators.filtering import where_computed
 from starloom.operators.numbering import rank_descending
 from starloom.plans.quality.silver_checks import implausible_day
-from starloom.sources.scratch import materialize
 
 
 def buying_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def buying_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
         .join(bought, "customer_key", "left")
         .fillna(0, ["order_count", "product_count", "sales_amount"])
     )
-    return rank_descending(materialize(summary), "sales_amount", "sales_rank")
+    return rank_descending(summary, "sales_amount", "sales_rank")
 
 
 def cohort_retention(sales: DataFrame, customers: DataFrame, today: date) -> DataFrame:

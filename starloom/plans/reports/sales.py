@@ -1,55 +1,72 @@
 """Sales by time, place and category. Each report takes rows of the joined star."""
 
-from itertools import product
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import percentile_of_histogram, total
 from starloom.functions.dates import month_number, month_of
+from starloom.functions.predicates import any_of
 from starloom.operators.filtering import where_computed
 
-# The dimensions of the cube, with the letters that spell a grouping.
-_CUBE = {"order_year": "y", "country": "c", "category": "p"}
+# The dimensions of the cube, by the letters that spell a grouping.
+_CUBE = {"y": "order_year", "c": "country", "p": "category"}
 
 
 def cube(star: DataFrame) -> DataFrame:
     """Lines, exact distinct orders and customers, and totals, for every subset of the dimensions.
 
-    Each line is filed once under its order and once under its customer and reduced to one row per
-    member and cell. Only those rows, already partitioned by member, fan out to the eight groupings,
-    so the fan-out never crosses the network.
+    Spark's own cube would copy each line 24 times. Here the lines are reduced to one row per order
+    and cell and one per customer and cell, and each member's first row in every grouping is marked.
+    Marks simply add up, so only the few cells are copied to the eight groupings.
     """
-    sums = ["line_count", "quantity", "sales_amount"]
-    members = ["order_number", "customer_id"]
-    cells = (
+    dimensions, members = list(_CUBE.values()), ["order_number", "customer_id"]
+    sums = {"line_count": F.lit(1), "quantity": "quantity", "sales_amount": "sales_amount"}
+    # Every line is filed under both members; it is summed under its order.
+    under_order = F.grouping("order_number") == 0
+    memberships = (
         star.withColumn("order_year", F.year("order_date"))
-        .groupingSets([[*_CUBE, member] for member in members], *_CUBE, *members)
+        .groupingSets([[*dimensions, member] for member in members], *dimensions, *members)
+        .agg(*(F.when(under_order, F.sum(value)).alias(name) for name, value in sums.items()))
+    )
+    firsts = _first_in_groupings(members)
+    cells = (
+        memberships.withColumns(firsts)
+        .groupBy(*dimensions, *(F.isnotnull(member).alias(member) for member in members))
         .agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("sales_amount").alias("sales_amount"),
-            (F.grouping("order_number") == 0).alias("by_order"),
+            *(F.sum(name).alias(name) for name in sums),
+            F.array(*map(F.count_if, firsts)).alias("firsts"),
         )
-        .repartition(*members)
     )
-    groupings = ["".join(letters) for letters in product(*((x, "-") for x in _CUBE.values()))]
-    kept = {n: F.when(F.col("grouped_by").contains(x), F.col(n)) for n, x in _CUBE.items()}
-    per_member = (
-        cells.withColumn("grouped_by", F.explode(F.lit(groupings)))
+    per_grouping = F.explode(F.map_from_arrays(F.lit(list(firsts)), "firsts"))
+    kept = {name: F.when(F.col("grouped_by").contains(x), F.col(name)) for x, name in _CUBE.items()}
+    return (
+        cells.select("*", per_grouping.alias("grouped_by", "members"))
         .withColumns(kept)
-        .groupBy(*members, "grouped_by", *_CUBE)
-        .agg(*(F.sum(F.when(F.col("by_order"), F.col(name))).alias(name) for name in sums))
-    )
-    return per_member.groupBy("grouped_by", *_CUBE).agg(
-        total("line_count").alias("line_count"),
-        F.count("order_number").alias("order_count"),
-        F.count("customer_id").alias("customer_count"),
-        total("quantity").alias("quantity"),
-        total("sales_amount").alias("sales_amount"),
+        .groupBy("grouped_by", *dimensions)
+        .agg(
+            total("line_count").alias("line_count"),
+            total(F.when(F.col("order_number"), F.col("members"))).alias("order_count"),
+            total(F.when(F.col("customer_id"), F.col("members"))).alias("customer_count"),
+            total("quantity").alias("quantity"),
+            total("sales_amount").alias("sales_amount"),
+        )
     )
 
 
+def _first_in_groupings(members: list[str]) -> dict[str, Column]:
+    """Per grouping, whether a row is its member's first with those values of the dimensions."""
+    firsts = {}
+    # Every subset of the three dimensions is the beginning of one of these sort orders.
+    for order in ("ycp", "cp", "py"):
+        in_order = Window.partitionBy(*members).orderBy(*map(_CUBE.get, order))
+        starts = [F.row_number().over(in_order) == 1]
+        starts += [~F.lag(_CUBE[x]).over(in_order).eqNullSafe(F.col(_CUBE[x])) for x in order]
+        for length in range(len(starts)):
+            grouping = "".join(x if x in order[:length] else "-" for x in _CUBE)
+            firsts.setdefault(grouping, any_of(starts[: length + 1]))
+    return firsts
+
+
 def monthly_trend(star: DataFrame) -> DataFrame:
     """Sales per category and month, with the year to date and growth over a year before."""
     months = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.schemas import Columns, conform, ddl
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.tables import empty_table_sql
+from starloom.sources.tables import empty_table
 
 _PARTITION = "part"
 
@@ -60,16 +60,14 @@ class Release:
         stored = self.tables[table]
         folders = stored.folders if partitions is None else stored.folders_of(partitions)
         if not folders:
-            return self.spark.sql(empty_table_sql(stored.columns))
+            return empty_table(self.spark, stored.columns)
         paths = [f"{self.root}/{table}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(stored.columns)).parquet(*paths)
 
-    def partitions_of(self, table: str, *row_sets: DataFrame) -> list[str]:
+    def partitions_of(self, table: str, rows: DataFrame) -> list[str]:
         """The labels of the partitions of ``table`` in which the given rows belong."""
-        labels = self.spark.sql(empty_table_sql({"label": "string"}))
-        for rows in row_sets:
-            labels = labels.union(rows.select(self.partition_label(table)))
-        return sorted(row.label for row in labels.distinct().collect())
+        labels = rows.select(self.partition_label(table)).distinct()
+        return sorted(row[0] for row in labels.collect())
 
     def partition_label(self, table: str) -> Column:
         """The expression that gives a row of ``table`` its partition."""

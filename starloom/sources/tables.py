@@ -54,6 +54,11 @@ def empty_table_sql(columns: Columns) -> str:
     return f"SELECT {nulls} WHERE false"
 
 
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """A DataFrame that has the given columns and no rows."""
+    return spark.sql(empty_table_sql(columns))
+
+
 def label_table(spark: SparkSession, column: str, labels: Sequence[str]) -> DataFrame:
     """One row per label, for reports that list an entry even when there is nothing to count."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))

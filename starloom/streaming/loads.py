@@ -15,7 +15,7 @@ from starloom.functions.ordering import most_preferred
 from starloom.functions.predicates import all_of, any_missing, measures_unusable
 from starloom.operators.merging import by_bucket, by_month, replace_keys
 from starloom.operators.stacking import stack
-from starloom.plans.incremental.merges import merge_batch, quarantine_of, start_table
+from starloom.plans.incremental.merges import declare_table, merge_batch, quarantine_of
 from starloom.plans.layers.bronze import REJECTED_RECORDS, judge_records, parse_records
 from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import (
@@ -139,10 +139,8 @@ def total_daily_sales(lines: DataFrame, layer: Layer, load_time: datetime) -> No
     """
     with layer.change() as first:
         if SALES not in first.tables:
-            first.create(SALES, BRONZE[SALES])
-            start_table(first, SALES, first.read(SALES), load_time)
-        if DAILY_SALES not in first.tables:
-            first.replace(DAILY_SALES, _daily_totals(first.read(SALES)))
+            declare_table(first, SALES)
+            first.create(DAILY_SALES, dict(_daily_totals(first.read(SALES)).dtypes))
 
     def write(draft: Draft, batch: DataFrame) -> None:
         months = merge_batch(draft, SALES, batch, load_time)
