@@ -21,7 +21,7 @@ from starloom.plans.layers.build import FAILED_REFRESHES, build_warehouse
 from starloom.plans.layers.gold import publish_gold
 from starloom.plans.layers.silver import RefreshFailed, refresh_silver, stored_silver
 from starloom.plans.profiling.profiles import profile_bronze
-from starloom.plans.quality.silver_checks import check_silver, run_check, silver_checks
+from starloom.plans.quality.silver_checks import check_silver, silver_checks
 from starloom.schemas import (
     BRONZE,
     CUSTOMERS,
@@ -112,7 +112,7 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse, today = Warehouse(spark, args.warehouse), _now(args).date()
     silver = stored_silver(warehouse.silver.current())
     if args.name:
-        return run_check(silver_checks(today)[args.name], silver)
+        return silver_checks(today)[args.name].violations(silver)
     return check_silver(warehouse.audit, silver, today)
 
 

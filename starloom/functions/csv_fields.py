@@ -29,22 +29,26 @@ _PLAIN_VALUE = {
 
 def has_open_quote(text: Column) -> Column:
     """Whether a text holds an odd number of double quotes."""
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    quotes = F.octet_length(text) - F.octet_length(_without_quotes(text))
     return text.contains('"') & (quotes % 2 == 1)
 
 
 def split_fields(record: Column) -> Column:
     """The fields, still quoted, of a record with balanced quotes and perhaps a final return."""
-    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    protected = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), protected).otherwise(F.split(text, ","))
+    terminated = F.concat(without_final_return(record), F.lit(","))
+    return F.regexp_extract_all(terminated, F.lit(_FIELD_AND_COMMA), 1)
+
+
+def without_final_return(record: Column) -> Column:
+    """A record without the one carriage return that may end it."""
+    shortened = F.substring(record.cast("binary"), 1, F.octet_length(record) - 1).cast("string")
+    return F.when(record.endswith("\r"), shortened).otherwise(record)
 
 
 def field_value(field: Column, kind: str) -> Column:
     """The value of a valid field of the given type."""
-    if kind == "string":
-        return F.when(field != "", _unquote(field))
-    return F.when(field != "", F.replace(field, F.lit('"')).try_cast(kind))
+    value = _unquote(field) if kind == "string" else _without_quotes(field).try_cast(kind)
+    return F.when(field != "", value)
 
 
 def plain_record_pattern(kinds: Iterable[str], max_text_length: int) -> str:
@@ -79,5 +83,9 @@ def record_fault(record: Column, kinds: Column, max_text_length: int) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    opened = F.replace(F.regexp_replace(field, _QUOTED_SECTION, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.contains('"'), opened).otherwise(field)
+    unescaped = F.replace(F.regexp_replace(field, _QUOTED_SECTION, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.contains('""'), unescaped).otherwise(_without_quotes(field))
+
+
+def _without_quotes(text: Column) -> Column:
+    return F.replace(text, F.lit('"'))

@@ -5,42 +5,37 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Arithmetic is several times faster than formatting the number and parsing the text.
-_EIGHT_CHARACTERS = "{n} >= 10000000 AND {n} <= 99999999 OR {n} >= -9999999 AND {n} <= -1000000"
-_AS_DATE = "make_date({n} div 10000, {n} div 100 % 100, {n} % 100)"
-
-# Either a day that every year has, or 29 February of a leap year.
-_ON_CALENDAR = """
-    {n} >= 10000000 AND {n} <= 99999999 AND {n} % 10000 < 1300 AND {n} % 100 > 0 AND (
-        {n} % 100
-            <= get(array(0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31), {n} div 100 % 100)
-        OR {n} % 40000 = 229 AND {n} % 1000000 != 229
-        OR {n} % 4000000 = 229
-    )
-"""
-
 
 def has_eight_characters(column: str) -> Column:
     """Whether an integer's decimal text, counting a minus sign, is as long as yyyymmdd."""
-    return F.expr(_EIGHT_CHARACTERS.format(n=column))
+    number = F.col(column)
+    return number.between(10_000_000, 99_999_999) | number.between(-9_999_999, -1_000_000)
 
 
 def int_to_date(column: str, strict: bool = False) -> Column:
     """Read a yyyymmdd integer as a date; a number of another length gives null.
 
     An eight-character number that is no calendar date gives null too, or fails the job if
-    ``strict``.
+    ``strict``. Arithmetic is several times faster than formatting the number and parsing the text.
     """
-    parsed = F.when(F.expr(_ON_CALENDAR.format(n=column)), F.expr(_AS_DATE.format(n=column)))
-    if strict:
-        complaint = F.concat(F.lit("not a calendar date: "), F.col(column).cast("string"))
-        return parsed.when(has_eight_characters(column), F.raise_error(complaint))
-    return parsed
+    year, month, day = f"{column} div 10000", f"{column} div 100 % 100", f"{column} % 100"
+    parsed = F.expr(f"""
+        CASE
+            WHEN {year} < 1000 OR {year} > 9999 OR {month} < 1 OR {month} > 12 OR {day} < 1
+                THEN NULL
+            WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
+                THEN make_date({year}, {month}, {day})
+        END
+    """)
+    if not strict:
+        return parsed
+    complaint = F.concat(F.lit("not a calendar date: "), F.col(column).cast("string"))
+    return F.coalesce(parsed, F.when(has_eight_characters(column), F.raise_error(complaint)))
 
 
 def is_impossible_date(column: str) -> Column:
     """Whether a number is as long as yyyymmdd but names no day."""
-    return has_eight_characters(column) & ~F.expr(_ON_CALENDAR.format(n=column))
+    return int_to_date(column).isNull() & has_eight_characters(column)
 
 
 def month_of(day: Column | str) -> Column:

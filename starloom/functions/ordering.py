@@ -36,6 +36,12 @@ def prefer_latest_time(column: str) -> Preference:
 
 
 def most_preferred(columns: Sequence[str], preference: Preference) -> Column:
-    """An aggregate: the given columns of the group's winning row, as a struct."""
-    rank = F.struct(*(value.alias(f"_{place}") for place, value in enumerate(preference)))
-    return F.min_by(F.struct(*columns), rank)
+    """An aggregate: a struct from which the winning row's ``columns`` can be read by name.
+
+    Ties go to the smallest of those columns, left to right with nulls last, so the winner never
+    depends on the order of the rows.
+    """
+    fields = [value.alias(f"_rank_{place}") for place, value in enumerate(preference)]
+    for name in columns:
+        fields += [F.isnull(name).alias(f"_lacks_{name}"), name]
+    return F.min(F.struct(*fields))

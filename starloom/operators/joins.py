@@ -1,33 +1,30 @@
 """Equi-joins that stay balanced when one key holds a large share of either side.
 
 A lookup table is broadcast only after its size has been checked. A larger one is joined by a
-shuffle in which every dominant key is cut into slices. Spark's adaptive skew handling is not enough
-alone: it cannot split the right side of a left join, nor a join whose side ends in an aggregate.
+shuffle in which every dominant key is salted. Spark's adaptive skew handling is not enough alone:
+it cannot split the right side of a left join, nor a join whose side ends in an aggregate.
 
 Both sides name their key columns alike, and null matches nothing. The checks run when an operator
 is called, so a side that is costly to compute should be stored first.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import all_of, any_missing
-from starloom.session import broadcast_bytes, shuffle_partitions, slice_rows
-from starloom.sources.scratch import materialize
+from starloom.functions.predicates import any_missing
+from starloom.operators.salting import SALTS, SLICES, dominant_keys, with_salts
+from starloom.operators.sizing import broadcast_limit, estimated_small, measured_bytes
+from starloom.session import broadcast_bytes, run_together, shuffle_partitions
 
 JoinType = Literal["left", "inner", "semi", "anti"]
 
-_KEY_SAMPLE = 0.01
-_SLICES_PER_PARTITION = 4
-_BYTES_PER_FIELD = 8
-
-# A hot key is joined on a grid, with one cell per pair of a row slice and a table slice.
-_GRID_SIZE = ["_row_slices", "_table_slices"]
-_GRID_CELL = ["_row_slice", "_table_slice"]
+log = logging.getLogger(__name__)
 
 
 def lookup(
@@ -41,129 +38,65 @@ def lookup(
 
     The result has the columns of ``rows``, then, for left and inner joins, the table's others.
     """
-    return _lookup(rows, table, on, how, also, key_source=rows)
+    return rows.transform(_sized_join(rows, _Join(table, on, how, also)))
 
 
 def enrich(rows: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
     """Left-join several (table, key column) pairs. Repeated keys in a table multiply rows."""
-    enriched = rows
-    for table, key in lookups:
-        enriched = _lookup(enriched, table, [key], "left", None, key_source=rows)
-    return enriched
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is small enough to be looked up without shuffling the other side."""
-    return _planner_broadcasts(table) or _measured_bytes(table) <= _limits(table)[1]
-
-
-def _limits(table: DataFrame) -> tuple[int, int]:
-    """The largest estimated and the largest measured size to broadcast; -1 if switched off."""
-    spark = table.sparkSession
-    estimated = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated, broadcast_bytes(spark) if estimated >= 0 else -1
-
-
-def _planner_broadcasts(table: DataFrame) -> bool:
-    """Whether Spark's own size check passes, which saves the job that measuring takes."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _limits(table)[0]
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    width = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)).cast("bigint")
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary") or "<" in kind:
-            width += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return table.agg(F.sum(width)).first()[0] or 0
-
-
-def _lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: JoinType,
-    also: Column | None,
-    key_source: DataFrame,
-) -> DataFrame:
-    table = table.where(~any_missing(*keys))
-    join = partial(_join, how=how, also=also)
-    if _planner_broadcasts(table):
-        return join(rows, table, keys)
-    size = _measured_bytes(table)
-    if size <= _limits(table)[1]:
-        return join(rows, table, keys, hint="broadcast")
-
+    checks = [partial(_sized_join, rows, _Join(table, [key])) for table, key in lookups]
+    for join in run_together(rows.sparkSession, checks):
+        rows = join(rows)
+    return rows
+
+
+@dataclass(frozen=True)
+class _Join:
+    """A join that lacks only its left side."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    how: JoinType = "left"
+    also: Column | None = None
+    hint: str | None = None
+
+    def plain(self, rows: DataFrame) -> DataFrame:
+        twins = {key: f"_twin_{key}" for key in self.keys}
+        match = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
+        if self.also is not None:
+            match &= self.also
+        table = self.table.hint(self.hint) if self.hint else self.table
+        return rows.join(table.withColumnsRenamed(twins), match, self.how).drop(*twins.values())
+
+    def salted(self, rows: DataFrame, dominant: DataFrame) -> DataFrame:
+        table = with_salts(self.table, "right", dominant, self.keys).drop(*SLICES.values())
+        per_cell = replace(
+            self,
+            table=table.withColumn("_matched", F.lit(True)),
+            keys=[*self.keys, *SALTS.values()],
+        )
+        joined = per_cell.plain(with_salts(rows, "left", dominant, self.keys))
+        if self.how == "left":
+            # A key that dominates the table has matches, so an empty cell is not a missing match.
+            joined = joined.where(F.isnotnull("_matched") | (F.col(SLICES["right"]) == 1))
+        return joined.drop(*SLICES.values(), *SALTS.values(), "_matched")
+
+
+def _sized_join(rows: DataFrame, join: _Join) -> Callable[[DataFrame], DataFrame]:
+    """The cheapest safe form of a join, given the table's size and the keys of ``rows``."""
+    spark, table = rows.sparkSession, join.table.where(~any_missing(*join.keys))
+    if estimated_small(table):
+        return replace(join, table=table).plain
+    size = measured_bytes(table)
+    if size <= broadcast_limit(spark):
+        return replace(join, table=table, hint="broadcast").plain
+
+    if join.how in ("semi", "anti") and join.also is None:
+        table = table.select(*join.keys).distinct()
     # Hashing a partition of the table, where it fits, spares the other side its sort.
-    if size <= broadcast_bytes(rows.sparkSession) * shuffle_partitions(rows.sparkSession):
-        join = partial(join, hint="shuffle_hash")
+    hashable = size <= broadcast_bytes(spark) * shuffle_partitions(spark)
+    join = replace(join, table=table, hint="shuffle_hash" if hashable else None)
     # A row can meet several slices of the table only where each of its matches is a result.
-    may_split_table = how == "inner" or (how == "left" and also is None)
-    hot = _hot_keys(key_source, table if may_split_table else table.limit(0), keys)
-    if hot is None:
-        return join(rows, table, keys)
-
-    left = _onto_grid(rows, hot, keys, own="_row", other="_table")
-    right = _onto_grid(table, hot, keys, own="_table", other="_row").drop(*_GRID_SIZE)
-    joined = join(left, right.withColumn("_matched", F.lit(True)), [*keys, *_GRID_CELL])
-    if how == "left":
-        # A key that is hot in the table has matches, so an empty cell is not a missing match.
-        joined = joined.where(F.isnotnull("_matched") | (F.col("_table_slices") == 1))
-    return joined.drop(*_GRID_SIZE, *_GRID_CELL, "_matched")
-
-
-def _join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: JoinType,
-    also: Column | None,
-    hint: str | None = None,
-) -> DataFrame:
-    twins = {key: f"_twin_{key}" for key in keys}
-    match = F.expr(" AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items()))
-    table = (table.hint(hint) if hint else table).withColumnsRenamed(twins)
-    return rows.join(table, match if also is None else match & also, how).drop(*twins.values())
-
-
-def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The dominant keys, with the number of slices that each needs on either side.
-
-    A key is dominant if it outweighs a fixed share of its side, so there are at most a few per
-    shuffle partition. The sample only steers how rows are spread and never changes the result.
-    """
-    spark, sides = rows.sparkSession, _GRID_SIZE
-    both = rows.select(*keys, F.lit(sides[0]).alias("_side")).union(
-        table.select(*keys, F.lit(sides[1]))
-    )
-    weights = materialize(
-        both.sample(_KEY_SAMPLE, seed=0)
-        .groupBy(*keys)
-        .agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
-    )
-    smallest_slice = F.lit(slice_rows(spark) * _KEY_SAMPLE)
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    sizes, heaviest = weights.agg(
-        F.array(*(F.greatest(F.sum(side) / slices, smallest_slice) for side in sides)),
-        F.array(*(F.coalesce(F.max(side), F.lit(0)) for side in sides)),
-    ).first()
-    if all(weight <= size for weight, size in zip(heaviest, sizes)):
-        return None
-    needed = {side: F.ceil(F.col(side) / size).cast("int") for side, size in zip(sides, sizes)}
-    return weights.withColumns(needed).where(F.greatest(*sides) > 1)
-
-
-def _onto_grid(
-    side: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str
-) -> DataFrame:
-    """Cut each hot key into this side's slices, and repeat them along the other side's."""
-    twins = {key: f"_hot_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    at_least_one = {name: F.greatest(name, F.lit(1)) for name in _GRID_SIZE}
-    # The input partition is a salt that parts even identical rows, and a retried task repeats it.
-    return (
-        side.join(F.broadcast(hot.withColumnsRenamed(twins)), same_key, "left")
-        .drop(*twins.values())
-        .withColumns(at_least_one)
-        .withColumn(f"{own}_slice", F.spark_partition_id() % F.col(f"{own}_slices"))
-        .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
-    )
+    may_slice_table = join.how == "inner" or (join.how == "left" and join.also is None)
+    dominant = dominant_keys(rows, table if may_slice_table else table.limit(0), join.keys)
+    log.info("shuffle join on %s with %d bytes; salted: %s", join.keys, size, dominant is not None)
+    return join.plain if dominant is None else partial(join.salted, dominant=dominant)

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import enrich, fits_broadcast
+from starloom.operators.joins import enrich
+from starloom.operators.sizing import fits_broadcast
 from starloom.sources.scratch import materialize
 
 

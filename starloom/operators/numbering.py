@@ -15,9 +15,16 @@ from starloom.session import slice_rows
 from starloom.sources.scratch import materialize
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort all rows such that a long run of equal ones is still shared between several tasks."""
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.orderBy(*order, "_origin").drop("_origin")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, first: int = 1) -> DataFrame:
     """Put a gapless bigint number, counting from ``first`` in the given order, before each row."""
     sliced = _sorted_slices(rows, order)
+    # One row per slice is collected, so the number of shuffle partitions bounds this list.
     extents = sliced.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect()
     shifts = [0] * (1 + max((extent[0] for extent in extents), default=0))
     for index, lowest_position, size in sorted(extents):
@@ -71,12 +78,5 @@ def running_total(
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    # Sorting last by the input partition lets a long run of equal rows span several slices.
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    return materialize(
-        ordered.select(
-            *rows.columns,
-            F.spark_partition_id().alias("_slice"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
-    )
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(sort_evenly(rows, order).withColumns(places))

@@ -14,9 +14,15 @@ from starloom.operators.joins import lookup
 from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
+# Up to this many periods of a key, it is cheapest to let each row look through all of them.
+_SHORT_HISTORY = 256
+
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], preference: Preference) -> DataFrame:
-    """Keep the most preferred row of each key. Each task sends on one row per key at most."""
+    """Keep the most preferred row of each key; ties go to the smallest other columns.
+
+    Each task sends on one row per key at most, and a reader of the keys alone pays for no choice.
+    """
     others = [name for name in rows.columns if name not in keys]
     best = rows.groupBy(*keys).agg(most_preferred(others, preference).alias("_best"))
     return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
@@ -53,15 +59,27 @@ def join_as_of(
     day: str,
     validity: tuple[str, str],
     ties: Preference,
+    short_history: int = _SHORT_HISTORY,
 ) -> DataFrame:
     """Give each row the other columns of the one version of its key that is valid on its day.
 
     Where versions overlap, the latest start wins and then ``ties`` decide. Overlaps are settled
     among the versions beforehand, so the rows are joined once and never multiplied or regrouped.
+    A key with more than ``short_history`` periods is searched once per day and not once per row.
     """
     timeline = materialize(_disjoint_periods(versions, key, *validity, ties))
     within = (F.col(day) >= F.col("_from")) & ~holds(F.col(day) > F.col("_to"))
-    return lookup(rows, timeline, [key], also=within).drop("_from", "_to")
+
+    def search(dated: DataFrame) -> DataFrame:
+        return lookup(dated, timeline, [key], also=within).drop("_from", "_to")
+
+    restless = timeline.groupBy(key).count().where(F.col("count") > short_history).select(key)
+    if restless.isEmpty():
+        return search(rows)
+    restless = materialize(restless)
+    crowded, others = (lookup(rows, restless, [key], how) for how in ("semi", "anti"))
+    per_day = materialize(search(crowded.select(key, day).distinct()))
+    return search(others).unionByName(lookup(crowded, per_day, [key, day]))
 
 
 def _disjoint_periods(

@@ -18,7 +18,7 @@ def customer_versions(records: DataFrame) -> DataFrame:
     keys = ["cst_id", "valid_from"]
     renamed = records.withColumnRenamed("cst_create_date", "valid_from")
     dated = renamed.select(*keys, *CUSTOMER_TIES).dropna(subset=keys)
-    daily = best_per_key(dated, keys, prefer_smallest(*CUSTOMER_TIES)).withColumns(customer_rules())
+    daily = best_per_key(dated, keys, preference=[]).withColumns(customer_rules())
     in_time = Window.partitionBy("cst_id").orderBy("valid_from")
     values = F.struct(*CUSTOMER_TIES)
     compared = daily.withColumn("repeats", values.eqNullSafe(F.lag(values).over(in_time)))

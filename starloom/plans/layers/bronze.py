@@ -14,6 +14,7 @@ from starloom.functions.csv_fields import (
     plain_record_pattern,
     record_fault,
     split_fields,
+    without_final_return,
 )
 from starloom.functions.predicates import any_of
 from starloom.operators.filtering import where_computed
@@ -46,8 +47,14 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def parse_records(valid: DataFrame, table: str) -> DataFrame:
     """Type, by position, those of the valid data records that belong to ``table``."""
-    own = valid.where(F.col("target_table") == table)
-    split = own.select(*LINEAGE, split_fields(F.col("line_text")).alias("fields"))
+    record, pieces = F.col("line_text"), F.col("pieces")
+    # A valid record that has one piece per column protects no comma, and needs no closer look.
+    fields = F.when(F.size(pieces) == len(BRONZE[table]), pieces).otherwise(split_fields(record))
+    split = (
+        valid.where(F.col("target_table") == table)
+        .withColumn("pieces", F.split(without_final_return(record), ","))
+        .withColumn("fields", fields)
+    )
     values = [
         field_value(F.get("fields", place), kind).alias(name)
         for place, (name, kind) in enumerate(BRONZE[table].items())

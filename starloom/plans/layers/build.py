@@ -1,7 +1,9 @@
 """The whole warehouse from CSV records: reset, load, clean, publish and, on request, check."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,13 @@ from starloom.plans.layers.silver import RefreshFailed, refresh_silver, stored_s
 from starloom.plans.quality.gold_checks import check_gold
 from starloom.plans.quality.silver_checks import check_silver
 from starloom.schemas import Tables
+from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
 
 FAILED_REFRESHES = "failed_refreshes"
 
+log = logging.getLogger(__name__)
+
 
 def build_warehouse(
     warehouse: Warehouse,
@@ -39,8 +44,8 @@ def build_warehouse(
     refreshed = warehouse.silver.current().notes.get("load_time") == build or attempt_refresh(
         warehouse, stored_bronze(warehouse.bronze.current()), load_time, before_table
     )
-    publish_gold(warehouse)
-    warehouse.register("bronze", "silver")
+    name_lower_layers = partial(warehouse.register, "bronze", "silver")
+    run_together(warehouse.spark, [partial(publish_gold, warehouse), name_lower_layers])
     if run_checks:
         check_silver(warehouse.audit, stored_silver(warehouse.silver.current()), load_time.date())
         check_gold(warehouse)
@@ -57,6 +62,7 @@ def attempt_refresh(
     try:
         refresh_silver(warehouse.silver, bronze, load_time, before_table=before_table)
     except RefreshFailed as failure:
+        log.warning("silver keeps its earlier tables: %s", failure)
         entry = warehouse.spark.range(1, numPartitions=1).select(
             wall_clock(load_time).alias("load_time"), F.lit(str(failure)).alias("reason")
         )

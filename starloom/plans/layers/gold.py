@@ -1,6 +1,7 @@
 """Gold: a customer dimension, a product dimension and the sales fact that points to both."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -64,6 +65,9 @@ SALES_NAMES = {
 
 STAR_COLUMNS = tuple(GOLD[FACT_SALES] | GOLD[DIM_PRODUCTS] | GOLD[DIM_CUSTOMERS])
 
+# The attributes by which sales are usually broken down.
+OVERVIEW = ("product_number", "category", "customer_id", "country", "gender")
+
 # Surrogate keys follow the leading columns; the others only make the numbering repeatable.
 _CUSTOMER_ORDER = ["customer_id", "country", "gender", "birthdate"]
 _PRODUCT_ORDER = [
@@ -101,20 +105,67 @@ def product_attributes(silver: Tables) -> DataFrame:
     return named.select(*(name for name in GOLD[DIM_PRODUCTS] if name != "product_key"))
 
 
-def customer_dimension(silver: Tables) -> DataFrame:
+@dataclass(frozen=True)
+class Dimension:
+    """How a dimension is built from silver, and how sales lines find their rows in it."""
+
+    table: str
+    attributes: Callable[[Tables], DataFrame]
+    order: Sequence[str]
+    surrogate_key: str
+    business_key: str
+    sales_key: str
+
+    def numbered(self, silver: Tables, columns: Collection[str] = STAR_COLUMNS) -> DataFrame:
+        """The dimension's two keys, and those of its attributes that ``columns`` names."""
+        rows = self.attributes(silver)
+        wanted = [name for name in rows.columns if name in columns or name == self.business_key]
+        # Later order columns could only swap keys between rows that look alike to this reader.
+        last_seen = max(place for place, name in enumerate(self.order) if name in wanted)
+        order = self.order[: last_seen + 1]
+        narrow = rows.select(*dict.fromkeys([*wanted, *order]))
+        keyed = number_rows(narrow, ascending(*order), self.surrogate_key)
+        return keyed.select(self.surrogate_key, *wanted)
+
+    def as_lookup(self, rows: DataFrame, columns: Collection[str]) -> tuple[DataFrame, str]:
+        """The given columns of the dimension's ``rows``, under the key that sales lines carry."""
+        wanted = [name for name in rows.columns if name in columns]
+        return rows.select(F.col(self.business_key).alias(self.sales_key), *wanted), self.sales_key
+
+
+PRODUCT = Dimension(
+    DIM_PRODUCTS,
+    product_attributes,
+    _PRODUCT_ORDER,
+    surrogate_key="product_key",
+    business_key="product_number",
+    sales_key="sls_prd_key",
+)
+CUSTOMER = Dimension(
+    DIM_CUSTOMERS,
+    customer_attributes,
+    _CUSTOMER_ORDER,
+    surrogate_key="customer_key",
+    business_key="customer_id",
+    sales_key="sls_cust_id",
+)
+DIMENSIONS = (PRODUCT, CUSTOMER)
+
+
+def customer_dimension(silver: Tables, columns: Collection[str] = STAR_COLUMNS) -> DataFrame:
     """Customers with gapless surrogate keys in order of id."""
-    return number_rows(customer_attributes(silver), ascending(*_CUSTOMER_ORDER), "customer_key")
+    return CUSTOMER.numbered(silver, columns)
 
 
-def product_dimension(silver: Tables) -> DataFrame:
+def product_dimension(silver: Tables, columns: Collection[str] = STAR_COLUMNS) -> DataFrame:
     """Current products with gapless surrogate keys in order of start date and number."""
-    return number_rows(product_attributes(silver), ascending(*_PRODUCT_ORDER), "product_key")
+    return PRODUCT.numbered(silver, columns)
 
 
-def dimensions(silver: Tables) -> tuple[DataFrame, DataFrame]:
+def dimensions(silver: Tables, columns: Collection[str] = STAR_COLUMNS) -> list[DataFrame]:
     """The product and the customer dimension, built side by side."""
-    builds = [partial(product_dimension, silver), partial(customer_dimension, silver)]
-    return tuple(run_together(silver[CUSTOMERS].sparkSession, builds))
+    builds = [partial(dimension.numbered, silver, columns) for dimension in DIMENSIONS]
+    return run_together(silver[CATEGORIES].sparkSession, builds)
 
 
 def link_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -122,15 +173,14 @@ def link_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
     No line is lost: one without a match gets a null key. Other columns of ``sales`` are kept.
     """
-    product_keys = products.select(F.col("product_number").alias("sls_prd_key"), "product_key")
-    customer_keys = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key")
-    linked = enrich(sales, (product_keys, "sls_prd_key"), (customer_keys, "sls_cust_id"))
+    keys = [dimension.surrogate_key for dimension in DIMENSIONS]
+    linked = enrich(sales, PRODUCT.as_lookup(products, keys), CUSTOMER.as_lookup(customers, keys))
     return linked.withColumnsRenamed(SALES_NAMES)
 
 
 def star_join(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Put a published star back together over its surrogate keys."""
-    return enrich(fact, (products, "product_key"), (customers, "customer_key"))
+    return enrich(fact, (products, PRODUCT.surrogate_key), (customers, CUSTOMER.surrogate_key))
 
 
 def wide_sales(silver: Tables, columns: Sequence[str] = STAR_COLUMNS) -> DataFrame:
@@ -140,28 +190,25 @@ def wide_sales(silver: Tables, columns: Sequence[str] = STAR_COLUMNS) -> DataFra
     of ``star_join`` in half the joins. A dimension is numbered only if its key is asked for.
     """
 
-    def products() -> tuple[DataFrame, str]:
-        build = product_dimension if "product_key" in columns else product_attributes
-        return _narrow_lookup(build(silver), "product_number", "sls_prd_key", columns)
-
-    def customers() -> tuple[DataFrame, str]:
-        build = customer_dimension if "customer_key" in columns else customer_attributes
-        return _narrow_lookup(build(silver), "customer_id", "sls_cust_id", columns)
+    def prepare(dimension: Dimension) -> tuple[DataFrame, str]:
+        if dimension.surrogate_key in columns:
+            return dimension.as_lookup(dimension.numbered(silver, columns), columns)
+        table, key = dimension.as_lookup(dimension.attributes(silver), columns)
+        return materialize(table), key
 
     sales = silver[SALES]
-    lookups = run_together(sales.sparkSession, [products, customers])
+    lookups = run_together(sales.sparkSession, [partial(prepare, each) for each in DIMENSIONS])
     return enrich(sales, *lookups).withColumnsRenamed(SALES_NAMES).select(*columns)
 
 
-def store_dimensions(draft: Draft, silver: Tables) -> tuple[DataFrame, DataFrame]:
+def store_dimensions(draft: Draft, silver: Tables) -> list[DataFrame]:
     """Write both dimensions into a draft and return the stored products and customers."""
-    builders = {DIM_PRODUCTS: product_dimension, DIM_CUSTOMERS: customer_dimension}
 
-    def store(table: str) -> DataFrame:
-        draft.replace(table, builders[table](silver))
-        return draft.read(table)
+    def store(dimension: Dimension) -> DataFrame:
+        draft.replace(dimension.table, dimension.numbered(silver))
+        return draft.read(dimension.table)
 
-    return tuple(run_together(draft.spark, [partial(store, table) for table in builders]))
+    return run_together(draft.spark, [partial(store, dimension) for dimension in DIMENSIONS])
 
 
 def publish_gold(warehouse: Warehouse) -> Release:
@@ -181,10 +228,11 @@ def publish_gold(warehouse: Warehouse) -> Release:
     return draft
 
 
-def _narrow_lookup(
-    dimension: DataFrame, business_key: str, sales_key: str, columns: Sequence[str]
-) -> tuple[DataFrame, str]:
-    wanted = [name for name in dimension.columns if name in columns]
-    narrow = dimension.select(F.col(business_key).alias(sales_key), *wanted)
-    already_stored = any(name.endswith("_key") for name in wanted)
-    return narrow if already_stored else materialize(narrow), sales_key
+def published_sales(warehouse: Warehouse, attributes: Collection[str] = OVERVIEW) -> DataFrame:
+    """Every row of the published fact with some dimension attributes, read through the views."""
+
+    def read(dimension: Dimension) -> DataFrame:
+        wanted = [name for name in GOLD[dimension.table] if name in attributes]
+        return warehouse.view("gold", dimension.table).select(dimension.surrogate_key, *wanted)
+
+    return star_join(warehouse.view("gold", FACT_SALES), read(PRODUCT), read(CUSTOMER))

@@ -10,20 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.predicates import any_missing
 from starloom.operators.stacking import stack, stack_labelled
 from starloom.operators.statistics import describe_columns, describe_tables
 from starloom.plans.layers import bronze, gold, silver
 from starloom.plans.layers.build import attempt_refresh, build_warehouse
-from starloom.plans.quality.gold_checks import check_gold
+from starloom.plans.quality.gold_checks import check_gold, count_links
 from starloom.schemas import (
     BRONZE,
     CATEGORIES,
     CUSTOMERS,
     DELIVERIES,
     DEMOGRAPHICS,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
     EXTRACTS,
     FACT_SALES,
     GOLD,
@@ -55,14 +52,7 @@ def warehouse_build(
     """Rebuild the warehouse from the CSV records and read the published star by name."""
     warehouse = Warehouse(spark, output_dir)
     build_warehouse(warehouse, read_table(spark, data_dir, EXTRACTS), load_time, run_checks)
-    fact, products, customers = (
-        warehouse.view("gold", name) for name in (FACT_SALES, DIM_PRODUCTS, DIM_CUSTOMERS)
-    )
-    return gold.star_join(
-        fact,
-        products.select("product_key", "product_number", "category"),
-        customers.select("customer_key", "customer_id", "country", "gender"),
-    )
+    return gold.published_sales(warehouse)
 
 
 def warehouse_restart(
@@ -261,23 +251,7 @@ def gold_publish(
     silver.refresh_silver(warehouse.silver, read_bronze(spark, data_dir), load_time, strict=False)
     gold.publish_gold(warehouse)
     check_gold(warehouse)
-
-    keys = {DIM_CUSTOMERS: "customer_key", DIM_PRODUCTS: "product_key"}
-    fact = warehouse.view("gold", FACT_SALES)
-    links = {}
-    for name, key in keys.items():
-        used = fact.select(key, F.lit(True).alias("used")).distinct()
-        marked = warehouse.view("gold", name).join(used, key, "left")
-        links[name] = marked.select(F.col(key).alias("key"), F.isnull("used").alias("unlinked"))
-    links[FACT_SALES] = fact.select(
-        F.lit(None).cast("bigint").alias("key"), any_missing(*keys.values()).alias("unlinked")
-    )
-    figures = [
-        F.count("*").alias("row_count"),
-        F.max("key").alias("max_key"),
-        F.count_if("unlinked").alias("unlinked_rows"),
-    ]
-    return stack_labelled("view_name", {name: rows.agg(*figures) for name, rows in links.items()})
+    return count_links(warehouse)
 
 
 def dim_customers(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

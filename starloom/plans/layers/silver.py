@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import cleansing
 from starloom.functions.dates import int_to_date, is_impossible_date, wall_clock
-from starloom.functions.ordering import Preference, prefer_latest_date, prefer_smallest
+from starloom.functions.ordering import Preference, prefer_latest_date
 from starloom.operators.versions import best_per_key, with_validity_end
 from starloom.schemas import (
     BRONZE,
@@ -113,7 +113,7 @@ def cleaning_rules(table: str, today: date) -> Rules:
 
 def latest_customer_first() -> Preference:
     """Which raw version of a customer counts: an undated one, else the newest."""
-    return prefer_latest_date("cst_create_date", null_wins=True) + prefer_smallest(*CUSTOMER_TIES)
+    return prefer_latest_date("cst_create_date", null_wins=True)
 
 
 def source_rows(table: str, raw: DataFrame) -> DataFrame:
@@ -123,7 +123,8 @@ def source_rows(table: str, raw: DataFrame) -> DataFrame:
     trustworthy, so each version gains a ``recomputed_end_dt`` from its successor.
     """
     if table == CUSTOMERS:
-        return best_per_key(raw.where(F.isnotnull("cst_id")), ["cst_id"], latest_customer_first())
+        keyed = raw.select(*BRONZE[CUSTOMERS]).where(F.isnotnull("cst_id"))
+        return best_per_key(keyed, ["cst_id"], latest_customer_first())
     if table == PRODUCTS:
         return with_validity_end(
             raw, ["prd_key"], "prd_start_dt", PRODUCT_TIES, "recomputed_end_dt"

@@ -20,10 +20,11 @@ from starloom.functions.predicates import (
     out_of_range,
 )
 from starloom.operators.membership import absence_is_certain, not_in, orphans
-from starloom.operators.numbering import number_rows, number_within
+from starloom.operators.numbering import number_rows, number_within, sort_evenly
 from starloom.operators.stacking import count_per_label, stack, stack_labelled
 from starloom.operators.statistics import value_counts
 from starloom.plans.layers.silver import (
+    CUSTOMER_TIES,
     clean,
     cleaning_rules,
     latest_customer_first,
@@ -73,7 +74,8 @@ def customer_versions(bronze: Tables) -> DataFrame:
     """Every raw customer record with its rank among its id's versions, and its fate."""
     raw = bronze[CUSTOMERS]
     keyed = raw.where(F.isnotnull("cst_id"))
-    ranked = number_within(keyed, ["cst_id"], latest_customer_first(), "row_num")
+    order = latest_customer_first() + ascending(*CUSTOMER_TIES)
+    ranked = number_within(keyed, ["cst_id"], order, "row_num")
     rank = F.col("row_num")
     fate = F.when(rank == 1, "kept").when(rank > 1, "superseded").otherwise("keyless")
     return stack([ranked, raw.where(F.isnull("cst_id"))]).withColumn("fate", fate)
@@ -212,14 +214,15 @@ def repair_preview(bronze: Tables) -> DataFrame:
     """Old and new amount and price of every line whose amount is repaired, by new amount."""
     rules = sales_rules()
     repaired = bronze[SALES].where(amount_needs_repair(*map(F.col, SALES_MEASURES)))
-    return repaired.select(
+    compared = repaired.select(
         *SALES_KEY,
         F.col("sls_sales").alias("old_sls_sales"),
         "sls_quantity",
         F.col("sls_price").alias("old_sls_price"),
         rules["sls_sales"].alias("sls_sales"),
         rules["sls_price"].alias("sls_price"),
-    ).orderBy(*ascending("sls_sales"))
+    )
+    return sort_evenly(compared, ascending("sls_sales"))
 
 
 def birthdate_extremes(bronze: Tables, today: date) -> DataFrame:

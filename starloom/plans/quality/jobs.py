@@ -4,7 +4,6 @@ A job that stores findings does so in the warehouse at ``output_dir``, or else i
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from starloom.plans.quality.silver_checks import (
     broken_range,
     check_silver,
     offending_rows,
-    run_check,
     silver_checks,
 )
 from starloom.schemas import (
@@ -31,9 +29,8 @@ from starloom.schemas import (
     RECEIVED_AT,
     SALES,
 )
-from starloom.session import run_together
 from starloom.sources.scratch import materialize
-from starloom.sources.tables import TODAY, read_bronze, read_table
+from starloom.sources.tables import TODAY, LazyTables, read_bronze, read_table
 from starloom.sources.warehouse import Warehouse
 
 # The column by which a reader would look up a row of each table.
@@ -51,12 +48,13 @@ def silver_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Run all 34 silver checks, store their findings, and count the violations of each."""
-    silver = dict(read_silver(spark, data_dir, today))
-    # These two cost a shuffle to clean and many checks read them; the rest are projections.
-    shuffled = [CUSTOMERS, PRODUCTS]
-    stored = run_together(spark, [partial(materialize, silver[table]) for table in shuffled])
-    silver.update(zip(shuffled, stored))
-    return check_silver(Warehouse(spark, output_dir).audit, silver, today)
+    silver = read_silver(spark, data_dir, today)
+
+    def shared(table: str) -> DataFrame:
+        # These two cost a shuffle to clean and many checks read them; the rest are projections.
+        return materialize(silver[table]) if table in (CUSTOMERS, PRODUCTS) else silver[table]
+
+    return check_silver(Warehouse(spark, output_dir).audit, LazyTables(silver, shared), today)
 
 
 def dq_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +210,7 @@ def _run(
     spark: SparkSession, data_dir: str, names: list[str], today: date = TODAY
 ) -> dict[str, DataFrame]:
     checks, silver = silver_checks(today), read_silver(spark, data_dir, today)
-    return {name: run_check(checks[name], silver) for name in names}
+    return {name: checks[name].violations(silver) for name in names}
 
 
 def _run_one(spark: SparkSession, data_dir: str, name: str, today: date = TODAY) -> DataFrame:

@@ -12,6 +12,7 @@ from starloom.plans.layers.silver import impossible_sales_date, sales_rules
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES_KEY, Tables
 from starloom.session import run_together
 from starloom.sources.layer import Layer, Release
+from starloom.sources.scratch import materialize
 
 ACCEPTED = "accepted_sales"
 QUARANTINED = "quarantined_sales"
@@ -32,6 +33,13 @@ def flag_unknown_keys(sales: DataFrame, silver: Tables) -> DataFrame:
     )
 
 
+def store_known_keys(silver: Tables) -> Tables:
+    """The little of silver that ``flag_unknown_keys`` reads, stored once for many calls."""
+    keys = {PRODUCTS: "prd_key", CUSTOMERS: "cst_id"}
+    stores = [partial(materialize, silver[t].select(key).distinct()) for t, key in keys.items()]
+    return dict(zip(keys, run_together(silver[PRODUCTS].sparkSession, stores)))
+
+
 def with_reasons(raw_sales: DataFrame, silver: Tables) -> DataFrame:
     """Add ``reasons``: all that make a raw line unusable, joined by commas; empty if none does."""
     rules = sales_rules()

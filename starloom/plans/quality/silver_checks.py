@@ -1,5 +1,6 @@
-"""The 34 checks of silver, declared as data, with runners for one check and for all."""
+"""The 34 checks of silver, declared as data, and a runner for all of them."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -21,7 +22,7 @@ from starloom.functions.predicates import (
 from starloom.operators.checks import check_domain, check_key, check_overlap
 from starloom.operators.filtering import where_computed
 from starloom.operators.membership import absence_is_certain, flag_orphans, orphans
-from starloom.operators.stacking import count_per_label, stack
+from starloom.operators.stacking import count_per_label, stack_labelled
 from starloom.plans.layers.silver import (
     COUNTRIES,
     CRM_GENDERS,
@@ -57,6 +58,9 @@ class RowCheck:
     test: Callable[..., Column]
     columns: Sequence[str]
 
+    def violations(self, silver: Tables) -> DataFrame:
+        return where_computed(silver[self.table], self.test(*self.columns))
+
 
 @dataclass(frozen=True)
 class OrphanCheck:
@@ -69,6 +73,12 @@ class OrphanCheck:
     shows: Literal["rows", "keys", "count"] = "rows"
     count_name: str = "orphans"
 
+    def violations(self, silver: Tables) -> DataFrame:
+        found = orphans(silver[self.table], self.key, silver[self.parent].select(self.parent_key))
+        if self.shows == "count":
+            return found.agg(F.count("*").alias(self.count_name))
+        return found.select(self.key) if self.shows == "keys" else found
+
 
 @dataclass(frozen=True)
 class TableCheck:
@@ -77,6 +87,9 @@ class TableCheck:
     table: str
     find: Callable[[DataFrame], DataFrame]
 
+    def violations(self, silver: Tables) -> DataFrame:
+        return self.find(silver[self.table])
+
 
 @dataclass(frozen=True)
 class UnknownValueCheck:
@@ -91,6 +104,13 @@ class UnknownValueCheck:
     parent_key: str
     null_aware: bool = False
 
+    def violations(self, silver: Tables) -> DataFrame:
+        parent = silver[self.parent].select(self.parent_key)
+        values = orphans(silver[self.table], self.key, parent).select(self.key).distinct()
+        if self.null_aware:
+            return values.where(F.isnull(self.key) | absence_is_certain(self.key, parent))
+        return values
+
 
 Check = RowCheck | OrphanCheck | TableCheck | UnknownValueCheck
 
@@ -171,25 +191,6 @@ def silver_checks(today: date) -> dict[str, Check]:
     }
 
 
-def run_check(check: Check, silver: Tables) -> DataFrame:
-    """The violations that one check finds."""
-    rows = silver[check.table]
-    if isinstance(check, RowCheck):
-        return where_computed(rows, check.test(*check.columns))
-    if isinstance(check, TableCheck):
-        return check.find(rows)
-    parent = silver[check.parent].select(check.parent_key)
-    if isinstance(check, UnknownValueCheck):
-        values = orphans(rows, check.key, parent).select(check.key).distinct()
-        if check.null_aware:
-            return values.where(F.isnull(check.key) | absence_is_certain(check.key, parent))
-        return values
-    found = orphans(rows, check.key, parent)
-    if check.shows == "count":
-        return found.agg(F.count("*").alias(check.count_name))
-    return found.select(check.key) if check.shows == "keys" else found
-
-
 def offending_rows(
     table: str, checks: Mapping[str, RowCheck | OrphanCheck], silver: Tables
 ) -> DataFrame:
@@ -216,23 +217,29 @@ def check_silver(audit: Layer, silver: Tables, today: date) -> DataFrame:
     All row and orphan checks of a table share one pass over it.
     """
     checks = silver_checks(today)
-    per_row: dict[str, dict[str, Check]] = {}
-    tasks = []
+    groups: dict[tuple[str, bool], dict[str, Check]] = defaultdict(dict)
     for name, check in checks.items():
-        if isinstance(check, RowCheck | OrphanCheck):
-            per_row.setdefault(check.table, {})[name] = check
-        else:
-            tasks.append(partial(_named_violations, name, check, silver))
-    tasks += [partial(offending_rows, table, group, silver) for table, group in per_row.items()]
-    findings = audit.replace(FINDINGS, stack(map(_as_json, run_together(audit.spark, tasks))))
-    counted = count_per_label(findings, "check_name", list(checks), "violations")
+        groups[check.table, isinstance(check, RowCheck | OrphanCheck)][name] = check
+
+    with audit.change() as draft:
+        draft.create(FINDINGS, {"check_name": "string", "finding": "string"})
+
+        def store(table: str, row_by_row: bool) -> None:
+            group = groups[table, row_by_row]
+            if row_by_row:
+                findings = _with_finding(offending_rows(table, group, silver))
+            else:
+                found = {name: _with_finding(c.violations(silver)) for name, c in group.items()}
+                findings = stack_labelled("check_name", found)
+            draft.append(FINDINGS, findings)
+
+        run_together(audit.spark, [partial(store, *group) for group in groups])
+    counted = count_per_label(draft.read(FINDINGS), "check_name", list(checks), "violations")
     return counted.withColumn("passed", F.col("violations") == 0)
 
 
-def _named_violations(name: str, check: Check, silver: Tables) -> DataFrame:
-    return run_check(check, silver).select(F.lit(name).alias("check_name"), "*")
-
-
-def _as_json(violations: DataFrame) -> DataFrame:
-    finding = F.to_json(F.struct(*violations.columns[1:]), {"ignoreNullFields": "false"})
-    return violations.select("check_name", finding.alias("finding"))
+def _with_finding(violations: DataFrame) -> DataFrame:
+    """Fold every column but the check's name into one JSON text."""
+    details = [name for name in violations.columns if name != "check_name"]
+    finding = F.to_json(F.struct(*details), {"ignoreNullFields": "false"})
+    return violations.withColumn("finding", finding).drop(*details)

@@ -37,7 +37,7 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's buying, with all customers ranked by revenue."""
     silver = read_silver(spark, data_dir)
-    dim_products, dim_customers = dimensions(silver)
+    dim_products, dim_customers = dimensions(silver, ["country"])
     fact = link_sales(silver[SALES], dim_products, dim_customers)
     return customers.buying_summary(fact, dim_customers)
 
@@ -45,7 +45,7 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current product's buyers, revenue, margin and share of its category."""
     silver = read_silver(spark, data_dir)
-    dim_products, dim_customers = dimensions(silver)
+    dim_products, dim_customers = dimensions(silver, ["category", "cost"])
     fact = link_sales(silver[SALES], dim_products, dim_customers)
     return products.margins(fact, dim_products)
 

@@ -53,7 +53,8 @@ def read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     # In most splits every line is a record, and those need no shuffle.
     whole = lines_of(splits.where("plain")).select(*INPUTS[EXTRACTS])
-    return whole.unionByName(_join_broken_records(lines_of(splits.where("NOT plain"))))
+    rejoined = materialize(_join_broken_records(lines_of(splits.where("NOT plain"))))
+    return whole.unionByName(rejoined)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

@@ -24,6 +24,11 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last path, by name, that matches a glob pattern; None if none does."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

@@ -7,10 +7,13 @@ one writer at a time, and nothing in it is ever overwritten or deleted.
 """
 
 import json
+import logging
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,13 @@ from starloom.sources.tables import empty_table
 
 _PARTITION = "part"
 
+log = logging.getLogger(__name__)
+
+
+def distinct_labels(labels: DataFrame) -> list[str]:
+    """The different values in a column of partition labels, whose number the layout bounds."""
+    return sorted(row[0] for row in labels.distinct().collect())
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer published to the layer first; nothing of this change is visible."""
@@ -41,8 +51,13 @@ class StoredTable:
 
     def folders_of(self, partitions: Collection[str]) -> list[str]:
         """The folders that hold the given partitions."""
-        names = {f"{_PARTITION}={label}" for label in partitions}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+        wanted = set(partitions)
+        return [folder for folder in self.folders if _label_of(folder) in wanted]
+
+    def scattered_partitions(self) -> list[str]:
+        """The partitions that lie in more than one folder."""
+        folders_per_label = Counter(map(_label_of, self.folders))
+        return [label for label, folders in folders_per_label.items() if label and folders > 1]
 
 
 @dataclass
@@ -66,8 +81,7 @@ class Release:
 
     def partitions_of(self, table: str, rows: DataFrame) -> list[str]:
         """The labels of the partitions of ``table`` in which the given rows belong."""
-        labels = rows.select(self.partition_label(table)).distinct()
-        return sorted(row[0] for row in labels.collect())
+        return distinct_labels(rows.select(self.partition_label(table)))
 
     def partition_label(self, table: str) -> Column:
         """The expression that gives a row of ``table`` its partition."""
@@ -75,21 +89,31 @@ class Release:
 
 
 class Draft(Release):
-    """The next release while it is written. Different tables may be written concurrently."""
+    """The next release while it is written. Several threads may add rows at the same time."""
+
+    _bookkeeping = Lock()
 
     def create(self, table: str, columns: Columns, partitioned_by: str | None = None) -> None:
         """Declare an empty table, in place of any table of that name."""
         self.tables[table] = StoredTable(columns, partitioned_by=partitioned_by)
 
+    def declare(self, table: str, columns: Columns, partitioned_by: str | None = None) -> None:
+        """Declare an empty table, unless one of that name exists."""
+        self.tables.setdefault(table, StoredTable(columns, partitioned_by=partitioned_by))
+
     def replace(self, table: str, rows: DataFrame, partitioned_by: str | None = None) -> None:
         """Make ``rows`` the whole contents of a table."""
         self.create(table, dict(rows.dtypes), partitioned_by)
         self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, which is created with their columns if it is new."""
-        self.tables.setdefault(table, StoredTable(dict(rows.dtypes)))
-        self.replace_partitions(table, (), rows)
+    def append(self, table: str, rows: DataFrame, regroup: bool = True) -> None:
+        """Add rows to a table, which is declared with their columns if it is new.
+
+        Without ``regroup`` every task writes to every partition, which saves a shuffle and is the
+        better choice for a table of very few partitions.
+        """
+        self.declare(table, dict(rows.dtypes))
+        self._write(table, self._arranged(table, rows, regroup), in_place_of=())
 
     def replace_partitions(
         self,
@@ -103,28 +127,33 @@ class Draft(Release):
         ``kept`` are rows read from those partitions that are to remain. They are grouped by
         partition already, so they are copied without a shuffle.
         """
-        stored = self.tables[table]
-        emptied = set(stored.folders_of(partitions))
-        others = [folder for folder in stored.folders if folder not in emptied]
-        self.tables[table] = replace(stored, folders=others + self._write(table, rows, kept))
+        arranged = self._arranged(table, rows, regroup=True)
+        if kept is not None:
+            arranged = arranged.union(self._arranged(table, kept, regroup=False))
+        self._write(table, arranged, in_place_of=partitions)
+
+    def _arranged(self, table: str, rows: DataFrame, regroup: bool) -> DataFrame:
+        rows = conform(rows, self.tables[table].columns)
+        if self.tables[table].partitioned_by is None:
+            return rows
+        labelled = rows.withColumn(_PARTITION, self.partition_label(table))
+        # Rebalancing gathers a small partition into one file and splits a dominant one.
+        return labelled.hint("rebalance", _PARTITION) if regroup else labelled
 
-    def _write(self, table: str, rows: DataFrame, kept: DataFrame | None) -> list[str]:
-        stored = self.tables[table]
+    def _write(self, table: str, arranged: DataFrame, in_place_of: Collection[str]) -> None:
         folder = f"{self.number:06d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table}/{folder}"
-        if stored.partitioned_by is None:
-            conform(rows, stored.columns).write.parquet(path)
-            return [folder]
-
-        def labelled(part: DataFrame) -> DataFrame:
-            return conform(part, stored.columns).withColumn(_PARTITION, self.partition_label(table))
-
-        # Rebalancing gathers a small partition into one file and splits a dominant one.
-        grouped = labelled(rows).hint("rebalance", _PARTITION)
-        if kept is not None:
-            grouped = grouped.union(labelled(kept))
-        grouped.write.partitionBy(_PARTITION).parquet(path)
-        return [f"{folder}/{name}" for name in FileSystem(self.spark, path).names_in(path)]
+        if self.tables[table].partitioned_by is None:
+            arranged.write.parquet(path)
+            written = [folder]
+        else:
+            arranged.write.partitionBy(_PARTITION).parquet(path)
+            written = [f"{folder}/{name}" for name in FileSystem(self.spark, path).names_in(path)]
+        with self._bookkeeping:
+            stored = self.tables[table]
+            emptied = set(stored.folders_of(in_place_of))
+            remaining = [name for name in stored.folders if name not in emptied]
+            self.tables[table] = replace(stored, folders=remaining + written)
 
 
 class Layer:
@@ -149,10 +178,10 @@ class Layer:
 
     def current(self) -> Release:
         """The latest release, found from the folder alone. A new layer is release 0 and empty."""
-        names = self._files.names_in(self._releases)
-        if not names:
+        latest = self._files.last_match(f"{self._releases}/*.json")
+        if latest is None:
             return Release(self.spark, self.root, 0, {}, {})
-        saved = json.loads(self._files.read_text(f"{self._releases}/{names[-1]}"))
+        saved = json.loads(self._files.read_text(latest))
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return Release(self.spark, self.root, saved["number"], tables, saved["notes"])
 
@@ -175,6 +204,15 @@ class Layer:
             draft.replace(table, rows, partitioned_by)
         return draft.read(table)
 
+    def compact(self, table: str) -> None:
+        """Rewrite into well-sized files what many small appends have scattered over folders."""
+        with self.change() as draft:
+            stored = draft.tables[table]
+            if scattered := stored.scattered_partitions():
+                draft.replace_partitions(table, scattered, draft.read(table, scattered))
+            elif stored.partitioned_by is None and len(stored.folders) > 1:
+                draft.replace(table, draft.read(table).hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier releases and failed changes, for a retention policy to remove.
 
@@ -199,3 +237,9 @@ class Layer:
             self._files.create_text(self._releases, f"{draft.number:012d}.json", text)
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root} already has a release {draft.number}") from error
+        log.info("published release %d of %s", draft.number, self.root)
+
+
+def _label_of(folder: str) -> str:
+    """The partition that a folder holds; empty for a table without partitions."""
+    return folder.partition(f"/{_PARTITION}=")[2]

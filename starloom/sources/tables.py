@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +15,27 @@ TODAY = LOAD_TIME.date()
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """Tables by name, each opened on first use, so a job needs only the tables that it reads."""
+    """Tables by name, each opened on first use, so a job needs only the tables that it reads.
+
+    Threads that ask for the same table wait for one another, and it is opened once.
+    """
 
     def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
         self._open = open_table
-        self._tables: dict[str, DataFrame | None] = dict.fromkeys(names)
+        self._locks = {name: Lock() for name in names}
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._tables[name] is None:
-            self._tables[name] = self._open(name)
-        return self._tables[name]
+        with self._locks[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
+            return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return len(self._locks)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

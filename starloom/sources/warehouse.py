@@ -75,8 +75,7 @@ class Warehouse:
 
 def _create_missing(draft: Draft, layer: str) -> None:
     for table, columns in _DECLARED[layer].items():
-        if table not in draft.tables:
-            draft.create(table, columns)
+        draft.declare(table, columns)
 
 
 def _view_sql(release: Release, table: str) -> str:

@@ -15,7 +15,7 @@ from starloom.functions.ordering import most_preferred
 from starloom.functions.predicates import all_of, any_missing, measures_unusable
 from starloom.operators.merging import by_bucket, by_month, replace_keys
 from starloom.operators.stacking import stack
-from starloom.plans.incremental.merges import declare_table, merge_batch, quarantine_of
+from starloom.plans.incremental.merges import RAW, declare_table, merge_batch, quarantine_of
 from starloom.plans.layers.bronze import REJECTED_RECORDS, judge_records, parse_records
 from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import (
@@ -26,7 +26,7 @@ from starloom.plans.layers.silver import (
     sales_rules,
     with_load_time,
 )
-from starloom.plans.quality.quarantine import flag_unknown_keys
+from starloom.plans.quality.quarantine import flag_unknown_keys, store_known_keys
 from starloom.schemas import (
     BRONZE,
     CUSTOMERS,
@@ -38,6 +38,7 @@ from starloom.schemas import (
     SALES,
     SALES_DATES,
     SALES_MEASURES,
+    SILVER,
     Tables,
 )
 from starloom.session import run_together, shuffle_partitions
@@ -78,13 +79,16 @@ def clean_sales_once(lines: DataFrame, layer: Layer, load_time: datetime) -> Non
     batch_time = F.current_timestamp()
     sightings = lines.withColumn("batch_time", batch_time).groupBy(*BRONZE[SALES])
     seen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    # Should the table take merges too, these lines stand in it like extracted ones.
+    unversioned = {RECEIVED_AT: F.lit(None), RAW: F.lit(None)}
 
     def write(draft: Draft, batch: DataFrame) -> None:
         possible = impossible_sales_date().isNull()
         new = materialize(batch.where("is_new").withColumn("possible", possible))
         cleaned = clean_table(SALES, new.where("possible"), load_time.date())
+        draft.declare(SALES, SILVER[SALES])
         outputs = {
-            SALES: with_load_time(cleaned, load_time),
+            SALES: with_load_time(cleaned, load_time).withColumns(unversioned),
             quarantine_of(SALES): new.where("NOT possible").select(*BRONZE[SALES]),
         }
         run_together(layer.spark, [partial(draft.append, *output) for output in outputs.items()])
@@ -103,13 +107,12 @@ def track_latest_customers(changes: DataFrame, layer: Layer) -> None:
             F.count("*").alias("rows_seen"),
             F.max(RECEIVED_AT).alias("last_received_at"),
         )
-        .select("cst_id", "best.*", "rows_seen", "last_received_at")
+        .select("cst_id", *(f"best.{name}" for name in details), "rows_seen", "last_received_at")
         .withColumns(customer_rules())
     )
+    layout = by_bucket("cst_id", shuffle_partitions(layer.spark))
     with layer.change() as first:
-        if CURRENT_CUSTOMERS not in first.tables:
-            layout = by_bucket("cst_id", shuffle_partitions(layer.spark))
-            first.create(CURRENT_CUSTOMERS, dict(latest.dtypes), layout)
+        first.declare(CURRENT_CUSTOMERS, dict(latest.dtypes), layout)
 
     def write(draft: Draft, batch: DataFrame) -> None:
         changed = materialize(batch)
@@ -153,6 +156,7 @@ def total_daily_sales(lines: DataFrame, layer: Layer, load_time: datetime) -> No
 
 def monitor_quality(lines: DataFrame, layer: Layer, silver: Tables) -> None:
     """Keep counts of faulty sales lines per hour of arrival; ``silver`` holds the known keys."""
+    known = store_known_keys(silver)
     cleaned = lines.withColumns({"stated": F.struct("sls_sales", "sls_price"), **sales_rules()})
     as_stated = (F.col(n).eqNullSafe(F.col("stated")[n]) for n in ("sls_sales", "sls_price"))
     faults = {
@@ -164,7 +168,7 @@ def monitor_quality(lines: DataFrame, layer: Layer, silver: Tables) -> None:
     }
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        counts = flag_unknown_keys(batch, silver).select(
+        counts = flag_unknown_keys(batch, known).select(
             hour_of(RECEIVED_AT).alias("hour_start"),
             F.lit(1).alias("line_count"),
             *(fault.cast("int").alias(name) for name, fault in faults.items()),

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import fits_broadcast, lookup
+from starloom.operators.joins import lookup
 from starloom.operators.membership import not_in, orphans
+from starloom.operators.sizing import fits_broadcast
 from starloom.session import BROADCAST_BYTES
 from tests.comparing import bag, frame, largest_partition, plan_of
 

@@ -7,7 +7,7 @@ import pytest
 
 from starloom.plans.layers.silver import read_silver
 from starloom.plans.quality.quarantine import ACCEPTED, QUARANTINED, load_with_quarantine
-from starloom.plans.quality.silver_checks import FINDINGS, check_silver, run_check, silver_checks
+from starloom.plans.quality.silver_checks import FINDINGS, check_silver, silver_checks
 from starloom.schemas import (
     CATEGORIES,
     CLEANED,
@@ -75,7 +75,7 @@ def test_every_check_fires_and_stores_its_findings(spark, damaged):
     ],
 )
 def test_a_single_check_shows_its_violations(damaged, name, expected):
-    violations = run_check(silver_checks(TODAY)[name], damaged)
+    violations = silver_checks(TODAY)[name].violations(damaged)
     assert [row.asDict() for row in violations.collect()] == expected
 
 
@@ -88,4 +88,4 @@ def test_every_line_is_accepted_or_quarantined_also_on_a_rerun(spark, awkward_di
     assert accepted.dtypes == list(CLEANED[SALES].items())
     assert 0 < accepted.count() == lines.count() - layer.read(QUARANTINED).count()
     for name in ("dq_sales_measures", "dq_sales_product_ref", "dq_sales_customer_ref"):
-        assert run_check(silver_checks(TODAY)[name], {**silver, SALES: accepted}).isEmpty()
+        assert silver_checks(TODAY)[name].violations({**silver, SALES: accepted}).isEmpty()

@@ -64,7 +64,8 @@ def test_chaining_spreads_a_dominant_key(as_if_large, crowded):
     assert largest_partition(chained.where("end IS NULL OR year(end) > 2000")) < 12_000 / 3
 
 
-def test_as_of_join_equals_brute_force(spark, either_size):
+@pytest.mark.parametrize("short_history", [100, 4, 0])
+def test_as_of_join_equals_brute_force(spark, either_size, short_history):
     draw = random.Random(2)
     days = [None, *(JANUARY + timedelta(n) for n in range(15))]
     keys = [None, 1, 2, 3]
@@ -86,5 +87,6 @@ def test_as_of_join_equals_brute_force(spark, either_size):
         "day",
         ("start", "end"),
         prefer_smallest("tag"),
+        short_history,
     )
     assert bag(matched) == bag((*row, valid_version(*row)) for row in rows)
