@@ -1,16 +1,18 @@
 """Build, maintain, check and query a Starloom warehouse."""
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import JOBS
-from starloom.plans.incremental.merges import merge_batch, start_table
+from starloom.errors import RefreshFailed, WarehouseError
+from starloom.plans.incremental.merges import merge_deliveries
 from starloom.plans.layers.bronze import (
     LOAD_REPORT,
     rejected_records,
@@ -19,23 +21,15 @@ from starloom.plans.layers.bronze import (
 )
 from starloom.plans.layers.build import FAILED_REFRESHES, build_warehouse
 from starloom.plans.layers.gold import publish_gold
-from starloom.plans.layers.silver import RefreshFailed, refresh_silver, stored_silver
+from starloom.plans.layers.silver import refresh_silver, stored_silver
 from starloom.plans.profiling.profiles import profile_bronze
-from starloom.plans.quality.silver_checks import check_silver, silver_checks
-from starloom.schemas import (
-    BRONZE,
-    CUSTOMERS,
-    DELIVERIES,
-    EXTRACTS,
-    INPUTS,
-    RECEIVED_AT,
-    SALES,
-    ddl,
-)
+from starloom.plans.quality.gold_checks import check_gold, count_links
+from starloom.plans.quality.silver_checks import check_silver, require_passed, silver_checks
+from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, EXTRACTS, INPUTS, SALES, ddl
 from starloom.session import build_session
 from starloom.sources.csv_files import read_records
 from starloom.sources.tables import TODAY
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import LAYERS, Warehouse
 from starloom.streaming import loads
 from starloom.streaming.runner import read_landing
 
@@ -55,7 +49,7 @@ _STREAM_INPUTS = {
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild all three layers from CSV files, and report on every file."""
     warehouse = Warehouse(spark, args.warehouse)
-    records = read_records(spark, dict(args.csv))
+    records = read_records(spark, dict(args.paths))
     if not build_warehouse(warehouse, records, _now(args), args.check, args.resume):
         raise RefreshFailed(f"silver and gold are empty; see the audit table {FAILED_REFRESHES}")
     return warehouse.bronze.read(LOAD_REPORT)
@@ -63,12 +57,12 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Empty and reload bronze tables from CSV files; a table with a bad record stays empty."""
-    return reload_from_files(Warehouse(spark, args.warehouse).bronze, dict(args.csv))
+    return reload_from_files(Warehouse(spark, args.warehouse).bronze, dict(args.paths))
 
 
 def rejects(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the bad records of CSV files, with line number and reason, without loading them."""
-    return rejected_records(read_records(spark, dict(args.csv)))
+    return rejected_records(read_records(spark, dict(args.paths)))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -78,13 +72,14 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a delivery, given as Parquet, into its silver table."""
-    warehouse, table, now = Warehouse(spark, args.warehouse), args.table, _now(args)
-    delivery = spark.read.schema(ddl(INPUTS[DELIVERIES[table]])).parquet(args.delivery)
-    with warehouse.silver.change() as draft:
-        if table not in draft.tables or RECEIVED_AT not in draft.tables[table].columns:
-            start_table(draft, table, stored_bronze(warehouse.bronze.current())[table], now)
-        merge_batch(draft, table, delivery, now)
+    """Merge deliveries, given as Parquet, into their silver tables, all or nothing."""
+    warehouse = Warehouse(spark, args.warehouse)
+    deliveries = {
+        table: spark.read.schema(ddl(INPUTS[DELIVERIES[table]])).parquet(path)
+        for table, path in args.paths
+    }
+    bronze = stored_bronze(warehouse.bronze.current())
+    merge_deliveries(warehouse.silver, deliveries, bronze, _now(args))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -113,7 +108,17 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
     silver = stored_silver(warehouse.silver.current())
     if args.name:
         return silver_checks(today)[args.name].violations(silver)
-    return check_silver(warehouse.audit, silver, today)
+    report = check_silver(warehouse.audit, silver, today)
+    require_passed(report, args.require)
+    return report
+
+
+def check_star(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the gold checks, store their findings, and count the rows that link to nothing."""
+    warehouse = Warehouse(spark, args.warehouse)
+    check_gold(warehouse)
+    warehouse.register("gold")
+    return count_links(warehouse)
 
 
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,6 +146,24 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, args.data, **{n: v for n, v in given.items() if v and n in accepted})
 
 
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Show each layer's release and tables, or the folders that no table uses any more."""
+    for name, layer in Warehouse(spark, args.warehouse).layers.items():
+        if args.unused:
+            for folder in layer.unused_folders():
+                print(folder)
+            continue
+        release = layer.current()
+        print(f"{name}: release {release.number}")
+        for table, stored in sorted(release.tables.items()):
+            print(f"  {table:32}{len(stored.folders):6} folders")
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that many small appends have scattered, without changing a row."""
+    Warehouse(spark, args.warehouse).layers[args.layer].compact(args.table)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     args = _parser().parse_args(argv)
@@ -148,10 +171,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name:28}{_summary(job)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except RefreshFailed as failure:
-        print(f"refresh failed: {failure}", file=sys.stderr)
+    except WarehouseError as error:
+        print(f"error: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:
         result.write.parquet(args.output)
@@ -165,43 +190,58 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("jobs", help="List the named jobs.").set_defaults(command=None)
 
-    def add(command: Command, needs_warehouse: bool = True) -> ArgumentParser:
-        summary = _summary(command)
-        options = commands.add_parser(command.__name__, help=summary, description=summary)
+    def add(
+        command: Command, needs_warehouse: bool = True, paths_of: Collection[str] = ()
+    ) -> ArgumentParser:
+        name, summary = command.__name__.replace("_", "-"), _summary(command)
+        options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
         options.add_argument("--warehouse", required=needs_warehouse, metavar="FOLDER")
         options.add_argument("--now", type=datetime.fromisoformat, help="the load time")
         options.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
         options.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
-        if command in (build, load, rejects):
-            options.add_argument("csv", nargs="+", type=_table_and_path, metavar="TABLE=PATH")
+        if paths_of:
+            pair = partial(_table_and_path, paths_of)
+            options.add_argument("paths", nargs="+", type=pair, metavar="TABLE=PATH")
         return options
 
-    options = add(build)
+    options = add(build, paths_of=BRONZE)
     options.add_argument("--check", action="store_true", help="also check silver and gold")
     options.add_argument("--resume", action="store_true", help="finish the build with this --now")
-    for command in (load, refresh, publish, profile):
-        add(command)
-    add(rejects, needs_warehouse=False)
-    options = add(merge)
-    options.add_argument("table", choices=DELIVERIES)
-    options.add_argument("delivery", metavar="PATH")
+    add(rejects, needs_warehouse=False, paths_of=BRONZE)
+    add(load, paths_of=BRONZE)
+    add(refresh)
+    add(publish)
+    add(merge, paths_of=DELIVERIES)
+
     options = add(stream)
     options.add_argument("load", choices=_STREAM_INPUTS)
     options.add_argument("landing", metavar="FOLDER")
     options.add_argument("--max-files", type=int, default=1000, help="files per micro-batch")
-    add(check).add_argument("name", nargs="?", choices=silver_checks(TODAY), metavar="CHECK")
+
+    a_check = {"choices": silver_checks(TODAY), "metavar": "CHECK"}
+    either = add(check).add_mutually_exclusive_group()
+    either.add_argument("name", nargs="?", **a_check)
+    either.add_argument("--require", nargs="+", default=[], help="fail unless passed", **a_check)
+    add(check_star)
+    add(profile)
     add(sql).add_argument("query")
+
+    add(status).add_argument("--unused", action="store_true", help="list removable folders")
+    options = add(compact)
+    options.add_argument("layer", choices=LAYERS)
+    options.add_argument("table")
+
     options = add(run, needs_warehouse=False)
     options.add_argument("job", choices=JOBS, metavar="JOB")
     options.add_argument("data", metavar="FOLDER")
     return parser
 
 
-def _table_and_path(text: str) -> tuple[str, str]:
+def _table_and_path(tables: Collection[str], text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
-    if table not in BRONZE or not path:
-        raise ArgumentTypeError(f"expected TABLE=PATH, with TABLE one of {', '.join(BRONZE)}")
+    if table not in tables or not path:
+        raise ArgumentTypeError(f"expected TABLE=PATH, with TABLE one of {', '.join(tables)}")
     return table, path
 
 

@@ -17,6 +17,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.codegen import unfused
 from starloom.functions.predicates import any_missing
 from starloom.operators.salting import SALTS, SLICES, dominant_keys, with_salts
 from starloom.operators.sizing import broadcast_limit, estimated_small, measured_bytes
@@ -24,6 +25,8 @@ from starloom.session import broadcast_bytes, run_together, shuffle_partitions
 
 JoinType = Literal["left", "inner", "semi", "anti"]
 
+_LOOSE_COLUMNS = 12
+
 log = logging.getLogger(__name__)
 
 
@@ -43,6 +46,19 @@ def lookup(
 
 def enrich(rows: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
     """Left-join several (table, key column) pairs. Repeated keys in a table multiply rows."""
+    if sum(len(table.columns) - 1 for table, _ in lookups) <= _LOOSE_COLUMNS:
+        return _left_join_all(rows, lookups)
+    # Many columns travel through the joins as one struct per table, and are spread out at the end.
+    packed = [
+        (table.select(key, F.struct(*table.drop(key).columns).alias(f"_packed_{place}")), key)
+        for place, (table, key) in enumerate(lookups)
+    ]
+    first, *others = rows.columns
+    spread = (f"_packed_{place}.*" for place in range(len(lookups)))
+    return _left_join_all(rows, packed).select(unfused(F.col(first)).alias(first), *others, *spread)
+
+
+def _left_join_all(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     checks = [partial(_sized_join, rows, _Join(table, [key])) for table, key in lookups]
     for join in run_together(rows.sparkSession, checks):
         rows = join(rows)

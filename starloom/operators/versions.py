@@ -64,22 +64,37 @@ def join_as_of(
     """Give each row the other columns of the one version of its key that is valid on its day.
 
     Where versions overlap, the latest start wins and then ``ties`` decide. Overlaps are settled
-    among the versions beforehand, so the rows are joined once and never multiplied or regrouped.
+    among the versions beforehand, so the rows are never multiplied or regrouped.
+    """
+    periods = materialize(_disjoint_periods(versions, key, *validity, ties))
+    return join_periods(rows, periods, key, day, ("_from", "_to"), short_history)
+
+
+def join_periods(
+    rows: DataFrame,
+    periods: DataFrame,
+    key: str,
+    day: str,
+    validity: tuple[str, str],
+    short_history: int = _SHORT_HISTORY,
+) -> DataFrame:
+    """``join_as_of`` for a stored table whose ``periods`` do not overlap within a key.
+
     A key with more than ``short_history`` periods is searched once per day and not once per row.
     """
-    timeline = materialize(_disjoint_periods(versions, key, *validity, ties))
-    within = (F.col(day) >= F.col("_from")) & ~holds(F.col(day) > F.col("_to"))
+    start, end = validity
+    within = (F.col(day) >= F.col(start)) & ~holds(F.col(day) > F.col(end))
 
     def search(dated: DataFrame) -> DataFrame:
-        return lookup(dated, timeline, [key], also=within).drop("_from", "_to")
+        return lookup(dated, periods, [key], also=within).drop(start, end)
 
-    restless = timeline.groupBy(key).count().where(F.col("count") > short_history).select(key)
-    if restless.isEmpty():
+    long_histories = periods.groupBy(key).count().where(F.col("count") > short_history).select(key)
+    if long_histories.isEmpty():
         return search(rows)
-    restless = materialize(restless)
-    crowded, others = (lookup(rows, restless, [key], how) for how in ("semi", "anti"))
-    per_day = materialize(search(crowded.select(key, day).distinct()))
-    return search(others).unionByName(lookup(crowded, per_day, [key, day]))
+    long_histories = materialize(long_histories)
+    costly, others = (lookup(rows, long_histories, [key], how) for how in ("semi", "anti"))
+    per_day = materialize(search(costly.select(key, day).distinct()))
+    return search(others).unionByName(lookup(costly, per_day, [key, day]))
 
 
 def _disjoint_periods(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ordering import prefer_smallest
-from starloom.operators.versions import best_per_key, join_as_of
-from starloom.plans.layers.gold import PRODUCT_NAMES, SALES_NAMES
+from starloom.operators.versions import best_per_key, join_as_of, join_periods
+from starloom.plans.layers.gold import CUSTOMER_NAMES, PRODUCT_NAMES, SALES_NAMES
 from starloom.plans.layers.silver import CUSTOMER_TIES, customer_rules
+from starloom.sources.scratch import materialize
 
 
 def customer_versions(records: DataFrame) -> DataFrame:
@@ -48,6 +49,22 @@ def cost_as_of_order(sales: DataFrame, products: DataFrame) -> DataFrame:
     return costed.withColumn("margin", F.col("sales_amount") - outlay)
 
 
+def customer_as_of_order(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each cleaned line with what the CRM said of its customer on the order date.
+
+    ``versions`` are those of ``customer_versions``. An order from before the first version, like
+    one without a date or a known customer, stays and has no customer details.
+    """
+    lines = sales.withColumnsRenamed({**SALES_NAMES, "sls_cust_id": "customer_id"}).select(
+        "order_number", "customer_id", "order_date", "sales_amount"
+    )
+    validity = ("valid_from", "valid_to")
+    described = versions.withColumnsRenamed({**CUSTOMER_NAMES, "cst_gndr": "gender"}).select(
+        "customer_id", *validity, "version_no", "marital_status", "gender"
+    )
+    return join_periods(lines, materialize(described), "customer_id", "order_date", validity)
+
+
 def compare_product_dimensions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per product number, whether it was added, removed, changed, only renumbered, or neither."""
 

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.codegen import out_of_line
 from starloom.functions.csv_fields import (
     field_value,
     plain_record_pattern,
@@ -56,7 +57,7 @@ def parse_records(valid: DataFrame, table: str) -> DataFrame:
         .withColumn("fields", fields)
     )
     values = [
-        field_value(F.get("fields", place), kind).alias(name)
+        out_of_line(field_value(F.get("fields", place), kind)).alias(name)
         for place, (name, kind) in enumerate(BRONZE[table].items())
     ]
     return split.select(*LINEAGE, *values)

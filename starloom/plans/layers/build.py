@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import RefreshFailed
 from starloom.functions.dates import wall_clock
 from starloom.plans.layers.bronze import load_bronze, stored_bronze
 from starloom.plans.layers.gold import publish_gold
-from starloom.plans.layers.silver import RefreshFailed, refresh_silver, stored_silver
+from starloom.plans.layers.silver import refresh_silver, stored_silver
 from starloom.plans.quality.gold_checks import check_gold
 from starloom.plans.quality.silver_checks import check_silver
 from starloom.schemas import Tables

@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import RefreshFailed
 from starloom.functions import cleansing
+from starloom.functions.codegen import out_of_line
 from starloom.functions.dates import int_to_date, is_impossible_date, wall_clock
 from starloom.functions.ordering import Preference, prefer_latest_date
 from starloom.operators.versions import best_per_key, with_validity_end
@@ -47,10 +49,6 @@ PRODUCT_TIES = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
 Rules = dict[str, Column]
 
 
-class RefreshFailed(ValueError):
-    """The raw data cannot be cleaned. Silver is as it was before the refresh."""
-
-
 def customer_rules() -> Rules:
     """Trimmed names and spelled-out codes."""
     return {
@@ -76,10 +74,11 @@ def product_rules() -> Rules:
 def sales_rules() -> Rules:
     """Real dates, and an amount and a price that are each repaired from the raw values."""
     measures = [F.col(name) for name in SALES_MEASURES]
-    return {name: int_to_date(name) for name in SALES_DATES} | {
+    rules = {name: int_to_date(name) for name in SALES_DATES} | {
         "sls_sales": cleansing.repair_amount(*measures),
         "sls_price": cleansing.repair_price(*measures),
     }
+    return {name: out_of_line(rule) for name, rule in rules.items()}
 
 
 def demographic_rules(today: date) -> Rules:

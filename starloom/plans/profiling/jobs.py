@@ -11,8 +11,8 @@ from starloom.operators.stacking import stack_labelled
 from starloom.operators.statistics import describe_columns
 from starloom.plans.layers.gold import product_attributes
 from starloom.plans.layers.silver import read_silver
-from starloom.plans.profiling import profiles, sketches
-from starloom.schemas import DEMOGRAPHICS, LOCATIONS, SALES, SALES_MEASURES
+from starloom.plans.profiling import patterns, profiles, sketches
+from starloom.schemas import DELIVERIES, DEMOGRAPHICS, LOCATIONS, SALES, SALES_MEASURES
 from starloom.sources.tables import TODAY, read_bronze, read_table
 from starloom.sources.warehouse import Warehouse
 
@@ -102,6 +102,17 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_columns(read_bronze(spark, data_dir)).drop("text_length")
 
 
+def profile_key_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which the raw text keys are written, and how common each is."""
+    return patterns.count_patterns(read_bronze(spark, data_dir), patterns.TEXT_KEYS)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the formats in each delivered column stray from the extract's, before a merge."""
+    delivered = {table: read_table(spark, data_dir, name) for table, name in DELIVERIES.items()}
+    return patterns.pattern_drift(read_bronze(spark, data_dir), delivered)
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each raw column's distinct values, to tell keys from codes cheaply."""
     bronze = read_bronze(spark, data_dir)

@@ -12,7 +12,7 @@ from starloom.functions.predicates import holds, names_of_true
 from starloom.operators.stacking import stack_labelled
 from starloom.plans.layers import gold
 from starloom.plans.layers.silver import clean, read_silver
-from starloom.plans.quality import audits, gold_checks, quarantine
+from starloom.plans.quality import audits, gold_checks, plausibility, quarantine
 from starloom.plans.quality.silver_checks import (
     broken_range,
     check_silver,
@@ -158,6 +158,23 @@ def dq_erp_orphans(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
     return stack_labelled("check_name", found)
 
 
+def dq_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on the customer or on the order date."""
+    return plausibility.inconsistent_orders(read_silver(spark, data_dir)[SALES])
+
+
+def dq_sales_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines that were ordered before their product or their customer existed."""
+    bronze = read_bronze(spark, data_dir)
+    silver = clean(bronze, TODAY)
+    return plausibility.premature_sales(silver[SALES], silver[PRODUCTS], bronze[CUSTOMERS])
+
+
+def dq_daily_volume(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each day's number of sales lines against the usual, to notice lost and doubled extracts."""
+    return plausibility.daily_volumes(read_silver(spark, data_dir)[SALES], today)
+
+
 def gold_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that repeated ERP ids multiply in the customer dimension."""
     return gold_checks.customer_fanout(read_silver(spark, data_dir))

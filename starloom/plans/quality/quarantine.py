@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import UnbalancedLoad
 from starloom.functions.predicates import any_missing, measures_unusable, names_of_true
 from starloom.operators.filtering import where_computed
 from starloom.operators.membership import flag_orphans
@@ -18,10 +19,6 @@ ACCEPTED = "accepted_sales"
 QUARANTINED = "quarantined_sales"
 
 
-class UnbalancedLoad(RuntimeError):
-    """The outputs of a load do not add up to its input, so neither was published."""
-
-
 def flag_unknown_keys(sales: DataFrame, silver: Tables) -> DataFrame:
     """Add ``unknown_product`` and ``unknown_customer``. Any version of a product makes it known."""
     return flag_orphans(

@@ -1,7 +1,7 @@
 """The 34 checks of silver, declared as data, and a runner for all of them."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import ChecksFailed
 from starloom.functions.cleansing import UNKNOWN, Spellings
 from starloom.functions.predicates import (
     any_blank,
@@ -238,6 +239,13 @@ def check_silver(audit: Layer, silver: Tables, today: date) -> DataFrame:
     return counted.withColumn("passed", F.col("violations") == 0)
 
 
+def require_passed(report: DataFrame, names: Collection[str]) -> None:
+    """Raise ``ChecksFailed`` unless the named checks passed in a report of ``check_silver``."""
+    failed = report.where(F.col("check_name").isin(list(names)) & ~F.col("passed")).collect()
+    if failed:
+        raise ChecksFailed(", ".join(f"{row.check_name} found {row.violations}" for row in failed))
+
+
 def _with_finding(violations: DataFrame) -> DataFrame:
     """Fold every column but the check's name into one JSON text."""
     details = [name for name in violations.columns if name != "check_name"]

@@ -2,10 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.aggregates import total
 from starloom.functions.dates import month_number, month_of
+from starloom.functions.predicates import holds
 from starloom.operators.filtering import where_computed
 from starloom.operators.numbering import rank_descending
 from starloom.plans.quality.silver_checks import implausible_day
@@ -45,3 +47,48 @@ def cohort_retention(sales: DataFrame, customers: DataFrame, today: date) -> Dat
         "cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month"))
     )
     return sized.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+def revenue_bridge(sales: DataFrame, today: date) -> DataFrame:
+    """Explain each finished year's change in revenue by what its customers did.
+
+    A customer is 'new' in the year of their first order, 'returned' after a year without orders,
+    and 'lost' in such a year; otherwise their amount 'grew', 'shrank' or stayed 'steady'. The
+    changes of a year add up to its difference from the year before, over the lines that name a
+    customer.
+    """
+    attributable = F.isnotnull("sls_cust_id") & ~implausible_day("sls_order_dt", today)
+    years = (
+        where_computed(sales, attributable)
+        .groupBy("sls_cust_id", F.year("sls_order_dt").alias("year"))
+        .agg(total("sls_sales").alias("amount"))
+    )
+    # One row per customer and year is left, so even a catch-all account is a small group.
+    in_time = Window.partitionBy("sls_cust_id").orderBy("year")
+    year, amount, prior = F.col("year"), F.col("amount"), F.col("prior")
+    placed = years.withColumns(
+        {
+            "is_first": F.lag(year).over(in_time).isNull(),
+            "prior": F.when(F.lag(year).over(in_time) == year - 1, F.lag(amount).over(in_time)),
+            "stays": holds(F.lead(year).over(in_time) == year + 1),
+        }
+    )
+    kind = (
+        F.when(F.col("is_first"), "new")
+        .when(prior.isNull(), "returned")
+        .when(amount > prior, "grew")
+        .when(amount < prior, "shrank")
+        .otherwise("steady")
+    )
+    active = _movement(year, kind, amount - F.coalesce(prior, F.lit(0)))
+    lost = F.when(~F.col("stays"), _movement(year + 1, F.lit("lost"), -amount))
+    return (
+        placed.select(F.inline(F.array(active, lost)))
+        .where(F.col("order_year") < today.year)
+        .groupBy("order_year", "movement")
+        .agg(F.count("*").alias("customer_count"), F.sum("change").alias("amount_change"))
+    )
+
+
+def _movement(year: Column, kind: Column, change: Column) -> Column:
+    return F.struct(year.alias("order_year"), kind.alias("movement"), change.alias("change"))

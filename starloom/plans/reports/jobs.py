@@ -56,6 +56,16 @@ def cohort_retention(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     return customers.cohort_retention(silver[SALES], silver[CUSTOMERS], today)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each year's change in revenue, split into new, returned, growing and lost customers."""
+    return customers.revenue_bridge(read_silver(spark, data_dir, today)[SALES], today)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the products that earn the first 80% of revenue, the next 15% and the rest."""
+    return products.abc_classes(read_silver(spark, data_dir)[SALES])
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three orders, and how far beyond chance."""
     return products.bought_together(read_table(spark, data_dir, SALES))

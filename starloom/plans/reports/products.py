@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.predicates import any_missing
 from starloom.operators.baskets import frequent_pairs
-from starloom.operators.joins import enrich
+from starloom.operators.joins import enrich, lookup
+from starloom.operators.numbering import running_total
 from starloom.sources.scratch import materialize
 
+# The share of a year's amount that each class reaches together with the classes before it.
+ABC_LIMITS = {"A": 0.8, "B": 0.95}
+
 
 def margins(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each dimension row's lines, buyers, amount and margin, and its share of its category."""
@@ -33,6 +37,29 @@ def margins(fact: DataFrame, products: DataFrame) -> DataFrame:
     return enrich(grouped, (totals, "group")).select(*summary.columns, share)
 
 
+def abc_classes(sales: DataFrame) -> DataFrame:
+    """Rank each year's product numbers by amount, and class them by the share of those above.
+
+    Amounts come from the cleaned lines, so a product that the dimension repeats counts once.
+    Products without a positive total are left out.
+    """
+    year, amount = ["order_year"], F.col("sales_amount")
+    totals = sales.groupBy(
+        F.year("sls_order_dt").alias("order_year"), F.col("sls_prd_key").alias("product_number")
+    ).agg(F.sum("sls_sales").alias("sales_amount"))
+    earners = materialize(totals).dropna().where(amount > 0)
+    best_first = [amount.desc(), F.col("product_number")]
+    ranked = running_total(earners, year, best_first, amount, "so_far")
+    markets = earners.groupBy(*year).agg(F.sum(amount).alias("year_amount"))
+    share_above = (F.col("so_far") - amount) / F.col("year_amount")
+    classes = (F.when(share_above < limit, name) for name, limit in ABC_LIMITS.items())
+    return lookup(ranked, markets, year).select(
+        *earners.columns,
+        (F.col("so_far") / F.col("year_amount")).alias("cumulative_share"),
+        F.coalesce(*classes, F.lit("C")).alias("abc_class"),
+    )
+
+
 def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products with at least ``min_orders`` common orders, and their lift over chance."""
     lines = sales.select("sls_ord_num", "sls_prd_key").toDF("basket", "item")

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import ConcurrentChange, MissingTable
 from starloom.schemas import Columns, conform, ddl
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import scratch_folder
@@ -34,10 +35,6 @@ def distinct_labels(labels: DataFrame) -> list[str]:
     return sorted(row[0] for row in labels.distinct().collect())
 
 
-class ConcurrentChange(RuntimeError):
-    """Another writer published to the layer first; nothing of this change is visible."""
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table's columns and folders.
@@ -70,9 +67,15 @@ class Release:
     tables: dict[str, StoredTable]
     notes: dict[str, str | int]
 
+    def describe(self, table: str) -> StoredTable:
+        """A table's columns and folders."""
+        if table not in self.tables:
+            raise MissingTable(f"{self.root} has no table {table}")
+        return self.tables[table]
+
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """Read a table, or only the named partitions of it."""
-        stored = self.tables[table]
+        stored = self.describe(table)
         folders = stored.folders if partitions is None else stored.folders_of(partitions)
         if not folders:
             return empty_table(self.spark, stored.columns)
@@ -207,7 +210,7 @@ class Layer:
     def compact(self, table: str) -> None:
         """Rewrite into well-sized files what many small appends have scattered over folders."""
         with self.change() as draft:
-            stored = draft.tables[table]
+            stored = draft.describe(table)
             if scattered := stored.scattered_partitions():
                 draft.replace_partitions(table, scattered, draft.read(table, scattered))
             elif stored.partitioned_by is None and len(stored.folders) > 1:

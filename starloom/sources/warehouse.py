@@ -11,7 +11,7 @@ from starloom.sources.layer import Draft, Layer, Release
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import empty_table_sql
 
-_LAYERS = ["bronze", "silver", "gold", "marts", "audit"]
+LAYERS = ["bronze", "silver", "gold", "marts", "audit"]
 _DECLARED = {
     "bronze": {table: LINEAGE | columns for table, columns in BRONZE.items()},
     "silver": SILVER,
@@ -32,7 +32,7 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
         self.prefix = prefix if root else f"scratch_{uuid4().hex[:12]}_"
-        self.layers = {name: Layer(spark, f"{self.root}/{name}") for name in _LAYERS}
+        self.layers = {name: Layer(spark, f"{self.root}/{name}") for name in LAYERS}
         self.bronze, self.silver, self.gold, self.marts, self.audit = self.layers.values()
 
     def reset(self) -> None:

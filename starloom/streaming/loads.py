@@ -15,7 +15,7 @@ from starloom.functions.ordering import most_preferred
 from starloom.functions.predicates import all_of, any_missing, measures_unusable
 from starloom.operators.merging import by_bucket, by_month, replace_keys
 from starloom.operators.stacking import stack
-from starloom.plans.incremental.merges import RAW, declare_table, merge_batch, quarantine_of
+from starloom.plans.incremental.merges import as_extracted, declare_table, merge_batch
 from starloom.plans.layers.bronze import REJECTED_RECORDS, judge_records, parse_records
 from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import (
@@ -49,6 +49,7 @@ from starloom.streaming.runner import drain
 CURRENT_CUSTOMERS = "current_customers"
 DAILY_SALES = "daily_sales"
 HOURLY_FAULTS = "hourly_faults"
+MISDATED_SALES = "misdated_sales"
 
 # A line is late if it arrives more days than this after its order date.
 _ON_TIME_DAYS = 3
@@ -79,8 +80,6 @@ def clean_sales_once(lines: DataFrame, layer: Layer, load_time: datetime) -> Non
     batch_time = F.current_timestamp()
     sightings = lines.withColumn("batch_time", batch_time).groupBy(*BRONZE[SALES])
     seen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    # Should the table take merges too, these lines stand in it like extracted ones.
-    unversioned = {RECEIVED_AT: F.lit(None), RAW: F.lit(None)}
 
     def write(draft: Draft, batch: DataFrame) -> None:
         possible = impossible_sales_date().isNull()
@@ -88,8 +87,8 @@ def clean_sales_once(lines: DataFrame, layer: Layer, load_time: datetime) -> Non
         cleaned = clean_table(SALES, new.where("possible"), load_time.date())
         draft.declare(SALES, SILVER[SALES])
         outputs = {
-            SALES: with_load_time(cleaned, load_time).withColumns(unversioned),
-            quarantine_of(SALES): new.where("NOT possible").select(*BRONZE[SALES]),
+            SALES: as_extracted(with_load_time(cleaned, load_time)),
+            MISDATED_SALES: new.where("NOT possible").select(*BRONZE[SALES]),
         }
         run_together(layer.spark, [partial(draft.append, *output) for output in outputs.items()])
 

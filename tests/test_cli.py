@@ -1,5 +1,6 @@
 """A warehouse run from the command line, from CSV files to SQL. All rows are made up."""
 
+import re
 from datetime import datetime
 from itertools import count
 
@@ -61,8 +62,10 @@ def test_from_files_to_sql_and_on_through_a_correction(starloom, extract, delive
     assert bag(report.select("status", "rows_loaded")) == {("loaded", 1): 3}
     assert starloom("sql", REVENUE).collect() == [("Ann", 20)]
     assert starloom("check", "dq_category_ref").collect() == [("AB_CD",)]
+    starloom("check", "--require", "dq_sales_key", "dq_category_ref", code=1)
+    assert {row.unlinked_rows for row in starloom("check-star").collect()} == {0}
 
-    starloom("merge", SALES, delivery)
+    starloom("merge", f"{SALES}={delivery}")
     starloom("publish")
     assert starloom("sql", REVENUE).collect() == [("Ann", 30)]
     assert starloom("sql", f"SELECT sls_quantity FROM silver.{SALES}").collect() == [(3,)]
@@ -77,6 +80,23 @@ def test_from_files_to_sql_and_on_through_a_correction(starloom, extract, delive
     assert starloom("sql", REVENUE).collect() == [("Ann", 30)]
 
 
+def test_a_merged_table_takes_streamed_lines_and_is_compacted(starloom, extract, delivery, capsys):
+    starloom("load", extract(SALES, FILES[SALES]))
+    starloom("merge", f"{SALES}={delivery}")
+    starloom("stream", "sales", delivery)
+    starloom("compact", "silver", SALES)
+    assert starloom("sql", f"SELECT sls_quantity FROM silver.{SALES}").collect() == [(3,), (3,)]
+    starloom("status")
+    assert re.search(rf"silver: .*\n +{SALES} +1 folders", capsys.readouterr().out)
+    starloom("status", "--unused")
+    assert f"silver/{SALES}/000001-" in capsys.readouterr().out
+
+
+def test_a_step_out_of_turn_says_what_is_missing(starloom, capsys):
+    starloom("refresh", code=1)
+    assert "bronze has no table" in capsys.readouterr().err
+
+
 def test_rejects_name_the_line_and_the_reason(starloom, extract):
     found = starloom("rejects", extract(SALES, "O1,X"))
     assert found.select("line_no", "reason").collect() == [(2, "field_count")]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
+from starloom.operators.joins import enrich, lookup
 from starloom.operators.membership import not_in, orphans
 from starloom.operators.sizing import fits_broadcast
 from starloom.session import BROADCAST_BYTES
@@ -31,6 +31,21 @@ def test_lookup_equals_a_plain_join(spark, either_size, how, further):
     assert tally(joined) == tally(plain.drop("other"))
 
 
+@pytest.mark.parametrize("width", [1, 8], ids=["loose", "packed"])
+def test_enrich_equals_plain_left_joins(spark, either_size, width):
+    rows = keyed(spark, 300, "nullif(id % 9, 0)", "x")
+    tables = {
+        key: spark.range(12).selectExpr(
+            f"id % 7 AS {key}", *(f"nullif(id, {n}) AS {key}_{n}" for n in range(width))
+        )
+        for key in rows.columns
+    }
+    enriched = enrich(rows, *((table, key) for key, table in tables.items()))
+    plain = rows.join(tables["key"], "key", "left").join(tables["x"], "x", "left")
+    assert enriched.columns == [*rows.columns, *plain.columns[2:]]
+    assert bag(enriched) == bag(plain.select(enriched.columns))
+
+
 @pytest.mark.parametrize("hot_side", ["rows", "null rows", "table"])
 def test_a_dominant_key_is_spread_over_tasks(spark, as_if_large, hot_side):
     size = 60_000

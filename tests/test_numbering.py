@@ -1,11 +1,19 @@
 """Distributed numbering against the single-task windows that it stands in for."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.functions.ordering import ascending
-from starloom.operators.numbering import number_rows, number_within, rank_descending, running_total
+from starloom.operators.numbering import (
+    number_rows,
+    number_within,
+    rank_descending,
+    running_total,
+    sort_evenly,
+)
 from tests.comparing import bag, largest_partition, plan_of
 
 SIZE = 6000
@@ -33,6 +41,13 @@ def test_copies_of_one_row_are_sorted_by_several_tasks(spark, as_if_large, rows)
     assert max(spark.read.parquet(file).count() for file in files) < SIZE / 3
 
 
+def test_an_even_sort_keeps_the_order_and_shares_out_equal_rows(as_if_large, rows):
+    ordered = sort_evenly(rows, ascending("value")).withColumn("task", F.spark_partition_id())
+    _, values, tasks = zip(*ordered.collect())
+    assert list(values) == sorted(values, key=lambda value: (value is None, value))
+    assert max(Counter(tasks).values()) < SIZE / 3
+
+
 def test_groups_are_numbered_like_a_window(either_size, rows):
     order = ascending("value")
     expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))

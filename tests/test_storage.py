@@ -1,13 +1,15 @@
 """Layers publish all or nothing, and scratch data goes to the shared folder."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.errors import ConcurrentChange, MissingTable
 from starloom.session import run_together
-from starloom.sources.layer import ConcurrentChange, Layer
+from starloom.sources.layer import Layer
 from starloom.sources.scratch import materialize, shared_folder
 from tests.comparing import bag
 
@@ -61,6 +63,33 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark):
     assert [Path(folder).name for folder in layer.unused_folders()] == ["part=1", "part=2"]
 
 
+def test_a_missing_table_is_named(spark):
+    with pytest.raises(MissingTable, match="no table nowhere"):
+        Layer(spark).read("nowhere")
+
+
+def test_threads_can_append_to_one_table(spark):
+    layer = Layer(spark)
+    with layer.change() as draft:
+        run_together(spark, [partial(draft.append, "a", spark.range(n, n + 1)) for n in range(8)])
+    assert bag(layer.read("a")) == bag(zip(range(8)))
+
+
+@pytest.mark.parametrize(("layout", "folders", "unmoved"), [(None, 1, 0), ("id % 2", 2, 1)])
+def test_compaction_gathers_scattered_rows_and_moves_no_others(spark, layout, folders, unmoved):
+    layer = Layer(spark)
+    layer.replace("a", spark.range(2), layout)
+    with layer.change() as before:
+        before.append("a", spark.range(1))
+    layer.compact("a")
+    after = layer.current()
+    assert bag(after.read("a")) == bag(zip([0, 0, 1]))
+    assert len(after.describe("a").folders) == folders
+    assert len(set(after.describe("a").folders) & set(before.describe("a").folders)) == unmoved
+    layer.compact("a")
+    assert layer.current() == after
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

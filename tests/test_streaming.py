@@ -6,14 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.plain_sql import plain_sql
-from starloom.plans.incremental.merges import quarantine_of
 from starloom.plans.layers.silver import impossible_sales_date
 from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, INPUTS, LOADED_AT, SALES
 from starloom.sources.deliveries import by_arrival
 from starloom.sources.layer import Layer
 from starloom.sources.tables import LOAD_TIME, read_table
 from starloom.streaming import loads, runner
-from starloom.streaming.loads import CURRENT_CUSTOMERS, DAILY_SALES
+from starloom.streaming.loads import CURRENT_CUSTOMERS, DAILY_SALES, MISDATED_SALES
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, bag, connect, frame
 
@@ -71,4 +70,4 @@ def test_a_batch_that_fails_is_stored_once(spark, awkward_dir, tmp_path, monkeyp
     assert_matches_sql(stored, connect(awkward_dir), plain_sql("stream_silver_sales"))
     sent = read_table(spark, awkward_dir, DELIVERIES[SALES]).select(*BRONZE[SALES]).distinct()
     impossible = sent.where(impossible_sales_date().isNotNull())
-    assert bag(layer.read(quarantine_of(SALES))) == bag(impossible)
+    assert bag(layer.read(MISDATED_SALES)) == bag(impossible)

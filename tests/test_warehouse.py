@@ -4,10 +4,11 @@ from datetime import date, timedelta
 
 import pytest
 
+from starloom.errors import RefreshFailed
 from starloom.plans.layers import jobs
 from starloom.plans.layers.build import FAILED_REFRESHES, attempt_refresh, build_warehouse
 from starloom.plans.layers.gold import publish_gold, star_join, wide_sales
-from starloom.plans.layers.silver import RefreshFailed, stored_silver
+from starloom.plans.layers.silver import stored_silver
 from starloom.schemas import (
     BRONZE,
     CUSTOMERS,
