@@ -17,11 +17,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import once, run_together
 from starloom.functions.codegen import unfused
 from starloom.functions.predicates import any_missing
-from starloom.operators.salting import SALTS, SLICES, dominant_keys, with_salts
+from starloom.operators.salting import SALTS, SLICES, dominant_keys, sample_keys, with_salts
 from starloom.operators.sizing import broadcast_limit, estimated_small, measured_bytes
-from starloom.session import broadcast_bytes, run_together, shuffle_partitions
+from starloom.session import broadcast_bytes, shuffle_partitions
+from starloom.sources.scratch import materialize
 
 JoinType = Literal["left", "inner", "semi", "anti"]
 
@@ -41,7 +43,8 @@ def lookup(
 
     The result has the columns of ``rows``, then, for left and inner joins, the table's others.
     """
-    return rows.transform(_sized_join(rows, _Join(table, on, how, also)))
+    join = _sized_join(_Join(table, on, how, also), partial(sample_keys, rows, on))
+    return join(rows)
 
 
 def enrich(rows: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
@@ -59,10 +62,13 @@ def enrich(rows: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
 
 
 def _left_join_all(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    checks = [partial(_sized_join, rows, _Join(table, [key])) for table, key in lookups]
+    keys = sorted({key for _, key in lookups})
+    shared_sample = once(lambda: materialize(sample_keys(rows, keys)))
+    checks = [partial(_sized_join, _Join(table, [key]), shared_sample) for table, key in lookups]
+    enriched = rows
     for join in run_together(rows.sparkSession, checks):
-        rows = join(rows)
-    return rows
+        enriched = join(enriched)
+    return enriched
 
 
 @dataclass(frozen=True)
@@ -97,9 +103,11 @@ class _Join:
         return joined.drop(*SLICES.values(), *SALTS.values(), "_matched")
 
 
-def _sized_join(rows: DataFrame, join: _Join) -> Callable[[DataFrame], DataFrame]:
-    """The cheapest safe form of a join, given the table's size and the keys of ``rows``."""
-    spark, table = rows.sparkSession, join.table.where(~any_missing(*join.keys))
+def _sized_join(
+    join: _Join, sample_left: Callable[[], DataFrame]
+) -> Callable[[DataFrame], DataFrame]:
+    """The cheapest safe form of a join. The left side is sampled only if the table is large."""
+    spark, table = join.table.sparkSession, join.table.where(~any_missing(*join.keys))
     if estimated_small(table):
         return replace(join, table=table).plain
     size = measured_bytes(table)
@@ -113,6 +121,7 @@ def _sized_join(rows: DataFrame, join: _Join) -> Callable[[DataFrame], DataFrame
     join = replace(join, table=table, hint="shuffle_hash" if hashable else None)
     # A row can meet several slices of the table only where each of its matches is a result.
     may_slice_table = join.how == "inner" or (join.how == "left" and join.also is None)
-    dominant = dominant_keys(rows, table if may_slice_table else table.limit(0), join.keys)
+    right_sample = sample_keys(table if may_slice_table else table.limit(0), join.keys)
+    dominant = dominant_keys(sample_left(), right_sample, join.keys)
     log.info("shuffle join on %s with %d bytes; salted: %s", join.keys, size, dominant is not None)
     return join.plain if dominant is None else partial(join.salted, dominant=dominant)

@@ -25,20 +25,23 @@ _KEY_SAMPLE = 0.01
 _SLICES_PER_PARTITION = 4
 
 
+def sample_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A sample of a side's keys. It only steers how rows are spread and never changes a result."""
+    return rows.select(*keys).sample(_KEY_SAMPLE, seed=0)
+
+
 def dominant_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need several slices, with their number on each side; None if no key does.
 
-    Such a key outweighs a fixed share of its side, so there are at most a few per shuffle
-    partition. The sample only steers how rows are spread and never changes a result.
+    The sides are given as ``sample_keys``. A dominant key outweighs a fixed share of its side, so
+    there are at most a few per shuffle partition, however large the tables are.
     """
     spark, sides = left.sparkSession, list(SLICES.values())
     both = left.select(*keys, F.lit(SLICES["left"]).alias("_side")).union(
         right.select(*keys, F.lit(SLICES["right"]))
     )
     weights = materialize(
-        both.sample(_KEY_SAMPLE, seed=0)
-        .groupBy(*keys)
-        .agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
+        both.groupBy(*keys).agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
     )
     smallest_slice = F.lit(slice_rows(spark) * _KEY_SAMPLE)
     slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)

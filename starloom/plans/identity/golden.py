@@ -57,19 +57,61 @@ def match_rules() -> list[Rule]:
     return rules
 
 
-def with_golden_id(customers: DataFrame) -> DataFrame:
-    """Add ``golden_id``: the smallest id among all customers connected by matches."""
+def with_golden_id(customers: DataFrame, former_numbers: DataFrame | None = None) -> DataFrame:
+    """Add ``golden_id``: the smallest id among all customers connected by matches.
+
+    ``former_numbers`` pairs ids with further numbers that they have carried. Someone who signs up
+    again often starts under their old number, which deduplication by id then discards.
+    """
     customers = materialize(customers)
-    evidence = customers.select(
+    numbers = customers.select("customer_id", "customer_number")
+    if former_numbers is not None:
+        numbers = numbers.union(former_numbers)
+    claims = _claims(_evidence(customers, _shared_numbers(numbers)))
+    return with_component(customers, "customer_id", _links(claims), "golden_id")
+
+
+def golden_records(matched: DataFrame) -> DataFrame:
+    """Merge each group, taking every attribute from the newest record that knows it."""
+    newest = [*prefer_latest_date("creation_date"), F.bitwise_not("customer_id")]
+
+    def surviving(name: str) -> Column:
+        value = _known(name)
+        best = F.min(F.when(value.isNotNull(), F.struct(*newest, value.alias("value"))))
+        return best["value"].alias(name)
+
+    return matched.groupBy("golden_id").agg(
+        F.count_distinct("customer_id").alias("customer_ids"),
+        *map(surviving, _ATTRIBUTES),
+        F.min("creation_date").alias("first_created"),
+        F.max("creation_date").alias("last_created"),
+    )
+
+
+def _shared_numbers(numbers: DataFrame) -> DataFrame:
+    """The loose numbers of each id that another id has carried too. The rest prove nothing."""
+    loose = numbers.select("customer_id", loose_number("customer_number").alias("number"))
+    loose = materialize(loose.distinct()).where(F.col("number") != "")
+    shared = loose.groupBy("number").count().where(F.col("count") > 1).select("number")
+    return materialize(lookup(loose, shared, ["number"], "semi"))
+
+
+def _evidence(customers: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each customer's comparable values, null where unknown, once for each of their numbers."""
+    return lookup(customers, numbers, ["customer_id"]).select(
         "customer_id",
+        "number",
         full_name().alias("same_name"),
         full_name().alias("similar_name"),
         upper_ascii(_known("first_name")).alias("same_first_name"),
         upper_ascii(_known("last_name")).alias("same_last_name"),
         _known("birthdate").alias("birthdate"),
-        F.nullif(loose_number("customer_number"), F.lit("")).alias("number"),
         upper_ascii(F.trim(_known("country"))).alias("country"),
     )
+
+
+def _claims(evidence: DataFrame) -> DataFrame:
+    """Per customer and rule, a ``block`` of values that must agree and a ``name`` to compare."""
     # Only the last field, the country, is free text, so joining the fields is unambiguous.
     entries = [
         F.struct(
@@ -79,7 +121,11 @@ def with_golden_id(customers: DataFrame) -> DataFrame:
         )
         for index, (name, fields) in enumerate(match_rules())
     ]
-    claims = evidence.select("customer_id", F.inline(F.array(*entries))).dropna()
+    return materialize(evidence.select("customer_id", F.inline(F.array(*entries))).dropna())
+
+
+def _links(claims: DataFrame) -> DataFrame:
+    """Edges that connect all who match. Equal claims meet in a hub, their smallest id."""
     groups = materialize(
         claims.groupBy("block", "name", "fuzzy").agg(
             F.min("customer_id").alias("hub"), F.max("customer_id").alias("last")
@@ -88,27 +134,7 @@ def with_golden_id(customers: DataFrame) -> DataFrame:
     hubs = groups.where(F.col("hub") < F.col("last")).select("block", "name", "hub")
     alike = lookup(claims, hubs, ["block", "name"], "inner").select("customer_id", "hub")
     spellings = groups.where("fuzzy").select("block", "name", "hub")
-    varied = spellings.groupBy("block").count().where(F.col("count") > 1).select("block")
-    compared = lookup(spellings, varied, ["block"], "semi")
-    similar = one_edit_pairs(materialize(compared), ["block"], "hub", "name").select("a", "b")
-    return with_component(customers, "customer_id", alike.union(similar), "golden_id")
-
-
-def golden_records(matched: DataFrame) -> DataFrame:
-    """Merge each group, taking every attribute from the newest record that knows it."""
-    newest = [*prefer_latest_date("creation_date"), F.bitwise_not("customer_id")]
-
-    def surviving(name: str) -> Column:
-        value = _known(name)
-        best = F.min(F.when(value.isNotNull(), F.struct(*newest, value.alias("value"))))
-        return best["value"].alias(name)
-
-    return matched.groupBy("golden_id").agg(
-        F.count_distinct("customer_id").alias("customer_ids"),
-        *map(surviving, _ATTRIBUTES),
-        F.min("creation_date").alias("first_created"),
-        F.max("creation_date").alias("last_created"),
-    )
+    return alike.union(one_edit_pairs(spellings, ["block"], "hub", "name").select("a", "b"))
 
 
 def _known(name: str) -> Column:

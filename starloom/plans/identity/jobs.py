@@ -6,7 +6,7 @@ from starloom.plans.identity import golden, matching
 from starloom.plans.layers.gold import customer_attributes
 from starloom.plans.layers.silver import read_silver
 from starloom.schemas import CUSTOMERS
-from starloom.sources.tables import read_with_deliveries
+from starloom.sources.tables import read_table, read_with_deliveries
 
 
 def erp_key_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +26,14 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged record per person, matched on name, number, birth date and country."""
-    customers = customer_attributes(read_silver(spark, data_dir))
-    return golden.golden_records(golden.with_golden_id(customers))
+    return golden.golden_records(_match(spark, data_dir))
 
 
 def customer_golden_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden record that each customer id belongs to, for rolling sales up by person."""
-    customers = customer_attributes(read_silver(spark, data_dir))
-    return golden.with_golden_id(customers).select("customer_id", "golden_id").distinct()
+    return _match(spark, data_dir).select("customer_id", "golden_id").distinct()
+
+
+def _match(spark: SparkSession, data_dir: str) -> DataFrame:
+    ever_carried = read_table(spark, data_dir, CUSTOMERS).select("cst_id", "cst_key").dropna()
+    return golden.with_golden_id(customer_attributes(read_silver(spark, data_dir)), ever_carried)

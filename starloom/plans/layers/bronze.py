@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.codegen import out_of_line
 from starloom.functions.csv_fields import (
     field_value,
@@ -21,7 +22,6 @@ from starloom.functions.predicates import any_of
 from starloom.operators.filtering import where_computed
 from starloom.operators.joins import lookup
 from starloom.schemas import BRONZE, LINEAGE, MAX_TEXT_LENGTH, Tables
-from starloom.session import run_together
 from starloom.sources.csv_files import read_records
 from starloom.sources.layer import Layer, Release
 from starloom.sources.scratch import materialize

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.errors import RefreshFailed
 from starloom.functions.dates import wall_clock
 from starloom.plans.layers.bronze import load_bronze, stored_bronze
@@ -16,7 +17,6 @@ from starloom.plans.layers.silver import refresh_silver, stored_silver
 from starloom.plans.quality.gold_checks import check_gold
 from starloom.plans.quality.silver_checks import check_silver
 from starloom.schemas import Tables
-from starloom.session import run_together
 from starloom.sources.warehouse import Warehouse
 
 FAILED_REFRESHES = "failed_refreshes"

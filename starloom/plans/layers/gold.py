@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.cleansing import prefer_source
 from starloom.functions.ordering import ascending
 from starloom.operators.joins import enrich
@@ -26,7 +27,6 @@ from starloom.schemas import (
     SALES,
     Tables,
 )
-from starloom.session import run_together
 from starloom.sources.layer import Draft, Release
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.operators.stacking import stack, stack_labelled
 from starloom.operators.statistics import describe_columns, describe_tables
 from starloom.plans.layers import bronze, gold, silver
@@ -31,7 +32,6 @@ from starloom.schemas import (
     SALES,
     SILVER,
 )
-from starloom.session import run_together
 from starloom.sources.csv_files import write_csv
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import LOAD_TIME, TODAY, read_bronze, read_table

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.errors import RefreshFailed
 from starloom.functions import cleansing
 from starloom.functions.codegen import out_of_line
@@ -28,7 +29,6 @@ from starloom.schemas import (
     SILVER,
     Tables,
 )
-from starloom.session import run_together
 from starloom.sources.layer import Layer, Release
 from starloom.sources.tables import TODAY, LazyTables, read_bronze
 

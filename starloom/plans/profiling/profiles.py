@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.cleansing import amount_needs_repair
 from starloom.functions.dates import has_eight_characters
 from starloom.functions.ordering import ascending
@@ -45,7 +46,6 @@ from starloom.schemas import (
     SALES_MEASURES,
     Tables,
 )
-from starloom.session import run_together
 from starloom.sources.layer import Layer
 from starloom.sources.scratch import materialize
 

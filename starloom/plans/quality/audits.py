@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.aggregates import percentile_of_histogram, total
 from starloom.functions.dates import month_of
 from starloom.functions.predicates import any_missing
@@ -15,7 +16,6 @@ from starloom.operators.statistics import value_counts
 from starloom.plans.layers.gold import customer_attributes, product_attributes
 from starloom.plans.layers.silver import cleaning_rules, sales_rules, source_rows
 from starloom.schemas import BRONZE, SALES_DATES, Tables
-from starloom.session import run_together
 from starloom.sources.scratch import materialize
 
 

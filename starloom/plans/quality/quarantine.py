@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.errors import UnbalancedLoad
 from starloom.functions.predicates import any_missing, measures_unusable, names_of_true
 from starloom.operators.filtering import where_computed
 from starloom.operators.membership import flag_orphans
 from starloom.plans.layers.silver import impossible_sales_date, sales_rules
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES_KEY, Tables
-from starloom.session import run_together
 from starloom.sources.layer import Layer, Release
 from starloom.sources.scratch import materialize
 

@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.errors import ChecksFailed
 from starloom.functions.cleansing import UNKNOWN, Spellings
 from starloom.functions.predicates import (
@@ -44,7 +45,6 @@ from starloom.schemas import (
     SALES_MEASURES,
     Tables,
 )
-from starloom.session import run_together
 from starloom.sources.layer import Layer
 
 FINDINGS = "silver_findings"

@@ -1,20 +1,16 @@
-"""The Spark session, the settings that the library reads from it, and concurrent job submission."""
+"""The Spark session and the settings that the library reads from it."""
 
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 BROADCAST_BYTES = "spark.starloom.broadcastBytes"
 SLICE_ROWS = "spark.starloom.sliceRows"
+BUCKETS = "spark.starloom.buckets"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_SLICE_ROWS = 100_000
-_CONCURRENT_JOBS = 8
+_DEFAULT_BUCKETS = 32
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -56,13 +52,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, tasks: Sequence[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order.
-
-    All tasks end before the first failure is raised, so nothing still writes behind the caller.
-    """
-    if len(tasks) <= 1:
-        return [task() for task in tasks]
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-    return [future.result() for future in futures]
+def bucket_count(spark: SparkSession) -> int:
+    """The number of partitions of a new table that is laid out by the hash of a key."""
+    return int(spark.conf.get(BUCKETS, str(min(_DEFAULT_BUCKETS, shuffle_partitions(spark)))))

@@ -30,11 +30,6 @@ _PARTITION = "part"
 log = logging.getLogger(__name__)
 
 
-def distinct_labels(labels: DataFrame) -> list[str]:
-    """The different values in a column of partition labels, whose number the layout bounds."""
-    return sorted(row[0] for row in labels.distinct().collect())
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table's columns and folders.
@@ -66,6 +61,7 @@ class Release:
     number: int
     tables: dict[str, StoredTable]
     notes: dict[str, str | int]
+    _listed: dict[tuple, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def describe(self, table: str) -> StoredTable:
         """A table's columns and folders."""
@@ -79,12 +75,16 @@ class Release:
         folders = stored.folders if partitions is None else stored.folders_of(partitions)
         if not folders:
             return empty_table(self.spark, stored.columns)
-        paths = [f"{self.root}/{table}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(stored.columns)).parquet(*paths)
+        # A folder never changes, so its files need to be listed only once.
+        paths = tuple(f"{self.root}/{table}/{folder}" for folder in folders)
+        if paths not in self._listed:
+            self._listed[paths] = self.spark.read.schema(ddl(stored.columns)).parquet(*paths)
+        return self._listed[paths]
 
     def partitions_of(self, table: str, rows: DataFrame) -> list[str]:
         """The labels of the partitions of ``table`` in which the given rows belong."""
-        return distinct_labels(rows.select(self.partition_label(table)))
+        labels = rows.select(self.partition_label(table)).distinct()
+        return sorted(row[0] for row in labels.collect())
 
     def partition_label(self, table: str) -> Column:
         """The expression that gives a row of ``table`` its partition."""

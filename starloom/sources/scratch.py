@@ -33,13 +33,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     This cuts the lineage, fixes values that depend on partitioning, and gives later plans a true
-    size and column pruning.
+    size and column pruning. The result belongs to ``spark``, by default the session of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

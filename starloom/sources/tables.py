@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import once
 from starloom.schemas import BRONZE, DELIVERIES, INPUTS, Columns, Tables, ddl
 
 # The moment that jobs take as "now" unless told otherwise, so that a rerun gives the same rows.
@@ -15,27 +16,19 @@ TODAY = LOAD_TIME.date()
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """Tables by name, each opened on first use, so a job needs only the tables that it reads.
-
-    Threads that ask for the same table wait for one another, and it is opened once.
-    """
+    """Tables by name, each opened on first use, so a job needs only the tables that it reads."""
 
     def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
-        self._open = open_table
-        self._locks = {name: Lock() for name in names}
-        self._opened: dict[str, DataFrame] = {}
+        self._openers = {name: once(partial(open_table, name)) for name in names}
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._opened:
-                self._opened[name] = self._open(name)
-            return self._opened[name]
+        return self._openers[name]()
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._locks)
+        return iter(self._openers)
 
     def __len__(self) -> int:
-        return len(self._locks)
+        return len(self._openers)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

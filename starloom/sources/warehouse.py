@@ -5,8 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.concurrency import run_together
 from starloom.schemas import BRONZE, GOLD, LINEAGE, SILVER
-from starloom.session import run_together
 from starloom.sources.layer import Draft, Layer, Release
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import empty_table_sql

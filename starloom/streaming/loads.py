@@ -1,6 +1,8 @@
 """Streaming loads of bronze, silver and gold. Each drains a stream into a layer and can be rerun.
 
-No load sets a watermark: a correction or a repeat counts however late it comes.
+No load sets a watermark: a correction or a repeat counts however late it comes. A stateful
+stream's own session runs without adaptive execution, so its micro-batches are stored once and
+worked on in the layer's session.
 """
 
 from datetime import datetime
@@ -9,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.aggregates import total
 from starloom.functions.dates import hour_of
 from starloom.functions.ordering import most_preferred
@@ -41,7 +44,7 @@ from starloom.schemas import (
     SILVER,
     Tables,
 )
-from starloom.session import run_together, shuffle_partitions
+from starloom.session import bucket_count
 from starloom.sources.layer import Draft, Layer
 from starloom.sources.scratch import materialize
 from starloom.streaming.runner import drain
@@ -83,7 +86,7 @@ def clean_sales_once(lines: DataFrame, layer: Layer, load_time: datetime) -> Non
 
     def write(draft: Draft, batch: DataFrame) -> None:
         possible = impossible_sales_date().isNull()
-        new = materialize(batch.where("is_new").withColumn("possible", possible))
+        new = materialize(batch.where("is_new").withColumn("possible", possible), layer.spark)
         cleaned = clean_table(SALES, new.where("possible"), load_time.date())
         draft.declare(SALES, SILVER[SALES])
         outputs = {
@@ -109,12 +112,12 @@ def track_latest_customers(changes: DataFrame, layer: Layer) -> None:
         .select("cst_id", *(f"best.{name}" for name in details), "rows_seen", "last_received_at")
         .withColumns(customer_rules())
     )
-    layout = by_bucket("cst_id", shuffle_partitions(layer.spark))
+    layout = by_bucket("cst_id", bucket_count(layer.spark))
     with layer.change() as first:
         first.declare(CURRENT_CUSTOMERS, dict(latest.dtypes), layout)
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        changed = materialize(batch)
+        changed = materialize(batch, layer.spark)
         partitions = draft.partitions_of(CURRENT_CUSTOMERS, changed)
         replace_keys(draft, CURRENT_CUSTOMERS, changed, ["cst_id"], partitions)
 

@@ -66,3 +66,11 @@ def test_each_attribute_comes_from_the_newest_record_that_knows_it(spark):
     assert merged.collect() == [
         (7, 3, "K8", "Anne", "Lee", "Chile", "Married", "Female", BORN, old, new)
     ]
+
+
+def test_a_former_number_counts_but_does_not_suffice(spark):
+    people = [(1, "K1", "Ann", "Lee"), (2, "K2", "ANN", "LEE"), (3, "K3", "Bo", "Ek")]
+    customers = frame(spark, [(*person, *[None] * 5) for person in people], COLUMNS)
+    former = frame(spark, [(2, "k-1"), (3, "K1"), (3, None)], "id bigint, number string")
+    matched = golden.with_golden_id(customers, former)
+    assert dict(matched["customer_id", "golden_id"].collect()) == {1: 1, 2: 1, 3: 3}

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.errors import ConcurrentChange, MissingTable
-from starloom.session import run_together
 from starloom.sources.layer import Layer
 from starloom.sources.scratch import materialize, shared_folder
 from tests.comparing import bag
