@@ -1,12 +1,15 @@
 """Exact counts of the baskets that two items share, for baskets of any size.
 
-Pairing everything in a basket is quadratic, so two exact reductions come first. An item in fewer
-baskets than the threshold is in no frequent pair. And a pair that shares ``n`` baskets must meet
-outside either item's ``n - 1`` largest, which is the prefix filter of set-similarity joins. A few
-giant baskets, such as a catch-all order number, therefore propose no pairs at all; they are only
-probed for the pairs found elsewhere. Whatever else is large is cut into blocks of bounded size.
+Pairing everything in a basket is quadratic, so only baskets of a bounded size are paired directly.
+The others go through two exact reductions. An item in fewer baskets than the threshold is in no
+frequent pair. And a pair that shares ``n`` baskets must meet outside either item's ``n - 1``
+largest, which is the prefix filter of set-similarity joins. A few giant baskets, such as a
+catch-all order number, therefore propose no pairs at all; they are only probed for the pairs found
+elsewhere. Whatever else is large is cut into blocks of bounded size.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,49 +20,71 @@ from starloom.sources.scratch import materialize
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(lines: DataFrame, min_shared: int, block_items: int = 500) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` with at least ``min_shared`` baskets, as ``shared``.
+class Baskets:
+    """The baskets in non-null (``basket``, ``item``) lines, which may repeat.
 
-    ``lines`` is a stored table of distinct, non-null (``basket``, ``item``) rows.
+    A basket of up to ``block_items`` lines is stored as one row. A larger one is never gathered.
     """
-    rare = lines.groupBy("item").count().where(F.col("count") < min_shared).select("item")
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_items))
-    useful = lookup(lines, rare, ["item"], "anti")
-    if large.isEmpty():
-        counted = _count(_pairs_inside(_gather(useful, "basket")))
-    else:
-        counted = _count_with_large_baskets(useful, large, min_shared, block_items)
-    return counted.where(F.col("shared") >= min_shared)
-
-
-def _count_with_large_baskets(
-    lines: DataFrame, large: DataFrame, min_shared: int, block_items: int
-) -> DataFrame:
-    in_small = lookup(lines, large, ["basket"], "anti")
-    in_large = materialize(lookup(lines, large, ["basket"], "inner"))
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    skipped = materialize(in_large.withColumn("place", place).where(F.col("place") < min_shared))
-
-    block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_items))
-    proposing = lookup(in_large, skipped.select("basket", "item"), ["basket", "item"], "anti")
-    blocks = materialize(_gather(proposing.withColumn("block", block), "basket", "block"))
-    inside = _gather(in_small, "basket").select("items").union(_spread(blocks).select("items"))
-    proposed = materialize(_count(_pairs_inside(inside).union(_pairs_across(blocks))))
-
-    # Each item skipped a few baskets. Those that also hold the other item are still to be counted.
+
+    def __init__(self, lines: DataFrame, block_items: int = 500):
+        self._block_items = block_items
+        oversized = lines.groupBy("basket").count().where(F.col("count") > block_items)
+        large = materialize(oversized.select("basket"))
+        in_large, in_small = (lookup(lines, large, ["basket"], how) for how in ("semi", "anti"))
+        self._large_count = large.count()
+        self._in_large = materialize(in_large.distinct()) if self._large_count else lines.limit(0)
+        self._small = materialize(_gather(in_small, "basket").select("items"))
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self._small.count() + self._large_count
+
+    @cached_property
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the ``count`` of baskets that hold it."""
+        items = self._in_large.select("item").union(self._small.select(F.explode("items")))
+        return materialize(items.groupBy("item").count())
+
+    def frequent_pairs(self, min_shared: int) -> DataFrame:
+        """The pairs ``item_a`` < ``item_b`` with at least ``min_shared`` baskets, as ``shared``."""
+        if self._large_count:
+            counted = self._count_with_large_baskets(min_shared)
+        else:
+            counted = _count(_pairs_inside(self._small))
+        return counted.where(F.col("shared") >= min_shared)
+
+    def _count_with_large_baskets(self, min_shared: int) -> DataFrame:
+        rare = self.item_counts.where(F.col("count") < min_shared).select("item")
+        sizes = self._in_large.groupBy("basket").agg(F.count("*").alias("size"))
+        useful = lookup(self._in_large, rare, ["item"], "anti")
+        lines = materialize(lookup(useful, sizes, ["basket"], "inner"))
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        ranked = lines.select("basket", "item", place.alias("place"))
+        skipped = materialize(ranked.where(F.col("place") < min_shared).drop("place"))
+
+        block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self._block_items))
+        proposing = lookup(lines, skipped, ["basket", "item"], "anti").withColumn("block", block)
+        blocks = materialize(_gather(proposing, "basket", "block"))
+        inside = _pairs_inside(self._small.union(_spread(blocks).select("items")))
+        proposed = materialize(_count(inside.union(_pairs_across(blocks))))
+        found_later = _count(_skipped_meetings(proposed, skipped, lines))
+        return proposed.union(found_later).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _skipped_meetings(pairs: DataFrame, skipped: DataFrame, lines: DataFrame) -> DataFrame:
+    """A row per pair and basket that holds both items, of the baskets that either has skipped."""
     skips = skipped.groupBy("item").agg(F.collect_list("basket"))
-    probes = enrich(proposed, *((skips.toDF(side, f"{side}_skips"), side) for side in _PAIR))
+    probes = enrich(pairs, *((skips.toDF(side, f"{side}_skips"), side) for side in _PAIR))
     lists = (F.coalesce(f"{side}_skips", F.array()) for side in _PAIR)
     probes = probes.select(*_PAIR, F.explode(F.array_union(*lists)).alias("basket"))
     for side in _PAIR:
-        holders = in_large.select("basket", F.col("item").alias(side))
+        holders = lines.select("basket", F.col("item").alias(side))
         probes = lookup(probes, holders, ["basket", side], "semi")
-    return proposed.union(_count(probes)).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    return probes
 
 
 def _gather(lines: DataFrame, *keys: str) -> DataFrame:
-    return lines.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return lines.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def _pairs_inside(blocks: DataFrame) -> DataFrame:

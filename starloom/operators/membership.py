@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich
-from starloom.operators.sizing import fits_broadcast
+from starloom.operators.sizing import estimated_small, fits_broadcast
 from starloom.sources.scratch import materialize
 
 
@@ -21,11 +21,13 @@ def flag_orphans(child: DataFrame, flags: Mapping[str, tuple[str, DataFrame]]) -
     """
     lookups, verdicts = [], {}
     for flag, (key, parent) in flags.items():
-        known = parent.toDF(key)
+        known = parent.toDF(key).distinct()
+        if not estimated_small(known):
+            known = materialize(known)
         if fits_broadcast(known):
-            listed, listed_is_orphan = known.distinct(), False
+            listed, listed_is_orphan = known, False
         else:
-            missing = child.select(key).distinct().join(known.distinct(), key, "anti")
+            missing = child.select(key).distinct().join(known, key, "anti")
             listed, listed_is_orphan = materialize(missing), True
         lookups.append((listed.withColumn(flag, F.lit(listed_is_orphan)), key))
         verdicts[flag] = F.isnull(key) | F.coalesce(flag, F.lit(not listed_is_orphan))

@@ -1,7 +1,8 @@
 """Size checks that decide whether a lookup table may be broadcast."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from starloom.session import broadcast_bytes
 
@@ -21,11 +22,8 @@ def estimated_small(table: DataFrame) -> bool:
 
 def measured_bytes(table: DataFrame) -> int:
     """The uncompressed size of the table's rows, from one pass over them."""
-    width = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)).cast("bigint")
-    for name, kind in table.dtypes:
-        if kind.startswith(("string", "binary", "array", "map", "struct")):
-            width += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return table.agg(F.sum(width)).first()[0] or 0
+    fields = (_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(sum(fields, F.lit(_BYTES_PER_FIELD)))).first()[0] or 0
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -35,3 +33,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def _automatic_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """A value's fixed slot in a row, and whatever it holds beyond that."""
+    if isinstance(kind, StructType):
+        contents = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, StringType | BinaryType | ArrayType | MapType):
+        contents = F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+    else:
+        contents = 0
+    return contents + _BYTES_PER_FIELD

@@ -64,11 +64,11 @@ def with_golden_id(customers: DataFrame, former_numbers: DataFrame | None = None
     again often starts under their old number, which deduplication by id then discards.
     """
     customers = materialize(customers)
-    numbers = customers.select("customer_id", "customer_number")
+    records = customers
     if former_numbers is not None:
-        numbers = numbers.union(former_numbers)
-    claims = _claims(_evidence(customers, _shared_numbers(numbers)))
-    return with_component(customers, "customer_id", _links(claims), "golden_id")
+        records = customers.unionByName(_under_former_numbers(customers, former_numbers))
+    links = _links(_claims(_evidence(records)))
+    return with_component(customers, "customer_id", links, "golden_id")
 
 
 def golden_records(matched: DataFrame) -> DataFrame:
@@ -80,33 +80,49 @@ def golden_records(matched: DataFrame) -> DataFrame:
         best = F.min(F.when(value.isNotNull(), F.struct(*newest, value.alias("value"))))
         return best["value"].alias(name)
 
-    return matched.groupBy("golden_id").agg(
+    sizes = matched.groupBy("golden_id").count()
+    plural = materialize(sizes.where(F.col("count") > 1).select("golden_id"))
+    grouped, alone = (lookup(matched, plural, ["golden_id"], how) for how in ("semi", "anti"))
+    merged = grouped.groupBy("golden_id").agg(
         F.count_distinct("customer_id").alias("customer_ids"),
         *map(surviving, _ATTRIBUTES),
         F.min("creation_date").alias("first_created"),
         F.max("creation_date").alias("last_created"),
     )
-
-
-def _shared_numbers(numbers: DataFrame) -> DataFrame:
-    """The loose numbers of each id that another id has carried too. The rest prove nothing."""
-    loose = numbers.select("customer_id", loose_number("customer_number").alias("number"))
-    loose = materialize(loose.distinct()).where(F.col("number") != "")
-    shared = loose.groupBy("number").count().where(F.col("count") > 1).select("number")
-    return materialize(lookup(loose, shared, ["number"], "semi"))
-
-
-def _evidence(customers: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Each customer's comparable values, null where unknown, once for each of their numbers."""
-    return lookup(customers, numbers, ["customer_id"]).select(
-        "customer_id",
-        "number",
-        full_name().alias("same_name"),
-        full_name().alias("similar_name"),
-        upper_ascii(_known("first_name")).alias("same_first_name"),
-        upper_ascii(_known("last_name")).alias("same_last_name"),
-        _known("birthdate").alias("birthdate"),
-        upper_ascii(F.trim(_known("country"))).alias("country"),
+    # Nearly everybody has a single record, which needs neither a sort nor a shuffle.
+    created = F.col("creation_date")
+    unmerged = alone.select("golden_id", F.lit(1), *map(_known, _ATTRIBUTES), created, created)
+    return merged.union(unmerged)
+
+
+def _under_former_numbers(customers: DataFrame, former_numbers: DataFrame) -> DataFrame:
+    """A copy of each customer's record for every other number that they have carried."""
+    carried = former_numbers.toDF("customer_id", "former_number").distinct()
+    is_other = ~F.col("former_number").eqNullSafe(F.col("customer_number"))
+    copies = lookup(customers, carried, ["customer_id"], "inner", also=is_other)
+    return copies.drop("customer_number").withColumnRenamed("former_number", "customer_number")
+
+
+def _evidence(records: DataFrame) -> DataFrame:
+    """Each record's comparable values, null where they are unknown or can prove nothing."""
+    values = materialize(
+        records.select(
+            "customer_id",
+            F.nullif(loose_number("customer_number"), F.lit("")).alias("number"),
+            full_name().alias("same_name"),
+            upper_ascii(_known("first_name")).alias("same_first_name"),
+            upper_ascii(_known("last_name")).alias("same_last_name"),
+            _known("birthdate").alias("birthdate"),
+            upper_ascii(F.trim(_known("country"))).alias("country"),
+        )
+    )
+    # Most numbers occur once. Blanking those spares most records every rule that needs a number.
+    repeated = materialize(values.groupBy("number").count().where(F.col("count") > 1))
+    return lookup(values, repeated, ["number"]).withColumns(
+        {
+            "number": F.when(F.isnotnull("count"), F.col("number")),
+            "similar_name": F.col("same_name"),
+        }
     )
 
 
@@ -121,7 +137,7 @@ def _claims(evidence: DataFrame) -> DataFrame:
         )
         for index, (name, fields) in enumerate(match_rules())
     ]
-    return materialize(evidence.select("customer_id", F.inline(F.array(*entries))).dropna())
+    return evidence.select("customer_id", F.inline(F.array(*entries))).dropna()
 
 
 def _links(claims: DataFrame) -> DataFrame:

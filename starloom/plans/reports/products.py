@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.predicates import any_missing
-from starloom.operators.baskets import frequent_pairs
+from starloom.operators.baskets import Baskets
 from starloom.operators.joins import enrich, lookup
 from starloom.operators.numbering import running_total
 from starloom.sources.scratch import materialize
@@ -62,14 +62,12 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 
 def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products with at least ``min_orders`` common orders, and their lift over chance."""
-    lines = sales.select("sls_ord_num", "sls_prd_key").toDF("basket", "item")
-    lines = materialize(lines.dropna().distinct())
-    pairs = frequent_pairs(lines, min_orders).toDF("product_a", "product_b", "shared_orders")
-    orders = lines.groupBy("item").count()
-    counted = enrich(
-        materialize(pairs),
-        *((orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}") for side in "ab"),
-    )
-    all_orders = lines.agg(F.count_distinct("basket").cast("double")).scalar()
+    orders = Baskets(sales.select("sls_ord_num", "sls_prd_key").toDF("basket", "item").dropna())
+    pairs = orders.frequent_pairs(min_orders).toDF("product_a", "product_b", "shared_orders")
+    popularity = [
+        (orders.item_counts.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+        for side in "ab"
+    ]
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return counted.withColumn("lift", F.col("shared_orders") * all_orders / by_chance)
+    lift = F.col("shared_orders") * float(orders.count()) / by_chance
+    return enrich(materialize(pairs), *popularity).withColumn("lift", lift)

@@ -18,6 +18,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build or a micro-batch generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never forget a key, so their state must not be limited by the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (

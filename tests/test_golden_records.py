@@ -61,10 +61,12 @@ def test_each_attribute_comes_from_the_newest_record_that_knows_it(spark):
         (7, "K7", "Ann", "Lee", "Chile", BORN, "Single", "Female", old),
         (8, "K8", "Anne", "Lee", None, BORN, "Married", "n/a", new),
         (9, "K9", "ann", "lee", "Japan", BORN, "n/a", "n/a", None),
+        (10, "", "Bo", "Ek", "Japan", golden.PLACEHOLDER_BIRTHDATE, "n/a", "Male", old),
     ]
     merged = golden.golden_records(golden.with_golden_id(frame(spark, rows, COLUMNS)))
-    assert merged.collect() == [
-        (7, 3, "K8", "Anne", "Lee", "Chile", "Married", "Female", BORN, old, new)
+    assert sorted(merged.collect()) == [
+        (7, 3, "K8", "Anne", "Lee", "Chile", "Married", "Female", BORN, old, new),
+        (10, 1, None, "Bo", "Ek", "Japan", None, "Male", None, old, old),
     ]
 
 

@@ -1,6 +1,8 @@
 """Every job against its plain SQL, on sample data, on edge cases and on empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -34,6 +36,11 @@ def verify(spark, name, data_dir):
         assert_matches_sql(result, connect(data_dir), plain_sql(name))
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(JOBS)
+
+
 def test_only_estimates_and_models_lack_sql():
     assert set(JOBS) - set(statements()) == WITHOUT_SQL
 

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise, product
 
 import pytest
 
-from starloom.operators.baskets import frequent_pairs
+from starloom.operators.baskets import Baskets
 from starloom.operators.components import with_component
 from starloom.operators.similarity import one_edit_pairs
 from tests.brute_force import components, within_one_edit
@@ -20,15 +20,19 @@ def test_frequent_pairs_equal_brute_force(spark, min_shared, block_items):
     baskets = [sorted(draw.sample(range(34), size)) for size in sizes]
     shared = Counter(pair for items in baskets for pair in combinations(items, 2))
     lines = [(str(basket), item) for basket, items in enumerate(baskets) for item in items]
-    found = frequent_pairs(frame(spark, lines, "basket string, item int"), min_shared, block_items)
+    gathered = Baskets(frame(spark, lines + lines[::3], "basket string, item int"), block_items)
+    found = gathered.frequent_pairs(min_shared)
     assert bag(found) == bag((*pair, n) for pair, n in shared.items() if n >= min_shared)
+    assert dict(gathered.item_counts.collect()) == Counter(item for _, item in lines)
+    assert gathered.count() == len(baskets)
 
 
 def test_giant_baskets_are_counted_without_being_expanded(spark):
     # Pairing up either giant would take five billion rows.
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     others = frame(spark, [(7, 1), (7, 2), (8, 1), (8, 2), (8, 3)], "basket bigint, item bigint")
-    assert bag(frequent_pairs(giants.union(others), 3)) == bag([(1, 2, 4), (1, 3, 3), (2, 3, 3)])
+    found = Baskets(giants.union(others)).frequent_pairs(3)
+    assert bag(found) == bag([(1, 2, 4), (1, 3, 3), (2, 3, 3)])
 
 
 def test_one_edit_pairs_equal_brute_force(spark, either_size):
