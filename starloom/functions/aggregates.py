@@ -1,5 +1,7 @@
 """Aggregates shared by the reports."""
 
+from math import prod
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def joined_rows(*match_counts: str) -> Column:
+    """How many rows left joins would make of one, given its number of matches in each table."""
+    return prod(F.greatest(name, F.lit(1)) for name in match_counts)
+
+
 def percentile_of_histogram(value: str, rows_up_to: str, rows_in_all: str, percent: int) -> Column:
     """The exact value at ``percent`` of a group's rows, with the position rounded up.
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
+from starloom.functions.aggregates import joined_rows
 from starloom.functions.cleansing import prefer_source
 from starloom.functions.ordering import ascending
+from starloom.functions.predicates import any_missing
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import number_rows
 from starloom.operators.versions import current_rows
@@ -65,6 +67,9 @@ SALES_NAMES = {
 
 STAR_COLUMNS = tuple(GOLD[FACT_SALES] | GOLD[DIM_PRODUCTS] | GOLD[DIM_CUSTOMERS])
 
+# The number of fact rows that a row of ``weighted_sales`` stands for.
+COPIES = "copies"
+
 # The attributes by which sales are usually broken down.
 OVERVIEW = ("product_number", "category", "customer_id", "country", "gender")
 
@@ -187,18 +192,31 @@ def wide_sales(silver: Tables, columns: Sequence[str] = STAR_COLUMNS) -> DataFra
     """The chosen columns of the joined star, computed straight from silver.
 
     A surrogate key stands for exactly one dimension row, so joining by business key gives the rows
-    of ``star_join`` in half the joins. A dimension is numbered only if its key is asked for.
+    of ``star_join`` in half the joins.
     """
+    products, customers = dimensions(silver, columns)
+    lookups = PRODUCT.as_lookup(products, columns), CUSTOMER.as_lookup(customers, columns)
+    return enrich(silver[SALES], *lookups).withColumnsRenamed(SALES_NAMES).select(*columns)
+
 
-    def prepare(dimension: Dimension) -> tuple[DataFrame, str]:
-        if dimension.surrogate_key in columns:
-            return dimension.as_lookup(dimension.numbered(silver, columns), columns)
-        table, key = dimension.as_lookup(dimension.attributes(silver), columns)
-        return materialize(table), key
+def weighted_sales(sales: DataFrame, silver: Tables, attributes: Collection[str]) -> DataFrame:
+    """Sales lines with the given dimension attributes, each standing for ``COPIES`` fact rows.
+
+    Reports need no surrogate keys, so dimension rows that they cannot tell apart are counted
+    instead of multiplying the lines. ``is_linked`` says whether a line matches both dimensions.
+    """
 
-    sales = silver[SALES]
-    lookups = run_together(sales.sparkSession, [partial(prepare, each) for each in DIMENSIONS])
-    return enrich(sales, *lookups).withColumnsRenamed(SALES_NAMES).select(*columns)
+    def count_alike(dimension: Dimension) -> tuple[DataFrame, str]:
+        table, key = dimension.as_lookup(dimension.attributes(silver), attributes)
+        counted = table.groupBy(*table.columns).agg(F.count("*").alias(dimension.table))
+        return materialize(counted), key
+
+    lookups = run_together(sales.sparkSession, [partial(count_alike, d) for d in DIMENSIONS])
+    matches = [dimension.table for dimension in DIMENSIONS]
+    weighted = enrich(sales, *lookups).withColumns(
+        {COPIES: joined_rows(*matches), "is_linked": ~any_missing(*matches)}
+    )
+    return weighted.drop(*matches).withColumnsRenamed(SALES_NAMES)
 
 
 def store_dimensions(draft: Draft, silver: Tables) -> list[DataFrame]:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import total
 from starloom.functions.dates import month_number
+from starloom.operators.filtering import where_computed
 from starloom.operators.joins import lookup
+from starloom.operators.statistics import value_counts
 from starloom.sources.scratch import materialize
 
 _LEVEL_MONTHS = 6
@@ -26,16 +28,16 @@ def forecast_demand(
     Each forecast stands beside the actual units and, as a baseline, those of the last month known.
     """
     origin = F.lit(first_month)
-    lines = sales.where((F.col("sls_quantity") > 0) & F.isnotnull("sls_order_dt")).select(
+    lines = where_computed(sales, (F.col("sls_quantity") > 0) & F.isnotnull("sls_order_dt")).select(
         F.col("sls_prd_key").alias("product_number"),
         (month_number("sls_order_dt") - month_number(origin)).alias("offset"),
         "sls_quantity",
     )
-    categories = products.select("product_number", "category_id")
+    categories = materialize(value_counts(products, "product_number", "category_id"))
     monthly = materialize(
         lookup(lines, categories, ["product_number"], "inner")
         .groupBy("category_id", "offset")
-        .agg(F.sum("sls_quantity").alias("units"))
+        .agg(F.sum(F.col("sls_quantity") * F.col("row_count")).alias("units"))
     )
     offset = F.col("offset")
     per_category = monthly.groupBy("category_id").agg(

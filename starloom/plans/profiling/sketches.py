@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.aggregates import joined_rows
 from starloom.functions.dates import month_of
+from starloom.functions.predicates import any_missing
+from starloom.operators.filtering import where_computed
 from starloom.operators.joins import enrich
+from starloom.operators.statistics import value_counts
+from starloom.sources.scratch import materialize
 
 # 2^14 buckets give a distinct count with a standard error of about 0.8%.
 _DISTINCT_PRECISION = 14
@@ -77,13 +82,14 @@ def frequent_values(rows: DataFrame, share: float) -> DataFrame:
 
 def monthly_buyer_sketches(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product line and order month, the number of lines and a mergeable sketch of buyers."""
-    lines = products.select(F.col("product_number").alias("sls_prd_key"), "product_line")
+    lines = value_counts(products, F.col("product_number").alias("sls_prd_key"), "product_line")
     bought = sales.select("sls_prd_key", "sls_cust_id", month_of("sls_order_dt").alias("month"))
+    attributable = where_computed(bought, ~any_missing("sls_cust_id", "month"))
     return (
-        enrich(bought.dropna(subset=["sls_cust_id", "month"]), (lines, "sls_prd_key"))
+        enrich(attributable, (materialize(lines), "sls_prd_key"))
         .groupBy("product_line", "month")
         .agg(
-            F.count("*").alias("line_count"),
+            F.sum(joined_rows("row_count")).alias("line_count"),
             F.hll_sketch_agg("sls_cust_id", _DISTINCT_PRECISION).alias("buyers"),
         )
     )

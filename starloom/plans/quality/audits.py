@@ -5,54 +5,30 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_together
 from starloom.functions.aggregates import percentile_of_histogram, total
 from starloom.functions.dates import month_of
-from starloom.functions.predicates import any_missing
-from starloom.operators.joins import enrich, lookup
+from starloom.operators.joins import lookup
 from starloom.operators.numbering import running_total
 from starloom.operators.stacking import stack, stack_labelled
 from starloom.operators.statistics import value_counts
-from starloom.plans.layers.gold import customer_attributes, product_attributes
+from starloom.plans.layers.gold import COPIES, weighted_sales
 from starloom.plans.layers.silver import cleaning_rules, sales_rules, source_rows
 from starloom.schemas import BRONZE, SALES_DATES, Tables
 from starloom.sources.scratch import materialize
 
 
 def reconcile_layers(raw_sales: DataFrame, silver: Tables) -> DataFrame:
-    """Rows and amounts of sales per order month in bronze, silver and gold, from one pass.
-
-    A line appears in gold once per pair of matching dimension rows, so it is weighted by their
-    number instead of being multiplied.
-    """
-
-    def matches(dimension: DataFrame, key: str, sales_key: str, name: str) -> tuple[DataFrame, str]:
-        counts = dimension.groupBy(F.col(key).alias(sales_key)).agg(F.count("*").alias(name))
-        return materialize(counts), sales_key
-
-    lookups = run_together(
-        raw_sales.sparkSession,
-        [
-            lambda: matches(product_attributes(silver), "product_number", "sls_prd_key", "items"),
-            lambda: matches(customer_attributes(silver), "customer_id", "sls_cust_id", "buyers"),
-        ],
-    )
-    rules = sales_rules()
-    lines = enrich(raw_sales, *lookups).select(
-        month_of(rules["sls_order_dt"]).alias("order_month"),
-        F.col("sls_sales").alias("raw_amount"),
-        rules["sls_sales"].alias("amount"),
-        (F.coalesce("items", F.lit(1)) * F.coalesce("buyers", F.lit(1))).alias("fact_rows"),
-        any_missing("items", "buyers").alias("unlinked"),
-    )
-    fact_amount = F.col("amount") * F.col("fact_rows")
-    return lines.groupBy("order_month").agg(
+    """Rows and amounts of sales per order month in bronze, silver and gold, from one pass."""
+    cleaned = raw_sales.withColumns({"raw_amount": F.col("sls_sales"), **sales_rules()})
+    lines = weighted_sales(cleaned, silver, attributes=())
+    fact_amount = F.col("sales_amount") * F.col(COPIES)
+    return lines.groupBy(month_of("order_date").alias("order_month")).agg(
         F.count("*").alias("bronze_rows"),
         total("raw_amount").alias("bronze_amount"),
-        total("amount").alias("silver_amount"),
-        total("fact_rows").alias("gold_rows"),
+        total("sales_amount").alias("silver_amount"),
+        total(COPIES).alias("gold_rows"),
         total(fact_amount).alias("gold_amount"),
-        total(F.when(F.col("unlinked"), fact_amount)).alias("unlinked_amount"),
+        total(F.when(~F.col("is_linked"), fact_amount)).alias("unlinked_amount"),
     )
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.layers.gold import dimensions, link_sales, wide_sales
+from starloom.plans.layers.gold import dimensions, link_sales, weighted_sales
 from starloom.plans.layers.silver import read_silver
 from starloom.plans.reports import customers, products, sales
 from starloom.schemas import CUSTOMERS, SALES
@@ -13,25 +13,22 @@ from starloom.sources.tables import TODAY, read_table
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key sales figures by year, country and category, with every subtotal."""
-    columns = ["order_date", "country", "category", "order_number", "customer_id"]
-    return sales.cube(_star(spark, data_dir, *columns, "quantity", "sales_amount"))
+    return sales.cube(_star(spark, data_dir, "country", "category", "customer_id"))
 
 
 def sales_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales per category, with the year to date and growth over the year before."""
-    return sales.monthly_trend(_star(spark, data_dir, "category", "order_date", "sales_amount"))
+    return sales.monthly_trend(_star(spark, data_dir, "category"))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each country and year."""
-    columns = ["country", "order_date", "product_number", "sales_amount", "quantity"]
-    return sales.best_sellers(_star(spark, data_dir, *columns))
+    return sales.best_sellers(_star(spark, data_dir, "country", "product_number"))
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days to ship and late shipments per country and order month."""
-    columns = ["country", "order_date", "ship_date", "due_date"]
-    return sales.shipping_times(_star(spark, data_dir, *columns))
+    return sales.shipping_times(_star(spark, data_dir, "country"))
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +68,6 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.bought_together(read_table(spark, data_dir, SALES))
 
 
-def _star(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return wide_sales(read_silver(spark, data_dir), columns)
+def _star(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
+    silver = read_silver(spark, data_dir)
+    return weighted_sales(silver[SALES], silver, attributes)

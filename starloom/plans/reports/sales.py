@@ -1,12 +1,16 @@
-"""Sales by time, place and category. Each report takes rows of the joined star."""
+"""Sales by time, place and category.
+
+Each report takes the rows of the joined star, or those of ``weighted_sales`` that stand for them.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import percentile_of_histogram, total
 from starloom.functions.dates import month_number, month_of
-from starloom.functions.predicates import any_of
+from starloom.functions.predicates import any_missing, any_of
 from starloom.operators.filtering import where_computed
+from starloom.plans.layers.gold import COPIES
 
 # The dimensions of the cube, by the letters that spell a grouping.
 _CUBE = {"y": "order_year", "c": "country", "p": "category"}
@@ -20,11 +24,12 @@ def cube(star: DataFrame) -> DataFrame:
     Marks simply add up, so only the few cells are copied to the eight groupings.
     """
     dimensions, members = list(_CUBE.values()), ["order_number", "customer_id"]
-    sums = {"line_count": F.lit(1), "quantity": "quantity", "sales_amount": "sales_amount"}
+    sums = {"line_count": COPIES, "quantity": "quantity", "sales_amount": "sales_amount"}
     # Every line is filed under both members; it is summed under its order.
     under_order = F.grouping("order_number") == 0
     memberships = (
-        star.withColumn("order_year", F.year("order_date"))
+        _weighted(star)
+        .withColumn("order_year", F.year("order_date"))
         .groupingSets([[*dimensions, member] for member in members], *dimensions, *members)
         .agg(*(F.when(under_order, F.sum(value)).alias(name) for name, value in sums.items()))
     )
@@ -70,7 +75,7 @@ def _first_in_groupings(members: list[str]) -> dict[str, Column]:
 def monthly_trend(star: DataFrame) -> DataFrame:
     """Sales per category and month, with the year to date and growth over a year before."""
     months = (
-        star.where(F.isnotnull("order_date"))
+        where_computed(_weighted(star), F.isnotnull("order_date"))
         .groupBy("category", month_of("order_date").alias("order_month"))
         .agg(total("sales_amount").alias("sales_amount"))
     )
@@ -90,7 +95,7 @@ def monthly_trend(star: DataFrame) -> DataFrame:
 def best_sellers(star: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by amount in each country and year."""
     sold = (
-        star.dropna(subset=["order_date", "product_number"])
+        where_computed(_weighted(star), ~any_missing("order_date", "product_number"))
         .groupBy("country", F.year("order_date").alias("order_year"), "product_number")
         .agg(total("sales_amount").alias("sales_amount"), total("quantity").alias("quantity"))
     )
@@ -107,14 +112,14 @@ def shipping_times(star: DataFrame) -> DataFrame:
     Lines are counted per number of days first, so the window holds a histogram and not the lines.
     """
     measurable = (F.col("ship_date") >= F.col("order_date")) & F.isnotnull("due_date")
-    shipped = where_computed(star, measurable)
+    shipped = where_computed(_weighted(star), measurable)
     histogram = shipped.groupBy(
         "country",
         month_of("order_date").alias("order_month"),
         F.datediff("ship_date", "order_date").alias("days"),
     ).agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("ship_date") > F.col("due_date")).alias("late"),
+        F.sum(COPIES).alias("lines"),
+        total(F.when(F.col("ship_date") > F.col("due_date"), F.col(COPIES))).alias("late"),
     )
     group = Window.partitionBy("country", "order_month")
     counted = histogram.withColumns(
@@ -127,3 +132,11 @@ def shipping_times(star: DataFrame) -> DataFrame:
         percentile_of_histogram("days", "through", "all", 50).alias("median_days"),
         percentile_of_histogram("days", "through", "all", 95).alias("p95_days"),
     )
+
+
+def _weighted(star: DataFrame) -> DataFrame:
+    """The rows with their ``COPIES``, and with the measures of all those copies together."""
+    if COPIES not in star.columns:
+        return star.withColumn(COPIES, F.lit(1))
+    measures = [name for name in ("quantity", "sales_amount") if name in star.columns]
+    return star.withColumns({name: F.col(name) * F.col(COPIES) for name in measures})

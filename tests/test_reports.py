@@ -2,9 +2,14 @@
 
 from datetime import date
 
+import pytest
+
+from starloom.catalog import JOBS
 from starloom.plans.reports.customers import revenue_bridge
 from starloom.plans.reports.products import abc_classes
 from starloom.plans.reports.sales import cube
+from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from tests.awkward import write_tables
 from tests.comparing import bag, frame
 
 
@@ -52,3 +57,32 @@ def test_the_cube_equals_sparks_own(spark):
         star=star,
     )
     assert bag(cube(star).drop("grouped_by")) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "figure"),
+    [
+        ("sales_cube", "line_count"),
+        ("top_products", "quantity"),
+        ("shipping_performance", "line_count"),
+        ("layer_reconciliation", "gold_rows"),
+    ],
+)
+def test_a_trillion_fact_rows_are_reported_without_being_made(spark, tmp_path, name, figure):
+    tables = {
+        CUSTOMERS: [(1, "K1", *[None] * 5)],
+        LOCATIONS: [("K1", "DE")] * 10_000,
+        PRODUCTS: [(1, "AB-CD-X", *[None] * 5)] * 10_000,
+        SALES: [("O1", "X", 1, *[20240101] * 3, 1, 1, 1)] * 10_000,
+    }
+    assert JOBS[name](spark, write_tables(tmp_path, tables)).first()[figure] == 10**12
+
+
+@pytest.mark.parametrize("name", ["gold_join_fanout", "gold_gender_sources"])
+def test_fan_out_is_measured_without_being_made(spark, tmp_path, name):
+    tables = {
+        CUSTOMERS: [(1, "K1", *[None] * 5)],
+        DEMOGRAPHICS: [("K1", None, "F")] * 200_000,
+        LOCATIONS: [("K1", "DE")] * 200_000,
+    }
+    assert JOBS[name](spark, write_tables(tmp_path, tables)).first().row_count == 200_000**2
