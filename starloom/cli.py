@@ -173,8 +173,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    spark.sparkContext.setLogLevel(args.spark_log)
     try:
-        result = args.command(SparkSession.getActiveSession() or build_session(), args)
+        result = args.command(spark, args)
     except WarehouseError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -200,6 +202,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--now", type=datetime.fromisoformat, help="the load time")
         options.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
         options.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
+        options.add_argument("--spark-log", default="ERROR", choices=["ERROR", "WARN", "INFO"])
         if paths_of:
             pair = partial(_table_and_path, paths_of)
             options.add_argument("paths", nargs="+", type=pair, metavar="TABLE=PATH")

@@ -67,8 +67,9 @@ SALES_NAMES = {
 
 STAR_COLUMNS = tuple(GOLD[FACT_SALES] | GOLD[DIM_PRODUCTS] | GOLD[DIM_CUSTOMERS])
 
-# The number of fact rows that a row of ``weighted_sales`` stands for.
+# What ``weighted_sales`` adds: the fact rows that a row stands for, and if they have both keys.
 COPIES = "copies"
+IS_LINKED = "is_linked"
 
 # The attributes by which sales are usually broken down.
 OVERVIEW = ("product_number", "category", "customer_id", "country", "gender")
@@ -203,7 +204,7 @@ def weighted_sales(sales: DataFrame, silver: Tables, attributes: Collection[str]
     """Sales lines with the given dimension attributes, each standing for ``COPIES`` fact rows.
 
     Reports need no surrogate keys, so dimension rows that they cannot tell apart are counted
-    instead of multiplying the lines. ``is_linked`` says whether a line matches both dimensions.
+    instead of multiplying the lines.
     """
 
     def count_alike(dimension: Dimension) -> tuple[DataFrame, str]:
@@ -214,7 +215,7 @@ def weighted_sales(sales: DataFrame, silver: Tables, attributes: Collection[str]
     lookups = run_together(sales.sparkSession, [partial(count_alike, d) for d in DIMENSIONS])
     matches = [dimension.table for dimension in DIMENSIONS]
     weighted = enrich(sales, *lookups).withColumns(
-        {COPIES: joined_rows(*matches), "is_linked": ~any_missing(*matches)}
+        {COPIES: joined_rows(*matches), IS_LINKED: ~any_missing(*matches)}
     )
     return weighted.drop(*matches).withColumnsRenamed(SALES_NAMES)
 

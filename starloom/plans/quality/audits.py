@@ -11,7 +11,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.numbering import running_total
 from starloom.operators.stacking import stack, stack_labelled
 from starloom.operators.statistics import value_counts
-from starloom.plans.layers.gold import COPIES, weighted_sales
+from starloom.plans.layers.gold import COPIES, IS_LINKED, weighted_sales
 from starloom.plans.layers.silver import cleaning_rules, sales_rules, source_rows
 from starloom.schemas import BRONZE, SALES_DATES, Tables
 from starloom.sources.scratch import materialize
@@ -28,7 +28,7 @@ def reconcile_layers(raw_sales: DataFrame, silver: Tables) -> DataFrame:
         total("sales_amount").alias("silver_amount"),
         total(COPIES).alias("gold_rows"),
         total(fact_amount).alias("gold_amount"),
-        total(F.when(~F.col("is_linked"), fact_amount)).alias("unlinked_amount"),
+        total(F.when(~F.col(IS_LINKED), fact_amount)).alias("unlinked_amount"),
     )
 
 

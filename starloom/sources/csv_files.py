@@ -10,10 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.cleansing import strip_prefix
 from starloom.functions.csv_fields import has_open_quote
 from starloom.operators.joins import lookup
 from starloom.operators.stacking import stack_labelled
 from starloom.schemas import BRONZE, EXTRACTS, INPUTS, MAX_TEXT_LENGTH
+from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import materialize
 
 _FILE = ["target_table", "file_name"]
@@ -40,7 +42,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Read the file, folder or pattern given for each target table as unparsed records.
 
-    ``line_no`` is the line on which a record starts, and line 1 is the header.
+    ``line_no`` is the line on which a record starts, and line 1 is the header. ``file_name`` is
+    relative to a given folder, which keeps every row short, and otherwise the whole path.
     """
     lines = materialize(
         stack_labelled("target_table", {name: _lines(spark, path) for name, path in paths.items()})
@@ -58,8 +61,9 @@ def read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
+    folder = FileSystem(spark, path).qualify(path) + "/"
     return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
+        strip_prefix(F.col("_metadata.file_path"), folder).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),

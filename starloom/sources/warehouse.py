@@ -83,5 +83,7 @@ def _view_sql(release: Release, table: str) -> str:
     if not stored.folders:
         return empty_table_sql(stored.columns)
     columns = ", ".join(f"`{name}`" for name in stored.columns)
-    pattern = f"{release.root}/{table}/{{{','.join(stored.folders)}}}".replace("`", "``")
-    return f"SELECT {columns} FROM parquet.`{pattern}`"
+    # Spark logs a warning whenever it resolves a pattern, so a single folder is named outright.
+    folders = stored.folders[0] if len(stored.folders) == 1 else f"{{{','.join(stored.folders)}}}"
+    path = f"{release.root}/{table}/{folders}".replace("`", "``")
+    return f"SELECT {columns} FROM parquet.`{path}`"

@@ -84,6 +84,19 @@ def test_records_are_numbered_by_their_first_line(spark, tmp_path):
     }
 
 
+def test_files_of_the_same_name_stay_apart(spark, tmp_path):
+    for branch in ("north", "south"):
+        (tmp_path / branch).mkdir()
+        (tmp_path / branch / "sent.csv").write_text("cid,cntry\nA,DE\n")
+
+    def names(path):
+        records = read_records(spark, {LOCATIONS: str(tmp_path / path)}).where("line_no = 2")
+        return sorted(row.file_name for row in records.collect())
+
+    assert names("north") == ["sent.csv"]
+    assert names("*/sent.csv") == [f"file:{tmp_path}/{b}/sent.csv" for b in ("north", "south")]
+
+
 def test_an_unclosed_quote_is_refused_without_swallowing_the_file(spark, tmp_path):
     path = tmp_path / "sent.csv"
     path.write_text('cid,cntry\nA,x\nB,"x\n' + "C,x\n" * 5000)
