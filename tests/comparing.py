@@ -2,8 +2,6 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -56,10 +54,10 @@ def frame(spark: SparkSession, rows: Iterable[tuple], columns: Columns | str) ->
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. Capturing what ``explain`` prints is not safe among threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
 
 
 def largest_partition(rows: DataFrame) -> int:
