@@ -37,12 +37,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
+    def create_file(self, folder: str, name: str, contents: bytes) -> None:
         """Make a small file appear complete or not at all. An existing file is never replaced."""
         draft, target = self._path(f"{folder}/_{uuid4().hex}"), self._path(f"{folder}/{name}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

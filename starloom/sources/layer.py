@@ -237,7 +237,7 @@ class Layer:
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         text = json.dumps({"number": draft.number, "notes": draft.notes, "tables": tables})
         try:
-            self._files.create_text(self._releases, f"{draft.number:012d}.json", text)
+            self._files.create_file(self._releases, f"{draft.number:012d}.json", text.encode())
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root} already has a release {draft.number}") from error
         log.info("published release %d of %s", draft.number, self.root)
