@@ -4,8 +4,8 @@ A line is described by measures of its own and of the lines before and after it.
 gives each line's probability of being good, and a document's quality is their mean, weighted by
 line length. No measure depends on a language's vocabulary.
 
-Labels are given per document, and lines inherit them. For training, documents are joined end to
-end in pairs, so that the field also sees where good text turns into bad.
+Labels are given per document, and in training lines inherit them. A prior keeps the cost of a
+change of label finite, so a document that is bad only in part gets a score in between.
 """
 
 import math
@@ -37,6 +37,7 @@ class Chains:
         self.owner = np.repeat(np.arange(len(sizes)), sizes)
         self.after = np.cumsum(sizes)[self.owner] - np.arange(len(self.owner)) - 1
         self.before = sizes[self.owner] - self.after - 1
+        self.places = np.stack([self.before >= 0, self.before == 0, self.after == 0]).astype(float)
         self._onward, self._backward = _by_depth(self.before), _by_depth(self.after)
 
     def neighbours(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +58,8 @@ class Chains:
 class QualityModel:
     """Weights for the standardized measures of the previous, own and next line, and for changes.
 
-    ``transitions[a, b]`` scores a line labelled b after one labelled a, where 1 means good.
+    ``bias`` is for any line, a first line and a last line. ``transitions[a, b]`` scores a line
+    labelled b after one labelled a, where 1 means good.
     """
 
     centre: np.ndarray
@@ -92,7 +94,8 @@ class QualityModel:
     def evidence(self, standardized: np.ndarray, chains: Chains) -> np.ndarray:
         """Each line's log odds of being good, before the labels of other lines are considered."""
         as_previous, own, as_next = self.weights @ standardized.T
-        return chains.neighbours(as_previous)[0] + own + chains.neighbours(as_next)[1] + self.bias
+        around = chains.neighbours(as_previous)[0] + chains.neighbours(as_next)[1]
+        return own + around + self.bias @ chains.places
 
 
 def fit_quality(
@@ -111,8 +114,7 @@ def fit_quality(
     lines = table["lines"].combine_chunks()
     sizes = np.asarray(lines.value_lengths(), int) // _MEASURES
     good = np.repeat(table["label"].to_numpy().astype(int), sizes)
-    paired = np.append(sizes, [0] * (len(sizes) % 2)).astype(int).reshape(-1, 2).sum(axis=1)
-    return _train(np.asarray(lines.flatten()).reshape(-1, _MEASURES), good, Chains(paired))
+    return _train(np.asarray(lines.flatten()).reshape(-1, _MEASURES), good, Chains(sizes))
 
 
 def measure_lines(text: str) -> np.ndarray:
@@ -166,7 +168,7 @@ def _messages(
 
 
 def _train(measures: np.ndarray, good: np.ndarray, chains: Chains) -> QualityModel:
-    parameters = np.zeros((3, _MEASURES)), np.zeros(1), np.zeros((2, 2))
+    parameters = np.zeros((3, _MEASURES)), np.zeros(3), np.zeros((2, 2))
     if not len(good):
         return QualityModel(np.zeros(_MEASURES), np.ones(_MEASURES), *parameters)
     centre, scale = measures.mean(axis=0, dtype=float), measures.std(axis=0, dtype=float) + 0.05
@@ -186,7 +188,7 @@ def _train(measures: np.ndarray, good: np.ndarray, chains: Chains) -> QualityMod
         changes = (pairs / pairs.sum(axis=0)).sum(axis=1) - seen_changes
         surpluses = (
             np.stack([next_errors, errors, previous_errors]) @ standardized,
-            errors.sum(),
+            chains.places @ errors,
             changes.reshape(2, 2),
         )
         return tuple(surplus + _PENALTY * value for surplus, value in zip(surpluses, parameters))

@@ -9,6 +9,7 @@ So only n-grams whose presence says something about the label get a vector of th
 weaker that evidence, the shorter the vector is held. All other n-grams share the zero vector.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
@@ -31,7 +32,11 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _NEUTRAL_SUBWORDS = 500
 # The G statistic that a chance association exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
-_STEPS, _RATE, _PENALTY, _LONGEST_VECTOR = 200, 0.05, 1e-5, 300.0
+# An n-gram counts once for each distinct word that has it, which favours stems, but one text alone
+# must not outweigh many.
+_EVIDENCE_PER_TEXT = 4
+_WORD = re.compile(r"[^\W_]+")
+_STEPS, _RATE, _PENALTY, _LONGEST_VECTOR = 150, 0.05, 1e-4, 1000.0
 
 
 @dataclass(frozen=True)
@@ -77,7 +82,7 @@ def fit_toxicity(
     table = bags.toArrow().sort_by("draw")
     slots, shares = (table[column].combine_chunks() for column in ("slots", "shares"))
     cells = slots.value_parent_indices(), slots.flatten(), shares.flatten()
-    lengths = _LONGEST_VECTOR * np.sqrt(evidence / evidence.max(initial=1.0))
+    lengths = _LONGEST_VECTOR * evidence / evidence.max(initial=1.0)
     targets = table["label"].to_numpy().astype(int)
     return ToxicityModel(buckets, *_train(*map(np.asarray, cells), targets, lengths, dimensions))
 
@@ -124,12 +129,13 @@ def _sample_bags(buckets: np.ndarray, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _count_grams(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """In how many clean and toxic texts of a partition each n-gram occurs."""
+    """How often each n-gram occurs in the clean and in the toxic texts of a partition."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     seen = np.zeros(1 << _BUCKET_BITS, bool)
     for _, text, label in rows:
-        grams = subwords(text)
-        counts[int(label), grams] += 1
+        words = " ".join(set(_WORD.findall(text.lower())))
+        grams, occurrences = np.unique(subwords(words), return_counts=True)
+        counts[int(label), grams] += np.minimum(occurrences, _EVIDENCE_PER_TEXT)
         seen[grams] = True
     buckets = np.flatnonzero(seen)
     yield buckets, counts[0, buckets], counts[1, buckets]
