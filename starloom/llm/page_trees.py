@@ -36,6 +36,7 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe widget".split()
 )
 _NAME_WORD = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+|([A-Za-z][a-z]*)")
+_UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # As in browsers, elements beyond some depth hand their text to the deepest one allowed.
@@ -91,7 +92,9 @@ class _TreeBuilder(HTMLParser):
         self._linked = 0
 
     def finish(self) -> Page:
-        self.close()
+        # A page that was cut off inside a tag or a comment must not show that as text.
+        if not _UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         while len(self._open) > 1:
             self._close_element()
         self._end_block()
