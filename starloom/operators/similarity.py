@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
@@ -16,22 +16,48 @@ def one_edit_pairs(texts: DataFrame, block: Sequence[str], node: str, text: str)
     ``texts`` is a stored table in which node and text are each unique within a block. Two such
     texts become equal when each loses at most one character, so every text is filed under itself
     and its deletions, as hashes. The texts under one hash are all near one another, and the
-    alphabet bounds their number however large the block is. Candidates are then verified.
+    alphabet bounds their number however large the block is. Candidates are then verified. The work
+    is linear in the length of a text.
     """
-    gap = F.col("_gap")
-    shortened = F.concat(F.left(text, gap), F.substr(text, gap + 2))
-    # Deleting any character of a run gives the same text, so only the run's last one is deleted.
-    ends_run = F.substr(text, gap + 1, F.lit(1)) != F.substr(text, gap + 2, F.lit(1))
-    variants = (
-        texts.repartition(shuffle_partitions(texts.sparkSession), *block, node)
-        .withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(ends_run | (gap == F.length(text)))
-        .select(F.xxhash64(*block, shortened).alias("_variant"), *block, node)
-    )
-    left, right = (variants.withColumnRenamed(node, side) for side in "ab")
+    variants = _deletions(texts, block, node, text)
+    left, right = (variants.withColumnsRenamed({node: s, "_gap": f"_gap_{s}"}) for s in "ab")
     met = left.join(right.hint("merge"), ["_variant", *block]).where(F.col("a") < F.col("b"))
-    pairs = materialize(met.select(*block, "a", "b").distinct())
+    pairs = materialize(met.select(*block, "a", "b", F.least("_gap_a", "_gap_b").alias("_gap")))
     for side in "ab":
         spelled = texts.select(*block, F.col(node).alias(side), F.col(text).alias(f"_text_{side}"))
         pairs = lookup(pairs, spelled, [*block, side], "inner")
-    return pairs.where(F.levenshtein("_text_a", "_text_b", 1) == 1).select(*block, "a", "b")
+    # If one edit parts the texts, it lies at the earlier gap, and they agree before and after it.
+    lengths = F.length("_text_a"), F.length("_text_b")
+    before, after = F.col("_gap"), F.greatest(*lengths) - F.col("_gap") - 1
+    return (
+        pairs.where(F.abs(lengths[0] - lengths[1]) <= 1)
+        .where(F.left("_text_a", before) == F.left("_text_b", before))
+        .where(F.right("_text_a", after) == F.right("_text_b", after))
+        .select(*block, "a", "b")
+    )
+
+
+def _deletions(texts: DataFrame, block: Sequence[str], node: str, text: str) -> DataFrame:
+    """A ``_variant`` hash of each text without the character at ``_gap``; the last gap is none.
+
+    The hash is an exclusive or over (character, position), so one running total gives them all.
+    """
+    characters = F.array_append(F.array_remove(F.split(text, ""), ""), F.lit(""))
+    spelled = texts.repartition(shuffle_partitions(texts.sparkSession), *block, node).select(
+        *block, node, F.posexplode(characters).alias("_gap", "_character")
+    )
+    gap, character = F.col("_gap"), F.col("_character")
+
+    def placed_at(position: Column) -> Column:
+        return F.when(character != "", F.xxhash64(character, position)).otherwise(0)
+
+    in_order = Window.partitionBy(*block, node).orderBy(gap)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_place, moved_up = placed_at(gap), placed_at(gap - 1)
+    moved_back = F.bit_xor(in_place.bitwiseXOR(moved_up)).over(so_far)
+    variant = F.bit_xor(moved_up).over(whole).bitwiseXOR(moved_back).bitwiseXOR(in_place)
+    # Deleting any character of a run gives the same text, so only the run's last one is deleted.
+    ends_run = ~character.eqNullSafe(F.lead(character).over(in_order))
+    hashed = spelled.withColumns({"_variant": variant, "_ends_run": ends_run})
+    return hashed.where("_ends_run").select("_variant", *block, node, "_gap")

@@ -48,6 +48,14 @@ def test_one_edit_pairs_equal_brute_force(spark, either_size):
     assert bag(one_edit_pairs(table, ["block"], "node", "word")) == bag(expected)
 
 
+def test_very_long_texts_are_paired_in_linear_time(spark):
+    text = "".join(random.Random(5).choices("abcé😀", k=200_000))
+    replaced, shortened = f"{text[:150_000]}x{text[150_001:]}", text[:7] + text[8:]
+    texts = [(0, node, word) for node, word in enumerate([text, replaced, shortened])]
+    table = frame(spark, texts, "block int, node int, word string")
+    assert bag(one_edit_pairs(table, ["block"], "node", "word")) == bag([(0, 0, 1), (0, 0, 2)])
+
+
 def graphs():
     draw = random.Random(4)
     return {
