@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from starloom.concurrency import once, run_together
 from starloom.functions.codegen import unfused
 from starloom.functions.predicates import any_missing
-from starloom.operators.salting import SALTS, SLICES, dominant_keys, sample_keys, with_salts
+from starloom.operators.salting import (
+    SALTS,
+    SLICES,
+    dominant_keys,
+    dominates_both_sides,
+    sample_keys,
+    with_salts,
+)
 from starloom.operators.sizing import broadcast_limit, estimated_small, measured_bytes
 from starloom.session import broadcast_bytes, shuffle_partitions
 from starloom.sources.scratch import materialize
@@ -43,8 +50,7 @@ def lookup(
 
     The result has the columns of ``rows``, then, for left and inner joins, the table's others.
     """
-    join = _sized_join(_Join(table, on, how, also), partial(sample_keys, rows, on))
-    return join(rows)
+    return _sized_join(_Join(table, on, how, also), partial(sample_keys, rows, on)).apply(rows)
 
 
 def enrich(rows: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
@@ -65,9 +71,14 @@ def _left_join_all(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) ->
     keys = sorted({key for _, key in lookups})
     shared_sample = once(lambda: materialize(sample_keys(rows, keys)))
     checks = [partial(_sized_join, _Join(table, [key]), shared_sample) for table, key in lookups]
-    enriched = rows
+    enriched, joined_on = rows, []
     for join in run_together(rows.sparkSession, checks):
-        enriched = join(enriched)
+        if join.is_local and join.keys in joined_on:
+            # The matches of two tables under one key multiply. Without a shuffle between the
+            # joins, all that one row turns into would arise in its task.
+            enriched = enriched.repartition(shuffle_partitions(rows.sparkSession))
+        enriched = join.apply(enriched)
+        joined_on.append(join.keys)
     return enriched
 
 
@@ -80,6 +91,11 @@ class _Join:
     how: JoinType = "left"
     also: Column | None = None
     hint: str | None = None
+    is_local: bool = False
+    dominant: DataFrame | None = None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return self.plain(rows) if self.dominant is None else self.salted(rows)
 
     def plain(self, rows: DataFrame) -> DataFrame:
         twins = {key: f"_twin_{key}" for key in self.keys}
@@ -89,30 +105,29 @@ class _Join:
         table = self.table.hint(self.hint) if self.hint else self.table
         return rows.join(table.withColumnsRenamed(twins), match, self.how).drop(*twins.values())
 
-    def salted(self, rows: DataFrame, dominant: DataFrame) -> DataFrame:
-        table = with_salts(self.table, "right", dominant, self.keys).drop(*SLICES.values())
+    def salted(self, rows: DataFrame) -> DataFrame:
+        grid = self.dominant, self.keys, dominates_both_sides(self.dominant)
+        table = with_salts(self.table, "right", *grid).drop(*SLICES.values())
         per_cell = replace(
             self,
             table=table.withColumn("_matched", F.lit(True)),
             keys=[*self.keys, *SALTS.values()],
         )
-        joined = per_cell.plain(with_salts(rows, "left", dominant, self.keys))
+        joined = per_cell.plain(with_salts(rows, "left", *grid))
         if self.how == "left":
             # A key that dominates the table has matches, so an empty cell is not a missing match.
             joined = joined.where(F.isnotnull("_matched") | (F.col(SLICES["right"]) == 1))
         return joined.drop(*SLICES.values(), *SALTS.values(), "_matched")
 
 
-def _sized_join(
-    join: _Join, sample_left: Callable[[], DataFrame]
-) -> Callable[[DataFrame], DataFrame]:
+def _sized_join(join: _Join, sample_left: Callable[[], DataFrame]) -> _Join:
     """The cheapest safe form of a join. The left side is sampled only if the table is large."""
     spark, table = join.table.sparkSession, join.table.where(~any_missing(*join.keys))
     if estimated_small(table):
-        return replace(join, table=table).plain
+        return replace(join, table=table, is_local=True)
     size = measured_bytes(table)
     if size <= broadcast_limit(spark):
-        return replace(join, table=table, hint="broadcast").plain
+        return replace(join, table=table, hint="broadcast", is_local=True)
 
     if join.how in ("semi", "anti") and join.also is None:
         table = table.select(*join.keys).distinct()
@@ -124,4 +139,4 @@ def _sized_join(
     right_sample = sample_keys(table if may_slice_table else table.limit(0), join.keys)
     dominant = dominant_keys(sample_left(), right_sample, join.keys)
     log.info("shuffle join on %s with %d bytes; salted: %s", join.keys, size, dominant is not None)
-    return join.plain if dominant is None else partial(join.salted, dominant=dominant)
+    return replace(join, dominant=dominant)

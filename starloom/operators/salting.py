@@ -55,16 +55,28 @@ def dominant_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return weights.withColumns(needed).where(F.greatest(*sides) > 1)
 
 
-def with_salts(rows: DataFrame, side: Side, dominant: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put one side of a join onto the grid, adding the ``SLICES`` and ``SALTS`` columns."""
+def dominates_both_sides(dominant: DataFrame) -> bool:
+    """Whether a key needs slices on both sides, and so makes far more rows than it has."""
+    return not dominant.where(F.least(*SLICES.values()) > 1).isEmpty()
+
+
+def with_salts(
+    rows: DataFrame, side: Side, dominant: DataFrame, keys: Sequence[str], by_content: bool
+) -> DataFrame:
+    """Put one side of a join onto the grid, adding the ``SLICES`` and ``SALTS`` columns.
+
+    The input partition is a salt that parts even identical rows, and a retried task repeats it.
+    ``by_content`` also parts the rows of one partition, at the price of reading all their columns.
+    """
     other = "right" if side == "left" else "left"
     twins = {key: f"_dominant_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    # The input partition is a salt that parts even identical rows, and a retried task repeats it.
+    content = F.hash(F.struct(*(rows[name] for name in rows.columns)).cast("string"))
+    salt = F.spark_partition_id() + (content.cast("bigint") if by_content else 0)
     return (
         rows.join(F.broadcast(dominant.withColumnsRenamed(twins)), same_key, "left")
         .drop(*twins.values())
         .withColumns({name: F.greatest(name, F.lit(1)) for name in SLICES.values()})
-        .withColumn(SALTS[side], F.spark_partition_id() % F.col(SLICES[side]))
+        .withColumn(SALTS[side], F.pmod(salt, F.col(SLICES[side])).cast("int"))
         .withColumn(SALTS[other], F.explode(F.sequence(F.lit(0), F.col(SLICES[other]) - 1)))
     )

@@ -55,6 +55,12 @@ def test_a_dominant_key_is_spread_over_tasks(spark, as_if_large, hot_side):
     assert largest_partition(lookup(rows, table, ["key"])) < size / 3
 
 
+def test_a_key_that_dominates_both_sides_is_parted_within_one_partition(spark, as_if_large):
+    rows = spark.range(2000, numPartitions=1).selectExpr("id div 9999 AS key", "id AS x")
+    table = rows.toDF("key", "y")
+    assert largest_partition(lookup(rows, table, ["key"])) < 2000**2 / 3
+
+
 def test_a_table_is_broadcast_only_within_the_measured_limit(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1", BROADCAST_BYTES: "50000"})
     rows, narrow = keyed(spark, 1000, "id", "x"), keyed(spark, 1000, "id", "y")
