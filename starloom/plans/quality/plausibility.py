@@ -60,11 +60,12 @@ def premature_sales(sales: DataFrame, products: DataFrame, raw_customers: DataFr
     return flagged.where("before_product OR before_customer")
 
 
-def daily_volumes(sales: DataFrame, today: date, weeks: int = 4) -> DataFrame:
+def daily_volumes(sales: DataFrame, today: date, weeks: int = 4, enough: int = 3) -> DataFrame:
     """Lines per order date beside the mean of the same weekday in the ``weeks`` before.
 
     A lost or doubled extract leaves every row valid and shows only here, as a 'low' or 'high' day.
-    A day without lines is listed as long as its earlier weeks lead one to expect some.
+    Only earlier days that have lines and a plausible date are history. With fewer than ``enough``
+    of them, a day has no usual volume and no verdict, and is listed only if it has lines itself.
     """
     days = value_counts(sales, "sls_order_dt")
     # Each day is filed under itself, and under the later days for which it is a yardstick.
@@ -72,20 +73,21 @@ def daily_volumes(sales: DataFrame, today: date, weeks: int = 4) -> DataFrame:
         "weeks_on", F.explode(F.sequence(F.lit(0), F.lit(weeks)))
     )
     weeks_on, lines = F.col("weeks_on"), F.col("row_count")
+    history = F.when(weeks_on > 0, lines)
     compared = filed.groupBy(F.date_add("sls_order_dt", 7 * weeks_on).alias("order_date")).agg(
         total(F.when(weeks_on == 0, lines)).alias("line_count"),
-        (total(F.when(weeks_on > 0, lines)) / weeks).alias("usual_lines"),
+        F.when(F.count(history) >= enough, F.avg(history)).alias("usual_lines"),
     )
     verdict = _volume_verdict(F.col("line_count"), F.col("usual_lines"))
-    return compared.where(F.col("order_date") <= F.lit(today)).withColumn("verdict", verdict)
+    listed = compared.where((F.col("line_count") > 0) | F.isnotnull("usual_lines"))
+    return listed.where(F.col("order_date") <= F.lit(today)).withColumn("verdict", verdict)
 
 
 def _volume_verdict(lines: Column, usual: Column) -> Column:
-    variance = F.greatest(usual, F.lit(1))
-    by_chance = (lines - usual) ** 2 <= _VOLUME_DEVIATIONS**2 * variance
+    by_chance = (lines - usual) ** 2 <= _VOLUME_DEVIATIONS**2 * usual
     return (
         F.when(by_chance, "normal")
         .when(lines * _VOLUME_FACTOR <= usual, "low")
         .when(lines >= usual * _VOLUME_FACTOR, "high")
-        .otherwise("normal")
+        .when(usual.isNotNull(), "normal")
     )

@@ -5,7 +5,10 @@ WITH calendar AS (
     GROUP BY ALL
 ),
 compared AS (
-    SELECT *, ifnull(sum(line_count) OVER four_weeks, 0) / 4 AS usual_lines
+    SELECT *,
+        CASE WHEN count(nullif(line_count, 0)) OVER four_weeks >= 3
+            THEN avg(nullif(line_count, 0)) OVER four_weeks
+        END AS usual_lines
     FROM calendar
     WINDOW four_weeks AS (
         PARTITION BY dayofweek(order_date) ORDER BY order_date
@@ -14,7 +17,8 @@ compared AS (
 )
 SELECT *,
     CASE
-        WHEN abs(line_count - usual_lines) <= 4 * sqrt(greatest(usual_lines, 1)) THEN 'normal'
+        WHEN usual_lines IS NULL THEN NULL
+        WHEN abs(line_count - usual_lines) <= 4 * sqrt(usual_lines) THEN 'normal'
         WHEN line_count <= usual_lines / 2 THEN 'low'
         WHEN line_count >= usual_lines * 2 THEN 'high'
         ELSE 'normal'

@@ -52,6 +52,16 @@ def test_a_lost_or_doubled_day_stands_out(spark, usual, last, verdict):
     assert max(days.collect()) == (max(volumes), last, usual, verdict)
 
 
+def test_a_steady_series_raises_no_alarm_from_its_first_day(spark):
+    days = [MONDAY + timedelta(days=n) for n in range(35)]
+    strays = [date(1899, 12, 31), date(1900, 1, 1), MONDAY - timedelta(weeks=2)]
+    lines = frame(spark, zip(days * 100 + strays), "sls_order_dt date")
+    verdicts = dict(daily_volumes(lines, today=days[-1])["order_date", "verdict"].collect())
+    assert set(verdicts) == {*days, *strays[1:]}
+    assert set(verdicts.values()) == {None, "normal"}
+    assert [verdicts[day] for day in days[1::7]] == [None, None, None, "normal", "normal"]
+
+
 def test_patterns_keep_separators_padding_and_null(spark):
     ids = zip(["KD-01", "AB-99", "kd01 ", "Éé", "", None])
     found = count_patterns({"ids": frame(spark, ids, "cid string")}, {"ids": ["cid"]})
