@@ -23,3 +23,15 @@ class ConcurrentChange(WarehouseError):
 
 class MissingTable(WarehouseError):
     """A layer has no table of the given name, as when an earlier step has not run yet."""
+
+
+class OutOfStep(WarehouseError):
+    """Tables that must stem from the same state of the data do not."""
+
+
+class ErasureIncomplete(WarehouseError):
+    """Erased customers are gone from all tables, but folders of earlier runs still hold them."""
+
+
+class DrillStop(Exception):
+    """Breaks off a run on purpose, in a job that rehearses recovery."""

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NOT_A_DATE = "not a calendar date: "
+
 
 def has_eight_characters(column: str) -> Column:
     """Whether an integer's decimal text, counting a minus sign, is as long as yyyymmdd."""
@@ -29,7 +31,7 @@ def int_to_date(column: str, strict: bool = False) -> Column:
     """)
     if not strict:
         return parsed
-    complaint = F.concat(F.lit("not a calendar date: "), F.col(column).cast("string"))
+    complaint = F.concat(F.lit(NOT_A_DATE), F.col(column).cast("string"))
     return F.coalesce(parsed, F.when(has_eight_characters(column), F.raise_error(complaint)))
 
 

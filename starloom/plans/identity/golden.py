@@ -21,7 +21,8 @@ from starloom.plans.identity.matching import full_name, loose_number
 from starloom.sources.scratch import materialize
 
 # The best name agreement counts, and some is required: birth date and country are looked up by
-# customer number, so strangers who were given the same number agree on all three.
+# customer number, so strangers who were given the same number agree on all three. No match may
+# need both birth date and country, since a customer's records need not show every such pair.
 NAME_POINTS = {"same_name": 6, "similar_name": 5, "same_first_name": 2, "same_last_name": 2}
 FIELD_POINTS = {"birthdate": 5, "number": 4, "country": 1}
 MATCH_POINTS = 10

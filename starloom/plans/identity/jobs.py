@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.identity import golden, matching
-from starloom.plans.layers.gold import customer_attributes
+from starloom.plans.layers.gold import customer_attributes, customer_values
 from starloom.plans.layers.silver import read_silver
 from starloom.schemas import CUSTOMERS
 from starloom.sources.tables import read_table, read_with_deliveries
@@ -36,4 +36,4 @@ def customer_golden_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _match(spark: SparkSession, data_dir: str) -> DataFrame:
     ever_carried = read_table(spark, data_dir, CUSTOMERS).select("cst_id", "cst_key").dropna()
-    return golden.with_golden_id(customer_attributes(read_silver(spark, data_dir)), ever_carried)
+    return golden.with_golden_id(customer_values(read_silver(spark, data_dir)), ever_carried)

@@ -1,6 +1,7 @@
 """Bronze: CSV records become typed rows, validated but otherwise exactly as sent.
 
 Records come as a DataFrame of ``file_name``, ``line_no``, ``target_table`` and ``line_text``.
+Those of ``read_records`` may also be long ones that are refused already and lie in several pieces.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,8 +23,9 @@ from starloom.functions.predicates import any_of
 from starloom.operators.filtering import where_computed
 from starloom.operators.joins import lookup
 from starloom.schemas import BRONZE, LINEAGE, MAX_TEXT_LENGTH, Tables
-from starloom.sources.csv_files import read_records
-from starloom.sources.layer import Layer, Release
+from starloom.sources.csv_files import declared_kinds, read_records
+from starloom.sources.layer import Layer
+from starloom.sources.release import Draft, Release
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import LazyTables
 
@@ -38,12 +40,16 @@ WHOLE_TABLE = ("target_table",)
 def judge_records(records: DataFrame) -> DataFrame:
     """The data records of known tables, each with a ``reason`` that is null if it is valid."""
     wanted = _is_data() & F.col("target_table").isin(*BRONZE)
-    return records.where(wanted).withColumn("reason", _fault(list(BRONZE)))
+    return records.where(wanted).withColumn("reason", _fault(records, list(BRONZE)))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that break their table's declared schema, with the reason."""
-    return where_computed(judge_records(records), F.isnotnull("reason"))
+def rejected_records(records: DataFrame, all_pieces: bool = False) -> DataFrame:
+    """One row per record that breaks its table's declared schema, with the reason.
+
+    A record in several pieces shows the first, or with ``all_pieces`` has a row for each.
+    """
+    listed = records if all_pieces else _first_pieces(records)
+    return where_computed(judge_records(listed), F.isnotnull("reason"))
 
 
 def parse_records(valid: DataFrame, table: str) -> DataFrame:
@@ -75,7 +81,7 @@ def load_bronze(
     One pass validates and keeps only counts per file; a second types the files that passed. No
     record is shuffled. ``load_id`` is noted in the release, for a restart to recognize its load.
     """
-    records = records.where(F.col("target_table").isin(*tables))
+    records = _first_pieces(records).where(F.col("target_table").isin(*tables))
     with layer.change() as draft:
         draft.replace(LOAD_REPORT, _file_report(records, tables, fails))
         report = draft.read(LOAD_REPORT)
@@ -96,13 +102,24 @@ def reload_from_files(layer: Layer, paths: Mapping[str, str]) -> DataFrame:
     return load_bronze(layer, read_records(layer.spark, paths), list(paths), WHOLE_TABLE)
 
 
+def store_extracts(draft: Draft, extracts: Tables) -> None:
+    """Write tables that are typed already as bronze. Their rows name no file or line."""
+    unsourced = {name: F.lit(None).cast(kind) for name, kind in LINEAGE.items()}
+
+    def store(table: str) -> None:
+        draft.create(table, LINEAGE | BRONZE[table])
+        draft.append(table, extracts[table].withColumns(unsourced))
+
+    run_together(draft.spark, [partial(store, table) for table in extracts])
+
+
 def stored_bronze(release: Release) -> Tables:
     """The raw tables of a release, without file names and line numbers."""
     return LazyTables(BRONZE, lambda table: release.read(table).select(*BRONZE[table]))
 
 
 def _file_report(records: DataFrame, tables: Sequence[str], fails: Sequence[str]) -> DataFrame:
-    judged = records.withColumn("reason", F.when(_is_data(), _fault(tables)))
+    judged = records.withColumn("reason", F.when(_is_data(), _fault(records, tables)))
     files = judged.groupBy(*WHOLE_FILE).agg(
         F.count_if(_is_data()).alias("records"), F.count("reason").alias("bad_records")
     )
@@ -123,11 +140,13 @@ def _is_data() -> Column:
     return F.col("line_no") != 1
 
 
-def _fault(tables: Sequence[str]) -> Column:
+def _first_pieces(records: DataFrame) -> DataFrame:
+    return records.where(F.col("piece") == 0) if "piece" in records.columns else records
+
+
+def _fault(records: DataFrame, tables: Sequence[str]) -> Column:
     target, record = F.col("target_table"), F.col("line_text")
-    plain, kinds = [], []
-    for table in tables:
-        is_target, declared = target == table, BRONZE[table].values()
-        plain.append(is_target & record.rlike(plain_record_pattern(declared, MAX_TEXT_LENGTH)))
-        kinds.append(F.when(is_target, F.split(F.lit(",".join(declared)), ",")))
-    return F.when(~any_of(plain), record_fault(record, F.coalesce(*kinds), MAX_TEXT_LENGTH))
+    patterns = {t: plain_record_pattern(BRONZE[t].values(), MAX_TEXT_LENGTH) for t in tables}
+    plain = any_of((target == table) & record.rlike(patterns[table]) for table in tables)
+    fault = F.when(~plain, record_fault(record, declared_kinds(tables), MAX_TEXT_LENGTH))
+    return F.coalesce("reason", fault) if "reason" in records.columns else fault

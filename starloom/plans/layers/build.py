@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.errors import RefreshFailed
 from starloom.functions.dates import wall_clock
-from starloom.plans.layers.bronze import load_bronze, stored_bronze
+from starloom.plans.layers.bronze import load_bronze, store_extracts, stored_bronze
 from starloom.plans.layers.gold import publish_gold
 from starloom.plans.layers.silver import refresh_silver, stored_silver
 from starloom.plans.quality.gold_checks import check_gold
@@ -53,6 +53,15 @@ def build_warehouse(
     return refreshed
 
 
+def load_extracts(warehouse: Warehouse, extracts: Tables, load_time: datetime) -> None:
+    """Fill and name all three layers from six typed tables. An impossible date becomes null."""
+    with warehouse.bronze.change() as bronze:
+        store_extracts(bronze, extracts)
+    refresh_silver(warehouse.silver, stored_bronze(bronze), load_time, strict=False)
+    publish_gold(warehouse)
+    warehouse.register("bronze", "silver")
+
+
 def attempt_refresh(
     warehouse: Warehouse,
     bronze: Tables,

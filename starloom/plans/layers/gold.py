@@ -1,6 +1,6 @@
 """Gold: a customer dimension, a product dimension and the sales fact that points to both."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,8 +12,9 @@ from starloom.functions.aggregates import joined_rows
 from starloom.functions.cleansing import prefer_source
 from starloom.functions.ordering import ascending
 from starloom.functions.predicates import any_missing
-from starloom.operators.joins import enrich
+from starloom.operators.joins import enrich, lookup
 from starloom.operators.numbering import number_rows
+from starloom.operators.stacking import stack
 from starloom.operators.versions import current_rows
 from starloom.plans.layers.silver import stored_silver
 from starloom.schemas import (
@@ -29,9 +30,9 @@ from starloom.schemas import (
     SALES,
     Tables,
 )
-from starloom.sources.layer import Draft, Release
+from starloom.sources.release import Draft, Release
 from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Warehouse, changed_silver, follow_silver, forget_silver
 
 # The business name of each silver column.
 CUSTOMER_NAMES = {
@@ -92,32 +93,100 @@ _PRODUCT_ORDER = [
 
 def customer_sources(silver: Tables) -> DataFrame:
     """Each CRM customer beside every ERP row under its number, with the gender that prevails."""
-    erp = [silver[table].withColumnRenamed("cid", "cst_key") for table in (DEMOGRAPHICS, LOCATIONS)]
-    combined = enrich(silver[CUSTOMERS], *((table, "cst_key") for table in erp))
-    return combined.withColumn("gender", prefer_source(F.col("cst_gndr"), F.col("gen")))
+    erp = [_by_number(silver[table]) for table in (DEMOGRAPHICS, LOCATIONS)]
+    return _with_gender(enrich(silver[CUSTOMERS], *((table, "cst_key") for table in erp)))
+
+
+def product_sources(silver: Tables) -> DataFrame:
+    """Each current product version beside every category row under its id."""
+    categories = silver[CATEGORIES].withColumnRenamed("id", "cat_id")
+    return enrich(current_rows(silver[PRODUCTS], "prd_end_dt"), (categories, "cat_id"))
 
 
 def customer_attributes(silver: Tables) -> DataFrame:
     """The rows of the customer dimension before they are numbered."""
-    named = customer_sources(silver).withColumnsRenamed(CUSTOMER_NAMES)
-    return named.select(*(name for name in GOLD[DIM_CUSTOMERS] if name != "customer_key"))
+    return _as_customer_rows(customer_sources(silver))
 
 
 def product_attributes(silver: Tables) -> DataFrame:
     """The rows of the product dimension before they are numbered: current versions only."""
-    categories = silver[CATEGORIES].withColumnRenamed("id", "cat_id")
-    described = enrich(current_rows(silver[PRODUCTS], "prd_end_dt"), (categories, "cat_id"))
-    named = described.withColumnsRenamed(PRODUCT_NAMES)
+    named = product_sources(silver).withColumnsRenamed(PRODUCT_NAMES)
     return named.select(*(name for name in GOLD[DIM_PRODUCTS] if name != "product_key"))
 
 
+def customer_values(silver: Tables) -> DataFrame:
+    """Rows like ``customer_attributes`` that show each ERP value of a customer at least once.
+
+    Demographics and countries add up here instead of multiplying: only a customer's first country
+    is shown beside the demographics.
+    """
+    people, places = (_by_number(silver[t]).distinct() for t in (DEMOGRAPHICS, LOCATIONS))
+    firsts = materialize(places.groupBy("cst_key").agg(F.min("cntry").alias("cntry")))
+    described = lookup(lookup(silver[CUSTOMERS], firsts, ["cst_key"]), people, ["cst_key"])
+    elsewhere = lookup(silver[CUSTOMERS], places.subtract(firsts), ["cst_key"], "inner")
+    return _as_customer_rows(_with_gender(stack([described, elsewhere])))
+
+
+def customer_counts(silver: Tables, attributes: Collection[str]) -> DataFrame:
+    """Each id with the given attributes, and the ``COPIES`` of it that the dimension holds."""
+    names = CUSTOMER_NAMES | {"gen": "gender"}
+    erp = {
+        table: _count_alike(_by_number(silver[table]), "cst_key", names, attributes, table)
+        for table in (DEMOGRAPHICS, LOCATIONS)
+    }
+    combined = enrich(silver[CUSTOMERS], *((counts, "cst_key") for counts in erp.values()))
+    combined = _with_gender(combined) if "gender" in attributes else combined
+    return combined.withColumn(COPIES, joined_rows(*erp)).withColumnsRenamed(CUSTOMER_NAMES)
+
+
+def product_counts(silver: Tables, attributes: Collection[str]) -> DataFrame:
+    """Each number with the given attributes, and the ``COPIES`` of it that the dimension holds."""
+    wanted = ["product_number", *attributes]
+    sides = {
+        PRODUCTS: current_rows(silver[PRODUCTS], "prd_end_dt"),
+        CATEGORIES: silver[CATEGORIES].withColumnRenamed("id", "cat_id"),
+    }
+    products, categories = (
+        _count_alike(rows, "cat_id", PRODUCT_NAMES, wanted, table) for table, rows in sides.items()
+    )
+    named = lookup(products, categories, ["cat_id"]).withColumnsRenamed(PRODUCT_NAMES)
+    shown = [name for name in named.columns if name in wanted]
+    return named.groupBy(*shown).agg(F.sum(joined_rows(*sides)).alias(COPIES))
+
+
+def _count_alike(
+    rows: DataFrame, key: str, names: Mapping[str, str], attributes: Collection[str], count: str
+) -> DataFrame:
+    """Count a source's rows by its key and the columns whose business names are ``attributes``."""
+    shown = [name for name in rows.columns if name == key or names.get(name, name) in attributes]
+    return rows.groupBy(*shown).agg(F.count("*").alias(count))
+
+
+def _by_number(erp: DataFrame) -> DataFrame:
+    return erp.withColumnRenamed("cid", "cst_key")
+
+
+def _with_gender(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("gender", prefer_source(F.col("cst_gndr"), F.col("gen")))
+
+
+def _as_customer_rows(sources: DataFrame) -> DataFrame:
+    named = sources.withColumnsRenamed(CUSTOMER_NAMES)
+    return named.select(*(name for name in GOLD[DIM_CUSTOMERS] if name != "customer_key"))
+
+
 @dataclass(frozen=True)
 class Dimension:
-    """How a dimension is built from silver, and how sales lines find their rows in it."""
+    """How a dimension is built from silver, and how sales lines find their rows in it.
+
+    Rows with the same ``identity`` stand for the same thing from one refresh to the next.
+    """
 
     table: str
     attributes: Callable[[Tables], DataFrame]
+    counts: Callable[[Tables, Collection[str]], DataFrame]
     order: Sequence[str]
+    identity: Sequence[str]
     surrogate_key: str
     business_key: str
     sales_key: str
@@ -133,6 +202,10 @@ class Dimension:
         keyed = number_rows(narrow, ascending(*order), self.surrogate_key)
         return keyed.select(self.surrogate_key, *wanted)
 
+    def narrowed(self, rows: DataFrame, attributes: Collection[str]) -> DataFrame:
+        """The surrogate key of the dimension's ``rows``, and the ``attributes`` that they have."""
+        return rows.select(*(n for n in rows.columns if n in attributes or n == self.surrogate_key))
+
     def as_lookup(self, rows: DataFrame, columns: Collection[str]) -> tuple[DataFrame, str]:
         """The given columns of the dimension's ``rows``, under the key that sales lines carry."""
         wanted = [name for name in rows.columns if name in columns]
@@ -142,7 +215,9 @@ class Dimension:
 PRODUCT = Dimension(
     DIM_PRODUCTS,
     product_attributes,
+    product_counts,
     _PRODUCT_ORDER,
+    identity=("category_id", "product_number"),
     surrogate_key="product_key",
     business_key="product_number",
     sales_key="sls_prd_key",
@@ -150,7 +225,9 @@ PRODUCT = Dimension(
 CUSTOMER = Dimension(
     DIM_CUSTOMERS,
     customer_attributes,
+    customer_counts,
     _CUSTOMER_ORDER,
+    identity=("customer_id",),
     surrogate_key="customer_key",
     business_key="customer_id",
     sales_key="sls_cust_id",
@@ -203,16 +280,15 @@ def wide_sales(silver: Tables, columns: Sequence[str] = STAR_COLUMNS) -> DataFra
 def weighted_sales(sales: DataFrame, silver: Tables, attributes: Collection[str]) -> DataFrame:
     """Sales lines with the given dimension attributes, each standing for ``COPIES`` fact rows.
 
-    Reports need no surrogate keys, so dimension rows that they cannot tell apart are counted
-    instead of multiplying the lines.
+    Reports need no surrogate keys, so source rows that they cannot tell apart are counted before
+    any join, and the counts are multiplied instead of the rows.
     """
 
-    def count_alike(dimension: Dimension) -> tuple[DataFrame, str]:
-        table, key = dimension.as_lookup(dimension.attributes(silver), attributes)
-        counted = table.groupBy(*table.columns).agg(F.count("*").alias(dimension.table))
-        return materialize(counted), key
+    def counted(dimension: Dimension) -> tuple[DataFrame, str]:
+        table, key = dimension.as_lookup(dimension.counts(silver, attributes), [*attributes, COPIES])
+        return materialize(table.withColumnRenamed(COPIES, dimension.table)), key
 
-    lookups = run_together(sales.sparkSession, [partial(count_alike, d) for d in DIMENSIONS])
+    lookups = run_together(sales.sparkSession, [partial(counted, d) for d in DIMENSIONS])
     matches = [dimension.table for dimension in DIMENSIONS]
     weighted = enrich(sales, *lookups).withColumns(
         {COPIES: joined_rows(*matches), IS_LINKED: ~any_missing(*matches)}
@@ -221,7 +297,8 @@ def weighted_sales(sales: DataFrame, silver: Tables, attributes: Collection[str]
 
 
 def store_dimensions(draft: Draft, silver: Tables) -> list[DataFrame]:
-    """Write both dimensions into a draft and return the stored products and customers."""
+    """Write both dimensions, numbered afresh, and return the stored products and customers."""
+    forget_silver(draft)
 
     def store(dimension: Dimension) -> DataFrame:
         draft.replace(dimension.table, dimension.numbered(silver))
@@ -230,19 +307,19 @@ def store_dimensions(draft: Draft, silver: Tables) -> list[DataFrame]:
     return run_together(draft.spark, [partial(store, dimension) for dimension in DIMENSIONS])
 
 
-def publish_gold(warehouse: Warehouse) -> Release:
+def publish_gold(warehouse: Warehouse, force: bool = False) -> Release:
     """Build the star from the current silver release and name its three views in the catalog.
 
-    Keys shift whenever silver changes, so all three tables are stored from one release and
-    published together. If gold already stems from that release, only the names are renewed.
+    Keys are numbered afresh, so all three tables are stored from one release and published
+    together. If gold follows silver already, only the names are renewed, unless ``force`` is set.
     """
     source = warehouse.silver.current()
     with warehouse.gold.change() as draft:
-        if draft.notes.get("silver_release") != source.number:
+        if force or changed_silver(draft, source):
             silver = stored_silver(source)
             draft.create(FACT_SALES, GOLD[FACT_SALES])
             draft.append(FACT_SALES, link_sales(silver[SALES], *store_dimensions(draft, silver)))
-            draft.notes["silver_release"] = source.number
+            follow_silver(draft, source)
     warehouse.register("gold")
     return draft
 
@@ -251,7 +328,7 @@ def published_sales(warehouse: Warehouse, attributes: Collection[str] = OVERVIEW
     """Every row of the published fact with some dimension attributes, read through the views."""
 
     def read(dimension: Dimension) -> DataFrame:
-        wanted = [name for name in GOLD[dimension.table] if name in attributes]
-        return warehouse.view("gold", dimension.table).select(dimension.surrogate_key, *wanted)
+        return dimension.narrowed(warehouse.view("gold", dimension.table), attributes)
 
-    return star_join(warehouse.view("gold", FACT_SALES), read(PRODUCT), read(CUSTOMER))
+    fact = warehouse.view("gold", FACT_SALES).select(*GOLD[FACT_SALES])
+    return star_join(fact, read(PRODUCT), read(CUSTOMER))

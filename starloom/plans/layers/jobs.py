@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
+from starloom.errors import DrillStop
 from starloom.operators.stacking import stack, stack_labelled
 from starloom.operators.statistics import describe_columns, describe_tables
 from starloom.plans.layers import bronze, gold, silver
@@ -38,10 +39,6 @@ from starloom.sources.tables import LOAD_TIME, TODAY, read_bronze, read_table
 from starloom.sources.warehouse import Warehouse
 
 
-class _DrillStop(Exception):
-    """Ends the first run of the restart drill."""
-
-
 def warehouse_build(
     spark: SparkSession,
     data_dir: str,
@@ -65,11 +62,11 @@ def warehouse_restart(
 
     def stop_at_sales(table: str) -> None:
         if table == SALES:
-            raise _DrillStop
+            raise DrillStop
 
     records = read_table(spark, data_dir, EXTRACTS)
     stopped = Warehouse(spark, output_dir)
-    with suppress(_DrillStop):
+    with suppress(DrillStop):
         build_warehouse(stopped, records, load_time, before_table=stop_at_sales)
     resumed = Warehouse(spark, stopped.root, stopped.prefix)
     build_warehouse(resumed, records, load_time, resume=True)

@@ -1,9 +1,12 @@
 """Silver: the six raw tables deduplicated, standardized, re-keyed and repaired."""
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from starloom.concurrency import run_together
 from starloom.errors import RefreshFailed
 from starloom.functions import cleansing
 from starloom.functions.codegen import out_of_line
-from starloom.functions.dates import int_to_date, is_impossible_date, wall_clock
+from starloom.functions.dates import NOT_A_DATE, int_to_date, is_impossible_date, wall_clock
 from starloom.functions.ordering import Preference, prefer_latest_date
 from starloom.operators.versions import best_per_key, with_validity_end
 from starloom.schemas import (
@@ -29,7 +32,8 @@ from starloom.schemas import (
     SILVER,
     Tables,
 )
-from starloom.sources.layer import Layer, Release
+from starloom.sources.layer import Layer
+from starloom.sources.release import Release
 from starloom.sources.tables import TODAY, LazyTables, read_bronze
 
 # Standard labels, each with the source spellings that stand for it.
@@ -71,10 +75,13 @@ def product_rules() -> Rules:
     }
 
 
-def sales_rules() -> Rules:
-    """Real dates, and an amount and a price that are each repaired from the raw values."""
+def sales_rules(strict: bool = False) -> Rules:
+    """Real dates, and an amount and a price that are each repaired from the raw values.
+
+    An impossible date becomes null, or fails the job if ``strict``.
+    """
     measures = [F.col(name) for name in SALES_MEASURES]
-    rules = {name: int_to_date(name) for name in SALES_DATES} | {
+    rules = {name: int_to_date(name, strict) for name in SALES_DATES} | {
         "sls_sales": cleansing.repair_amount(*measures),
         "sls_price": cleansing.repair_price(*measures),
     }
@@ -115,18 +122,19 @@ def latest_customer_first() -> Preference:
     return prefer_latest_date("cst_create_date", null_wins=True)
 
 
-def source_rows(table: str, raw: DataFrame) -> DataFrame:
+def source_rows(table: str, raw: DataFrame, last_ties: Sequence[str] = ()) -> DataFrame:
     """The raw rows that silver is made from, one for each silver row.
 
     Customers are reduced to the latest version per id. Product end dates in the source are not
-    trustworthy, so each version gains a ``recomputed_end_dt`` from its successor.
+    trustworthy, so each version gains a ``recomputed_end_dt`` from its successor. The further
+    columns ``last_ties`` are kept, and decide between rows that are otherwise equal.
     """
     if table == CUSTOMERS:
-        keyed = raw.select(*BRONZE[CUSTOMERS]).where(F.isnotnull("cst_id"))
+        keyed = raw.select(*BRONZE[CUSTOMERS], *last_ties).where(F.isnotnull("cst_id"))
         return best_per_key(keyed, ["cst_id"], latest_customer_first())
     if table == PRODUCTS:
         return with_validity_end(
-            raw, ["prd_key"], "prd_start_dt", PRODUCT_TIES, "recomputed_end_dt"
+            raw, ["prd_key"], "prd_start_dt", [*PRODUCT_TIES, *last_ties], "recomputed_end_dt"
         )
     return raw
 
@@ -180,19 +188,18 @@ def refresh_silver(
         def rebuild(table: str) -> None:
             if before_table:
                 before_table(table)
-            if strict and table == SALES:
-                _refuse_impossible_dates(bronze[SALES])
-            cleaned = clean_table(table, bronze[table], load_time.date())
+            if table == SALES:
+                cleaned = bronze[SALES].withColumns(sales_rules(strict))
+            else:
+                cleaned = clean_table(table, bronze[table], load_time.date())
             draft.create(table, SILVER[table])
             draft.append(table, with_load_time(cleaned, load_time))
 
-        run_together(layer.spark, [partial(rebuild, table) for table in tables])
+        try:
+            run_together(layer.spark, [partial(rebuild, table) for table in tables])
+        except (PySparkException, Py4JJavaError) as error:
+            if found := re.search(f"{NOT_A_DATE}(-?[0-9]+)", str(error)):
+                raise RefreshFailed(f"{SALES} holds the impossible date {found[1]}") from error
+            raise
         draft.notes["load_time"] = load_time.isoformat()
     return draft
-
-
-def _refuse_impossible_dates(sales: DataFrame) -> None:
-    found = sales.select(impossible_sales_date().alias("number"))
-    lines, example = found.agg(F.count("number"), F.min("number")).first()
-    if lines:
-        raise RefreshFailed(f"{lines} lines of {SALES} hold an impossible date, such as {example}")

@@ -17,6 +17,7 @@ CATEGORIES = "erp_px_cat_g1v2"
 # The rows that arrived after each CRM table was extracted, and the CSV records not yet parsed.
 DELIVERIES = {CUSTOMERS: "crm_cust_delta", PRODUCTS: "crm_prd_delta", SALES: "crm_sales_delta"}
 EXTRACTS = "extract_lines"
+ERASURE_REQUESTS = "erasure_requests"
 
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
@@ -118,6 +119,13 @@ GOLD = {
     },
 }
 
+# The silver tables that each gold table draws on.
+GOLD_SOURCES = {
+    DIM_CUSTOMERS: [CUSTOMERS, DEMOGRAPHICS, LOCATIONS],
+    DIM_PRODUCTS: [PRODUCTS, CATEGORIES],
+    FACT_SALES: list(SILVER),
+}
+
 # Where a row came from. Stored bronze tables carry these ahead of their own columns.
 LINEAGE = {"file_name": "string", "line_no": "bigint"}
 
@@ -125,6 +133,7 @@ INPUTS = {
     **BRONZE,
     **{name: BRONZE[table] | {RECEIVED_AT: "timestamp_ntz"} for table, name in DELIVERIES.items()},
     EXTRACTS: LINEAGE | {"target_table": "string", "line_text": "string"},
+    ERASURE_REQUESTS: {"cst_id": "bigint", RECEIVED_AT: "timestamp_ntz"},
 }
 
 

@@ -6,11 +6,9 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.starloom.broadcastBytes"
 SLICE_ROWS = "spark.starloom.sliceRows"
-BUCKETS = "spark.starloom.buckets"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _DEFAULT_SLICE_ROWS = 100_000
-_DEFAULT_BUCKETS = 32
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,11 +19,6 @@ _SESSION_DEFAULTS = {
     # A build or a micro-batch generates more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams never forget a key, so their state must not be limited by the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -52,8 +45,3 @@ def slice_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def bucket_count(spark: SparkSession) -> int:
-    """The number of partitions of a new table that is laid out by the hash of a key."""
-    return int(spark.conf.get(BUCKETS, str(min(_DEFAULT_BUCKETS, shuffle_partitions(spark)))))

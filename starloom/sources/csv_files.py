@@ -2,27 +2,29 @@
 
 Spark's multi-line CSV mode gives each file to a single task. Here files are split like plain text.
 Whether a line lies inside quotes follows from the number of quotes before it, and a one-row summary
-of each split is enough to carry that across splits.
+of each split is enough to carry that across splits. A record of very many lines, such as the rest of
+a file behind an unclosed quote, is never gathered: it stays in numbered pieces.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleansing import strip_prefix
-from starloom.functions.csv_fields import has_open_quote
+from starloom.functions.csv_fields import has_open_quote, record_fault, split_fields
 from starloom.operators.joins import lookup
-from starloom.operators.stacking import stack_labelled
+from starloom.operators.stacking import stack, stack_labelled
 from starloom.schemas import BRONZE, EXTRACTS, INPUTS, MAX_TEXT_LENGTH
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.scratch import materialize
 
 _FILE = ["target_table", "file_name"]
 _SPLIT = [*_FILE, "split_start"]
+_RECORD = [*_FILE, "line_no"]
 
-# No valid record spans more lines, even if all its fields are nothing but line breaks.
-_MAX_RECORD_LINES = 1 + MAX_TEXT_LENGTH * max(map(len, BRONZE.values()))
+# More lines than any valid record has, even if all its fields are nothing but line breaks.
+_PIECE_LINES = 2 + MAX_TEXT_LENGTH * max(map(len, BRONZE.values()))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -44,6 +46,9 @@ def read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     ``line_no`` is the line on which a record starts, and line 1 is the header. ``file_name`` is
     relative to a given folder, which keeps every row short, and otherwise the whole path.
+
+    A record is one row, with ``piece`` 0, unless it has too many lines to be valid. Then its text
+    is that of its pieces with a line feed between them, and each has the record's ``reason``.
     """
     lines = materialize(
         stack_labelled("target_table", {name: _lines(spark, path) for name, path in paths.items()})
@@ -56,8 +61,14 @@ def read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     # In most splits every line is a record, and those need no shuffle.
     whole = lines_of(splits.where("plain")).select(*INPUTS[EXTRACTS])
-    rejoined = materialize(_join_broken_records(lines_of(splits.where("NOT plain"))))
-    return whole.unionByName(rejoined)
+    pieces = materialize(_join_broken_records(lines_of(splits.where("NOT plain"))))
+    return stack([whole.withColumn("piece", F.lit(0)), _judge_long_records(pieces)])
+
+
+def declared_kinds(tables: Iterable[str] = tuple(BRONZE)) -> Column:
+    """The types of the columns of a record's ``target_table``, if that is one of ``tables``."""
+    listed = {table: F.split(F.lit(",".join(BRONZE[table].values())), ",") for table in tables}
+    return F.coalesce(*(F.when(F.col("target_table") == t, kinds) for t, kinds in listed.items()))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -103,22 +114,46 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
 
 
 def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Append every line that begins inside quotes to the line that opened them.
-
-    A quote that stays open for longer than any valid record does not swallow the rest of the file:
-    its record is cut off, still open and so refused, and the later lines stand on their own.
-    """
+    """Append every line that begins inside quotes to its record, piece by piece."""
     earlier = (
         Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     )
     toggle_line = F.when(F.col("toggles") & (F.col("line_no") > 1), F.col("line_no"))
     inside = (F.col("toggles_before") + F.count(toggle_line).over(earlier)) % 2 == 1
     opened_on = F.coalesce(F.max(toggle_line).over(earlier), "opened_before")
-    continues = inside & (F.col("line_no") - opened_on < _MAX_RECORD_LINES)
-    pieces = lines.select(
-        *_FILE,
-        F.when(continues, opened_on).otherwise(F.col("line_no")).alias("first_line"),
-        F.struct("line_no", "line_text").alias("piece"),
+    placed = lines.withColumn("first_line", F.when(inside, opened_on).otherwise(F.col("line_no")))
+    piece = F.expr(f"(line_no - first_line) div {_PIECE_LINES}").alias("piece")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    return placed.groupBy(*_FILE, F.col("first_line").alias("line_no"), piece).agg(
+        F.array_join(in_order["line_text"], "\n").alias("line_text")
+    )
+
+
+def _judge_long_records(pieces: DataFrame) -> DataFrame:
+    """Add the ``reason`` why each record of several pieces is refused.
+
+    Counts per piece show an open quote or a wrong number of fields. Failing both, only a few pieces
+    hold the end of a field. The others merely lengthen a field that is bad already, so the record
+    is judged without them.
+    """
+    text, is_later = F.col("line_text"), F.col("piece") > 0
+    if pieces.where(is_later).isEmpty():
+        return pieces.withColumn("reason", F.lit(None).cast("string"))
+    ends_open = has_open_quote(text) != is_later
+    balanced = F.concat_ws("", F.when(is_later, '"'), text, F.when(ends_open, '"'))
+    measured = lookup(pieces, pieces.where("piece = 1").select(*_RECORD), _RECORD, "semi").select(
+        "*", (~ends_open).alias("closes"), (F.size(split_fields(balanced)) - 1).alias("commas")
+    )
+    miscounted = F.sum("commas") + 1 != F.size(declared_kinds())
+    evident = F.when(~F.bool_or("closes"), "open_quote").when(miscounted, "field_count")
+    verdicts = materialize(measured.groupBy(*_RECORD).agg(evident.alias("reason")))
+
+    telling = measured.where(~is_later | F.col("closes") | (F.col("commas") > 0))
+    undecided = lookup(telling, verdicts.where(F.isnull("reason")), _RECORD, "semi")
+    abridged = F.array_join(F.sort_array(F.collect_list(F.struct("piece", text)))["line_text"], "\n")
+    decided = (
+        undecided.groupBy(*_RECORD)
+        .agg(abridged.alias("line_text"))
+        .select(*_RECORD, record_fault(text, declared_kinds(), MAX_TEXT_LENGTH).alias("reason"))
     )
-    text = F.array_join(F.sort_array(F.collect_list("piece"))["line_text"], "\n")
-    return pieces.groupBy(*_FILE, F.col("first_line").alias("line_no")).agg(text.alias("line_text"))
+    return lookup(pieces, materialize(verdicts.dropna().union(decided)), _RECORD)

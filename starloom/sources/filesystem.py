@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 class FileSystem:
     """The file system that holds ``location``, configured as the session's own readers are."""
 
+    _claimed: set[str] = set()
+
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -17,9 +19,13 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        return self._files.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's visible entries; none if the folder is missing."""
-        if not self._files.exists(self._path(folder)):
+        """The sorted names of a folder's visible entries; none if there is no such folder."""
+        if not self._files.isDirectory(self._path(folder)):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
@@ -54,3 +60,19 @@ class FileSystem:
         self._files.mkdirs(self._path(folder))
         self._files.deleteOnExit(self._path(folder))
         return folder
+
+    @classmethod
+    def claim(cls, folder: str) -> None:
+        """Note that this process is about to make a folder, under a unique name of its choosing."""
+        cls._claimed.add(folder)
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a claimed folder, or one directly inside it, and tell whether it was such.
+
+        This is the only way in which the library deletes, so it cannot touch anyone else's files.
+        """
+        is_own = not self._claimed.isdisjoint([folder, folder.rpartition("/")[0]])
+        if is_own:
+            self._files.delete(self._path(folder), True)
+            self._claimed.discard(folder)
+        return is_own

@@ -3,162 +3,27 @@
 Overwriting Parquet in place leaves a table empty when the job fails, and cannot span tables. So
 every write goes to a new folder, and a small numbered *release* file, written last, says which
 folders make up each table. Readers see the old release or the new one, never a mix. A layer has
-one writer at a time, and nothing in it is ever overwritten or deleted.
+one writer at a time, and nothing in it is ever overwritten.
 """
 
 import json
 import logging
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict
 from functools import cached_property
-from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.errors import ConcurrentChange, MissingTable
-from starloom.schemas import Columns, conform, ddl
+from starloom.errors import ConcurrentChange
 from starloom.sources.filesystem import FileSystem
+from starloom.sources.release import Draft, Release, StoredTable
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.tables import empty_table
-
-_PARTITION = "part"
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """A table's columns and folders.
-
-    ``partitioned_by`` is a SQL expression that labels each row with letters, digits and hyphens.
-    """
-
-    columns: Columns
-    folders: list[str] = field(default_factory=list)
-    partitioned_by: str | None = None
-
-    def folders_of(self, partitions: Collection[str]) -> list[str]:
-        """The folders that hold the given partitions."""
-        wanted = set(partitions)
-        return [folder for folder in self.folders if _label_of(folder) in wanted]
-
-    def scattered_partitions(self) -> list[str]:
-        """The partitions that lie in more than one folder."""
-        folders_per_label = Counter(map(_label_of, self.folders))
-        return [label for label, folders in folders_per_label.items() if label and folders > 1]
-
-
-@dataclass
-class Release:
-    """One consistent state of a layer. ``notes`` say how it came about."""
-
-    spark: SparkSession
-    root: str
-    number: int
-    tables: dict[str, StoredTable]
-    notes: dict[str, str | int]
-    _listed: dict[tuple, DataFrame] = field(default_factory=dict, repr=False, compare=False)
-
-    def describe(self, table: str) -> StoredTable:
-        """A table's columns and folders."""
-        if table not in self.tables:
-            raise MissingTable(f"{self.root} has no table {table}")
-        return self.tables[table]
-
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only the named partitions of it."""
-        stored = self.describe(table)
-        folders = stored.folders if partitions is None else stored.folders_of(partitions)
-        if not folders:
-            return empty_table(self.spark, stored.columns)
-        # A folder never changes, so its files need to be listed only once.
-        paths = tuple(f"{self.root}/{table}/{folder}" for folder in folders)
-        if paths not in self._listed:
-            self._listed[paths] = self.spark.read.schema(ddl(stored.columns)).parquet(*paths)
-        return self._listed[paths]
-
-    def partitions_of(self, table: str, rows: DataFrame) -> list[str]:
-        """The labels of the partitions of ``table`` in which the given rows belong."""
-        labels = rows.select(self.partition_label(table)).distinct()
-        return sorted(row[0] for row in labels.collect())
-
-    def partition_label(self, table: str) -> Column:
-        """The expression that gives a row of ``table`` its partition."""
-        return F.expr(self.tables[table].partitioned_by).cast("string")
-
-
-class Draft(Release):
-    """The next release while it is written. Several threads may add rows at the same time."""
-
-    _bookkeeping = Lock()
-
-    def create(self, table: str, columns: Columns, partitioned_by: str | None = None) -> None:
-        """Declare an empty table, in place of any table of that name."""
-        self.tables[table] = StoredTable(columns, partitioned_by=partitioned_by)
-
-    def declare(self, table: str, columns: Columns, partitioned_by: str | None = None) -> None:
-        """Declare an empty table, unless one of that name exists."""
-        self.tables.setdefault(table, StoredTable(columns, partitioned_by=partitioned_by))
-
-    def replace(self, table: str, rows: DataFrame, partitioned_by: str | None = None) -> None:
-        """Make ``rows`` the whole contents of a table."""
-        self.create(table, dict(rows.dtypes), partitioned_by)
-        self.append(table, rows)
-
-    def append(self, table: str, rows: DataFrame, regroup: bool = True) -> None:
-        """Add rows to a table, which is declared with their columns if it is new.
-
-        Without ``regroup`` every task writes to every partition, which saves a shuffle and is the
-        better choice for a table of very few partitions.
-        """
-        self.declare(table, dict(rows.dtypes))
-        self._write(table, self._arranged(table, rows, regroup), in_place_of=())
-
-    def replace_partitions(
-        self,
-        table: str,
-        partitions: Collection[str],
-        rows: DataFrame,
-        kept: DataFrame | None = None,
-    ) -> None:
-        """Empty the named partitions and add ``rows``. All other files stay as they are.
-
-        ``kept`` are rows read from those partitions that are to remain. They are grouped by
-        partition already, so they are copied without a shuffle.
-        """
-        arranged = self._arranged(table, rows, regroup=True)
-        if kept is not None:
-            arranged = arranged.union(self._arranged(table, kept, regroup=False))
-        self._write(table, arranged, in_place_of=partitions)
-
-    def _arranged(self, table: str, rows: DataFrame, regroup: bool) -> DataFrame:
-        rows = conform(rows, self.tables[table].columns)
-        if self.tables[table].partitioned_by is None:
-            return rows
-        labelled = rows.withColumn(_PARTITION, self.partition_label(table))
-        # Rebalancing gathers a small partition into one file and splits a dominant one.
-        return labelled.hint("rebalance", _PARTITION) if regroup else labelled
-
-    def _write(self, table: str, arranged: DataFrame, in_place_of: Collection[str]) -> None:
-        folder = f"{self.number:06d}-{uuid4().hex[:12]}"
-        path = f"{self.root}/{table}/{folder}"
-        if self.tables[table].partitioned_by is None:
-            arranged.write.parquet(path)
-            written = [folder]
-        else:
-            arranged.write.partitionBy(_PARTITION).parquet(path)
-            written = [f"{folder}/{name}" for name in FileSystem(self.spark, path).names_in(path)]
-        with self._bookkeeping:
-            stored = self.tables[table]
-            emptied = set(stored.folders_of(in_place_of))
-            remaining = [name for name in stored.folders if name not in emptied]
-            self.tables[table] = replace(stored, folders=remaining + written)
-
-
 class Layer:
     """The tables under one folder; a scratch folder if none is given."""
 
@@ -179,12 +44,18 @@ class Layer:
     def _releases(self) -> str:
         return f"{self.root}/_releases"
 
+    @property
+    def _joint_commits(self) -> str:
+        return f"{self.root.rpartition('/')[0]}/_commits"
+
     def current(self) -> Release:
         """The latest release, found from the folder alone. A new layer is release 0 and empty."""
         latest = self._files.last_match(f"{self._releases}/*.json")
         if latest is None:
             return Release(self.spark, self.root, 0, {}, {})
         saved = json.loads(self._files.read_text(latest))
+        if "awaits" in saved and not self._files.exists(f"{self._joint_commits}/{saved['awaits']}"):
+            saved |= saved["meanwhile"]
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return Release(self.spark, self.root, saved["number"], tables, saved["notes"])
 
@@ -195,11 +66,23 @@ class Layer:
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """Yield a draft of the next release, and publish it unless the block raises or is idle."""
-        base = self.current()
-        draft = Draft(self.spark, self.root, base.number + 1, dict(base.tables), dict(base.notes))
+        draft = Draft(self.current())
         yield draft
-        if (draft.tables, draft.notes) != (base.tables, base.notes):
-            self._publish(draft)
+        self._publish(draft)
+
+    @staticmethod
+    @contextmanager
+    def change_together(layers: Sequence["Layer"]) -> Iterator[list[Draft]]:
+        """Like ``change``, for layers that lie side by side in one folder.
+
+        Each new release stands for its predecessor until one last file puts them all into effect.
+        """
+        drafts, commit = [Draft(layer.current()) for layer in layers], uuid4().hex
+        yield drafts
+        for layer, draft in zip(layers, drafts):
+            layer._publish(draft, awaits=commit, meanwhile=_contents(draft.base))
+        if not all(draft.is_idle() for draft in drafts):
+            layers[0]._files.create_file(layers[0]._joint_commits, commit, b"")
 
     def replace(self, table: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
         """Publish ``rows`` as the whole contents of one table and read them back."""
@@ -208,34 +91,41 @@ class Layer:
         return draft.read(table)
 
     def compact(self, table: str) -> None:
-        """Rewrite into well-sized files what many small appends have scattered over folders."""
+        """Rewrite into well-sized files what many appends and upserts have scattered."""
         with self.change() as draft:
-            stored = draft.describe(table)
-            if scattered := stored.scattered_partitions():
-                draft.replace_partitions(table, scattered, draft.read(table, scattered))
-            elif stored.partitioned_by is None and len(stored.folders) > 1:
-                draft.replace(table, draft.read(table).hint("rebalance"))
+            draft.compact(table)
 
     def unused_folders(self) -> list[str]:
-        """The folders of earlier releases and failed changes, for a retention policy to remove.
+        """The folders of earlier releases and failed changes.
 
         Only meaningful while nothing writes to the layer.
         """
-        tables = self.current().tables
-        used = {f"{name}/{folder}" for name, table in tables.items() for folder in table.folders}
+        used = {
+            f"{name}/{folder}"
+            for name, table in self.current().tables.items()
+            for folder in table.folders + table.retractions
+        }
 
         def unused_in(parent: str) -> Iterator[str]:
             for name in self._files.names_in(f"{self.root}/{parent}"):
-                if any(folder.startswith(f"{parent}{name}/") for folder in used):
+                if not parent or any(folder.startswith(f"{parent}{name}/") for folder in used):
                     yield from unused_in(f"{parent}{name}/")
                 elif parent + name not in used:
                     yield f"{self.root}/{parent}{name}"
 
         return list(unused_in(""))
 
-    def _publish(self, draft: Draft) -> None:
-        tables = {name: asdict(table) for name, table in draft.tables.items()}
-        text = json.dumps({"number": draft.number, "notes": draft.notes, "tables": tables})
+    def reclaim(self) -> list[str]:
+        """Delete the unused folders that this process wrote, and return those that it did not.
+
+        No one may be writing to the layer, or still be reading an earlier release.
+        """
+        return [folder for folder in self.unused_folders() if not self._files.remove_if_own(folder)]
+
+    def _publish(self, draft: Draft, **conditions: object) -> None:
+        if draft.is_idle():
+            return
+        text = json.dumps({"number": draft.number, **_contents(draft), **conditions})
         try:
             self._files.create_file(self._releases, f"{draft.number:012d}.json", text.encode())
         except FileExistsError as error:
@@ -243,6 +133,6 @@ class Layer:
         log.info("published release %d of %s", draft.number, self.root)
 
 
-def _label_of(folder: str) -> str:
-    """The partition that a folder holds; empty for a table without partitions."""
-    return folder.partition(f"/{_PARTITION}=")[2]
+def _contents(release: Release) -> dict[str, object]:
+    tables = {name: asdict(table) for name, table in release.tables.items()}
+    return {"notes": release.notes, "tables": tables}

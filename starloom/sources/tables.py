@@ -47,6 +47,11 @@ def read_bronze(spark: SparkSession, data_dir: str) -> Tables:
     return LazyTables(BRONZE, lambda table: read_table(spark, data_dir, table))
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> Tables:
+    """The later deliveries in a folder, by the name of the table that they are for."""
+    return LazyTables(DELIVERIES, lambda table: read_table(spark, data_dir, DELIVERIES[table]))
+
+
 def empty_table_sql(columns: Columns) -> str:
     """A query that has the given columns and no rows."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())

@@ -1,23 +1,28 @@
 """The warehouse folder with its three layers, and their names in the session catalog."""
 
+import logging
+from collections.abc import Iterable
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import run_together
-from starloom.schemas import BRONZE, GOLD, LINEAGE, SILVER
-from starloom.sources.layer import Draft, Layer, Release
+from starloom.schemas import BRONZE, GOLD, GOLD_SOURCES, LINEAGE, SILVER
+from starloom.sources.layer import Layer
+from starloom.sources.release import Draft, Release
 from starloom.sources.scratch import scratch_folder
-from starloom.sources.tables import empty_table_sql
+from starloom.sources.views import view_sql
 
 LAYERS = ["bronze", "silver", "gold", "marts", "audit"]
-_DECLARED = {
+STANDARD_TABLES = {
     "bronze": {table: LINEAGE | columns for table, columns in BRONZE.items()},
     "silver": SILVER,
     "gold": GOLD,
 }
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Bronze, silver and gold under one folder, with ``marts`` and ``audit`` beside them.
@@ -36,8 +41,8 @@ class Warehouse:
         self.bronze, self.silver, self.gold, self.marts, self.audit = self.layers.values()
 
     def reset(self) -> None:
-        """Drop every table of bronze, silver and gold and declare the standard ones, empty."""
-        for name in _DECLARED:
+        """Drop every table, derived layers first, and declare the standard ones, empty."""
+        for name in reversed(LAYERS):
             with self.layers[name].change() as draft:
                 for table in draft.tables:
                     self.spark.sql(f"DROP VIEW IF EXISTS `{self.prefix}{name}`.`{table}`")
@@ -56,6 +61,8 @@ class Warehouse:
         A view is read-only and stays on its release until the layer is registered again.
         """
         statements = []
+        if "gold" in (layers or LAYERS):
+            self.warn_if_stale()
         for name in layers or self.layers:
             release = self.layers[name].current()
             schema = f"`{self.prefix}{name}`"
@@ -63,27 +70,55 @@ class Warehouse:
                 f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :folder", {"folder": release.root}
             )
             statements += [
-                f"CREATE OR REPLACE VIEW {schema}.`{table}` AS {_view_sql(release, table)}"
+                f"CREATE OR REPLACE VIEW {schema}.`{table}` AS {view_sql(release, table)}"
                 for table in release.tables
             ]
         run_together(self.spark, [partial(self.spark.sql, text) for text in statements])
 
     def view(self, layer: str, table: str) -> DataFrame:
         """Read a registered table through its name in the catalog."""
+        if layer == "gold":
+            self.warn_if_stale(table)
         return self.spark.table(f"`{self.prefix}{layer}`.`{table}`")
 
+    def warn_if_stale(self, *tables: str) -> None:
+        """Log a warning if any of the given gold tables, or of all, no longer follows silver."""
+        stale = stale_gold(self.gold.current(), self.silver.current())
+        if stale := [table for table in stale if table in (tables or GOLD)]:
+            log.warning("gold is stale: silver has changed under %s", ", ".join(stale))
+
+    def reclaim(self) -> list[str]:
+        """``Layer.reclaim`` for every layer: what it returns is left for an operator to remove."""
+        return [folder for layer in self.layers.values() for folder in layer.reclaim()]
+
+
+def followed_revision(gold: Release, table: str) -> int:
+    """The revision of a silver table that gold was built from; -1 if there is none."""
+    return gold.notes.get(f"silver.{table}", -1)
+
+
+def follow_silver(gold: Draft, silver: Release, tables: Iterable[str] = tuple(SILVER)) -> None:
+    """Note that a draft of gold reflects the given silver tables as they are in a release."""
+    gold.notes |= {f"silver.{table}": silver.describe(table).revision for table in tables}
 
-def _create_missing(draft: Draft, layer: str) -> None:
-    for table, columns in _DECLARED[layer].items():
-        draft.declare(table, columns)
 
+def forget_silver(gold: Draft) -> None:
+    """Note that a draft of gold is not known to reflect any release of silver."""
+    gold.notes = {name: note for name, note in gold.notes.items() if not name.startswith("silver.")}
 
-def _view_sql(release: Release, table: str) -> str:
-    stored = release.tables[table]
-    if not stored.folders:
-        return empty_table_sql(stored.columns)
-    columns = ", ".join(f"`{name}`" for name in stored.columns)
-    # Spark logs a warning whenever it resolves a pattern, so a single folder is named outright.
-    folders = stored.folders[0] if len(stored.folders) == 1 else f"{{{','.join(stored.folders)}}}"
-    path = f"{release.root}/{table}/{folders}".replace("`", "``")
-    return f"SELECT {columns} FROM parquet.`{path}`"
+
+def changed_silver(gold: Release, silver: Release) -> set[str]:
+    """The silver tables that are not as they were when gold was built."""
+    revisions = {table: stored.revision for table, stored in silver.tables.items()}
+    return {table for table in SILVER if followed_revision(gold, table) != revisions.get(table)}
+
+
+def stale_gold(gold: Release, silver: Release) -> list[str]:
+    """The stored gold tables that draw on a changed silver table. No data is read."""
+    changed = changed_silver(gold, silver)
+    return [t for t in GOLD if t in gold.tables and not changed.isdisjoint(GOLD_SOURCES[t])]
+
+
+def _create_missing(draft: Draft, layer: str) -> None:
+    for table, columns in STANDARD_TABLES.get(layer, {}).items():
+        draft.declare(table, columns)

@@ -1,33 +1,39 @@
 """Jobs that replay the tables in ``data_dir`` through the streaming loads.
 
 Each lands its input in three deliveries, stops after the first and resumes for the others. It
-starts from nothing, in a scratch layer. ``starloom stream`` runs the loads on a real warehouse.
+starts from nothing, emptying its tables in the warehouse at ``output_dir``, or else works in scratch
+space. ``starloom stream`` runs the same loads on files as they land.
 """
 
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.stacking import stack, stack_labelled
+from starloom.plans.incremental.merges import quarantine_of
 from starloom.plans.layers.bronze import REJECTED_RECORDS
 from starloom.plans.layers.gold import store_dimensions
 from starloom.plans.layers.silver import read_silver
-from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, EXTRACTS, FACT_SALES, LOADED_AT, SALES
+from starloom.schemas import BRONZE, CLEANED, CUSTOMERS, DELIVERIES, EXTRACTS, FACT_SALES, SALES
 from starloom.sources.deliveries import by_arrival, by_file
 from starloom.sources.layer import Layer
 from starloom.sources.tables import LOAD_TIME, read_table
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming import loads
-from starloom.streaming.runner import replay
+from starloom.streaming.runner import replay, start_over
 
 _DELIVERIES = 3
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest CSV records one by one instead of file by file, and count them by outcome."""
-    layer = Layer(spark)
-    records = read_table(spark, data_dir, EXTRACTS)
-    replay(by_file(records, _DELIVERIES), partial(loads.ingest_records, layer=layer))
+    layer = Warehouse(spark, output_dir).bronze
+    records = by_file(read_table(spark, data_dir, EXTRACTS), _DELIVERIES)
+    _backfill(records, loads.ingest_records, layer, [*BRONZE, REJECTED_RECORDS])
     release = layer.current()
     loaded = F.lit("loaded").alias("reason")
     files = {table: release.read(table).select("file_name", loaded) for table in BRONZE}
@@ -37,46 +43,70 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean arriving sales lines into silver, storing a line that is sent again only once."""
-    layer = Layer(spark)
+    layer = Warehouse(spark, output_dir).silver
     lines = _arrivals(spark, data_dir, SALES)
-    replay(lines, partial(loads.clean_sales_once, layer=layer, load_time=LOAD_TIME))
-    return layer.read(SALES).drop(LOADED_AT)
+    tables = [SALES, loads.MISDATED_SALES]
+    _backfill(lines, loads.clean_sales_once, layer, tables, load_time=LOAD_TIME)
+    return layer.read(SALES).select(*CLEANED[SALES])
 
 
-def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the latest cleaned record per customer from changes that arrive out of order."""
-    layer = Layer(spark)
+    layer = Warehouse(spark, output_dir).silver
     changes = _arrivals(spark, data_dir, CUSTOMERS)
-    replay(changes, partial(loads.track_latest_customers, layer=layer))
+    _backfill(changes, loads.track_latest_customers, layer, [loads.CURRENT_CUSTOMERS])
     return layer.read(loads.CURRENT_CUSTOMERS)
 
 
-def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn arriving sales lines into fact rows, with keys from one state of the dimensions."""
-    layer = Layer(spark)
+    layer = Warehouse(spark, output_dir).gold
     with layer.change() as draft:
         store_dimensions(draft, read_silver(spark, data_dir))
-    replay(_arrivals(spark, data_dir, SALES), partial(loads.append_facts, layer=layer))
+        draft.tables.pop(FACT_SALES, None)
+    _backfill(_arrivals(spark, data_dir, SALES), loads.append_facts, layer, [FACT_SALES])
     return layer.read(FACT_SALES)
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep daily totals current as new, late and corrected lines arrive."""
-    layer = Layer(spark)
+    layer = Warehouse(spark, output_dir).marts
     lines = _arrivals(spark, data_dir, SALES)
-    replay(lines, partial(loads.total_daily_sales, layer=layer, load_time=LOAD_TIME))
+    tables = [SALES, quarantine_of(SALES), loads.DAILY_SALES]
+    _backfill(lines, loads.total_daily_sales, layer, tables, load_time=LOAD_TIME)
     return layer.read(loads.DAILY_SALES)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the faults in arriving sales lines per hour of arrival."""
-    layer, silver = Layer(spark), read_silver(spark, data_dir)
+    layer, silver = Warehouse(spark, output_dir).audit, read_silver(spark, data_dir)
     lines = _arrivals(spark, data_dir, SALES)
-    replay(lines, partial(loads.monitor_quality, layer=layer, silver=silver))
+    _backfill(lines, loads.monitor_quality, layer, [loads.HOURLY_FAULTS], silver=silver)
     return layer.read(loads.HOURLY_FAULTS)
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
     return by_arrival(read_table(spark, data_dir, DELIVERIES[table]), _DELIVERIES)
+
+
+def _backfill(
+    deliveries: list[DataFrame],
+    load: Callable[..., None],
+    layer: Layer,
+    tables: Iterable[str],
+    **options: object,
+) -> None:
+    start_over(layer, load.__name__, tables)
+    replay(deliveries, partial(load, layer=layer, **options))

@@ -16,7 +16,7 @@ from starloom.functions.aggregates import total
 from starloom.functions.dates import hour_of
 from starloom.functions.ordering import most_preferred
 from starloom.functions.predicates import all_of, any_missing, measures_unusable
-from starloom.operators.merging import by_bucket, by_month, replace_keys
+from starloom.operators.joins import lookup
 from starloom.operators.stacking import stack
 from starloom.plans.incremental.merges import as_extracted, declare_table, merge_batch
 from starloom.plans.layers.bronze import REJECTED_RECORDS, judge_records, parse_records
@@ -40,12 +40,13 @@ from starloom.schemas import (
     RECEIVED_AT,
     SALES,
     SALES_DATES,
+    SALES_KEY,
     SALES_MEASURES,
     SILVER,
     Tables,
 )
-from starloom.session import bucket_count
-from starloom.sources.layer import Draft, Layer
+from starloom.sources.layer import Layer
+from starloom.sources.release import Draft
 from starloom.sources.scratch import materialize
 from starloom.streaming.runner import drain
 
@@ -112,14 +113,10 @@ def track_latest_customers(changes: DataFrame, layer: Layer) -> None:
         .select("cst_id", *(f"best.{name}" for name in details), "rows_seen", "last_received_at")
         .withColumns(customer_rules())
     )
-    layout = by_bucket("cst_id", bucket_count(layer.spark))
-    with layer.change() as first:
-        first.declare(CURRENT_CUSTOMERS, dict(latest.dtypes), layout)
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        changed = materialize(batch, layer.spark)
-        partitions = draft.partitions_of(CURRENT_CUSTOMERS, changed)
-        replace_keys(draft, CURRENT_CUSTOMERS, changed, ["cst_id"], partitions)
+        draft.declare(CURRENT_CUSTOMERS, dict(batch.dtypes), keyed_by="cst_id")
+        draft.upsert(CURRENT_CUSTOMERS, materialize(batch, layer.spark))
 
     drain(latest, layer, "track_latest_customers", write, mode="update")
 
@@ -130,8 +127,8 @@ def append_facts(lines: DataFrame, layer: Layer) -> None:
     products, customers = published.read(DIM_PRODUCTS), published.read(DIM_CUSTOMERS)
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        facts = link_sales(batch, products, customers)
-        draft.append(FACT_SALES, facts.select(*GOLD[FACT_SALES], RECEIVED_AT))
+        draft.declare(FACT_SALES, GOLD[FACT_SALES] | {RECEIVED_AT: "timestamp_ntz"})
+        draft.append(FACT_SALES, link_sales(batch, products, customers))
 
     drain(lines.withColumns(sales_rules()), layer, "append_facts", write)
 
@@ -140,7 +137,7 @@ def total_daily_sales(lines: DataFrame, layer: Layer, load_time: datetime) -> No
     """Keep totals per order date over the latest version of every line.
 
     A correction must withdraw its predecessor from any day. So the lines are merged into a stored
-    table, and the days of the months that this rewrites are totalled again in the same release.
+    table, and in the same release the totals gain the winners and lose the lines that they replace.
     """
     with layer.change() as first:
         if SALES not in first.tables:
@@ -148,10 +145,13 @@ def total_daily_sales(lines: DataFrame, layer: Layer, load_time: datetime) -> No
             first.create(DAILY_SALES, dict(_daily_totals(first.read(SALES)).dtypes))
 
     def write(draft: Draft, batch: DataFrame) -> None:
-        months = merge_batch(draft, SALES, batch, load_time)
-        if months:
-            others = draft.read(DAILY_SALES).where(~F.expr(by_month("order_date")).isin(months))
-            draft.replace(DAILY_SALES, stack([others, _daily_totals(draft.read(SALES, months))]))
+        before = draft.read(SALES)
+        winners = merge_batch(draft, SALES, batch, load_time, f"stream-{draft.number}")
+        replaced = lookup(before, winners.select(*SALES_KEY), SALES_KEY, "semi")
+        changes = _daily_totals(winners.withColumns(sales_rules())), _daily_totals(replaced, sign=-1)
+        days = stack([draft.read(DAILY_SALES), *changes])
+        summed = days.groupBy("order_date").agg(*(F.sum(n).alias(n) for n in days.columns[1:]))
+        draft.replace(DAILY_SALES, summed.where(F.col("line_count") > 0))
 
     drain(lines, layer, "total_daily_sales", write)
 
@@ -183,11 +183,13 @@ def monitor_quality(lines: DataFrame, layer: Layer, silver: Tables) -> None:
     drain(cleaned, layer, "monitor_quality", write)
 
 
-def _daily_totals(lines: DataFrame) -> DataFrame:
+def _daily_totals(lines: DataFrame, sign: int = 1) -> DataFrame:
     delay = F.datediff(F.col(RECEIVED_AT).cast("date"), "sls_order_dt")
-    return lines.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
-        F.count("*").alias("line_count"),
-        total("sls_quantity").alias("quantity"),
-        total("sls_sales").alias("sales_amount"),
-        F.count_if(delay > _ON_TIME_DAYS).alias("late_count"),
-    )
+    totals = {
+        "line_count": F.count("*"),
+        "quantity": total("sls_quantity"),
+        "sales_amount": total("sls_sales"),
+        "late_count": F.count_if(delay > _ON_TIME_DAYS),
+    }
+    by_day = lines.groupBy(F.col("sls_order_dt").alias("order_date"))
+    return by_day.agg(*((value * sign).alias(name) for name, value in totals.items()))

@@ -4,19 +4,31 @@ Spark may hand a micro-batch over again after a failure. Each batch's writes are
 release that also notes the batch's number, so a repeat is recognized and skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schemas import Columns, ddl
 from starloom.sources.filesystem import FileSystem
-from starloom.sources.layer import Draft, Layer
-from starloom.sources.scratch import scratch_folder
+from starloom.sources.layer import Layer
+from starloom.sources.release import Draft
+from starloom.sources.scratch import scratch_folder, short_lived_scratch
 
 BatchWriter = Callable[[Draft, DataFrame], None]
 
+# The streams never forget a key, so their state must not be limited by the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 def read_landing(spark: SparkSession, folder: str, columns: Columns, max_files: int) -> DataFrame:
     """Stream the Parquet files that land in a folder, at most ``max_files`` per micro-batch."""
@@ -28,7 +40,7 @@ def commit_batch(
     layer: Layer, name: str, write: BatchWriter, batch: DataFrame, number: int
 ) -> None:
     """Publish what ``write`` makes of a micro-batch, unless that batch is published already."""
-    with layer.change() as draft:
+    with short_lived_scratch(layer.spark), layer.change() as draft:
         if number > draft.notes.get(f"{name}.batch", -1):
             write(draft, batch)
             draft.notes[f"{name}.batch"] = number
@@ -43,19 +55,31 @@ def drain(
     """Process all that has landed since the stream of this name last ran, then stop.
 
     The layer notes where the progress is saved, so resetting the layer also restarts the stream.
+    A new stream keeps its state in RocksDB, unless the session names another store.
     """
     with layer.change() as draft:
         progress = draft.notes.setdefault(f"{name}.progress", f"_streams/{name}-{uuid4().hex}")
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, number: commit_batch(layer, name, write, batch, number))
         .option("checkpointLocation", f"{layer.root}/{progress}")
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
 
 
+def start_over(layer: Layer, name: str, tables: Iterable[str]) -> None:
+    """Forget how far the stream of this name has come, and empty the tables that it fills."""
+    with layer.change() as draft:
+        for table in tables:
+            if table in draft.tables:
+                draft.rewrite(table, draft.read(table).limit(0))
+        for note in ("batch", "progress"):
+            draft.notes.pop(f"{name}.{note}", None)
+
+
 def replay(deliveries: Sequence[DataFrame], run: Callable[[DataFrame], None]) -> None:
     """Backfill stored deliveries through a stream, as they would have landed.
 
@@ -71,3 +95,17 @@ def replay(deliveries: Sequence[DataFrame], run: Callable[[DataFrame], None]) ->
         waiting = len(FileSystem(spark, landing).names_in(landing)) - landed
         run(read_landing(spark, landing, columns, max_files=ceil(waiting / len(backlog))))
         landed += waiting
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are lent only for that."""
+    with _starting:
+        lent = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

@@ -17,6 +17,7 @@ from starloom.schemas import (
     CUSTOMERS,
     DELIVERIES,
     DEMOGRAPHICS,
+    ERASURE_REQUESTS,
     EXTRACTS,
     INPUTS,
     LOCATIONS,
@@ -119,7 +120,7 @@ def cell_choices(dates: list[int | None]) -> dict[str, list[list]]:
 
 
 def awkward_tables(seed: int = 0) -> Rows:
-    """All ten input tables."""
+    """All the input tables."""
     draw = random.Random(seed)
     extracted, delivered = cell_choices(DATE_NUMBERS), cell_choices(DATE_NUMBERS + IMPOSSIBLE_DATES)
     delivered[CUSTOMERS][0] = [*IDS, -5, 77, 77, 99]
@@ -143,6 +144,7 @@ def awkward_tables(seed: int = 0) -> Rows:
         for kind, records in files.items():
             numbered = enumerate(['\ufeff"header', *records], start=1)
             tables[EXTRACTS] += [(f"{table}/{kind}.csv", n, table, text) for n, text in numbered]
+    tables[ERASURE_REQUESTS] = rows([[*IDS, None, 77, 404], ARRIVALS], 20)
     return tables
 
 

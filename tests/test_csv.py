@@ -1,6 +1,7 @@
 """CSV records and files. All records here, the corrupt ones too, are made up for the tests."""
 
 import random
+from itertools import groupby
 
 import pytest
 
@@ -97,14 +98,28 @@ def test_files_of_the_same_name_stay_apart(spark, tmp_path):
     assert names("*/sent.csv") == [f"file:{tmp_path}/{b}/sent.csv" for b in ("north", "south")]
 
 
-def test_an_unclosed_quote_is_refused_without_swallowing_the_file(spark, tmp_path):
+def test_a_record_of_any_length_is_one_record_with_its_whole_text(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "0"})
+    breaks = {n: '"' + '1,""k"",,,,,\n' * n + '"' for n in (400, 451, 452, 500, 1500, 100_000)}
+    expected = {f"1,k,{field},,,,\r": "too_long" for field in breaks.values()} | {
+        f"1,{breaks[1500]},{breaks[1500]},,,": "field_count",
+        f"1,{breaks[1500]},n,x,{breaks[1500]},,": "bad_integer",
+        f"1,{breaks[1500]},n,2,M,,{breaks[500]}": "bad_date",
+        "2,k,n,2,M,,": None,
+        '3,"k' + "\n4,k,n,2,M,," * 5000: "open_quote",
+    }
     path = tmp_path / "sent.csv"
-    path.write_text('cid,cntry\nA,x\nB,"x\n' + "C,x\n" * 5000)
-    records = read_records(spark, {LOCATIONS: str(path)})
-    [reject] = rejected_records(records).collect()
-    assert (reject.line_no, reject.reason) == (3, "open_quote")
-    assert len(reject.line_text) < 2000
-    assert records.count() + reject.line_text.count("\n") == 5003
+    path.write_text("\n".join(["header", *expected]), newline="")
+    records = read_records(spark, {PRODUCTS: str(path)})
+
+    pieces = judge_records(records).orderBy("line_no", "piece").collect()
+    assert max(piece.line_text.count("\n") for piece in pieces) < 500
+    whole = groupby(pieces, lambda piece: (piece.line_no, piece.reason))
+    assert {"\n".join(p.line_text for p in own): key[1] for key, own in whole} == expected
+    assert rejected_records(records).count() == len(expected) - 1
+    assert rejected_records(records, all_pieces=True).count() == len(pieces) - 1
+    [report] = load_bronze(Layer(spark), records, [PRODUCTS]).collect()
+    assert (report.records, report.bad_records) == (len(expected), len(expected) - 1)
 
 
 def test_a_bad_record_fails_its_file_or_its_whole_table(spark, tmp_path):

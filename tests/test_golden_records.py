@@ -76,3 +76,7 @@ def test_a_former_number_counts_but_does_not_suffice(spark):
     former = frame(spark, [(2, "k-1"), (3, "K1"), (3, None)], "id bigint, number string")
     matched = golden.with_golden_id(customers, former)
     assert dict(matched["customer_id", "golden_id"].collect()) == {1: 1, 2: 1, 3: 3}
+
+
+def test_no_match_needs_birth_date_and_country_from_the_same_row():
+    assert not any({"birthdate", "country"} <= set(fields) for _, fields in golden.match_rules())

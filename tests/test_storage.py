@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.errors import ConcurrentChange, MissingTable
+from starloom.sources.filesystem import FileSystem
 from starloom.sources.layer import Layer
-from starloom.sources.scratch import materialize, shared_folder
-from tests.comparing import bag
+from starloom.sources.scratch import materialize, shared_folder, short_lived_scratch
+from starloom.sources.views import view_sql
+from tests.comparing import bag, frame
 
 
 def test_tables_appear_together_and_only_when_the_change_ends(spark, tmp_path):
@@ -90,6 +92,65 @@ def test_compaction_gathers_scattered_rows_and_moves_no_others(spark, layout, fo
     assert layer.current() == after
 
 
+def test_upserts_are_resolved_alike_by_readers_views_and_compaction(spark, either_size):
+    layer, columns = Layer(spark), "id bigint, note string"
+    layer.replace("a", frame(spark, zip([1, 1, 2, 3, None]), "id bigint"))
+    with layer.change() as draft:
+        draft.add_key("a", "id", {"note": "string"})
+        draft.upsert("a", frame(spark, [(1, "first"), (4, "first")], columns))
+        draft.upsert("a", frame(spark, [(4, "second")], columns), spark.range(3, 5))
+        draft.append("a", frame(spark, [(1, "appended")], columns))
+    expected = bag([(1, "first"), (1, "appended"), (2, None), (4, "second"), (None, None)])
+    assert bag(layer.read("a")) == bag(spark.sql(view_sql(layer.current(), "a"))) == expected
+    assert layer.unused_folders() == []
+    layer.compact("a")
+    assert bag(layer.read("a")) == expected and layer.current().describe("a").retractions == []
+
+
+def test_layers_change_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    layers = [Layer(spark, str(tmp_path / name)) for name in "ab"]
+    create_file = FileSystem.create_file
+
+    def fill(size):
+        with Layer.change_together(layers) as drafts:
+            for draft in drafts:
+                draft.replace("rows", spark.range(size))
+
+    def fail_at_the_second_layer(files, folder, *arguments):
+        if folder.endswith("b/_releases"):
+            raise ConnectionError
+        create_file(files, folder, *arguments)
+
+    fill(1)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(FileSystem, "create_file", fail_at_the_second_layer)
+        fill(2)
+    assert [layer.read("rows").count() for layer in layers] == [1, 1]
+    fill(3)
+    assert [layer.read("rows").count() for layer in layers] == [3, 3]
+
+
+def test_reclaiming_deletes_only_unused_folders_that_this_process_wrote(spark, tmp_path):
+    layer, foreign = Layer(spark, str(tmp_path)), tmp_path / "a" / "000000-from-an-earlier-run"
+    foreign.mkdir(parents=True)
+    layer.replace("a", spark.range(9))
+    layer.replace("a", spark.range(4), "id % 2")
+    with layer.change() as draft:
+        draft.replace_partitions("a", ["1"], spark.range(5, 6))
+    assert len(layer.unused_folders()) == 3
+    assert layer.reclaim() == layer.unused_folders() == [f"file:{foreign}"]
+    assert bag(layer.read("a")) == bag(zip([0, 2, 5]))
+
+
+def test_short_lived_scratch_tables_go_when_their_block_ends(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = run_together(spark, [partial(materialize, lasting)] * 2)
+        files = [file for table in passing for file in table.inputFiles()]
+    assert files and not any(FileSystem(spark, file).exists(file) for file in files)
+    assert lasting.count() == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

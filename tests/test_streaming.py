@@ -11,7 +11,8 @@ from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, INPUTS, LOADED_AT, S
 from starloom.sources.deliveries import by_arrival
 from starloom.sources.layer import Layer
 from starloom.sources.tables import LOAD_TIME, read_table
-from starloom.streaming import loads, runner
+from starloom.sources.warehouse import Warehouse
+from starloom.streaming import jobs, loads, runner
 from starloom.streaming.loads import CURRENT_CUSTOMERS, DAILY_SALES, MISDATED_SALES
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, bag, connect, frame
@@ -71,3 +72,18 @@ def test_a_batch_that_fails_is_stored_once(spark, awkward_dir, tmp_path, monkeyp
     sent = read_table(spark, awkward_dir, DELIVERIES[SALES]).select(*BRONZE[SALES]).distinct()
     impossible = sent.where(impossible_sales_date().isNotNull())
     assert bag(layer.read(MISDATED_SALES)) == bag(impossible)
+
+
+def test_state_is_kept_in_rocksdb_on_a_session_that_names_no_store(spark, awkward_dir, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    assert spark.conf.get(setting, None) is None
+    jobs.stream_latest_customers(spark, awkward_dir, str(tmp_path))
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+    assert spark.conf.get(setting, None) is None
+
+
+def test_a_stream_job_fills_the_given_warehouse_and_can_be_rerun(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        jobs.stream_daily_sales(spark, awkward_dir, str(tmp_path))
+    stored = Warehouse(spark, str(tmp_path)).marts.read(DAILY_SALES)
+    assert_matches_sql(stored, connect(awkward_dir), plain_sql("stream_daily_sales"))

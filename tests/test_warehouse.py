@@ -107,7 +107,8 @@ def test_a_resumed_build_equals_an_unbroken_one(spark, awkward_dir, built, tmp_p
 
 def test_a_build_drops_what_was_there_even_if_its_refresh_fails(spark):
     warehouse = Warehouse(spark)
-    warehouse.gold.replace("leftover", spark.range(1))
+    for layer in (warehouse.gold, warehouse.marts, warehouse.audit):
+        layer.replace("leftover", spark.range(1))
     warehouse.silver.replace(SALES, spark.range(1))
     warehouse.register()
     line = ("a.csv", 2, SALES, ",".join(map(str, IMPOSSIBLE_LINE)))
@@ -116,6 +117,9 @@ def test_a_build_drops_what_was_there_even_if_its_refresh_fails(spark):
     assert warehouse.view("silver", SALES).isEmpty()
     assert warehouse.view("gold", FACT_SALES).isEmpty()
     assert {view.name for view in spark.catalog.listTables(f"{warehouse.prefix}gold")} == set(GOLD)
+    assert warehouse.marts.current().tables == {}
+    assert list(warehouse.audit.current().tables) == [FAILED_REFRESHES]
+    assert not spark.catalog.tableExists(f"{warehouse.prefix}audit.leftover")
 
 
 def test_a_refused_refresh_is_recorded_and_does_not_block_the_next(spark, awkward_dir):
