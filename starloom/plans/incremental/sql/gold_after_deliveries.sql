@@ -1,13 +1,3 @@
-WITH customers AS (
-    WITH silver_customers AS (FROM customer_upsert),
-    customer_combinations AS (@customer_combinations)
-    FROM (@dim_customers)
-),
-products AS (WITH silver_products AS (FROM product_history_merge) FROM (@dim_products))
-SELECT sls_ord_num AS order_number, product_key, customer_key,
-    sls_order_dt AS order_date, sls_ship_dt AS ship_date, sls_due_dt AS due_date,
-    sls_sales AS sales_amount, sls_quantity AS quantity, sls_price AS price,
-    product_number, category, customer_id, country, gender
-FROM sales_upsert
-LEFT JOIN products ON product_number = sls_prd_key
-LEFT JOIN customers ON customer_id = sls_cust_id
+SELECT order_number, product_key, customer_key, order_date, ship_date, due_date,
+    sales_amount, quantity, price, product_number, category, customer_id, country, gender
+FROM gold_incremental_refresh

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.predicates import holds, names_of_true
+from starloom.operators.filtering import where_computed
 from starloom.operators.stacking import stack_labelled
 from starloom.plans.layers import gold
 from starloom.plans.layers.silver import clean, read_silver
 from starloom.plans.quality import audits, gold_checks, plausibility, quarantine
 from starloom.plans.quality.silver_checks import (
+    Check,
+    RowCheck,
     broken_range,
     check_silver,
     offending_rows,
@@ -227,7 +230,14 @@ def _run(
     spark: SparkSession, data_dir: str, names: list[str], today: date = TODAY
 ) -> dict[str, DataFrame]:
     checks, silver = silver_checks(today), read_silver(spark, data_dir, today)
-    return {name: checks[name].violations(silver) for name in names}
+
+    def violations(check: Check) -> DataFrame:
+        # These sales are cleaned as they are read, so no filter on them could reach the scan.
+        if isinstance(check, RowCheck) and check.table == SALES:
+            return where_computed(silver[SALES], check.test(*check.columns))
+        return check.violations(silver)
+
+    return {name: violations(checks[name]) for name in names}
 
 
 def _run_one(spark: SparkSession, data_dir: str, name: str, today: date = TODAY) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from typing import Literal
+from typing import Literal, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from starloom.functions.predicates import (
     out_of_range,
 )
 from starloom.operators.checks import check_domain, check_key, check_overlap
-from starloom.operators.filtering import where_computed
 from starloom.operators.membership import absence_is_certain, flag_orphans, orphans
 from starloom.operators.stacking import count_per_label, stack_labelled
 from starloom.plans.layers.silver import (
@@ -47,6 +46,8 @@ from starloom.schemas import (
 )
 from starloom.sources.layer import Layer
 
+T = TypeVar("T")
+
 FINDINGS = "silver_findings"
 EARLIEST_PLAUSIBLE_DAY = date(1900, 1, 1)
 
@@ -60,7 +61,7 @@ class RowCheck:
     columns: Sequence[str]
 
     def violations(self, silver: Tables) -> DataFrame:
-        return where_computed(silver[self.table], self.test(*self.columns))
+        return silver[self.table].where(self.test(*self.columns))
 
 
 @dataclass(frozen=True)
@@ -213,32 +214,26 @@ def offending_rows(
 
 
 def check_silver(audit: Layer, silver: Tables, today: date) -> DataFrame:
-    """Run every check, store each violation as JSON under its check's name, and count them.
-
-    All row and orphan checks of a table share one pass over it.
-    """
+    """Run every check, store each violation as JSON under its check's name, and count them."""
     checks = silver_checks(today)
-    groups: dict[tuple[str, bool], dict[str, Check]] = defaultdict(dict)
-    for name, check in checks.items():
-        groups[check.table, isinstance(check, RowCheck | OrphanCheck)][name] = check
-
     with audit.change() as draft:
         draft.create(FINDINGS, {"check_name": "string", "finding": "string"})
-
-        def store(table: str, row_by_row: bool) -> None:
-            group = groups[table, row_by_row]
-            if row_by_row:
-                findings = _with_finding(offending_rows(table, group, silver))
-            else:
-                found = {name: _with_finding(c.violations(silver)) for name, c in group.items()}
-                findings = stack_labelled("check_name", found)
-            draft.append(FINDINGS, findings)
-
-        run_together(audit.spark, [partial(store, *group) for group in groups])
+        _run_in_groups(checks, silver, partial(draft.append, FINDINGS))
     counted = count_per_label(draft.read(FINDINGS), "check_name", list(checks), "violations")
     return counted.withColumn("passed", F.col("violations") == 0)
 
 
+def count_violations(silver: Tables, today: date) -> dict[str, int]:
+    """The counts of ``check_silver``, without storing anything."""
+
+    def tally(findings: DataFrame) -> list:
+        return findings.groupBy("check_name").count().collect()
+
+    checks = silver_checks(today)
+    counts = _run_in_groups(checks, silver, tally)
+    return dict.fromkeys(checks, 0) | {name: count for group in counts for name, count in group}
+
+
 def require_passed(report: DataFrame, names: Collection[str]) -> None:
     """Raise ``ChecksFailed`` unless the named checks passed in a report of ``check_silver``."""
     failed = report.where(F.col("check_name").isin(list(names)) & ~F.col("passed")).collect()
@@ -246,6 +241,24 @@ def require_passed(report: DataFrame, names: Collection[str]) -> None:
         raise ChecksFailed(", ".join(f"{row.check_name} found {row.violations}" for row in failed))
 
 
+def _run_in_groups(
+    checks: Mapping[str, Check], silver: Tables, consume: Callable[[DataFrame], T]
+) -> list[T]:
+    """Hand the findings to ``consume``. All row and orphan checks of a table share one pass."""
+    groups: dict[tuple[str, bool], dict[str, Check]] = defaultdict(dict)
+    for name, check in checks.items():
+        groups[check.table, isinstance(check, RowCheck | OrphanCheck)][name] = check
+
+    def run(table: str, row_by_row: bool) -> T:
+        group = groups[table, row_by_row]
+        if row_by_row:
+            return consume(_with_finding(offending_rows(table, group, silver)))
+        found = {name: _with_finding(check.violations(silver)) for name, check in group.items()}
+        return consume(stack_labelled("check_name", found))
+
+    return run_together(silver[CATEGORIES].sparkSession, [partial(run, *group) for group in groups])
+
+
 def _with_finding(violations: DataFrame) -> DataFrame:
     """Fold every column but the check's name into one JSON text."""
     details = [name for name in violations.columns if name != "check_name"]

@@ -1 +1,5 @@
-SELECT COLUMNS('^sls_') FROM judged_lines WHERE received_at IS NULL AND bad_measures
+SELECT COLUMNS('^sls_') FROM silver_sales
+WHERE (
+    sls_sales > 0 AND sls_quantity > 0 AND sls_price > 0
+    AND sls_sales = sls_quantity::HUGEINT * sls_price
+) IS NOT TRUE
