@@ -12,19 +12,24 @@ from starloom.operators.statistics import describe_columns
 from starloom.plans.layers.gold import product_attributes
 from starloom.plans.layers.silver import read_silver
 from starloom.plans.profiling import patterns, profiles, sketches
-from starloom.schemas import DELIVERIES, DEMOGRAPHICS, LOCATIONS, SALES, SALES_MEASURES
-from starloom.sources.tables import TODAY, read_bronze, read_table
+from starloom.schemas import DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_MEASURES
+from starloom.sources.tables import TODAY, read_bronze, read_deliveries, read_table
 from starloom.sources.warehouse import Warehouse
 
 BUYER_SKETCHES = "monthly_buyer_sketches"
 
 
 def bronze_profile_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    today: date = TODAY,
+    product_keys: DataFrame | None = None,
+    bounds: profiles.DateBounds | None = None,
 ) -> DataFrame:
     """Run the eleven standard profiles, store their rows, and count what each finds."""
     audit = Warehouse(spark, output_dir).audit
-    return profiles.profile_bronze(audit, read_bronze(spark, data_dir), today)
+    return profiles.profile_bronze(audit, read_bronze(spark, data_dir), today, product_keys, bounds)
 
 
 def customer_dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +52,11 @@ def profile_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.code_spellings(read_bronze(spark, data_dir), TODAY)
 
 
-def profile_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_products(
+    spark: SparkSession, data_dir: str, product_keys: DataFrame | None = None
+) -> DataFrame:
     """Raw products with flags for bad costs and dates, and the end date that cleaning sets."""
-    return profiles.product_versions(read_bronze(spark, data_dir))
+    return profiles.product_versions(read_bronze(spark, data_dir), product_keys)
 
 
 def profile_product_refs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +84,15 @@ def profile_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SALES).where(profiles.bad_order_number())
 
 
-def profile_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_order_dates(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    bounds: profiles.DateBounds | None = None,
+) -> DataFrame:
     """Raw order dates that are not positive, malformed, out of range or too late."""
-    return profiles.suspect_order_dates(read_bronze(spark, data_dir))
+    bounds = bounds or profiles.bounds_up_to(today)
+    return profiles.suspect_order_dates(read_bronze(spark, data_dir), bounds)
 
 
 def profile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +122,19 @@ def profile_key_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the formats in each delivered column stray from the extract's, before a merge."""
-    delivered = {table: read_table(spark, data_dir, name) for table, name in DELIVERIES.items()}
-    return patterns.pattern_drift(read_bronze(spark, data_dir), delivered)
+    return patterns.pattern_drift(read_bronze(spark, data_dir), read_deliveries(spark, data_dir))
+
+
+def delivery_profile(
+    spark: SparkSession,
+    data_dir: str,
+    product_keys: DataFrame | None = None,
+    bounds: profiles.DateBounds = (20240501, 20241231),
+) -> DataFrame:
+    """Before a merge, the validity of the delivered products and order dates out of bounds."""
+    delivered = read_deliveries(spark, data_dir)
+    keys = delivered[PRODUCTS].select("prd_key") if product_keys is None else product_keys
+    return profiles.profile_delivery(read_bronze(spark, data_dir), delivered, keys, TODAY, bounds)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

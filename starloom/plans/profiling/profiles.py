@@ -1,6 +1,6 @@
 """Exact profiles of bronze. Each is a function of the six raw tables."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -20,6 +20,7 @@ from starloom.functions.predicates import (
     out_of_order,
     out_of_range,
 )
+from starloom.operators.joins import lookup
 from starloom.operators.membership import absence_is_certain, not_in, orphans
 from starloom.operators.numbering import number_rows, number_within, sort_evenly
 from starloom.operators.stacking import count_per_label, stack, stack_labelled
@@ -37,6 +38,7 @@ from starloom.schemas import (
     CATEGORIES,
     CATEGORY_TEXTS,
     CUSTOMERS,
+    DELIVERIES,
     DEMOGRAPHICS,
     LOCATIONS,
     PRODUCTS,
@@ -49,8 +51,10 @@ from starloom.schemas import (
 from starloom.sources.layer import Layer
 from starloom.sources.scratch import materialize
 
-# The first and last order date, as yyyymmdd, that the profile accepts unless told otherwise.
-ORDER_DATE_BOUNDS = (19000101, 20250101)
+# The first order date, as yyyymmdd, that a profile accepts unless told otherwise.
+EARLIEST_ORDER_DATE = 19000101
+
+DateBounds = tuple[int, int]
 
 # The raw columns that should hold one of a few codes.
 CODE_COLUMNS = {
@@ -133,12 +137,22 @@ def code_spellings(bronze: Tables, today: date) -> DataFrame:
     return number_within(spellings, ["column_name"], ascending("raw_value"), "sort_position")
 
 
-def product_versions(bronze: Tables, keys: Collection[str] | None = None) -> DataFrame:
-    """Raw products, all or those with the given keys, with flags and the end that silver sets."""
+def bounds_up_to(today: date) -> DateBounds:
+    """The first and last acceptable order date, as yyyymmdd, when the caller names none."""
+    return EARLIEST_ORDER_DATE, int(f"{today:%Y%m%d}")
+
+
+def product_versions(
+    bronze: Tables, keys: DataFrame | None = None, last_ties: Sequence[str] = ()
+) -> DataFrame:
+    """Raw products, all or those with the given keys, with flags and the end that silver sets.
+
+    ``keys`` has one column and any number of rows. ``last_ties`` are as for ``source_rows``.
+    """
     raw = bronze[PRODUCTS]
-    chosen = raw if keys is None else raw.where(F.col("prd_key").isin(*keys))
+    chosen = raw if keys is None else lookup(raw, keys.toDF("prd_key"), ["prd_key"], "semi")
     validity = ["prd_start_dt", "prd_end_dt"]
-    return source_rows(PRODUCTS, chosen).withColumns(
+    return source_rows(PRODUCTS, chosen, last_ties).withColumns(
         {
             "bad_cost": any_missing("prd_cost") | out_of_range("prd_cost", low=0),
             "bad_dates": any_missing(*validity) | out_of_order(*validity),
@@ -189,7 +203,7 @@ def unmatched_rows(bronze: Tables, today: date, tables: Collection[str]) -> Data
     return stack_labelled("check_name", found)
 
 
-def suspect_order_dates(bronze: Tables, bounds: tuple[int, int] = ORDER_DATE_BOUNDS) -> DataFrame:
+def suspect_order_dates(bronze: Tables, bounds: DateBounds) -> DataFrame:
     """Lines whose integer order date is not positive, malformed, out of bounds or too late."""
     ordered, shipped, due = SALES_DATES
     faults = {
@@ -241,17 +255,50 @@ def bad_order_number() -> Column:
     return any_missing("sls_ord_num") | any_padded("sls_ord_num")
 
 
-def profile_bronze(audit: Layer, bronze: Tables, today: date) -> DataFrame:
+def profile_delivery(
+    bronze: Tables,
+    delivered: Tables,
+    product_keys: DataFrame,
+    today: date,
+    bounds: DateBounds | None = None,
+) -> DataFrame:
+    """Before a merge: the validity of the listed products, and order dates outside the bounds.
+
+    Extracted and delivered versions are chained together; of equal ones the extracted come first.
+    """
+    sources = {PRODUCTS: bronze[PRODUCTS], DELIVERIES[PRODUCTS]: delivered[PRODUCTS]}
+    versions = stack_labelled("source_table", sources)
+    versions = versions.withColumn("is_delivered", F.col("source_table") != PRODUCTS)
+    validity = product_versions({PRODUCTS: versions}, product_keys, ["is_delivered"])
+    strays = delivered[SALES].where(out_of_range("sls_order_dt", *(bounds or bounds_up_to(today))))
+    found = {
+        "product_validity": validity.select(
+            "source_table", "prd_id", "prd_key", "prd_start_dt", "prd_end_dt", "recomputed_end_dt"
+        ),
+        "date_bounds": strays.select(
+            F.lit(DELIVERIES[SALES]).alias("source_table"), *SALES_KEY, "sls_order_dt"
+        ),
+    }
+    return stack_labelled("check_name", found)
+
+
+def profile_bronze(
+    audit: Layer,
+    bronze: Tables,
+    today: date,
+    product_keys: DataFrame | None = None,
+    bounds: DateBounds | None = None,
+) -> DataFrame:
     """Store the eleven standard profiles as audit tables, and count the rows of each."""
     profiles: dict[str, Callable[[Tables], DataFrame]] = {
         "customer_dedup_audit": customer_versions,
         "profile_keys": repeated_ids,
         "profile_padding": padded_values,
         "profile_code_values": partial(code_spellings, today=today),
-        "profile_products": product_versions,
+        "profile_products": partial(product_versions, keys=product_keys),
         "profile_product_refs": unlinked_products,
         "profile_unmatched_keys": partial(unmatched_keys, today=today),
-        "profile_order_dates": suspect_order_dates,
+        "profile_order_dates": partial(suspect_order_dates, bounds=bounds or bounds_up_to(today)),
         "profile_measures": inconsistent_measures,
         "profile_measure_repair": repair_preview,
         "profile_birthdates": partial(birthdate_extremes, today=today),

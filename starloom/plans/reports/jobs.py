@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.layers.gold import dimensions, link_sales, weighted_sales
 from starloom.plans.layers.silver import read_silver
-from starloom.plans.reports import customers, products, sales
+from starloom.plans.reports import backlog, customers, products, sales
 from starloom.schemas import CUSTOMERS, SALES
 from starloom.sources.tables import TODAY, read_table
 
@@ -31,6 +31,11 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.shipping_times(_star(spark, data_dir, "country"))
 
 
+def order_backlog(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Per day and category, what was ordered but not shipped, and how much was overdue."""
+    return backlog.daily_backlog(_star(spark, data_dir, "category"), today)
+
+
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's buying, with all customers ranked by revenue."""
     silver = read_silver(spark, data_dir)

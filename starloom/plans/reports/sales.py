@@ -28,7 +28,7 @@ def cube(star: DataFrame) -> DataFrame:
     # Every line is filed under both members; it is summed under its order.
     under_order = F.grouping("order_number") == 0
     memberships = (
-        _weighted(star)
+        weighted(star)
         .withColumn("order_year", F.year("order_date"))
         .groupingSets([[*dimensions, member] for member in members], *dimensions, *members)
         .agg(*(F.when(under_order, F.sum(value)).alias(name) for name, value in sums.items()))
@@ -75,7 +75,7 @@ def _first_in_groupings(members: list[str]) -> dict[str, Column]:
 def monthly_trend(star: DataFrame) -> DataFrame:
     """Sales per category and month, with the year to date and growth over a year before."""
     months = (
-        where_computed(_weighted(star), F.isnotnull("order_date"))
+        where_computed(weighted(star), F.isnotnull("order_date"))
         .groupBy("category", month_of("order_date").alias("order_month"))
         .agg(total("sales_amount").alias("sales_amount"))
     )
@@ -95,7 +95,7 @@ def monthly_trend(star: DataFrame) -> DataFrame:
 def best_sellers(star: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by amount in each country and year."""
     sold = (
-        where_computed(_weighted(star), ~any_missing("order_date", "product_number"))
+        where_computed(weighted(star), ~any_missing("order_date", "product_number"))
         .groupBy("country", F.year("order_date").alias("order_year"), "product_number")
         .agg(total("sales_amount").alias("sales_amount"), total("quantity").alias("quantity"))
     )
@@ -112,7 +112,7 @@ def shipping_times(star: DataFrame) -> DataFrame:
     Lines are counted per number of days first, so the window holds a histogram and not the lines.
     """
     measurable = (F.col("ship_date") >= F.col("order_date")) & F.isnotnull("due_date")
-    shipped = where_computed(_weighted(star), measurable)
+    shipped = where_computed(weighted(star), measurable)
     histogram = shipped.groupBy(
         "country",
         month_of("order_date").alias("order_month"),
@@ -134,7 +134,7 @@ def shipping_times(star: DataFrame) -> DataFrame:
     )
 
 
-def _weighted(star: DataFrame) -> DataFrame:
+def weighted(star: DataFrame) -> DataFrame:
     """The rows with their ``COPIES``, and with the measures of all those copies together."""
     if COPIES not in star.columns:
         return star.withColumn(COPIES, F.lit(1))

@@ -1,16 +1,24 @@
 """Reports on cases worked out by hand. All rows are made up."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from starloom.catalog import JOBS
+from starloom.plain_sql import plain_sql
+from starloom.plans.incremental.facts import store_star
+from starloom.plans.layers.gold import customer_attributes
+from starloom.plans.layers.silver import read_silver
 from starloom.plans.reports.customers import revenue_bridge
 from starloom.plans.reports.products import abc_classes
 from starloom.plans.reports.sales import cube
+from starloom.plans.reports.stored import gold_reports
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starloom.sources.layer import Layer
+from starloom.sources.tables import TODAY
 from tests.awkward import write_tables
-from tests.comparing import bag, frame
+from tests.comparing import assert_matches_sql, bag, connect, frame, largest_partition
+from tests.rows import customer, product
 
 
 def test_the_bridge_explains_every_change_between_finished_years(spark):
@@ -30,7 +38,7 @@ def test_the_bridge_explains_every_change_between_finished_years(spark):
 
 def test_the_product_that_crosses_a_limit_still_belongs_to_the_class(spark, either_size):
     amounts = {"P1": 70, "P2": 20, "P3": 5, "P4": 5, "refunded": -9, None: 500}
-    lines = [(product, date(2024, 1, 1), amount) for product, amount in amounts.items()]
+    lines = [(number, date(2024, 1, 1), amount) for number, amount in amounts.items()]
     sales = frame(spark, lines, "sls_prd_key string, sls_order_dt date, sls_sales bigint")
     assert bag(abc_classes(sales)["product_number", "cumulative_share", "abc_class"]) == bag(
         [("P1", 0.7, "A"), ("P2", 0.9, "A"), ("P3", 0.95, "B"), ("P4", 1.0, "C")]
@@ -78,11 +86,54 @@ def test_a_trillion_fact_rows_are_reported_without_being_made(spark, tmp_path, n
     assert JOBS[name](spark, write_tables(tmp_path, tables)).first()[figure] == 10**12
 
 
-@pytest.mark.parametrize("name", ["gold_join_fanout", "gold_gender_sources"])
-def test_fan_out_is_measured_without_being_made(spark, tmp_path, name):
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """One customer with one sale, and 200,000 rows under their number in both ERP tables."""
+    born = [date(1950, 1, 1) + timedelta(days=n % 10_000) for n in range(200_000)]
     tables = {
-        CUSTOMERS: [(1, "K1", *[None] * 5)],
-        DEMOGRAPHICS: [("K1", None, "F")] * 200_000,
-        LOCATIONS: [("K1", "DE")] * 200_000,
+        CUSTOMERS: [customer(1, "K1")],
+        DEMOGRAPHICS: [("K1", day, "F") for day in born],
+        LOCATIONS: [("K1", f"Land {n % 10_000}") for n in range(200_000)],
+        PRODUCTS: [product(1, "AB-CD-X")],
+        SALES: [("O1", "X", 1, 20240101, 20240102, 20240102, 1, 1, 1)],
+    }
+    return write_tables(tmp_path_factory.mktemp("crowded"), tables)
+
+
+@pytest.mark.parametrize(
+    ("name", "figure"),
+    [
+        ("gold_join_fanout", "sum(row_count)"),
+        ("gold_gender_sources", "sum(row_count)"),
+        ("sales_cube", "max(line_count)"),
+        ("sales_monthly_trend", "sum(sales_amount)"),
+        ("top_products", "sum(quantity)"),
+        ("shipping_performance", "sum(line_count)"),
+        ("order_backlog", "sum(open_lines)"),
+        ("layer_reconciliation", "sum(gold_rows)"),
+    ],
+)
+def test_fan_out_is_measured_without_being_made(spark, crowded_dir, name, figure):
+    assert JOBS[name](spark, crowded_dir).selectExpr(figure).first()[0] == 200_000**2
+
+
+def test_golden_records_do_not_pair_a_customers_erp_rows(spark, crowded_dir):
+    assert JOBS["customer_golden_crosswalk"](spark, crowded_dir).collect() == [(1, 1)]
+    [merged] = JOBS["customer_golden_records"](spark, crowded_dir).collect()
+    assert (merged.customer_ids, merged.country, merged.birthdate.year) == (1, "Land 0", 1950)
+
+
+def test_the_fan_out_of_one_customer_is_spread_over_tasks(spark, tmp_path):
+    tables = {
+        CUSTOMERS: [customer(1, "K1")],
+        DEMOGRAPHICS: [("K1", None, "F")] * 1000,
+        LOCATIONS: [("K1", "DE")] * 1000,
     }
-    assert JOBS[name](spark, write_tables(tmp_path, tables)).first().row_count == 200_000**2
+    rows = customer_attributes(read_silver(spark, write_tables(tmp_path, tables)))
+    assert largest_partition(rows) < 1000**2 / 4
+
+
+def test_reports_from_stored_gold_equal_those_from_the_raw_tables(spark, awkward_dir):
+    gold = store_star(Layer(spark), read_silver(spark, awkward_dir))
+    for name, report in gold_reports(TODAY).items():
+        assert_matches_sql(report(gold), connect(awkward_dir), plain_sql(name))
