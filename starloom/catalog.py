@@ -12,13 +12,16 @@ from starloom.plans.models import jobs as models
 from starloom.plans.profiling import jobs as profiling
 from starloom.plans.quality import jobs as quality
 from starloom.plans.reports import jobs as reports
+from starloom.plans.upkeep import jobs as upkeep
 from starloom.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
+_MODULES = (layers, quality, profiling, incremental, upkeep, streaming, identity, reports, models)
+
 JOBS: dict[str, Job] = {
     name: job
-    for module in (layers, quality, profiling, incremental, streaming, identity, reports, models)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,5 +1,6 @@
 """Build, maintain, check and query a Starloom warehouse."""
 
+import hashlib
 import inspect
 import logging
 import sys
@@ -11,8 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import JOBS
-from starloom.errors import RefreshFailed, WarehouseError
+from starloom.errors import ChecksFailed, ErasureIncomplete, RefreshFailed, WarehouseError
+from starloom.operators.stacking import stack_labelled
 from starloom.plans.incremental.merges import merge_deliveries
+from starloom.plans.incremental.star import refresh_gold
 from starloom.plans.layers.bronze import (
     LOAD_REPORT,
     rejected_records,
@@ -23,13 +26,18 @@ from starloom.plans.layers.build import FAILED_REFRESHES, build_warehouse
 from starloom.plans.layers.gold import publish_gold
 from starloom.plans.layers.silver import refresh_silver, stored_silver
 from starloom.plans.profiling.profiles import profile_bronze
-from starloom.plans.quality.gold_checks import check_gold, count_links
+from starloom.plans.quality.gold_checks import check_gold, count_links, require_whole_star
 from starloom.plans.quality.silver_checks import check_silver, require_passed, silver_checks
-from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, EXTRACTS, INPUTS, SALES, ddl
+from starloom.plans.reports.stored import gold_reports
+from starloom.plans.upkeep.erasure import erase_customers
+from starloom.plans.upkeep.freshness import measure_freshness
+from starloom.plans.upkeep.gate import REFERENTIAL_CHECKS, offer_delivery
+from starloom.plans.upkeep.lineage import store_lineage
+from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, EXTRACTS, INPUTS, SALES, Tables, ddl
 from starloom.session import build_session
 from starloom.sources.csv_files import read_records
 from starloom.sources.tables import TODAY
-from starloom.sources.warehouse import LAYERS, Warehouse
+from starloom.sources.warehouse import LAYERS, Warehouse, stale_gold
 from starloom.streaming import loads
 from starloom.streaming.runner import read_landing
 
@@ -62,7 +70,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def rejects(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the bad records of CSV files, with line number and reason, without loading them."""
-    return rejected_records(read_records(spark, dict(args.paths)))
+    return rejected_records(read_records(spark, dict(args.paths)), args.all_pieces)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -73,18 +81,36 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge deliveries, given as Parquet, into their silver tables, all or nothing."""
-    warehouse = Warehouse(spark, args.warehouse)
-    deliveries = {
-        table: spark.read.schema(ddl(INPUTS[DELIVERIES[table]])).parquet(path)
-        for table, path in args.paths
-    }
+    warehouse, deliveries = Warehouse(spark, args.warehouse), _deliveries(spark, args)
     bronze = stored_bronze(warehouse.bronze.current())
-    merge_deliveries(warehouse.silver, deliveries, bronze, _now(args))
+    merge_deliveries(warehouse.silver, deliveries, bronze, _now(args), _id_of(deliveries, args))
+
+
+def offer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge each delivery in turn, unless it adds violations of the blocking checks."""
+    warehouse, deliveries = Warehouse(spark, args.warehouse), _deliveries(spark, args)
+    terms = _now(args), _id_of(deliveries, args), args.blocking
+    decisions = {t: offer_delivery(warehouse, t, rows, *terms) for t, rows in deliveries.items()}
+    if held := {table: made.blocked_by for table, made in decisions.items() if made.blocked_by}:
+        raise ChecksFailed(f"deliveries are held in the audit tables: {held}")
+    return stack_labelled("table_name", {t: made.report(spark) for t, made in decisions.items()})
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild gold, unless it already stems from the current silver."""
-    publish_gold(Warehouse(spark, args.warehouse))
+    """Bring gold up to date with silver, keeping its surrogate keys."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.renumber:
+        publish_gold(warehouse, force=True)
+    else:
+        refresh_gold(warehouse)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the customers whose ids a Parquet table lists as cst_id from every layer."""
+    ids = spark.read.parquet(args.requests).select("cst_id")
+    if remaining := erase_customers(Warehouse(spark, args.warehouse), ids):
+        print("\n".join(remaining))
+        raise ErasureIncomplete("the tables are clean, but the listed folders must still be removed")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -108,24 +134,42 @@ def check(spark: SparkSession, args: Namespace) -> DataFrame:
     silver = stored_silver(warehouse.silver.current())
     if args.name:
         return silver_checks(today)[args.name].violations(silver)
-    report = check_silver(warehouse.audit, silver, today)
-    require_passed(report, args.require)
-    return report
+    counts = check_silver(warehouse.audit, silver, today)
+    require_passed(counts, args.require)
+    return counts
 
 
 def check_star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the gold checks, store their findings, and count the rows that link to nothing."""
     warehouse = Warehouse(spark, args.warehouse)
     check_gold(warehouse)
+    require_whole_star(warehouse.gold.current())
     warehouse.register("gold")
     return count_links(warehouse)
 
 
+def freshness(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows that each gold table lacks, or has in excess, against the current silver."""
+    return measure_freshness(Warehouse(spark, args.warehouse))
+
+
+def lineage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """After a build, store the files and lines behind every fact row."""
+    return store_lineage(Warehouse(spark, args.warehouse), _now(args).date())
+
+
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute a report from stored gold."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.warn_if_stale()
+    return gold_reports(_now(args).date())[args.name](warehouse.gold.current())
+
+
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the standard profiles of stored bronze and store their rows."""
     warehouse = Warehouse(spark, args.warehouse)
-    bronze = stored_bronze(warehouse.bronze.current())
-    return profile_bronze(warehouse.audit, bronze, _now(args).date())
+    bronze, keys = stored_bronze(warehouse.bronze.current()), _product_keys(spark, args)
+    return profile_bronze(warehouse.audit, bronze, _now(args).date(), keys, args.order_dates)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,26 +185,32 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
         "output_dir": args.warehouse,
         "load_time": args.now,
         "today": args.now and args.now.date(),
+        "product_keys": _product_keys(spark, args),
+        "bounds": args.order_dates,
     }
     accepted = inspect.signature(job).parameters
-    return job(spark, args.data, **{n: v for n, v in given.items() if v and n in accepted})
+    options = {name: v for name, v in given.items() if v is not None and name in accepted}
+    return job(spark, args.data, **options)
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
-    """Show each layer's release and tables, or the folders that no table uses any more."""
-    for name, layer in Warehouse(spark, args.warehouse).layers.items():
+    """Show each layer's tables and which are stale, or the folders that no table uses any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name, layer in warehouse.layers.items():
         if args.unused:
             for folder in layer.unused_folders():
                 print(folder)
             continue
         release = layer.current()
+        stale = stale_gold(release, warehouse.silver.current()) if name == "gold" else []
         print(f"{name}: release {release.number}")
         for table, stored in sorted(release.tables.items()):
-            print(f"  {table:32}{len(stored.folders):6} folders")
+            warning = "  stale: silver has changed since" if table in stale else ""
+            print(f"  {table:32}{len(stored.folders + stored.retractions):6} folders{warning}")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table that many small appends have scattered, without changing a row."""
+    """Rewrite a table that many appends or merges have scattered, without changing a row."""
     Warehouse(spark, args.warehouse).layers[args.layer].compact(args.table)
 
 
@@ -211,23 +261,32 @@ def _parser() -> ArgumentParser:
     options = add(build, paths_of=BRONZE)
     options.add_argument("--check", action="store_true", help="also check silver and gold")
     options.add_argument("--resume", action="store_true", help="finish the build with this --now")
-    add(rejects, needs_warehouse=False, paths_of=BRONZE)
+    options = add(rejects, needs_warehouse=False, paths_of=BRONZE)
+    options.add_argument("--all-pieces", action="store_true", help="the whole text of long records")
     add(load, paths_of=BRONZE)
     add(refresh)
-    add(publish)
-    add(merge, paths_of=DELIVERIES)
+    add(publish).add_argument("--renumber", action="store_true", help="rebuild, with keys from 1")
+
+    a_check = {"choices": silver_checks(TODAY), "metavar": "CHECK"}
+    for command in (merge, offer):
+        options = add(command, paths_of=DELIVERIES)
+        options.add_argument("--delivery", metavar="ID", help="default: from the files' names")
+    options.add_argument("--blocking", nargs="+", default=REFERENTIAL_CHECKS, **a_check)
+    add(erase).add_argument("requests", metavar="PATH")
 
     options = add(stream)
     options.add_argument("load", choices=_STREAM_INPUTS)
     options.add_argument("landing", metavar="FOLDER")
     options.add_argument("--max-files", type=int, default=1000, help="files per micro-batch")
 
-    a_check = {"choices": silver_checks(TODAY), "metavar": "CHECK"}
     either = add(check).add_mutually_exclusive_group()
     either.add_argument("name", nargs="?", **a_check)
     either.add_argument("--require", nargs="+", default=[], help="fail unless passed", **a_check)
     add(check_star)
-    add(profile)
+    add(freshness)
+    add(lineage)
+    _add_profile_options(add(profile))
+    add(report).add_argument("name", choices=gold_reports(TODAY))
     add(sql).add_argument("query")
 
     add(status).add_argument("--unused", action="store_true", help="list removable folders")
@@ -238,9 +297,31 @@ def _parser() -> ArgumentParser:
     options = add(run, needs_warehouse=False)
     options.add_argument("job", choices=JOBS, metavar="JOB")
     options.add_argument("data", metavar="FOLDER")
+    _add_profile_options(options)
     return parser
 
 
+def _add_profile_options(options: ArgumentParser) -> None:
+    options.add_argument("--product-keys", metavar="FILE", help="profile these only, one per line")
+    options.add_argument("--order-dates", nargs=2, type=int, metavar="YYYYMMDD", help="first, last")
+
+
+def _product_keys(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.text(args.product_keys) if args.product_keys else None
+
+
+def _deliveries(spark: SparkSession, args: Namespace) -> Tables:
+    return {
+        table: spark.read.schema(ddl(INPUTS[DELIVERIES[table]])).parquet(path)
+        for table, path in args.paths
+    }
+
+
+def _id_of(deliveries: Tables, args: Namespace) -> str:
+    files = sorted(file for rows in deliveries.values() for file in rows.inputFiles())
+    return args.delivery or hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+
+
 def _table_and_path(tables: Collection[str], text: str) -> tuple[str, str]:
     table, _, path = text.partition("=")
     if table not in tables or not path:

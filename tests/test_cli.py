@@ -57,17 +57,26 @@ def delivery(spark, tmp_path):
     return folder
 
 
-def test_from_files_to_sql_and_on_through_a_correction(starloom, extract, delivery):
+def test_from_files_to_sql_and_on_through_a_correction(starloom, extract, delivery, capsys, caplog):
     report = starloom("build", *(extract(*file) for file in FILES.items()))
     assert bag(report.select("status", "rows_loaded")) == {("loaded", 1): 3}
     assert starloom("sql", REVENUE).collect() == [("Ann", 20)]
     assert starloom("check", "dq_category_ref").collect() == [("AB_CD",)]
     starloom("check", "--require", "dq_sales_key", "dq_category_ref", code=1)
     assert {row.unlinked_rows for row in starloom("check-star").collect()} == {0}
+    assert starloom("lineage").first().sales_line_no == 2
 
     starloom("merge", f"{SALES}={delivery}")
+    assert "stale" not in caplog.text
+    assert starloom("sql", REVENUE).collect() == [("Ann", 20)] and "stale" in caplog.text
+    assert starloom("freshness").where("stale").collect() == [("fact_sales", True, 1, 1)]
+    starloom("status")
+    assert re.findall(r"(\w+) .* stale", capsys.readouterr().out) == ["fact_sales"]
     starloom("publish")
+    starloom("status")
+    assert "stale" not in capsys.readouterr().out
     assert starloom("sql", REVENUE).collect() == [("Ann", 30)]
+    assert starloom("report", "top_products").first().sales_amount == 30
     assert starloom("sql", f"SELECT sls_quantity FROM silver.{SALES}").collect() == [(3,)]
 
     for _ in range(2):
@@ -76,7 +85,7 @@ def test_from_files_to_sql_and_on_through_a_correction(starloom, extract, delive
 
     starloom("load", extract(SALES, "O1,X,1,20240230,,,,,"))
     starloom("refresh", code=1)
-    starloom("publish")
+    starloom("publish", "--renumber")
     assert starloom("sql", REVENUE).collect() == [("Ann", 30)]
 
 
@@ -92,6 +101,24 @@ def test_a_merged_table_takes_streamed_lines_and_is_compacted(starloom, extract,
     assert f"silver/{SALES}/000001-" in capsys.readouterr().out
 
 
+def test_a_delivery_is_gated_and_its_customer_erased(starloom, extract, delivery, spark, tmp_path):
+    starloom("build", *(extract(*file) for file in FILES.items()))
+    assert bag(starloom("offer", f"{SALES}={delivery}")[["status"]]) == {("published",): 34}
+    frame(spark, [(1,)], "cst_id bigint").write.parquet(str(tmp_path / "requests"))
+    starloom("erase", tmp_path / "requests")
+    starloom("publish")
+    totals = "SELECT count(customer_key), sum(sales_amount) FROM gold.fact_sales"
+    assert starloom("sql", totals).collect() == [(0, 30)]
+
+
+def test_a_profile_takes_a_file_of_keys_and_two_bounds(starloom, awkward_dir, tmp_path):
+    (tmp_path / "keys.txt").write_text("AB-EF-P1\n")
+    options = "--product-keys", tmp_path / "keys.txt", "--order-dates", 0, 99999999
+    found = starloom("run", "delivery_profile", awkward_dir, *options).collect()
+    assert {row.prd_key for row in found} == {"AB-EF-P1", None}
+    assert {row.sls_order_dt for row in found} == {None, -1, -2024011, 202401011}
+
+
 def test_a_step_out_of_turn_says_what_is_missing(starloom, capsys):
     starloom("refresh", code=1)
     assert "bronze has no table" in capsys.readouterr().err
