@@ -25,6 +25,7 @@ from starloom.llm.documents import whole_text
 from starloom.llm.tokenizing import TokenizerFile
 from starloom.llm.word_cache import ID_TYPE
 from starloom.llm.workers import bundles, map_rows
+from starloom.session import shuffle_partitions
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
@@ -74,7 +75,9 @@ def pack(docs: DataFrame, tokenizer: TokenizerFile, packing: Packing = Packing()
     pools = (size or 0) // packing.pool_bytes + 1
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     pooled = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).alias("pool"), "*")
-    ordered = pooled.repartition("pool").sortWithinPartitions(*pooled.columns)
+    tasks = min(pools, shuffle_partitions(docs.sparkSession))
+    dealt = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions(*pooled.columns)
     return map_rows(ordered, partial(_pack_pools, tokenizer, packing), _PIECES)
 
 
@@ -124,7 +127,7 @@ def _pack_pools(
         first = pool << _SEQUENCE_BITS
         # Only a flood of identical rows can overfill a pool; it is then packed in several goes.
         for docs in bundles(members, lambda row: len(row[2]) + _ROW_BYTES, 4 * packing.pool_bytes):
-            encoded = [np.concatenate([encode(text), end]) for _, _, text in docs]
+            encoded = [np.concatenate([ids, end]) for ids in encode([row[2] for row in docs])]
             placements = sorted(balance(list(map(len, encoded)), packing))
             for sequence, offset, document, start, length in placements:
                 ids, doc_id = encoded[document], docs[document][1]

@@ -111,7 +111,7 @@ class PieceCodec:
         text = text.replace(_SPACE_MARK, " ")
         has_space_runs = text.startswith(" ") or "  " in text
         words = _WORD_START.split(text) if has_space_runs else text.split(" ")
-        ids = self._words.ids(words if text else [])
+        ids = np.frombuffer(b"".join(self._words.look_up(words if text else [])), ID_TYPE)
         return np.concatenate([ids, self._end]) if add_end else ids
 
     def decode(self, ids: np.ndarray) -> str:

@@ -1,13 +1,20 @@
-"""Tokenizer files of the ``tokenizers`` library, as something that can be sent to executors."""
+"""Tokenizer files of the ``tokenizers`` library, as something that can be sent to executors.
+
+Where a tokenizer drops white space and parts words from punctuation, a word has the same ids
+wherever it stands. The library then sees each distinct word once, instead of every text.
+"""
 
 import hashlib
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
@@ -15,8 +22,12 @@ from starloom.llm.documents import whole_text
 from starloom.llm.word_cache import ID_TYPE, WordCache
 from starloom.llm.workers import map_values
 
+Encoder = Callable[[list[str]], list[np.ndarray]]
+
 _SEPARATOR = b" \x01 "
-_PROBE = " It's\ta  test,\r\n of\x0b12 \x0c words "
+_WORDS_PER_CALL = 256
+_MARKS_AFTER_LETTERS = {" .": re.compile(r"\.(?<=[a-z].)"), " ,": re.compile(",(?<=[a-z].)")}
+_PROBE = " It's\ta  test,\r\n e.g., of\x0b12 \x0c words... "
 
 
 @dataclass(frozen=True)
@@ -36,45 +47,56 @@ class TokenizerFile:
         """A label that changes whenever the definition does."""
         return f"{self.name}@{hashlib.sha256(self.definition.encode()).hexdigest()[:8]}"
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids, built once in each Python worker."""
+    def encoder(self) -> Encoder:
+        """A function from texts to their ids, built once in each Python worker."""
         return _encoder(self.definition)
 
     def count(self, text: Column | str = "text") -> Column:
         """The number of tokens in a whole text."""
-        return map_values(
-            whole_text(text), lambda texts: map(len, map(self.encoder(), texts)), "bigint"
-        )
+        return map_values(whole_text(text), lambda texts: map(len, self.encoder()(texts)), "bigint")
 
 
 @lru_cache(maxsize=4)
-def _encoder(definition: str) -> Callable[[str], np.ndarray]:
+def _encoder(definition: str) -> Encoder:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(_encode, tokenizer)
-    word_by_word = np.concatenate(list(map(encode, _PROBE.split())))
     separator = encode(_SEPARATOR.decode())
-    if len(separator) != 1 or not np.array_equal(encode(_PROBE), word_by_word):
-        return encode
-    # The tokenizer drops white space, so a word has the same ids wherever it stands.
-    words = WordCache(partial(_encode_words, encode, separator[0]))
-    return lambda text: words.ids(text.encode().split())
+    if len(separator) == 1:
+        by_words = partial(_by_words, WordCache(partial(_encode_words, encode, separator[0])))
+        if np.array_equal(by_words([_PROBE])[0], encode(_PROBE)):
+            return by_words
+    return lambda texts: list(map(encode, texts))
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
+def _by_words(cache: WordCache, texts: list[str]) -> list[np.ndarray]:
+    for spaced, mark in _MARKS_AFTER_LETTERS.items():
+        texts = [mark.sub(spaced, text) for text in texts]
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    coded = pc.dictionary_encode(words.flatten().cast(pa.binary()))
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    ids = pa.array(cache.look_up(distinct), pa.binary()).take(coded.indices)
+    joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+    return [np.frombuffer(encoded, ID_TYPE) for encoded in joined.to_pylist()]
+
+
 def _encode_words(
     encode: Callable[[str], np.ndarray], separator: int, words: list[bytes]
-) -> list[bytes]:
-    """Encode many words in one call, or one by one if the separator occurs among them."""
-    ids = encode((_SEPARATOR.join(words) + _SEPARATOR).decode())
-    ends = (np.flatnonzero(ids == separator) * ID_TYPE.itemsize).tolist()
-    if len(ends) != len(words):
-        return [encode(word.decode()).tobytes() for word in words]
-    encoded, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-    return [encoded[start:end] for start, end in zip(starts, ends)]
+) -> Iterator[bytes]:
+    """Encode many words in each call, or one by one where the separator occurs among them."""
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        ids = encode((_SEPARATOR.join(some) + _SEPARATOR).decode())
+        ends = (np.flatnonzero(ids == separator) * ID_TYPE.itemsize).tolist()
+        if len(ends) == len(some):
+            encoded, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
+            yield from (encoded[start:end] for start, end in zip(starts, ends))
+        else:
+            yield from (encode(word.decode()).tobytes() for word in some)

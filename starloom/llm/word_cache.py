@@ -25,17 +25,17 @@ class WordCache(Generic[AnyStr]):
         self._bytes = 0
         self._known: dict[AnyStr, bytes] = {}
 
-    def ids(self, words: list[AnyStr]) -> np.ndarray:
-        """The ids of all the words, in order."""
+    def look_up(self, words: list[AnyStr]) -> list[bytes]:
+        """The encoded ids of each word."""
         known = self._known
         if new := list(set(words).difference(known)):
             encoded = list(self._encode(new))
             known.update(zip(new, encoded))
             self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        ids = b"".join(map(known.__getitem__, words))
+        found = list(map(known.__getitem__, words))
         if self._bytes > self._most_bytes:
             self._shrink_to(self._most_bytes * 3 // 4)
-        return np.frombuffer(ids, ID_TYPE)
+        return found
 
     def _shrink_to(self, size: int) -> None:
         while self._bytes > size:
