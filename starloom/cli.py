@@ -110,7 +110,7 @@ def erase(spark: SparkSession, args: Namespace) -> None:
     ids = spark.read.parquet(args.requests).select("cst_id")
     if remaining := erase_customers(Warehouse(spark, args.warehouse), ids):
         print("\n".join(remaining))
-        raise ErasureIncomplete("the tables are clean, but the listed folders must still be removed")
+        raise ErasureIncomplete("the tables are clean, but the listed folders must be removed too")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -285,7 +285,8 @@ def weighted_sales(sales: DataFrame, silver: Tables, attributes: Collection[str]
     """
 
     def counted(dimension: Dimension) -> tuple[DataFrame, str]:
-        table, key = dimension.as_lookup(dimension.counts(silver, attributes), [*attributes, COPIES])
+        counts = dimension.counts(silver, attributes)
+        table, key = dimension.as_lookup(counts, [*attributes, COPIES])
         return materialize(table.withColumnRenamed(COPIES, dimension.table)), key
 
     lookups = run_together(sales.sparkSession, [partial(counted, d) for d in DIMENSIONS])

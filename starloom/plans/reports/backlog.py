@@ -63,7 +63,8 @@ def _first_open(spans: DataFrame, *keys: str) -> DataFrame:
     """Cut each group's spans so that every day stays only with the one ``ordered`` earliest."""
     longest = spans.groupBy(*keys, F.col("start").alias("ordered")).agg(F.max("end").alias("end"))
     # One row per order date is left, so the calendar bounds a group.
-    earlier = Window.partitionBy(*keys).orderBy("ordered").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(*keys).orderBy("ordered")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     return longest.withColumn("start", F.greatest("ordered", F.max("end").over(earlier)))
 
 

@@ -58,7 +58,7 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> list[str]:
     Their customer rows go, and so do the ERP rows and the customer rows without an id that stand
     under one of their numbers, however it is spelled, unless a remaining customer has that number.
     Their sales stay, without a customer. No surrogate key moves. The stored findings of the silver
-    checks are dropped; the next check renews them. All layers are published together.
+    checks are emptied; the next check renews them. All layers are published together.
 
     Earlier copies are then deleted as by ``Warehouse.reclaim``. The folders that it must leave are
     returned, and the erasure is complete only once an operator has removed them.
@@ -72,7 +72,8 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> list[str]:
         steps = [partial(_erase_from, d, table, erased) for d in drafts for table in d.tables]
         if any(run_together(warehouse.spark, steps)):
             follow_silver(gold, silver, followed)
-            audit.tables.pop(FINDINGS, None)
+            if FINDINGS in audit.tables:
+                audit.create(FINDINGS, audit.describe(FINDINGS).columns)
         else:
             gold.discard()
     warehouse.register()
@@ -85,8 +86,9 @@ def _identify(ids: DataFrame, bronze: Release, silver: Release, gold: Release) -
     records = stack(layer.read(CUSTOMERS).select("cst_id", "cst_key") for layer in (bronze, silver))
     theirs = lookup(records, ids, ["cst_id"], "semi").select(number).where(F.col("number") != "")
     still_used = lookup(silver.read(CUSTOMERS), ids, ["cst_id"], "anti").select(number)
-    keys = lookup(gold.read(DIM_CUSTOMERS), ids.toDF("customer_id"), ["customer_id"], "semi")
-    return _Erased(ids, materialize(theirs.subtract(still_used)), materialize(keys[["customer_key"]]))
+    members = lookup(gold.read(DIM_CUSTOMERS), ids.toDF("customer_id"), ["customer_id"], "semi")
+    numbers, keys = theirs.subtract(still_used), members.select("customer_key")
+    return _Erased(ids, materialize(numbers), materialize(keys))
 
 
 def _erase_from(draft: Draft, table: str, erased: _Erased) -> bool:

@@ -1,4 +1,4 @@
-"""A gate for deliveries: silver is checked as a delivery would leave it, before anyone sees that."""
+"""A gate for deliveries: silver is checked as each would leave it, before any reader sees that."""
 
 import json
 import logging

@@ -47,10 +47,11 @@ def store_lineage(warehouse: Warehouse, today: date) -> DataFrame:
 
     The warehouse must be as a build left it: merged deliveries come from no CSV record.
     """
-    bronze, silver, gold = (warehouse.layers[name].current() for name in ("bronze", "silver", "gold"))
-    refreshed_at = silver.notes.get("load_time")
+    bronze, silver = warehouse.bronze.current(), warehouse.silver.current()
+    gold, refreshed_at = warehouse.gold.current(), silver.notes.get("load_time")
     was_merged = any(stored.keyed_by for name, stored in silver.tables.items() if name in _ROLES)
-    if was_merged or stale_gold(gold, silver) or refreshed_at not in (None, bronze.notes["load_id"]):
+    was_reloaded = refreshed_at not in (None, bronze.notes.get("load_id"))
+    if was_merged or was_reloaded or stale_gold(gold, silver):
         raise OutOfStep("the published fact does not stem from the current bronze alone")
     # If the refresh was refused, the published fact is empty.
     lineage = trace_sales(bronze, today).where(F.lit(refreshed_at is not None))

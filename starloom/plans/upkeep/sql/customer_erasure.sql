@@ -13,14 +13,16 @@ WITH stored (layer, object_name, id, number, amount, customer_key) AS (
     UNION ALL SELECT 'silver', 'erp_cust_az12', NULL, cid, NULL, NULL FROM silver_demographics
     UNION ALL SELECT 'silver', 'erp_loc_a101', NULL, cid, NULL, NULL FROM silver_locations
     UNION ALL SELECT 'silver', 'erp_px_cat_g1v2', NULL, NULL, NULL, NULL FROM silver_categories
-    UNION ALL SELECT 'gold', 'dim_customers', customer_id, NULL, NULL, customer_key FROM dim_customers
+    UNION ALL
+    SELECT 'gold', 'dim_customers', customer_id, NULL, NULL, customer_key FROM dim_customers
     UNION ALL SELECT 'gold', 'dim_products', NULL, NULL, NULL, NULL FROM dim_products
     UNION ALL
     SELECT 'gold', 'fact_sales', customer_id, NULL, sales_amount, customer_key FROM sales_star
 ),
 marked AS (
     SELECT *, (id IN (SELECT cst_id FROM erasure_requests)) IS TRUE AS requested,
-        regexp_replace(upper(regexp_replace(number, '[^A-Za-z0-9]', '', 'g')), '^(NAS)+', '') AS loose
+        regexp_replace(upper(regexp_replace(number, '[^A-Za-z0-9]', '', 'g')), '^(NAS)+', '')
+            AS loose
     FROM stored
 ),
 erased_numbers AS (

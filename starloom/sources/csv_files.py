@@ -2,8 +2,8 @@
 
 Spark's multi-line CSV mode gives each file to a single task. Here files are split like plain text.
 Whether a line lies inside quotes follows from the number of quotes before it, and a one-row summary
-of each split is enough to carry that across splits. A record of very many lines, such as the rest of
-a file behind an unclosed quote, is never gathered: it stays in numbered pieces.
+of each split is enough to carry that across splits. A record of very many lines, such as the rest
+of a file behind an unclosed quote, is never gathered: it stays in numbered pieces.
 """
 
 from collections.abc import Iterable, Mapping
@@ -123,10 +123,13 @@ def _join_broken_records(lines: DataFrame) -> DataFrame:
     opened_on = F.coalesce(F.max(toggle_line).over(earlier), "opened_before")
     placed = lines.withColumn("first_line", F.when(inside, opened_on).otherwise(F.col("line_no")))
     piece = F.expr(f"(line_no - first_line) div {_PIECE_LINES}").alias("piece")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    return placed.groupBy(*_FILE, F.col("first_line").alias("line_no"), piece).agg(
-        F.array_join(in_order["line_text"], "\n").alias("line_text")
-    )
+    first_line = F.col("first_line").alias("line_no")
+    return placed.groupBy(*_FILE, first_line, piece).agg(_joined_text("line_no"))
+
+
+def _joined_text(order: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(order, "line_text")))
+    return F.array_join(in_order["line_text"], "\n").alias("line_text")
 
 
 def _judge_long_records(pieces: DataFrame) -> DataFrame:
@@ -150,10 +153,9 @@ def _judge_long_records(pieces: DataFrame) -> DataFrame:
 
     telling = measured.where(~is_later | F.col("closes") | (F.col("commas") > 0))
     undecided = lookup(telling, verdicts.where(F.isnull("reason")), _RECORD, "semi")
-    abridged = F.array_join(F.sort_array(F.collect_list(F.struct("piece", text)))["line_text"], "\n")
     decided = (
         undecided.groupBy(*_RECORD)
-        .agg(abridged.alias("line_text"))
+        .agg(_joined_text("piece"))
         .select(*_RECORD, record_fault(text, declared_kinds(), MAX_TEXT_LENGTH).alias("reason"))
     )
     return lookup(pieces, materialize(verdicts.dropna().union(decided)), _RECORD)

@@ -189,7 +189,8 @@ class Draft(Release):
         keys = rows.selectExpr(stored.keyed_by) if keys is None else keys
         retraction = keys.toDF(KEY).withColumn(REVISION, F.lit(stored.revision + 1).cast("bigint"))
         outputs = self._arranged(table, rows, stored.revision + 1), retraction
-        added, retracted = run_together(self.spark, [partial(self._write, table, o) for o in outputs])
+        writes = [partial(self._write, table, output) for output in outputs]
+        added, retracted = run_together(self.spark, writes)
         self._enter(table, added)
         self._update(table, retractions=stored.retractions + retracted)
 

@@ -1,8 +1,8 @@
 """Jobs that replay the tables in ``data_dir`` through the streaming loads.
 
 Each lands its input in three deliveries, stops after the first and resumes for the others. It
-starts from nothing, emptying its tables in the warehouse at ``output_dir``, or else works in scratch
-space. ``starloom stream`` runs the same loads on files as they land.
+starts from nothing, emptying its tables in the warehouse at ``output_dir``, or else works in
+scratch space. ``starloom stream`` runs the same loads on files as they land.
 """
 
 from collections.abc import Callable, Iterable

@@ -148,8 +148,8 @@ def total_daily_sales(lines: DataFrame, layer: Layer, load_time: datetime) -> No
         before = draft.read(SALES)
         winners = merge_batch(draft, SALES, batch, load_time, f"stream-{draft.number}")
         replaced = lookup(before, winners.select(*SALES_KEY), SALES_KEY, "semi")
-        changes = _daily_totals(winners.withColumns(sales_rules())), _daily_totals(replaced, sign=-1)
-        days = stack([draft.read(DAILY_SALES), *changes])
+        gained = _daily_totals(winners.withColumns(sales_rules()))
+        days = stack([draft.read(DAILY_SALES), gained, _daily_totals(replaced, sign=-1)])
         summed = days.groupBy("order_date").agg(*(F.sum(n).alias(n) for n in days.columns[1:]))
         draft.replace(DAILY_SALES, summed.where(F.col("line_count") > 0))
 

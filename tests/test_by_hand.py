@@ -215,7 +215,8 @@ def test_a_column_is_described_by_its_values(spark, dirty):
 
 def test_profiles_take_the_callers_keys_and_bounds(spark, dirty):
     keys = frame(spark, zip(["ZZ-ZZ-Y", "ZZ-ZZ-Y", "ab-cd-x", None]), "key string")
-    assert bag(JOBS["profile_products"](spark, dirty, keys)) == bag(PROFILES["profile_products"][2:])
+    chosen = JOBS["profile_products"](spark, dirty, keys)
+    assert chosen.collect() == PROFILES["profile_products"][2:]
 
     def out_of_range(**options):
         suspects = JOBS["profile_order_dates"](spark, dirty, **options).where("out_of_range")
