@@ -82,7 +82,7 @@ class JaccardJoin:
         return apply_verdicts(self._docs, materialize(verdicts))
 
     def membership(self) -> DataFrame:
-        """Per row: ``doc_id``, and the smallest id with the same shingles, ``representative_id``."""
+        """Per row: ``doc_id``, and ``representative_id``, the smallest with the same set."""
         representative = F.col("first.doc_id").alias("representative_id")
         return self._represented().select("handle.doc_id", representative)
 
@@ -92,8 +92,8 @@ class JaccardJoin:
         Among many near copies this result is quadratic by nature; ``components`` is not.
         """
         keys = self._keys.withColumn("family", F.col("group"))
-        crowded = self._groups.where(F.size("members") > 1)
-        inner = crowded.select(F.col("group").alias("query"), F.col("group").alias("target"))
+        plural = self._groups.where(F.size("members") > 1)
+        inner = plural.select(F.col("group").alias("query"), F.col("group").alias("target"))
         links = map_rows(
             self._side_by_side(_candidates(keys).unionByName(inner), "members"),
             partial(_member_links, self._similarity),
@@ -125,7 +125,8 @@ class JaccardJoin:
 
         Groups that are known to be connected form a *family*, and are never compared again. A crowd
         of families under one token is first tried against one of them, which turns a mass of near
-        copies into one family at linear cost. All candidates that then remain are tried.
+        copies into one family at linear cost. This is repeated while it thins the crowds, and all
+        candidates that then remain are tried.
         """
         keys, links, previous = self._keys.withColumn("family", F.col("group")), [], float("inf")
         for attempt in count():
@@ -135,16 +136,12 @@ class JaccardJoin:
             if not size or size > 0.9 * previous:
                 break
             spokes = cells.join(crowds, "token").where(F.col("family") != F.col("hub_family"))
-            found = materialize(self._linked(spokes.select("family", "hub", "group")))
-            links.append(found.select("query", "target"))
+            envoys = spokes.groupBy("family", "hub").agg(F.min("group").alias("query"))
+            found = materialize(self._linked_groups(envoys.selectExpr("query", "hub AS target")))
+            links.append(found)
             keys, previous = materialize(_merge_families(keys, found)), size
         return stack([*links, self._linked_groups(_candidates(keys))])
 
-    def _linked(self, spokes: DataFrame) -> DataFrame:
-        """Try one group of each family against each of its hubs."""
-        envoys = spokes.groupBy("family", "hub").agg(F.min("group").alias("query"))
-        return self._linked_groups(envoys.select("query", F.col("hub").alias("target")))
-
     def _linked_groups(self, candidates: DataFrame) -> DataFrame:
         opened = self._side_by_side(candidates, "group")
         return map_rows(opened, partial(_group_links, self._similarity), "query long, target long")
@@ -190,7 +187,9 @@ def _screen(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     """
     margin = min(_SCREEN_MARGIN, similarity.threshold)
     emit = partial(_head_cells, similarity, similarity.threshold - margin)
-    heads = map_rows(texts.select("text"), emit, "token array<long>, set_key array<long>")
+    # A task that is run again must form the same bundles, or cells would miss each other.
+    in_order = texts.sortWithinPartitions("handle.variant").select("text")
+    heads = map_rows(in_order, emit, "token array<long>, set_key array<long>")
     cells = heads.select(F.inline(F.arrays_zip("token", "set_key")))
     holders = Window.partitionBy("token")
     is_shared = F.min("set_key").over(holders) < F.max("set_key").over(holders)
@@ -313,9 +312,8 @@ def _candidates(keys: DataFrame) -> DataFrame:
 
     Families are matched first, so that the pairs inside one never arise.
     """
-    token = F.explode("probes").alias("token")
-    probes = keys.select(F.col("group").alias("query"), F.col("family").alias("own"), token)
-    listed = keys.select(F.col("group").alias("target"), "family", F.explode("listed").alias("token"))
+    probes = keys.select("group", "family", F.explode("probes")).toDF("query", "own", "token")
+    listed = keys.select("group", "family", F.explode("listed")).toDF("target", "family", "token")
     asked = probes.join(materialize(listed.select("token", "family").distinct()), "token")
     met = asked.where(F.col("own") != F.col("family")).join(listed, ["token", "family"])
     return met.select("query", "target").distinct()

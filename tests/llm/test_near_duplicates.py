@@ -68,8 +68,8 @@ def test_the_threshold_and_the_words_are_exact(spark):
 
     texts = [run("a", 104), run("A", 84), run("b", 104), run("b", 83), "É x", "é x", "É\x0b\x0cX"]
     texts += ["É x", "x É", "ha " * 5, "ha " * 50, "ha " * 4]
-    found = JaccardJoin(documents(spark, enumerate(texts))).components()
-    assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 3, 4, 5, 4, 7, 8, 9, 9, 11]
+    found = sorted(JaccardJoin(documents(spark, enumerate(texts))).components().collect())
+    assert [row.component_id for row in found] == [0, 0, 2, 3, 4, 5, 4, 7, 8, 9, 9, 11]
 
 
 def test_a_mass_of_near_copies_is_connected_without_pairing_them_all(spark, monkeypatch):
@@ -98,7 +98,8 @@ def test_odd_rows_get_components_and_the_first_of_each_stays(spark, as_if_large)
     docs = odd_documents(spark)
     join = JaccardJoin(docs)
     expected = [(1, 1), (2, 2), (3, 3), *[(4, 4)] * 3, (None, 4), *[(None, None)] * 2, (-7, -7)]
-    assert bag(join.components()["doc_id", "component_id"]) == bag([*expected, (2**62 + 1, 9), (9, 9)])
+    expected += [(2**62 + 1, 9), (9, 9)]
+    assert bag(join.components()["doc_id", "component_id"]) == bag(expected)
     kept = join.deduplicated()
     assert kept.dtypes == docs.dtypes
     gone = bag(docs["doc_id", "text"]) - bag(kept["doc_id", "text"])
