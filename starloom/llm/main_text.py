@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,24 @@ COHORT_PAGES = 32
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _SIBLINGS_PER_TABLE = 64
+_MENU_LINK_SHARE = 2 / 3
+# A slot holds stock texts if fewer than this share of pages bring a text of their own to it.
+_STOCK_NOVELTY = 0.1
+# Pages that share this much of their words count as one when the template is learned.
+_COPY_WORD_SHARE = 2 / 3
+# A region is narrowed to a child that has more than this share of its varying text.
+_DOMINANT_SHARE = 0.6
+
+
+class Evidence(NamedTuple):
+    """On how many distinct pages, and on what share of them, a text must stand to be template."""
+
+    pages: int
+    share: float
+
+
+# Inside what a page declares to be its story, it takes more to call a text template.
+_IN_STORY, _ELSEWHERE = Evidence(pages=5, share=0.9), Evidence(pages=2, share=2 / 3)
 
 # For each matched child of a node: its place, the place of its slot, and how their children match.
 Matching = list[tuple[int, int, "Matching"]]
@@ -67,21 +86,25 @@ class Slot:
     characters: int = 0
     linked: int = 0
 
-    def is_constant(self, text: str, least_pages: int) -> bool:
-        """Whether a text is on most pages, or is one of a few stock texts that take turns here."""
+    def is_constant(self, text: str, evidence: Evidence) -> bool:
+        """Whether a text is on enough pages, or is one of a few stock texts that take turns."""
         seen = self.texts[text]
-        return seen >= least_pages and (3 * seen > 2 * self.pages or self._rotates)
+        return seen >= evidence.pages and (seen > evidence.share * self.pages or self._rotates)
+
+    @property
+    def is_menu(self) -> bool:
+        """Whether the slot's text is mostly links."""
+        return self.linked > _MENU_LINK_SHARE * self.characters
 
     @cached_property
     def varying_text(self) -> float:
-        """The characters per page that no other page has here. A slot of links is a menu: none."""
-        if 3 * self.linked > 2 * self.characters:
-            return 0.0
-        return sum(len(text) for text, seen in self.texts.items() if seen == 1) / max(self.pages, 1)
+        """The characters per page that no other page has here; none in a menu."""
+        unique = sum(len(text) for text, seen in self.texts.items() if seen == 1)
+        return 0.0 if self.is_menu else unique / max(self.pages, 1)
 
     @cached_property
     def _rotates(self) -> bool:
-        return 10 * sum(seen == 1 for seen in self.texts.values()) < self.pages
+        return sum(seen == 1 for seen in self.texts.values()) < _STOCK_NOVELTY * self.pages
 
 
 @dataclass
@@ -159,8 +182,8 @@ def _merge(slot: Slot, node: Node, matching: Matching) -> Placed:
 
 
 def _alike(words: set[str], others: set[str]) -> bool:
-    fewer, more = sorted((len(words), len(others)))
-    return 3 * fewer >= 2 * more and 3 * len(words & others) >= 2 * more
+    needed = _COPY_WORD_SHARE * max(len(words), len(others))
+    return min(len(words), len(others)) >= needed and len(words & others) >= needed
 
 
 def _witness(root: Placed, page: Page) -> None:
@@ -173,19 +196,17 @@ def _witness(root: Placed, page: Page) -> None:
 
 
 def _content(root: Placed, page: Page) -> str:
-    regions = _declared(root, ARTICLE) or _declared(root, MAIN)
-    # Inside what a page declares to be its story, it takes more pages to call a text template.
-    least_pages = 4 if regions else 2
-    weights = list(map(_weight, regions))
-    regions = [region for region, weight in zip(regions, weights) if 2 * weight >= max(weights)]
-    declared = bool(regions)
+    stories = _declared(root, ARTICLE) or _declared(root, MAIN)
+    # Beside the story, a page may mark short teasers for others as articles.
+    heaviest = max(map(_weight, stories), default=0)
+    regions = [story for story in stories if 2 * _weight(story) >= heaviest] or [_densest(root)]
     kept = [
         place
-        for region in regions or [_densest(root)]
+        for region in regions
         for node in region.walk()
-        if declared or 3 * node.slot.linked <= 2 * node.slot.characters
+        if stories or not node.slot.is_menu
         for place in node.blocks
-        if not node.slot.is_constant(page.blocks[place][0], least_pages)
+        if not node.slot.is_constant(page.blocks[place][0], _IN_STORY if stories else _ELSEWHERE)
     ]
     return "\n".join(page.blocks[place][0] for place in sorted(kept))
 
@@ -209,7 +230,7 @@ def _densest(region: Placed) -> Placed:
             child.slot.label[0] in ("h1", "p") and child.slot.varying_text
             for child in region.children
         )
-        if has_prose or 5 * _weight(heaviest) <= 3 * _weight(region):
+        if has_prose or _weight(heaviest) <= _DOMINANT_SHARE * _weight(region):
             break
         region = heaviest
     return region

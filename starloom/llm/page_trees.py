@@ -19,6 +19,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -145,7 +146,10 @@ class _TreeBuilder(HTMLParser):
 
     def _purpose(self, tag: str, role: str | None, words: list[str]) -> str:
         signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
-        if signs and not (signs == {"header"} and self._open_tags["article"]):
+        heads_article = signs == {"header"} and self._open_tags["article"]
+        # Highlighted source code has "comment" classes, and a heading's id repeats its own words.
+        names_are_content = self._open_tags["pre"] or self._open_tags["code"] or tag in _HEADINGS
+        if signs and not heads_article and not names_are_content:
             return FURNITURE
         return next((kind for kind in (ARTICLE, MAIN) if kind in (tag, role)), PLAIN)
 
@@ -154,8 +158,8 @@ class _TreeBuilder(HTMLParser):
         if any(map(self._open_tags.get, _INVISIBLE)):
             return
         self.handle_endtag("p")
-        while self._block.tag in _CLOSES.get(tag, ()):
-            self.handle_endtag(self._block.tag)
+        while ended := {self._open[-1].tag, self._block.tag}.intersection(_CLOSES.get(tag, ())):
+            self.handle_endtag(min(ended))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):

@@ -42,7 +42,8 @@ def test_tree_matching_equals_trying_every_ordered_pairing():
     draw = Random(2)
 
     def tree(depth):
-        return Node(draw.choice("ab"), [tree(depth - 1) for _ in range(draw.randrange(depth + 1))], [])
+        children = [tree(depth - 1) for _ in range(draw.randrange(depth + 1))]
+        return Node(draw.choice("ab"), children, [])
 
     def best(one, other):
         if one.label != other.label:
@@ -66,7 +67,7 @@ def test_the_template_is_learned_from_the_other_pages():
 
 def test_constant_and_rotating_text_inside_an_article_is_template():
     pages = [
-        f"<article><p>{prose(n, 25)}</p><div>Buy thing {n % 2}</div><p>Thanks for reading.</article>"
+        f"<article><p>{prose(n, 25)}</p><div>Buy thing {n % 2}</div><p>Thank you.</article>"
         for n in range(10)
     ]
     assert extract(*pages) == [prose(n, 25) for n in range(10)]
@@ -83,7 +84,9 @@ def test_copies_of_an_article_do_not_turn_it_into_template():
     [
         ("<p> a &amp;\n\t<b>b</b>c&#33; &eacute;<br>d<p>e", "a & bc! é d\ne"),
         ("<title>t</title><style>p{}</style><script>x='</p>y'</script><!-- z -->a", "a"),
-        ("<article>a<p>b</p>c<ul><li>d<li>e</ul><table><tr><td>f<td>g</table>", "a\nb\nc\nd\ne\nf\ng"),
+        ("<article>a<p>b</p>c<ul><li>d<li hidden>x<li>e</ul>", "a\nb\nc\nd\ne"),
+        ("<main><table><tr><td>a<td>b<tr><th>c</table>", "a\nb\nc"),
+        ("<main><h2 id=related-work>a</h2><pre>b <span class=comment># c</span>", "a\nb # c"),
         ("<header>x</header><article><header><h1>a</h1></header>b<footer>y</footer>", "a\nb"),
         ("<p>a</p><aside>x</aside><form>y<button>z</button></form><div id=cookieNotice>x", "a"),
         ("<article><p>a</article><div class=comments><article><p>A far longer comment", "a"),
@@ -92,7 +95,7 @@ def test_copies_of_an_article_do_not_turn_it_into_template():
         ("</p></div>a<![odd]><p <", "a"),
         ("<div>" * 5000 + "a<p>b", "a\nb"),
     ],
-    ids=range(10),
+    ids=lambda value: ascii(value[:24]),
 )
 def test_a_lone_page_is_judged_by_its_markup(markup, text):
     assert extract(markup) == [text]
