@@ -39,8 +39,8 @@ def handle() -> Column:
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns.
 
-    ``verdicts`` has a ``handle``, whether it is ``kept``, and the number of rows that it ``repeats``
-    for. A row without a verdict stays. Of the rows of a kept handle, one stays.
+    ``verdicts`` has a ``handle``, whether it is ``kept``, and how many rows have it, ``repeats``.
+    A row without a verdict stays. Of the rows of a kept handle, one stays.
     """
     packed = docs.select(handle().alias("handle"), F.struct("*").alias("document"))
     removed = verdicts.where(~F.col("kept") | (F.col("repeats") > 1))

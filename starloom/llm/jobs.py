@@ -102,14 +102,15 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return packing_manifest(read_input(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_with_checksums(read_input(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces that ``pack`` makes of some documents, with a checksum in place of their ids."""
+def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces that ``pack`` makes of some documents, each with a checksum of its ``ids``."""
     pieces = pack(docs, TokenizerFile.load(tokenizer_path(WORD_TOKENIZER, tokenizer_dir)))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:

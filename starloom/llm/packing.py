@@ -88,7 +88,8 @@ def assemble(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
     padded = F.rpad(joined, packing.capacity * ID_TYPE.itemsize, padding)
     gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return gathered.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    lengths = F.col("pieces.length").alias("lengths")
+    return gathered.select("sequence_id", padded.alias("ids"), lengths)
 
 
 def balance(lengths: Sequence[int], packing: Packing) -> Iterator[Placement]:

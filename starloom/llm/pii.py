@@ -78,7 +78,8 @@ def fit_pii(docs: DataFrame) -> PiiModel:
     texts = docs.select(whole_text().alias("text"))
     tallies = map_rows(texts, _tally, "seen array<int>, spans bigint")
     counted = sorted(tallies.groupBy("seen").sum("spans").collect())
-    seen = np.array([row[0] for row in counted], int).reshape(-1, len(LABELERS) + len(_TRAIT_VALUES))
+    width = len(LABELERS) + len(_TRAIT_VALUES)
+    seen = np.array([row[0] for row in counted], int).reshape(-1, width)
     counts = np.array([row[1] for row in counted], float)
     votes = seen[:, : len(LABELERS)]
     reliabilities = estimate_reliabilities(votes, counts)

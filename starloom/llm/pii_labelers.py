@@ -28,7 +28,7 @@ _BASE = {
     "card": re.compile(r"[0-9]((?:[ -]?[0-9])+)"),
     "phone": re.compile(r"\+[0-9]([ ().0-9-]+)[0-9]"),
 }
-_WORD = r"[A-ZÀ-Þ][a-zß-ÿ]{1,30}"
+_WORD = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
 _WITH_DIGITS = {
     "telephone": re.compile(r"(?:\+\d{1,3} ?)?(?:\(\d{2,4}\) ?|\b\d{2,4}[ .-])\d{3,4}[ .-]\d{4}\b"),
     "account": re.compile(

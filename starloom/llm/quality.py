@@ -25,7 +25,7 @@ THRESHOLD = 0.3
 
 _PROSE_MARKS = ".,;:'\"()-?"
 _SYMBOLS = "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS)
-_COUNTED = [kind.encode() for kind in (string.ascii_uppercase, string.digits, _PROSE_MARKS, _SYMBOLS)]
+_COUNTED = list(map(str.encode, [string.ascii_uppercase, string.digits, _PROSE_MARKS, _SYMBOLS]))
 _MEASURES = len(_COUNTED) + 9
 _STEPS, _RATE, _PENALTY = 120, 0.1, 1.0
 

@@ -4,7 +4,7 @@ The ledger has two tables. ``entries`` is an append-only log of signed counts pe
 insert adds one, a delete adds its negation, and a revision adds the difference. ``totals`` is their
 sum by source, language and tokenizer version. A batch tokenizes only the documents that it brings,
 and updates the totals by its own entries alone. One release publishes the entries, the totals and
-the batch's id together, so a batch that failed leaves no trace and one that is sent again is skipped.
+the batch's id together, so a failed batch leaves no trace and one that is sent again is skipped.
 """
 
 from collections.abc import Mapping
@@ -69,12 +69,19 @@ class TokenLedger:
             draft.notes[f"batch {batch_id}"] = draft.number
         return True
 
+    def compact(self) -> None:
+        """Net the log to one entry per live document and version, so that batches read less."""
+        with self._layer.change() as draft:
+            if "entries" in draft.tables:
+                balances = _net(draft.read("entries"), "doc_id", *_GROUP)
+                draft.rewrite("entries", balances.withColumn("batch_id", F.lit(None)))
+
     def totals(self) -> DataFrame:
         """``n_documents`` and ``n_tokens`` by source, language and tokenizer version."""
         return self._read("totals", _TOTALS)
 
     def entries(self) -> DataFrame:
-        """What each batch changed for each document."""
+        """What each batch changed for each document; compacted entries have no ``batch_id``."""
         return self._read("entries", _ENTRIES)
 
     def rollup(self) -> DataFrame:

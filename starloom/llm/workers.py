@@ -5,6 +5,7 @@ import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -20,8 +21,11 @@ T = TypeVar("T")
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 1024 * 1024
+_PACKAGE = Path(__file__).parents[1]
+_ARCHIVE = "starloom-for-executors.zip"
 
 _supplied_applications: set[str] = set()
+_supplying = Lock()
 
 
 def map_values(
@@ -83,16 +87,18 @@ def _prepare(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
-    if context.applicationId not in _supplied_applications:
-        folder = scratch_folder(spark, "code")
-        FileSystem(spark, folder).create_file(folder, "starloom.zip", _zipped_package())
-        context.addPyFile(f"{folder}/starloom.zip")
-        _supplied_applications.add(context.applicationId)
+    with _supplying:
+        # A package that is no folder came in an archive, which the executors have as well.
+        if context.applicationId not in _supplied_applications and _PACKAGE.is_dir():
+            folder = scratch_folder(spark, "code")
+            FileSystem(spark, folder).create_file(folder, _ARCHIVE, _zipped_package())
+            context.addPyFile(f"{folder}/{_ARCHIVE}")
+            _supplied_applications.add(context.applicationId)
 
 
 def _zipped_package() -> bytes:
-    package, buffer = Path(__file__).parents[1], io.BytesIO()
+    buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
+        for module in _PACKAGE.rglob("*.py"):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
     return buffer.getvalue()

@@ -127,7 +127,8 @@ def test_the_sample_keeps_its_bounds_under_any_partitioning(spark):
 )
 def test_both_classes_are_recognized_among_held_out_documents(spark, sample_dir, job, label):
     folder = sample_dir("0.1")
-    scored = job(spark, folder).join(read_input(spark, folder, "labels"), "doc_id", "left").toPandas()
+    labels = read_input(spark, folder, "labels")
+    scored = job(spark, folder).join(labels, "doc_id", "left").toPandas()
     assert len(scored) == read_input(spark, folder, "documents").count()
     assert list(scored.held_out) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scored.doc_id]
     for mark in (0, 1):

@@ -22,14 +22,16 @@ def sketched(spark, one, other, scale):
 def test_estimates_are_near_the_truth_for_very_unequal_texts(spark, scale, error):
     excerpt = f"{LONG_TEXT[-15_000:].upper()} {prose(1, 1000)}"
     part, whole = shingles(excerpt), shingles(LONG_TEXT)
-    estimates = containment("one", "other"), containment("other", "one"), resemblance("one", "other")
+    pair = "one", "other"
+    estimates = containment(*pair), containment(*reversed(pair)), resemblance(*pair)
     truths = [len(part & whole) / len(base) for base in (part, whole, part | whole)]
     found = sketched(spark, excerpt, LONG_TEXT, scale).select(*estimates).first()
     assert list(found) == pytest.approx(truths, abs=error)
 
 
 def test_every_hash_below_the_threshold_is_kept(spark):
-    everything, eighth = documents(spark, [(1, LONG_TEXT)]).select(sketch("text", 1), sketch("text")).first()
+    book = documents(spark, [(1, LONG_TEXT)])
+    everything, eighth = book.select(sketch("text", 1), sketch("text")).first()
     assert len(everything) == len(shingles(LONG_TEXT))
     assert eighth == [value for value in everything if value < 2**60 // 8]
 
@@ -39,7 +41,8 @@ def test_merged_sketches_are_the_sketch_of_the_union(spark, words):
     texts = prose(1, words), prose(2, words)
     union = sorted({value for side in sketched(spark, *texts, 1).first() for value in side})
     expected = [value for value in union if value < 2**60 // 64] or union[:1]
-    assert sketched(spark, *texts, 64).select(merge("one", "other", scale=64)).first()[0] == expected
+    merged = sketched(spark, *texts, 64).select(merge("one", "other", scale=64))
+    assert merged.collect() == [(expected,)]
 
 
 def test_odd_rows_have_fingerprints_that_read_back(spark):

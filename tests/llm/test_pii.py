@@ -1,4 +1,4 @@
-"""Finding personal data. All names, numbers, addresses and credentials are made up for the tests."""
+"""Finding personal data. All names, numbers, addresses and credentials here are made up."""
 
 import re
 
@@ -22,12 +22,13 @@ MASKED = {
     "Contact ann [at] example [dot] com": "Contact <MAILBOX>",
     'token = "0123456789abcdef0123456789abcdef"': 'token = "<SECRET>"',
     "IBAN DE89 3704 0044 0532 0130 00, SSN 123-45-6789": "IBAN <ACCOUNT>, SSN <SSN>",
-    "Then Jane Smith met Dr. Quill Vantor at 12 Elm Street": "Then <NAME> met Dr. <NAME> at <ADDRESS>",
+    "Then Jane Smith met Dr. Quill Vantor": "Then <NAME> met Dr. <NAME>",
+    "They moved to 12 Elm Street.": "They moved to <ADDRESS>.",
 }
 HARMLESS = [
     "Licensed under the Apache License, Version 2.0.",
     "The commit 0123456789abcdef0123456789abcdef fixed 1.2.3.456 in 12 Large Files",
-    "See order 1234567812345678 of 2024-01-31 from New York",
+    "See order 1234567812345678 of 2024-01-31 from New York ×÷ ×÷",
     prose(1, 500),
 ]
 

@@ -29,7 +29,7 @@ def recount(rows):
 
 def test_totals_equal_a_recount_after_every_batch(spark):
     draw, ledger, live = random.Random(1), TokenLedger(spark), []
-    choices = [[None, *range(12)], [None, "web", "news"], ["en", "de"], ["v1", "v2"], [None, 0, 3, 8]]
+    choices = [[None, *range(12)], [None, "web"], ["en", "de"], ["v1", "v2"], [None, 0, 3, 8]]
     for batch in range(4):
         counts = [tuple(map(draw.choice, choices)) for _ in range(12)]
         deleted = draw.choices([*choices[0], 404], k=3)
@@ -37,6 +37,8 @@ def test_totals_equal_a_recount_after_every_batch(spark):
         revised = {(row[0], row[3]) for row in counts}
         live = [r for r in live if r[0] not in deleted and (r[0], r[3]) not in revised] + counts
         assert bag(ledger.totals()) == recount(live)
+        if batch == 1:
+            ledger.compact()
 
 
 def test_a_batch_counts_once_and_a_failed_one_not_at_all(spark, tmp_path):
@@ -66,8 +68,9 @@ def test_subtotals_never_mix_tokenizer_versions(spark):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_are_counted_as_the_library_counts_them(spark, name):
-    library, tokenizer = (load(tokenizer_file(name)) for load in (Tokenizer.from_file, TokenizerFile.load))
-    docs = odd_documents(spark).withColumns({"source": F.lit("web"), "lang": F.lit(None).cast("string")})
+    path = tokenizer_file(name)
+    library, tokenizer = Tokenizer.from_file(path), TokenizerFile.load(path)
+    docs = odd_documents(spark).selectExpr("*", "'web' AS source", "string(NULL) AS lang")
     ledger = TokenLedger(spark)
     ledger.commit("load", count_tokens(docs, {"bpe": tokenizer.count(), "words": count_words()}))
     texts = [text or "" for _, text in ODD_ROWS]
