@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.documents import read_input
 from starloom.llm.exact_duplicates import drop_copies
-from starloom.llm.jobs import packing_manifest, training_labels
+from starloom.llm.jobs import pack_with_checksums, training_labels
 from starloom.llm.near_duplicates import JaccardJoin
 from starloom.llm.pii import fit_pii, redact
 from starloom.llm.toxicity import drop_toxic, fit_toxicity
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, whatever its id, into sequences of 2,048 tokens; one row per piece."""
-    return packing_manifest(docs)
+    return pack_with_checksums(docs)
 
 
 STAGES = [
@@ -61,6 +61,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, storing each result in the shared folder."""
     docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
