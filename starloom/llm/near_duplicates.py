@@ -39,6 +39,7 @@ GROUP_MEMBERS = 256
 
 _GROUP_TOKENS = 400_000
 _TOKENS_PER_BUNDLE = 250_000
+_CELLS_PER_ROW = 2048
 _SCREEN_MARGIN = Fraction(1, 10)
 # Up to this many unconnected groups under one token are simply paired with each other.
 _CROWD = 16
@@ -149,11 +150,11 @@ class JaccardJoin:
     def _side_by_side(self, candidates: DataFrame, label: str) -> DataFrame:
         """For each (query, target) pair of groups: the ``label``, union and bits of both."""
         parts, sides = (label, "union", "bits"), ("query", "target")
+        candidates = named = materialize(candidates)
         for side in sides:
             stored = (F.col(part).alias(f"{side}_{part}") for part in parts)
-            candidates = candidates.join(
-                self._groups.select(F.col("group").alias(side), *stored), side
-            )
+            groups = self._groups.select(F.col("group").alias(side), *stored)
+            candidates = candidates.join(lookup(groups, named.select(side), [side], "semi"), side)
         return candidates.select(*(f"{side}_{part}" for side in sides for part in parts))
 
 
@@ -200,7 +201,7 @@ def _screen(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _head_cells(similarity: Similarity, tail: Fraction, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The (token, set) cells of all heads, as two arrays per bundle of documents.
+    """The (token, set) cells of all heads, as pairs of arrays, worked off in bundles.
 
     A token that a bundle holds several times is shared for certain. Its cells are salted, so that
     they meet only each other, and a single cell of no set tells the other bundles about it.
@@ -220,7 +221,9 @@ def _head_cells(similarity: Similarity, tail: Fraction, rows: Iterator[tuple]) -
         repeats = np.flatnonzero(tokens[1:] == tokens[:-1])
         notices = np.unique(tokens[repeats])
         tokens[np.union1d(repeats, repeats + 1)] ^= np.bitwise_xor.reduce(keys)
-        yield np.append(tokens, notices), np.append(owners, np.zeros_like(notices))
+        cells = np.append(tokens, notices), np.append(owners, np.zeros_like(notices))
+        cuts = range(_CELLS_PER_ROW, len(cells[0]), _CELLS_PER_ROW)
+        yield from zip(*(np.split(column, cuts) for column in cells))
 
 
 def _groups(
