@@ -9,7 +9,6 @@ when none is. A bitfield of positions that lead nowhere keeps the search linear.
 The sentencepiece library only reads the model file, and confirms on a probe that it is supported.
 """
 
-import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,16 +17,17 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.documents import whole_text
-from starloom.llm.word_cache import ID_TYPE, WordCache
+from starloom.llm.word_cache import ID_TYPE, WordCache, detach_marks
 from starloom.llm.workers import map_values
 
 _SPACE_MARK = "▁"
-_WORD_START = re.compile("(?<=[^ ]) ")
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _PROBE = "  Unbelievably,   the ﬁrst Ｔokenization\tof 2025\n took  ½ s \U0001fae0 "
 _REMEMBERED_PAIRS = 300_000
@@ -44,7 +44,8 @@ class PieceModel:
         """Read a local model file: a BPE model with byte fallback that does not normalize text."""
         model = cls(Path(path).read_bytes())
         library = SentencePieceProcessor(model_proto=model.proto)
-        if _codec(model.proto).encode(_PROBE, add_end=False).tolist() != library.encode(_PROBE):
+        [ids] = _codec(model.proto).encode([_PROBE], add_end=False)
+        if ids.tolist() != library.encode(_PROBE):
             raise ValueError(f"{path} is not a merge-type model that leaves text as it is")
         return model
 
@@ -52,8 +53,7 @@ class PieceModel:
         """The ids of a whole text, followed by the end id unless ``add_end`` is false."""
 
         def encode_all(texts: list[str]) -> list[np.ndarray]:
-            codec = _codec(self.proto)
-            return [codec.encode(text, add_end) for text in texts]
+            return _codec(self.proto).encode(texts, add_end)
 
         return map_values(whole_text(text), encode_all, "array<int>")
 
@@ -67,9 +67,7 @@ class PieceModel:
 
         def there_and_back(texts: list[str]) -> Iterator[tuple]:
             codec = _codec(self.proto)
-            for text in texts:
-                ids = codec.encode(text, add_end)
-                yield ids, codec.decode(ids)
+            return ((ids, codec.decode(ids)) for ids in codec.encode(texts, add_end))
 
         return map_values(whole_text(text), there_and_back, "ids array<int>, decoded string")
 
@@ -87,7 +85,8 @@ class PieceCodec:
         self._scores = {text: model.get_score(i) for text, i in self._ids.items()}
         self._shorter = list(map(self._longest_prefix, self._texts))
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(model.is_byte, self._byte_ids)) or any(map(_WORD_START.search, self._ids)):
+        spans_words = any(_SPACE_MARK in _with_cuts(text)[1:] for text in self._ids)
+        if spans_words or not all(map(model.is_byte, self._byte_ids)):
             raise ValueError("the model must fall back to bytes, and no piece may span two words")
         self._end = np.array([model.eos_id()], ID_TYPE)
 
@@ -106,13 +105,12 @@ class PieceCodec:
         for byte, i in enumerate(self._byte_ids):
             self._surfaces[i] = bytes([byte])
 
-    def encode(self, text: str, add_end: bool = True) -> np.ndarray:
-        """The ids of a text. No piece spans two words, so each word is encoded on its own."""
-        text = text.replace(_SPACE_MARK, " ")
-        has_space_runs = text.startswith(" ") or "  " in text
-        words = _WORD_START.split(text) if has_space_runs else text.split(" ")
-        ids = np.frombuffer(b"".join(self._words.look_up(words if text else [])), ID_TYPE)
-        return np.concatenate([ids, self._end]) if add_end else ids
+    def encode(self, texts: list[str], add_end: bool = True) -> list[np.ndarray]:
+        """The ids of each text. No piece spans two words, so each word is encoded on its own."""
+        normalized = (text and " " + text.replace(_SPACE_MARK, " ") for text in texts)
+        cut = pa.array(map(_with_cuts, normalized), pa.string())
+        encoded = self._words.ids(pc.split_pattern(cut, _SPACE_MARK))
+        return [np.concatenate([ids, self._end]) for ids in encoded] if add_end else encoded
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Control ids are silent, and each stray byte becomes U+FFFD."""
@@ -124,9 +122,9 @@ class PieceCodec:
         has_added_space = text and self._texts[ids[silent.argmin()]].startswith(" ")
         return text[1:] if has_added_space else text
 
-    def _encode_word(self, word: str) -> bytes:
-        """The ids of a word and the space before it. Unknown characters are spelled in bytes."""
-        word, ids, start = " " + word, [], 0
+    def _encode_word(self, encoded: bytes) -> bytes:
+        """The ids of a word. Unknown characters are spelled in bytes."""
+        word, ids, start = encoded.decode(), [], 0
         if not self._alphabet.issuperset(word):
             for place, character in enumerate(word):
                 if character not in self._alphabet:
@@ -177,6 +175,12 @@ def _codec(proto: bytes) -> PieceCodec:
     return PieceCodec(proto)
 
 
+def _with_cuts(text: str) -> str:
+    """Mark where each word, with the spaces before it, begins. Normalized text has no such mark."""
+    before_spaces = text.replace(" ", f"{_SPACE_MARK} ").replace(f" {_SPACE_MARK}", " ")
+    return detach_marks(before_spaces, _SPACE_MARK)
+
+
 def _from_utf8(encoded: bytes) -> str:
     try:
         return encoded.decode()

@@ -6,7 +6,6 @@ wherever it stands. The library then sees each distinct word once, instead of ev
 
 import hashlib
 import os
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -19,14 +18,13 @@ from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from starloom.llm.documents import whole_text
-from starloom.llm.word_cache import ID_TYPE, WordCache
+from starloom.llm.word_cache import ID_TYPE, WordCache, detach_marks
 from starloom.llm.workers import map_values
 
 Encoder = Callable[[list[str]], list[np.ndarray]]
 
 _SEPARATOR = b" \x01 "
 _WORDS_PER_CALL = 256
-_MARKS_AFTER_LETTERS = {" .": re.compile(r"\.(?<=[a-z].)"), " ,": re.compile(",(?<=[a-z].)")}
 _PROBE = " It's\ta  test,\r\n e.g., of\x0b12 \x0c words... "
 
 
@@ -77,14 +75,8 @@ def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
 
 
 def _by_words(cache: WordCache, texts: list[str]) -> list[np.ndarray]:
-    for spaced, mark in _MARKS_AFTER_LETTERS.items():
-        texts = [mark.sub(spaced, text) for text in texts]
-    words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-    coded = pc.dictionary_encode(words.flatten().cast(pa.binary()))
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = pa.array(cache.look_up(distinct), pa.binary()).take(coded.indices)
-    joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
-    return [np.frombuffer(encoded, ID_TYPE) for encoded in joined.to_pylist()]
+    spaced = pa.array([detach_marks(text, " ") for text in texts], pa.string())
+    return cache.ids(pc.ascii_split_whitespace(spaced))
 
 
 def _encode_words(

@@ -1,43 +1,52 @@
 """A memory of the token ids of words. Most words of a corpus have been seen before."""
 
+import re
 from collections.abc import Callable, Iterable
-from typing import AnyStr, Generic
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 ID_TYPE = np.dtype("<i4")
 
-_ENTRY_BYTES = 140
+_ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_MARKS_AFTER_LETTERS = {mark: re.compile(rf"\{mark}(?<=[a-z].)") for mark in ".,"}
 
 
-class WordCache(Generic[AnyStr]):
-    """Encodes lists of words, calling ``encode`` only for those that it does not remember.
+def detach_marks(text: str, separator: str) -> str:
+    """Part words from the full stops and commas after them, which leaves fewer distinct words."""
+    for mark, pattern in _MARKS_AFTER_LETTERS.items():
+        text = pattern.sub(separator + mark, text)
+    return text
 
-    ``encode`` returns each word's ids as the bytes of an ``ID_TYPE`` array. When the cache is full
-    it forgets its newest words, since frequent words tend to be met early.
+
+class WordCache:
+    """Encodes texts word by word, calling ``encode`` only for words that it does not remember.
+
+    ``encode`` takes words in UTF-8, and gives each one's ids as the bytes of an ``ID_TYPE`` array.
+    A full cache forgets its newest words, since frequent words tend to be met early.
     """
 
     def __init__(
-        self, encode: Callable[[list[AnyStr]], Iterable[bytes]], most_bytes: int = 96 * 1024 * 1024
+        self, encode: Callable[[list[bytes]], Iterable[bytes]], most_bytes: int = 32 * 1024 * 1024
     ):
         self._encode = encode
         self._most_bytes = most_bytes
-        self._bytes = 0
-        self._known: dict[AnyStr, bytes] = {}
-
-    def look_up(self, words: list[AnyStr]) -> list[bytes]:
-        """The encoded ids of each word."""
-        known = self._known
-        if new := list(set(words).difference(known)):
-            encoded = list(self._encode(new))
-            known.update(zip(new, encoded))
-            self._bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        found = list(map(known.__getitem__, words))
-        if self._bytes > self._most_bytes:
-            self._shrink_to(self._most_bytes * 3 // 4)
-        return found
-
-    def _shrink_to(self, size: int) -> None:
-        while self._bytes > size:
-            word, ids = self._known.popitem()
-            self._bytes -= _ENTRY_BYTES + len(word) + len(ids)
+        self._known = _ENTRIES.empty_table()
+
+    def ids(self, texts: pa.ListArray) -> list[np.ndarray]:
+        """The ids of each text, which is given as the list of its words."""
+        coded = pc.dictionary_encode(texts.flatten().cast(pa.binary()))
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(texts.offsets, ids), b"")
+        return [np.frombuffer(encoded, ID_TYPE) for encoded in joined.to_pylist()]
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        remembered = self._known.filter(pc.is_in(self._known["word"], distinct))
+        unknown = distinct.filter(pc.invert(pc.is_in(distinct, remembered["word"])))
+        learned = pa.table([unknown, list(self._encode(unknown.to_pylist()))], schema=_ENTRIES)
+        self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        while self._known.nbytes > self._most_bytes:
+            self._known = self._known.slice(0, len(self._known) * 3 // 4)
+        entries = pa.concat_tables([remembered, learned])
+        return entries["ids"].combine_chunks().take(pc.index_in(distinct, entries["word"]))

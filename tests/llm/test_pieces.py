@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.jobs import PIECE_MODEL
 from starloom.llm.pieces import PieceCodec, PieceModel
-from starloom.llm.word_cache import WordCache
+from starloom.llm.word_cache import ID_TYPE, WordCache
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, tokenizer_file
 
 PATH = tokenizer_file(PIECE_MODEL)
@@ -25,7 +26,7 @@ glued_pieces = st.lists(any_id.map(LIBRARY.id_to_piece), max_size=12).map("".joi
 @thorough
 @given(st.text() | st.text(" ▁ae-=.\n", max_size=80) | glued_pieces)
 def test_encoding_equals_the_library(text):
-    assert CODEC.encode(text).tolist() == LIBRARY.encode(text, add_eos=True)
+    assert CODEC.encode([text])[0].tolist() == LIBRARY.encode(text, add_eos=True)
 
 
 @thorough
@@ -38,12 +39,12 @@ def test_decoding_equals_the_library(ids):
 def test_runs_whose_merges_tie_are_cut_as_the_library_cuts_them(unit):
     for count in [*range(70), 20_001]:
         text = f"x{unit * count}y"
-        assert CODEC.encode(text, add_end=False).tolist() == LIBRARY.encode(text)
+        assert CODEC.encode([text], add_end=False)[0].tolist() == LIBRARY.encode(text)
 
 
 def test_every_piece_of_the_vocabulary_is_encoded_as_the_library_does():
     text = "\n".join(map(LIBRARY.id_to_piece, range(LIBRARY.get_piece_size())))
-    assert CODEC.encode(text, add_end=False).tolist() == LIBRARY.encode(text)
+    assert CODEC.encode([text], add_end=False)[0].tolist() == LIBRARY.encode(text)
 
 
 def test_odd_rows_go_there_and_back(spark):
@@ -67,10 +68,10 @@ def test_a_full_word_cache_forgets_without_changing_results():
 
     def lengths(words):
         asked.extend(words)
-        return [bytes([len(word)]) for word in words]
+        return [np.array(len(word), ID_TYPE).tobytes() for word in words]
 
     cache = WordCache(lengths, most_bytes=2000)
-    for size in [1, *range(1, 60), 1, 59]:
-        assert cache.look_up(["x" * size] * 2) == [bytes([size])] * 2
-    cache.look_up(["x" * size for size in range(1, 60)])
-    assert asked.count("x") == 1 and len(asked) > 100
+    for size in [*range(1, 60)] * 2:
+        encoded = cache.ids(pa.array([["x" * size, "x", "x" * size], []]))
+        assert [ids.tolist() for ids in encoded] == [[size, 1, size], []]
+    assert asked.count(b"x") == 1 and len(asked) > 100
