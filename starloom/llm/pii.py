@@ -98,12 +98,13 @@ def fit_pii(docs: DataFrame) -> PiiModel:
 
 
 def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """All rows and columns, with personal data masked and ``n_chars``, if present, kept in step."""
-    masked = docs.withColumn("text", model.redacted())
-    if "n_chars" not in docs.columns:
-        return masked
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    """All rows and columns, with personal data masked. A changed text gets a new ``n_chars``."""
+    changes = {"text": model.redacted()}
+    if "n_chars" in docs.columns:
+        length = F.length(changes["text"]).cast(docs.schema["n_chars"].dataType)
+        was_masked = changes["text"] != F.col("text")
+        changes["n_chars"] = F.when(was_masked, length).otherwise(F.col("n_chars"))
+    return docs.withColumns(changes)
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:

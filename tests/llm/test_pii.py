@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.llm.jobs import personal_data_spans
 from starloom.llm.pii import estimate_reliabilities, fit_pii, redact
 from starloom.llm.pii_labelers import base_spans, candidate_spans
-from tests.comparing import bag
+from tests.comparing import bag, plan_of
 from tests.llm.corpora import LONG_TEXT, documents, odd_documents, prose
 
 MASKED = {
@@ -84,7 +84,7 @@ def test_em_recovers_reliabilities_without_labels():
 def test_personal_data_is_masked_and_harmless_text_is_not(spark, copies):
     texts = [*MASKED, *HARMLESS]
     model = fit_pii(documents(spark, enumerate(texts * copies)))
-    docs = documents(spark, enumerate(texts)).withColumn("n_chars", F.lit(0).cast("bigint"))
+    docs = documents(spark, enumerate(texts)).withColumn("n_chars", F.length("text"))
     expected = [(n, text, len(text)) for n, text in enumerate([*MASKED.values(), *HARMLESS])]
     assert sorted(redact(docs, model).collect()) == expected
 
@@ -96,8 +96,10 @@ def test_base_spans_stay_whatever_the_labelers_say(spark):
 
 
 def test_odd_rows_without_personal_data_stay_as_they_are(spark):
-    docs = odd_documents(spark)
-    assert bag(redact(docs, fit_pii(docs))) == bag(docs)
+    docs = odd_documents(spark).withColumn("n_chars", F.col("doc_id"))
+    redacted = redact(docs, fit_pii(docs))
+    assert bag(redacted) == bag(docs)
+    assert plan_of(redacted).count("over_batch(") == 1
 
 
 def test_the_job_counts_and_lists_every_base_span(spark, sample_dir):
