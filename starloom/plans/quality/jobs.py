@@ -223,7 +223,7 @@ def sales_quarantine(
     lines = stack_labelled("source_table", sources).drop(RECEIVED_AT)
     layer = Warehouse(spark, output_dir).silver
     release = quarantine.load_with_quarantine(layer, lines, read_silver(spark, data_dir))
-    return release.read(quarantine.QUARANTINED)
+    return quarantine.quarantined_lines(release)
 
 
 def _run(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.errors import UnbalancedLoad
 from starloom.functions.predicates import any_missing, measures_unusable, names_of_true
-from starloom.operators.filtering import where_computed
 from starloom.operators.membership import flag_orphans
 from starloom.plans.layers.silver import impossible_sales_date, sales_rules
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES_KEY, Tables
@@ -16,8 +15,9 @@ from starloom.sources.layer import Layer
 from starloom.sources.release import Release
 from starloom.sources.scratch import materialize
 
-ACCEPTED = "accepted_sales"
-QUARANTINED = "quarantined_sales"
+SCREENED = "screened_sales"
+
+_BY_VERDICT = "if(reasons = '', 'accepted', 'quarantined')"
 
 
 def flag_unknown_keys(sales: DataFrame, silver: Tables) -> DataFrame:
@@ -56,21 +56,30 @@ def with_reasons(raw_sales: DataFrame, silver: Tables) -> DataFrame:
 
 
 def load_with_quarantine(layer: Layer, raw_sales: DataFrame, silver: Tables) -> Release:
-    """Store usable lines cleaned and the others raw, and publish both if no line went missing."""
-    judged = with_reasons(raw_sales, silver)
-    usable = F.col("reasons") == ""
-    outputs = {
-        ACCEPTED: where_computed(judged, usable).drop("reasons").withColumns(sales_rules()),
-        QUARANTINED: where_computed(judged, ~usable),
-    }
+    """Store usable lines cleaned and the others raw, and publish both if no line went missing.
+
+    The two are partitions of one table, so that every line is judged and written in a single pass.
+    """
+    raw = F.when(F.col("reasons") != "", F.struct(*raw_sales.columns))
     with layer.change() as draft:
 
-        def store(table: str) -> int:
-            draft.replace(table, outputs[table])
-            return draft.read(table).count()
+        def store() -> int:
+            judged = with_reasons(raw_sales, silver).withColumns({**sales_rules(), "raw": raw})
+            draft.create(SCREENED, dict(judged.dtypes), _BY_VERDICT)
+            draft.append(SCREENED, judged, regroup=False)
+            return draft.read(SCREENED).count()
 
-        tasks = [raw_sales.count, partial(store, ACCEPTED), partial(store, QUARANTINED)]
-        received, accepted, quarantined = run_together(layer.spark, tasks)
-        if accepted + quarantined != received:
-            raise UnbalancedLoad(f"{received} lines in, {accepted} + {quarantined} lines out")
+        received, stored = run_together(layer.spark, [raw_sales.count, store])
+        if stored != received:
+            raise UnbalancedLoad(f"{received} lines in, {stored} lines out")
     return draft
+
+
+def accepted_lines(release: Release) -> DataFrame:
+    """The cleaned lines that ``load_with_quarantine`` let through."""
+    return release.read(SCREENED, ["accepted"]).drop("reasons", "raw")
+
+
+def quarantined_lines(release: Release) -> DataFrame:
+    """The raw lines that ``load_with_quarantine`` set aside, with their ``reasons``."""
+    return release.read(SCREENED, ["quarantined"]).select("raw.*", "reasons")

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from starloom.plans.layers.silver import read_silver
-from starloom.plans.quality.quarantine import ACCEPTED, QUARANTINED, load_with_quarantine
+from starloom.plans.quality import quarantine
 from starloom.plans.quality.silver_checks import FINDINGS, check_silver, silver_checks
 from starloom.schemas import (
     CATEGORIES,
@@ -83,9 +83,9 @@ def test_every_line_is_accepted_or_quarantined_also_on_a_rerun(spark, awkward_di
     layer, silver = Layer(spark), read_silver(spark, awkward_dir)
     lines = read_table(spark, awkward_dir, SALES)
     for _ in range(2):
-        load_with_quarantine(layer, lines, silver)
-    accepted = layer.read(ACCEPTED)
+        stored = quarantine.load_with_quarantine(layer, lines, silver)
+    accepted = quarantine.accepted_lines(stored)
     assert accepted.dtypes == list(CLEANED[SALES].items())
-    assert 0 < accepted.count() == lines.count() - layer.read(QUARANTINED).count()
+    assert 0 < accepted.count() == lines.count() - quarantine.quarantined_lines(stored).count()
     for name in ("dq_sales_measures", "dq_sales_product_ref", "dq_sales_customer_ref"):
         assert silver_checks(TODAY)[name].violations({**silver, SALES: accepted}).isEmpty()
