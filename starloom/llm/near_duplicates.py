@@ -6,7 +6,8 @@ The index is that of Li, Yu and Koudas, "LES3: Learning-based Exact Set Similari
    that no other set has are put aside: they cannot reach the threshold with any group.
 2. The others are partitioned into *groups* of similar sets, each of bounded size, and each group's
    token union is stored. The (token, group) cells of those unions are the matrix.
-3. Every member looks up its rarest tokens in the matrix. A group that has none is out of reach.
+3. Every member looks up its rarest tokens in the matrix. A group that has none of them, or only
+   members of the wrong size, is out of reach.
 4. For each group that remains, the member's overlap with the union bounds its similarity to anyone
    inside. The group is opened only if that bound reaches the threshold.
 
@@ -27,12 +28,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from starloom.functions.aggregates import total
 from starloom.llm.documents import HANDLE_TYPE, apply_verdicts, handle, text_bytes
 from starloom.llm.token_groups import Group, Similarity, linked_parts
 from starloom.llm.workers import bundles, map_rows
 from starloom.operators.components import with_component
 from starloom.operators.joins import lookup
 from starloom.operators.stacking import stack
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
 GROUP_MEMBERS = 256
@@ -41,7 +44,7 @@ _GROUP_TOKENS = 400_000
 _TOKENS_PER_BUNDLE = 250_000
 _CELLS_PER_ROW = 2048
 _SCREEN_MARGIN = Fraction(1, 10)
-# Up to this many unconnected groups under one token are simply paired with each other.
+# Up to this many pairs per group, the groups under one token are simply all tried.
 _CROWD = 16
 _SIGNATURE = ["set_key", "set_check"]
 
@@ -96,7 +99,7 @@ class JaccardJoin:
         plural = self._groups.where(F.size("members") > 1)
         inner = plural.select(F.col("group").alias("query"), F.col("group").alias("target"))
         links = map_rows(
-            self._side_by_side(_candidates(keys).unionByName(inner), "members"),
+            self._side_by_side(_candidates(keys).union(inner), ["query_members", "target_members"]),
             partial(_member_links, self._similarity),
             f"one {HANDLE_TYPE}, other {HANDLE_TYPE}, similarity double",
         )
@@ -124,38 +127,42 @@ class JaccardJoin:
     def _connecting_links(self) -> DataFrame:
         """Enough links between groups to connect all that any links connect.
 
-        Groups that are known to be connected form a *family*, and are never compared again. A crowd
-        of families under one token is first tried against one of them, which turns a mass of near
-        copies into one family at linear cost. This is repeated while it thins the crowds, and all
-        candidates that then remain are tried.
+        Groups that are known to be connected form a *family*, and are never compared again. The
+        families that crowd one token are first tried against one group, which turns a mass of near
+        copies into one family at linear cost. This is repeated while it thins the crowds; the
+        larger they are, the more fruitless tries they get. Then all remaining candidates are tried.
         """
-        keys, links, previous = self._keys.withColumn("family", F.col("group")), [], float("inf")
+        keys, links = self._keys.withColumn("family", F.col("group")), []
+        pairs_before, fruitless = float("inf"), 0
         for attempt in count():
-            cells = keys.select("group", "family", F.explode("listed").alias("token"))
-            crowds = materialize(_crowds(cells, attempt))
-            size = crowds.agg(F.sum("families")).first()[0]
-            if not size or size > 0.9 * previous:
+            crowds = materialize(_crowds(keys, attempt))
+            members, pairs = crowds.agg(total("groups"), total("pairs")).first()
+            fruitless += pairs > pairs_before / 2
+            if pairs <= members * _CROWD ** (fruitless + 1):
                 break
-            spokes = cells.join(crowds, "token").where(F.col("family") != F.col("hub_family"))
-            envoys = spokes.groupBy("family", "hub").agg(F.min("group").alias("query"))
-            found = materialize(self._linked_groups(envoys.selectExpr("query", "hub AS target")))
-            links.append(found)
-            keys, previous = materialize(_merge_families(keys, found)), size
+            spokes = keys.join(crowds, "token").where(F.col("family") != F.col("hub_family"))
+            tries = spokes.groupBy("family", "hub_family", F.col("hub").alias("target"))
+            envoys = tries.agg(F.max_by("group", "reach").alias("query"))
+            found = materialize(self._linked_groups(envoys))
+            links.append(found.select("query", "target"))
+            keys, pairs_before = materialize(_merge_families(keys, found)), pairs
         return stack([*links, self._linked_groups(_candidates(keys))])
 
     def _linked_groups(self, candidates: DataFrame) -> DataFrame:
-        opened = self._side_by_side(candidates, "group")
-        return map_rows(opened, partial(_group_links, self._similarity), "query long, target long")
-
-    def _side_by_side(self, candidates: DataFrame, label: str) -> DataFrame:
-        """For each (query, target) pair of groups: the ``label``, union and bits of both."""
-        parts, sides = (label, "union", "bits"), ("query", "target")
-        candidates = named = materialize(candidates)
-        for side in sides:
-            stored = (F.col(part).alias(f"{side}_{part}") for part in parts)
-            groups = self._groups.select(F.col("group").alias(side), *stored)
-            candidates = candidates.join(lookup(groups, named.select(side), [side], "semi"), side)
-        return candidates.select(*(f"{side}_{part}" for side in sides for part in parts))
+        """The rows of ``candidates`` whose groups ``query`` and ``target`` have linked members."""
+        opened = self._side_by_side(candidates, candidates.columns)
+        return map_rows(opened, partial(_group_links, self._similarity), candidates.schema.toDDL())
+
+    def _side_by_side(self, candidates: DataFrame, labels: list[str]) -> DataFrame:
+        """For each pair of groups: the query's union and bits, the target's, and the ``labels``."""
+        paired = named = materialize(candidates)
+        for side in ("query", "target"):
+            parts = (F.col(part).alias(f"{side}_{part}") for part in ("members", "union", "bits"))
+            groups = self._groups.select(F.col("group").alias(side), *parts)
+            paired = paired.join(lookup(groups, named.select(side), [side], "semi"), side)
+        paired = paired.select("query_union", "query_bits", "target_union", "target_bits", *labels)
+        # Splitting a skewed join can leave many slivers, and each Python task has a fixed cost.
+        return paired.coalesce(shuffle_partitions(paired.sparkSession))
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -257,12 +264,7 @@ def _groups(
 
 
 def _search_keys(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per group: the tokens that it ``probes`` the matrix with, and those it is ``listed`` under.
-
-    Of two linked sets the larger shares a fraction t of its tokens, and the smaller 2t / (1 + t).
-    So the rarest token that they share is among the former's probes and the latter's listed tokens.
-    """
-    threshold = similarity.threshold
+    """The cells of the matrix by which groups find each other; see ``Group.search_keys``."""
     matrix = groups.select("group", F.explode("union").alias("token"))
     columns = materialize(matrix.groupBy("token").count().where(F.col("count") > 1))
     cells = F.collect_list(F.struct("token", "count")).alias("shared")
@@ -275,61 +277,71 @@ def _search_keys(groups: DataFrame, similarity: Similarity) -> DataFrame:
         for number, union, bits, tokens, counts in rows:
             group, frequencies = Group.unpack(union, bits), np.ones(len(union), np.int64)
             frequencies[np.searchsorted(union, tokens)] = counts
-            shares = threshold, 2 * threshold / (1 + threshold)
-            yield number, *(group.rarest(frequencies, share) for share in shares)
+            keys = group.search_keys(frequencies, similarity.threshold)
+            yield number, int(group.sizes.min()), *keys
 
-    return map_rows(
+    chosen = map_rows(
         reachable.select("group", "union", "bits", "shared.token", "shared.count"),
         choose,
-        "group long, probes array<long>, listed array<long>",
+        "group long, smallest long, token array<long>, reach array<long>, listed array<boolean>",
     )
+    return chosen.select("group", "smallest", F.inline(F.arrays_zip("token", "reach", "listed")))
 
 
-def _crowds(cells: DataFrame, seed: int) -> DataFrame:
-    """The tokens under which many families are listed, each with a group drawn as its ``hub``."""
-    families = cells.groupBy("token", "family").agg(F.min("group").alias("group"))
-    draw = F.xxhash64("family", F.lit(seed))
+def _crowds(keys: DataFrame, attempt: int) -> DataFrame:
+    """The tokens under which many pairs of groups would meet, each with one group as its ``hub``.
+
+    The first hub is the group that reaches farthest. Later ones are drawn by hash.
+    """
+    draw = F.xxhash64("group", F.lit(attempt)) if attempt else -F.col("reach")
+    hub = F.when(F.col("listed"), F.struct(draw.alias("draw"), "group", "family"))
+    families = keys.groupBy("token", "family").agg(
+        F.count("*").cast("double").alias("groups"),
+        F.count(hub).alias("listed"),
+        F.min(hub).alias("hub"),
+    )
+    groups, listed = F.col("groups"), F.col("listed")
     tokens = families.groupBy("token").agg(
-        F.count("*").alias("families"),
-        F.min_by("group", draw).alias("hub"),
-        F.min_by("family", draw).alias("hub_family"),
+        F.sum(groups).alias("groups"),
+        (F.sum(groups) * F.sum(listed) - F.sum(groups * listed)).alias("pairs"),
+        F.min("hub")["group"].alias("hub"),
+        F.min("hub")["family"].alias("hub_family"),
     )
-    return tokens.where(F.col("families") > _CROWD)
+    return tokens.where(F.col("pairs") > _CROWD * groups)
 
 
 def _merge_families(keys: DataFrame, links: DataFrame) -> DataFrame:
     """Move each family that has linked with a hub into that hub's family."""
-    families = keys.select("group", "family")
-    moves = (
-        links.join(families.toDF("query", "family"), "query")
-        .join(families.toDF("target", "joined"), "target")
-        .groupBy("family")
-        .agg(F.min("joined").alias("joined"))
-    )
-    moved = lookup(keys, materialize(moves), ["family"])
+    moves = links.groupBy("family").agg(F.min("hub_family").alias("joined"))
+    moved = lookup(keys, moves, ["family"])
     return moved.withColumn("family", F.coalesce("joined", "family")).drop("joined")
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
     """The (query, target) pairs of groups of different families that meet under a token.
 
-    Families are matched first, so that the pairs inside one never arise.
+    The query holds the larger set of a link, so only listed tokens of the target count, and each
+    must be within the other's reach. Families are matched first, so pairs inside one never arise.
     """
-    probes = keys.select("group", "family", F.explode("probes")).toDF("query", "own", "token")
-    listed = keys.select("group", "family", F.explode("listed")).toDF("target", "family", "token")
-    asked = probes.join(materialize(listed.select("token", "family").distinct()), "token")
-    met = asked.where(F.col("own") != F.col("family")).join(listed, ["token", "family"])
+    queries = keys.selectExpr(
+        "token", "group AS query", "family AS own", "smallest AS own_smallest", "reach AS own_reach"
+    )
+    targets = keys.where("listed").withColumnRenamed("group", "target")
+    families = targets.groupBy("token", "family").agg(
+        F.min("smallest").alias("smallest"), F.max("reach").alias("reach")
+    )
+    in_reach = F.expr("smallest <= own_reach AND own_smallest <= reach")
+    asked = queries.join(materialize(families), "token").where("own != family").where(in_reach)
+    met = asked.drop("smallest", "reach").join(targets, ["token", "family"]).where(in_reach)
     return met.select("query", "target").distinct()
 
 
 def _group_links(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for query, target, (ones, _, _) in _opened(similarity, rows):
-        if len(ones):
-            yield query, target
+    return (labels for labels, (ones, _, _) in _opened(similarity, rows) if len(ones))
 
 
 def _member_links(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for queries, targets, links in _opened(similarity, rows):
+    for (queries, targets), links in _opened(similarity, rows):
         for one, other, share in zip(*(column.tolist() for column in links)):
             if queries[one] != targets[other]:
                 yield queries[one], targets[other], share
@@ -337,5 +349,5 @@ def _member_links(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tup
 
 def _opened(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
     for row in rows:
-        query, target = Group.unpack(*row[1:3]), Group.unpack(*row[4:6])
-        yield row[0], row[3], query.links_to(target, similarity)
+        query, target = Group.unpack(*row[:2]), Group.unpack(*row[2:4])
+        yield row[4:], query.links_to(target, similarity)

@@ -4,6 +4,7 @@ A *token* is the 64-bit hash of a shingle. A group stores the union of its membe
 one row of bits per member that says which of them it has.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -94,18 +95,24 @@ class Group:
         linked = np.nonzero(similarity.reaches(overlaps, unions))
         return queries[linked[0]], linked[1], overlaps[linked] / unions[linked]
 
-    def rarest(self, frequencies: np.ndarray, needed: Fraction) -> np.ndarray:
-        """The tokens of which a set must have one to hold a ``needed`` share of any member.
+    def search_keys(self, frequencies: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
+        """The tokens that can be the rarest that a member shares with a partner in another group.
 
-        These are each member's rarest. ``frequencies`` counts the groups that have each token of
-        the union; a token of this group alone is left out, since no other can be found by it.
+        ``frequencies`` counts the groups that have each token of the union. If a token is the
+        rarest shared one, only it and the commoner ones can overlap, which limits the size of the
+        partner. The tokens come with that *reach*, and with whether they are *listed*: whether the
+        partner can be the larger of the two.
         """
-        order = np.argsort(frequencies, kind="stable")
-        chosen = np.zeros(len(order), bool)
-        spared = self.sizes * (needed.denominator - needed.numerator) // needed.denominator
-        for row, count in zip(self.holds, spared + 1):
-            chosen[order[row[order]][:count]] = True
-        return self.union[chosen & (frequencies > 1)]
+        order, ratio = np.argsort(frequencies, kind="stable"), 1 + 1 / threshold
+        reach, listed = np.zeros(len(order), np.int64), np.zeros(len(order), bool)
+        for row, size in zip(self.holds, self.sizes.tolist()):
+            rarest = order[row[order]][: size - math.ceil(threshold * size) + 1]
+            overlaps = size - np.arange(len(rarest))
+            partners = overlaps * ratio.numerator // ratio.denominator - size
+            reach[rarest] = np.maximum(reach[rarest], partners)
+            listed[rarest] |= partners >= size
+        chosen = (reach > 0) & (frequencies > 1)
+        return self.union[chosen], reach[chosen], listed[chosen]
 
 
 def linked_parts(sets: list[np.ndarray], similarity: Similarity) -> Iterator[np.ndarray]:

@@ -76,6 +76,7 @@ def test_a_mass_of_near_copies_is_connected_without_pairing_them_all(spark, monk
     base, passage = prose(1, 150).split(), prose(2, 60)
     texts = [" ".join([*base[: n % 140], f"edit{n}", *base[n % 140 + 1 :]]) for n in range(400)]
     texts += [f"{passage} {prose(n, 13)}" for n in range(10, 210)]
+    texts += [" ".join([*base, *(f"tail{n}-{k}" for k in range(n % 45))]) for n in range(180)]
     opened, open_groups = [], JaccardJoin._linked_groups
 
     def counting(join, candidates):
