@@ -70,7 +70,7 @@ def test_a_full_word_cache_forgets_without_changing_results():
         asked.extend(words)
         return [np.array(len(word), ID_TYPE).tobytes() for word in words]
 
-    cache = WordCache(lengths, most_bytes=2000)
+    cache = WordCache(lengths, most_bytes=200)
     for size in [*range(1, 60)] * 2:
         encoded = cache.ids(pa.array([["x" * size, "x", "x" * size], []]))
         assert [ids.tolist() for ids in encoded] == [[size, 1, size], []]
