@@ -7,6 +7,7 @@ from starloom.operators.joins import enrich, lookup
 from starloom.operators.membership import not_in, orphans
 from starloom.operators.sizing import fits_broadcast
 from starloom.session import BROADCAST_BYTES
+from starloom.sources.scratch import materialize
 from tests.comparing import bag, frame, largest_partition, plan_of
 
 
@@ -56,7 +57,7 @@ def test_a_dominant_key_is_spread_over_tasks(spark, as_if_large, hot_side):
 
 
 def test_a_key_that_dominates_both_sides_is_parted_within_one_partition(spark, as_if_large):
-    rows = spark.range(2000, numPartitions=1).selectExpr("id div 9999 AS key", "id AS x")
+    rows = materialize(spark.range(2000, numPartitions=1).selectExpr("0 AS key", "id AS x"))
     table = rows.toDF("key", "y")
     assert largest_partition(lookup(rows, table, ["key"])) < 2000**2 / 3
 
