@@ -12,12 +12,3 @@ def out_of_line(value: Column) -> Column:
     often, and never compiles a very large one. Use this for long conditionals over large tables.
     """
     return F.greatest(value, value)
-
-
-def unfused(value: Column) -> Column:
-    """The same value, in a form that keeps its whole projection out of the stage's one method.
-
-    Spark does not fuse higher-order functions, and compiles such a projection as small methods.
-    That pays for a wide row, whose fused method the JVM would need many seconds to compile.
-    """
-    return F.get(F.transform(F.array(value), lambda same: same), 0)

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import once, run_together
-from starloom.functions.codegen import unfused
 from starloom.functions.predicates import any_missing
 from starloom.operators.salting import (
     SALTS,
@@ -62,9 +61,8 @@ def enrich(rows: DataFrame, *lookups: tuple[DataFrame, str]) -> DataFrame:
         (table.select(key, F.struct(*table.drop(key).columns).alias(f"_packed_{place}")), key)
         for place, (table, key) in enumerate(lookups)
     ]
-    first, *others = rows.columns
     spread = (f"_packed_{place}.*" for place in range(len(lookups)))
-    return _left_join_all(rows, packed).select(unfused(F.col(first)).alias(first), *others, *spread)
+    return _left_join_all(rows, packed).select(*rows.columns, *spread)
 
 
 def _left_join_all(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
