@@ -39,6 +39,8 @@ class WordCache:
         coded = pc.dictionary_encode(texts.flatten().cast(pa.binary()))
         ids = self._look_up(coded.dictionary).take(coded.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(texts.offsets, ids), b"")
+        # The cache grows by copying, and Arrow's allocator would hold on to the old copies.
+        pa.default_memory_pool().release_unused()
         return [np.frombuffer(encoded, ID_TYPE) for encoded in joined.to_pylist()]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
