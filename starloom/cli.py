@@ -31,7 +31,7 @@ from starloom.plans.quality.silver_checks import check_silver, require_passed, s
 from starloom.plans.reports.stored import gold_reports
 from starloom.plans.upkeep.erasure import erase_customers
 from starloom.plans.upkeep.freshness import measure_freshness
-from starloom.plans.upkeep.gate import REFERENTIAL_CHECKS, offer_delivery
+from starloom.plans.upkeep.gate import REFERENTIAL_CHECKS, offer_delivery, release_held
 from starloom.plans.upkeep.lineage import store_lineage
 from starloom.schemas import BRONZE, CUSTOMERS, DELIVERIES, EXTRACTS, INPUTS, SALES, Tables, ddl
 from starloom.session import build_session
@@ -96,6 +96,16 @@ def offer(spark: SparkSession, args: Namespace) -> DataFrame:
     return stack_labelled("table_name", {t: made.report(spark) for t, made in decisions.items()})
 
 
+def retry(spark: SparkSession, args: Namespace) -> None:
+    """Offer the held deliveries again, and merge those that now pass the blocking checks."""
+    decisions = release_held(Warehouse(spark, args.warehouse), _now(args), args.blocking)
+    for (table, delivery_id), made in decisions.items():
+        outcome = f"held by {', '.join(made.blocked_by)}" if made.blocked_by else "published"
+        print(f"{table} {delivery_id}: {outcome}")
+    if any(made.blocked_by for made in decisions.values()):
+        raise ChecksFailed("some deliveries are still held in the audit tables")
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Bring gold up to date with silver, keeping its surrogate keys."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -271,7 +281,8 @@ def _parser() -> ArgumentParser:
     for command in (merge, offer):
         options = add(command, paths_of=DELIVERIES)
         options.add_argument("--delivery", metavar="ID", help="default: from the files' names")
-    options.add_argument("--blocking", nargs="+", default=REFERENTIAL_CHECKS, **a_check)
+    for gated in (options, add(retry)):
+        gated.add_argument("--blocking", nargs="+", default=REFERENTIAL_CHECKS, **a_check)
     add(erase).add_argument("requests", metavar="PATH")
 
     options = add(stream)

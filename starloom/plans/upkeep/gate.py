@@ -15,7 +15,7 @@ from starloom.plans.incremental.merges import make_mergeable, merge_batch
 from starloom.plans.layers.bronze import stored_bronze
 from starloom.plans.layers.silver import stored_silver
 from starloom.plans.quality.silver_checks import count_violations, silver_checks
-from starloom.schemas import SILVER
+from starloom.schemas import DELIVERIES, INPUTS, RECEIVED_AT, SILVER
 from starloom.sources.release import Draft, Release
 from starloom.sources.tables import label_table
 from starloom.sources.warehouse import Warehouse
@@ -65,7 +65,8 @@ def offer_delivery(
     """Merge a delivery into silver, unless that adds violations of one of the ``blocking`` checks.
 
     The files that were checked are the ones that get published. A held delivery changes nothing in
-    silver, and is kept once among the audit tables with its id and the checks that blocked it.
+    silver, and is kept once among the audit tables with its id and the checks that blocked it,
+    until a delivery of that id passes.
     """
     today = load_time.date()
     if unknown := set(blocking) - set(silver_checks(today)):
@@ -84,11 +85,34 @@ def offer_delivery(
             log.warning("delivery %s is held by %s", delivery_id, ", ".join(blocked_by))
             candidate.discard()
             _hold(audit, held_table(table), delivery, delivery_id, blocked_by)
+        else:
+            _clear(audit, held_table(table), delivery_id)
         audit.notes["gate.state"] = _state(candidate, today)
         audit.notes["gate.violations"] = json.dumps(before if blocked_by else after)
     return Decision(before, after, blocked_by)
 
 
+def release_held(
+    warehouse: Warehouse, load_time: datetime, blocking: Collection[str] = REFERENTIAL_CHECKS
+) -> dict[tuple[str, str], Decision]:
+    """Offer every held delivery again, and return the decisions by table and delivery id.
+
+    Customers and products go before the sales that may wait for them, and earlier arrivals before
+    later ones. Those that pass are no longer held. A run that broke off can simply be repeated.
+    """
+    audit, decisions = warehouse.audit.current(), {}
+    for table, source in DELIVERIES.items():
+        if held_table(table) not in audit.tables:
+            continue
+        held = audit.read(held_table(table))
+        arrivals = held.groupBy("delivery_id").agg(F.min(RECEIVED_AT).alias(RECEIVED_AT))
+        for delivery_id, _ in arrivals.orderBy(RECEIVED_AT, "delivery_id").collect():
+            rows = held.where(F.col("delivery_id") == delivery_id).select(*INPUTS[source])
+            decision = offer_delivery(warehouse, table, rows, load_time, delivery_id, blocking)
+            decisions[table, delivery_id] = decision
+    return decisions
+
+
 def _published_violations(audit: Release, silver: Release, today: date) -> dict[str, int]:
     """Silver is checked again only if it has changed since the gate last saw it."""
     if audit.notes.get("gate.state") == _state(silver, today):
@@ -103,5 +127,14 @@ def _state(silver: Release, today: date) -> str:
 def _hold(audit: Draft, held: str, rows: DataFrame, delivery_id: str, checks: list[str]) -> None:
     marks = {"delivery_id": F.lit(delivery_id), "blocked_by": F.lit(",".join(checks))}
     audit.declare(held, dict(rows.withColumns(marks).dtypes))
-    if audit.read(held).where(F.col("delivery_id") == delivery_id).isEmpty():
+    if not _is_held(audit, held, delivery_id):
         audit.append(held, rows.withColumns(marks))
+
+
+def _clear(audit: Draft, held: str, delivery_id: str) -> None:
+    if held in audit.tables and _is_held(audit, held, delivery_id):
+        audit.rewrite(held, audit.read(held).where(F.col("delivery_id") != delivery_id))
+
+
+def _is_held(audit: Release, held: str, delivery_id: str) -> bool:
+    return not audit.read(held).where(F.col("delivery_id") == delivery_id).isEmpty()

@@ -111,6 +111,16 @@ def test_a_delivery_is_gated_and_its_customer_erased(starloom, extract, delivery
     assert starloom("sql", totals).collect() == [(0, 30)]
 
 
+def test_a_held_delivery_is_retried(starloom, extract, delivery, capsys):
+    starloom("build", extract(PRODUCTS, FILES[PRODUCTS]))
+    starloom("offer", f"{SALES}={delivery}", "--delivery", "monday", code=1)
+    starloom("retry", code=1)
+    assert f"{SALES} monday: held by dq_sales_customer_ref" in capsys.readouterr().out
+    starloom("retry", "--blocking", "dq_sales_product_ref")
+    assert f"{SALES} monday: published" in capsys.readouterr().out
+    assert starloom("sql", f"SELECT sls_quantity FROM silver.{SALES}").collect() == [(3,)]
+
+
 def test_a_profile_takes_a_file_of_keys_and_two_bounds(starloom, awkward_dir, tmp_path):
     (tmp_path / "keys.txt").write_text("AB-EF-P1\n")
     options = "--product-keys", tmp_path / "keys.txt", "--order-dates", 0, 99999999
