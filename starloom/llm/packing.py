@@ -82,12 +82,17 @@ def pack(docs: DataFrame, tokenizer: TokenizerFile, packing: Packing = Packing()
 
 
 def assemble(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``lengths`` that attention is masked by."""
+    """One row per sequence: its ``ids``, and the ``lengths`` that attention is masked by.
+
+    A sequence is padded to the capacity, unless its number of tokens is a power of two.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
-    padded = F.rpad(joined, packing.capacity * ID_TYPE.itemsize, padding)
-    gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    tokens = F.sum("length").cast("int")
+    width = F.when(F.bit_count(tokens) == 1, tokens).otherwise(packing.capacity)
+    padded = F.rpad(joined, F.col("width") * ID_TYPE.itemsize, padding)
+    gathered = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), width.alias("width"))
     lengths = F.col("pieces.length").alias("lengths")
     return gathered.select("sequence_id", padded.alias("ids"), lengths)
 

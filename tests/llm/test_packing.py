@@ -78,6 +78,13 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     assert sum(map(len, restored.values())) > 0.96 * SMALL.capacity * len(sequences)
 
 
+@pytest.mark.parametrize(("tokens", "width"), [(1, 1), (15, 64), (16, 16), (17, 64), (64, 64)])
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, tokens, width):
+    text = "the " * (tokens - 1)
+    [sequence] = assemble(pack(documents(spark, [(1, text)]), TOKENIZER, SMALL), SMALL).collect()
+    assert unpacked(sequence.ids) == ids_of(text) + [0] * (width - tokens)
+
+
 def test_every_token_of_odd_rows_is_packed_once(spark):
     pieces = pack(odd_documents(spark), TOKENIZER).collect()
     expected = Counter((doc_id, token) for doc_id, text in ODD_ROWS for token in ids_of(text))
