@@ -6,7 +6,10 @@ its vectors with a word that was.
 
 An insult is a tiny part of a text, and a few thousand labels are easily fitted by chance n-grams.
 So only n-grams whose presence says something about the label get a vector of their own, and the
-weaker that evidence, the shorter the vector is held. All other n-grams share the zero vector.
+weaker that evidence, the less it weighs in the average. All other n-grams share the zero vector.
+
+A vector's weight grows only as the square root of how often the text has it. Pages of harmless
+prose therefore do not drown a few insults, and repeating one word does not multiply its say.
 """
 
 import re
@@ -36,14 +39,34 @@ _LEAST_EVIDENCE = 10.83
 # must not outweigh many.
 _EVIDENCE_PER_TEXT = 4
 _WORD = re.compile(r"[^\W_]+")
-_STEPS, _RATE, _PENALTY, _LONGEST_VECTOR = 150, 0.05, 1e-4, 1000.0
+_STEPS, _RATE, _PENALTY, _VECTOR_SCALE = 150, 0.05, 1e-4, 50.0
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Embeddings of the hashed n-grams in ``buckets``, and a softmax over (clean, toxic)."""
+class Vocabulary:
+    """The sorted hash buckets that have a vector, each with an ``emphasis`` from 0 to 1."""
 
     buckets: np.ndarray
+    emphasis: np.ndarray
+
+    def bags(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per text, the places in ``buckets`` of its n-grams, and their shares of its average."""
+        known = np.zeros(1 << _BUCKET_BITS, bool)
+        known[self.buckets] = True
+        for text in texts:
+            grams = subwords(text)
+            found, counts = np.unique(grams[known.take(grams)], return_counts=True)
+            slots = np.searchsorted(self.buckets, found)
+            weights = self.emphasis[slots] * np.sqrt(counts)
+            neutral = np.sqrt(len(grams) - counts.sum() + _NEUTRAL_SUBWORDS)
+            yield slots, weights / (weights.sum() + neutral)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Embeddings of the n-grams of a vocabulary, and a softmax over (clean, toxic)."""
+
+    vocabulary: Vocabulary
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
@@ -54,7 +77,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
         """The scores of a batch of texts."""
-        bags = _bags(texts, self.buckets)
+        bags = self.vocabulary.bags(texts)
         means = np.array([shares @ self.embeddings[slots] for slots, shares in bags])
         return _softmax(means.reshape(-1, len(self.output)) @ self.output + self.bias)[:, 1]
 
@@ -73,18 +96,18 @@ def fit_toxicity(
     clean; with labels of one class only, it calls every text that.
     """
     sample = materialize(labelled_sample(docs, labels, label, bound))
-    buckets, evidence = _telling_grams(sample, vocabulary)
+    telling = _telling_grams(sample, vocabulary)
     bags = map_rows(
         sample,
-        partial(_sample_bags, buckets),
+        partial(_sample_bags, telling),
         "draw bigint, label boolean, slots array<int>, shares array<float>",
     )
     table = bags.toArrow().sort_by("draw")
     slots, shares = (table[column].combine_chunks() for column in ("slots", "shares"))
     cells = slots.value_parent_indices(), slots.flatten(), shares.flatten()
-    lengths = _LONGEST_VECTOR * evidence / evidence.max(initial=1.0)
     targets = table["label"].to_numpy().astype(int)
-    return ToxicityModel(buckets, *_train(*map(np.asarray, cells), targets, lengths, dimensions))
+    shape = len(telling.buckets), dimensions
+    return ToxicityModel(telling, *_train(*map(np.asarray, cells), targets, shape))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -112,19 +135,10 @@ def _word_characters() -> np.ndarray:
     return np.array([chr(point).isalnum() for point in range(0x10000)] + [True])
 
 
-def _bags(texts: list[str], buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text, the places in ``buckets`` of its n-grams, and their weights in its average."""
-    known = np.zeros(1 << _BUCKET_BITS, bool)
-    known[buckets] = True
-    for text in texts:
-        grams = subwords(text)
-        found, counts = np.unique(grams[known.take(grams)], return_counts=True)
-        yield np.searchsorted(buckets, found), counts / (len(grams) + _NEUTRAL_SUBWORDS)
-
-
-def _sample_bags(buckets: np.ndarray, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _sample_bags(vocabulary: Vocabulary, rows: Iterator[tuple]) -> Iterator[tuple]:
     rows = list(rows)
-    for (draw, _, label), (slots, shares) in zip(rows, _bags([row[1] for row in rows], buckets)):
+    bags = vocabulary.bags([text for _, text, _ in rows])
+    for (draw, _, label), (slots, shares) in zip(rows, bags):
         yield draw, label, slots.astype(np.int32), shares.astype(np.float32)
 
 
@@ -141,8 +155,8 @@ def _count_grams(rows: Iterator[tuple]) -> Iterator[tuple]:
     yield buckets, counts[0, buckets], counts[1, buckets]
 
 
-def _telling_grams(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets that are most typical of toxic texts, and their G statistics."""
+def _telling_grams(sample: DataFrame, most: int) -> Vocabulary:
+    """The buckets that are most typical of toxic texts, emphasized by their G statistics."""
     texts, toxic_texts = sample.agg(F.count("*"), F.count_if("label")).first()
     per_partition = map_rows(
         sample, _count_grams, "bucket array<bigint>, clean array<int>, toxic array<int>"
@@ -163,8 +177,8 @@ def _telling_grams(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
         .orderBy(F.desc("evidence"), "bucket")
         .limit(most)
     )
-    found = np.array(sorted(telling.collect())).reshape(-1, 2)
-    return found[:, 0].astype(np.uint32), found[:, 1]
+    buckets, strength = np.array(sorted(telling.collect())).reshape(-1, 2).T
+    return Vocabulary(buckets.astype(np.uint32), strength / strength.max(initial=1.0))
 
 
 def _train(
@@ -172,15 +186,14 @@ def _train(
     slots: np.ndarray,
     shares: np.ndarray,
     targets: np.ndarray,
-    lengths: np.ndarray,
-    dimensions: int,
+    shape: tuple[int, int],
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimize cross-entropy. The bags are a sparse matrix of (text, slot, share) cells."""
-    random = np.random.default_rng(0)
-    directions = random.normal(0, 0.01, (len(lengths), dimensions))
+    random, (grams, dimensions) = np.random.default_rng(0), shape
+    directions = random.normal(0, 0.01, shape)
     output = random.normal(0, dimensions**-0.5, (dimensions, 2))
     bias = np.array([1.0, -1.0])
-    weights, expected = shares * lengths[slots], np.eye(2)[targets]
+    weights, expected = shares * _VECTOR_SCALE, np.eye(2)[targets]
 
     def spread(table: np.ndarray, source: np.ndarray, sink: np.ndarray, size: int) -> np.ndarray:
         sums = [np.bincount(sink, weights * column[source], size) for column in table.T]
@@ -190,7 +203,7 @@ def _train(
         # Averaging commutes with the linear layer, and two columns are cheaper than many.
         logits = spread(directions @ output, slots, texts, len(targets)) + bias
         errors = (_softmax(logits) - expected) / max(len(targets), 1)
-        per_gram = spread(errors, texts, slots, len(lengths))
+        per_gram = spread(errors, texts, slots, grams)
         return (
             per_gram @ output.T + _PENALTY * directions,
             directions.T @ per_gram + _PENALTY * output,
@@ -198,7 +211,7 @@ def _train(
         )
 
     descend([directions, output, bias], gradients, _STEPS, _RATE)
-    return directions * lengths[:, None], output, bias
+    return directions * _VECTOR_SCALE, output, bias
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

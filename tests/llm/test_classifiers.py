@@ -88,6 +88,12 @@ def test_insults_at_the_end_of_a_long_text_count(spark, toxicity):
     assert scores(spark, toxicity, [LONG_TEXT + " blockhead" * 2000])[0] > 0.5
 
 
+def test_insults_are_not_drowned_by_ten_times_the_prose_seen_in_training(spark, toxicity):
+    clean = prose(600, 1200)
+    harmless, toxic = scores(spark, toxicity, [clean, " ".join([clean, *INSULTS])])
+    assert harmless < 0.5 < toxic
+
+
 def test_odd_rows_get_defined_scores(spark, quality, toxicity):
     docs = odd_documents(spark)
     scored = docs.select("text", quality.score(), toxicity.score()).collect()
