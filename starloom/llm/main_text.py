@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from starloom.llm.documents import whole_text
 from starloom.llm.page_trees import ARTICLE, FURNITURE, MAIN, Node, Page, parse_page
+from starloom.llm.tree_matching import Matching, match_trees
 from starloom.llm.workers import bundles, map_rows, map_values
 from starloom.operators.joins import lookup
 
 COHORT_PAGES = 32
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_SIBLINGS_PER_TABLE = 64
 _MENU_LINK_SHARE = 2 / 3
 # A slot holds stock texts if fewer than this share of pages bring a text of their own to it.
 _STOCK_NOVELTY = 0.1
@@ -51,9 +51,6 @@ class Evidence(NamedTuple):
 # Inside what a page declares to be its story, it takes more to call a text template.
 _IN_STORY, _ELSEWHERE = Evidence(pages=5, share=0.9), Evidence(pages=2, share=2 / 3)
 
-# For each matched child of a node: its place, the place of its slot, and how their children match.
-Matching = list[tuple[int, int, "Matching"]]
-
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Per row of (page_id, url, html): ``page_id``, ``url``, and ``text`` with a block per line.
@@ -138,33 +135,6 @@ def extract_together(pages: list[Page]) -> list[str]:
     return list(map(_content, aligned, pages))
 
 
-def match_trees(slot: Slot | Node, node: Node) -> tuple[int, Matching]:
-    """Simple tree matching: the most nodes that can be paired while keeping parents and order.
-
-    Very long lists of siblings are matched stretch by stretch, which keeps the work linear.
-    """
-    if slot.label != node.label:
-        return 0, []
-    total, matching = 1, []
-    for first in range(0, min(len(slot.children), len(node.children)), _SIBLINGS_PER_TABLE):
-        stretch = slice(first, first + _SIBLINGS_PER_TABLE)
-        slots = slot.children[stretch]
-        above = [(0, [])] * (len(slots) + 1)
-        for place, child in enumerate(node.children[stretch], first):
-            row = above[:1]
-            for column, candidate in enumerate(slots):
-                best = max(row[column], above[column + 1], key=itemgetter(0))
-                paired, below = match_trees(candidate, child)
-                score, earlier = above[column]
-                if score + paired > best[0]:
-                    best = score + paired, [*earlier, (place, first + column, below)]
-                row.append(best)
-            above = row
-        total += above[-1][0]
-        matching += above[-1][1]
-    return total, matching
-
-
 def _merge(slot: Slot, node: Node, matching: Matching) -> Placed:
     """Place a page's node in its slot, and open a new slot for each child that matched none."""
     matched = {place: (column, below) for place, column, below in matching}

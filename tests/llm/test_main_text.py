@@ -60,6 +60,40 @@ def test_tree_matching_equals_trying_every_ordered_pairing():
         assert match_trees(one, other)[0] == best(one, other)
 
 
+def test_long_lists_of_siblings_are_matched_whole():
+    draw = Random(3)
+
+    def tree(*widths):
+        children = [tree(*widths[1:]) for _ in range(draw.choice(widths[0]))] if widths else []
+        return Node("a" if len(widths) == 2 else draw.choice("abc"), children, [])
+
+    def best(one, other):
+        if one.label != other.label:
+            return 0
+        row = [0] * (len(one.children) + 1)
+        for child in other.children:
+            above, row = row, [0]
+            for k, slot in enumerate(one.children):
+                row.append(max(row[k], above[k + 1], above[k] + best(slot, child)))
+        return 1 + row[-1]
+
+    for _ in range(10):
+        one, other = tree(range(20, 150), range(4)), tree(range(70, 150), range(4))
+        assert match_trees(one, other)[0] == best(one, other)
+
+
+@pytest.mark.parametrize("tag", ["div", "p", "h2"])
+@pytest.mark.parametrize("long_page", [0, 4, 8])
+def test_a_long_page_shares_the_trailing_template_of_short_ones(tag, long_page):
+    pages, expected = [], []
+    for n in range(9):
+        sections = [(f"{n}-{k}", f"{n}.{k}") for k in range(40 if n == long_page else 10)]
+        body = "".join(f"<h2>{heading}</h2><p>{line}</p>" for heading, line in sections)
+        pages.append(f"<article>{body}<{tag}>Thanks for reading.</{tag}></article>")
+        expected.append("\n".join(map("\n".join, sections)))
+    assert extract(*pages) == expected
+
+
 def test_the_template_is_learned_from_the_other_pages():
     assert "Tell a friend" in extract(unmarked_page(3))[0]
     assert extract(*map(unmarked_page, range(6))) == ["\n".join(story(n)) for n in range(6)]
