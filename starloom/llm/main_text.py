@@ -5,29 +5,33 @@ Pages of one host are aligned into a common tree, the *wrapper*, by simple tree
 to page is template; the slots whose text varies are content. Adverts and comments vary too, so the
 article is the region that holds most of the varying text, less what the markup calls furniture.
 
-Each host is dealt by hash into cohorts of bounded size, and each cohort induces its own wrapper. So
-every page takes part, and a host with a third of all pages is spread over the whole cluster. Pages
-are parsed before the one shuffle, which moves only their compressed trees.
+The distinct shapes of a host's pages are aligned in cohorts of bounded size, and the wrappers of
+these in turn, until one wrapper is left. Texts are then counted by slot over the whole host, so
+every page is judged on all the others, and a host with a third of all pages is still spread over
+the cluster. Pages are parsed once; alignment moves only their shapes, and counting only hashes.
 """
 
+import json
 import pickle
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starloom.llm.documents import whole_text
+from starloom.llm.page_copies import Originals, find_copies, repeated_texts, spare_words
 from starloom.llm.page_trees import ARTICLE, FURNITURE, MAIN, Node, Page, parse_page
 from starloom.llm.tree_matching import Matching, match_trees
-from starloom.llm.workers import bundles, map_rows, map_values
+from starloom.llm.workers import map_rows
 from starloom.operators.joins import lookup
+from starloom.sources.scratch import materialize
 
 COHORT_PAGES = 32
 
@@ -35,11 +39,17 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _MENU_LINK_SHARE = 2 / 3
 # A slot holds stock texts if fewer than this share of pages bring a text of their own to it.
 _STOCK_NOVELTY = 0.1
-# Pages that share this much of their words count as one when the template is learned.
-_COPY_WORD_SHARE = 2 / 3
 # A region is narrowed to a child that has more than this share of its varying text.
 _DOMINANT_SHARE = 0.6
 
+# A node goes by its place in the walk of its page, and a text by a hash that includes its path.
+_PARSED = (
+    "host string, page_id bigint, url string, tree binary, shape string, core_words int, "
+    "texts array<struct<node: int, block: int, text: bigint, is_first: boolean, "
+    "length: int, characters: int, linked: int, words: int>>"
+)
+_SLOT_COUNTS = ("pages", "characters", "linked", "novel_texts", "novel_characters")
+
 
 class Evidence(NamedTuple):
     """On how many distinct pages, and on what share of them, a text must stand to be template."""
@@ -57,35 +67,51 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Null or empty html, and a page that is all template, give an empty text. A page without a host,
     or with only copies of itself for company, is judged by its markup alone. Every row is returned,
-    also if its id is null or repeated. Other columns are ignored. Pages are aligned in the order of
-    their ids, so the result does not depend on the partitioning.
+    also if its id is null or repeated. Other columns are ignored. Shapes are aligned in the order
+    of their first ids, so the result does not depend on the partitioning. ``cohort_pages`` is about
+    how many pages are aligned or compared in one go.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
-    sizes = pages.groupBy(host).agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    tree = map_values(whole_text("html"), _packed_trees, "binary").alias("tree")
-    parsed = pages.select(host, F.col("page_id").cast("bigint"), "url", tree)
-    sized = lookup(parsed, sizes.where(F.col("cohorts") > 1), ["host"])
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    dealt = sized.select("host", cohort.alias("cohort"), "page_id", "url", "tree")
-    ordered = dealt.repartition("host", "cohort").sortWithinPartitions(*dealt.columns)
-    extract = partial(_extract_cohorts, 4 * cohort_pages)
-    return map_rows(ordered, extract, "page_id bigint, url string, text string")
+    cohort_pages = max(cohort_pages, 2)
+    host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
+    given = pages.select(host, F.col("page_id").cast("bigint"), "url", whole_text("html"))
+    keys = {
+        "page": F.monotonically_increasing_id(),
+        "layout": F.md5("shape"),
+        "draw": F.xxhash64("page_id", "url", "tree"),
+    }
+    parsed = materialize(map_rows(given, _parse_pages, _PARSED).withColumns(keys))
+    by_layout, by_page = _host_counts(parsed.where(F.isnotnull("host")), cohort_pages)
+    informed = lookup(lookup(parsed, by_layout, ["host", "layout"]), by_page, ["page"])
+    informed = informed.select("page_id", "url", "tree", "slot_counts", "text_counts")
+    return map_rows(informed, _extract_pages, "page_id bigint, url string, text string")
 
 
 @dataclass(eq=False)
 class Slot:
-    """A node of a wrapper, with the number of distinct pages that showed each text in it."""
+    """A node of a wrapper, with the number of distinct pages that showed each text in it.
+
+    ``path`` is a hash of the labels from the root down. Alignment keeps order, so pages of unequal
+    length can put one text into several slots of a path. ``pooled`` has, for each text, the pages
+    that show it in any of these, and all their pages. A novel text is on one page only.
+    """
 
     label: tuple[str, str, str]
+    path: int = 0
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
+    pooled: dict[str, tuple[int, int]] = field(default_factory=dict)
     characters: int = 0
     linked: int = 0
+    novel_texts: int = 0
+    novel_characters: int = 0
 
     def is_constant(self, text: str, evidence: Evidence) -> bool:
         """Whether a text is on enough pages, or is one of a few stock texts that take turns."""
-        seen = self.texts[text]
+        seen, pages = self.pooled.get(text, (0, 0))
+        if seen >= evidence.pages and seen > evidence.share * pages:
+            return True
+        seen = self.texts.get(text, 0)
         return seen >= evidence.pages and (seen > evidence.share * self.pages or self._rotates)
 
     @property
@@ -93,15 +119,14 @@ class Slot:
         """Whether the slot's text is mostly links."""
         return self.linked > _MENU_LINK_SHARE * self.characters
 
-    @cached_property
+    @property
     def varying_text(self) -> float:
         """The characters per page that no other page has here; none in a menu."""
-        unique = sum(len(text) for text, seen in self.texts.items() if seen == 1)
-        return 0.0 if self.is_menu else unique / max(self.pages, 1)
+        return 0.0 if self.is_menu else self.novel_characters / max(self.pages, 1)
 
-    @cached_property
+    @property
     def _rotates(self) -> bool:
-        return sum(seen == 1 for seen in self.texts.values()) < _STOCK_NOVELTY * self.pages
+        return self.novel_texts < _STOCK_NOVELTY * self.pages
 
 
 @dataclass
@@ -122,16 +147,10 @@ class Placed:
 
 def extract_together(pages: list[Page]) -> list[str]:
     """Induce a wrapper from some pages of one host, and return the main text of each."""
-    wrapper, aligned, witnessed = Slot(pages[0].root.label), [], []
-    for page in pages:
-        placed = _merge(wrapper, page.root, match_trees(wrapper, page.root)[1])
-        aligned.append(placed)
-        # Copies and near copies of an article must not make it look like template.
-        texts = (page.blocks[place][0] for node in placed.walk() for place in node.blocks)
-        words = set(" ".join(texts).split())
-        if not any(_alike(words, earlier) for earlier in witnessed):
-            witnessed.append(words)
-            _witness(placed, page)
+    wrapper, originals = Slot(pages[0].root.label), Originals()
+    aligned = [_merge(wrapper, page.root, match_trees(wrapper, page.root)[1]) for page in pages]
+    # Copies and near copies of an article must not make it look like template.
+    _count([pair for pair in zip(aligned, pages) if originals.admit(_words(*pair))])
     return list(map(_content, aligned, pages))
 
 
@@ -142,7 +161,7 @@ def _merge(slot: Slot, node: Node, matching: Matching) -> Placed:
     for place, child in enumerate(node.children):
         column, below = matched.get(place, (None, []))
         if column is None:
-            slots.append(Slot(child.label))
+            slots.append(Slot(child.label, _hash(" ".join(child.label), slot.path)))
         else:
             slots += slot.children[taken : column + 1]
             taken = column + 1
@@ -151,18 +170,40 @@ def _merge(slot: Slot, node: Node, matching: Matching) -> Placed:
     return Placed(slot, node.blocks, placed)
 
 
-def _alike(words: set[str], others: set[str]) -> bool:
-    needed = _COPY_WORD_SHARE * max(len(words), len(others))
-    return min(len(words), len(others)) >= needed and len(words & others) >= needed
+def _alone(root: Node) -> Placed:
+    """A tree in a wrapper of its own."""
+    return _merge(Slot(root.label), root, [])
+
 
+def _hash(text: str, path: int) -> int:
+    return xxh64_intdigest(text.encode(), path) >> 1
 
-def _witness(root: Placed, page: Page) -> None:
-    for node in root.walk():
-        blocks = [page.blocks[place] for place in node.blocks]
-        node.slot.pages += 1
-        node.slot.texts.update({text for text, _ in blocks})
-        node.slot.characters += sum(len(text) for text, _ in blocks)
-        node.slot.linked += sum(linked for _, linked in blocks)
+
+def _words(root: Placed, page: Page) -> set[str]:
+    texts = (page.blocks[place][0] for node in root.walk() for place in node.blocks)
+    return set(" ".join(texts).split())
+
+
+def _count(witnesses: list[tuple[Placed, Page]]) -> None:
+    """Fill in the counts of the slots, as ``_host_counts`` does for a table of pages."""
+    slots_with, pages_with = defaultdict(set), defaultdict(set)
+    for number, (root, page) in enumerate(witnesses):
+        for node in root.walk():
+            slot, blocks = node.slot, [page.blocks[place] for place in node.blocks]
+            slot.pages += 1
+            slot.characters += sum(len(text) for text, _ in blocks)
+            slot.linked += sum(linked for _, linked in blocks)
+            for text in {text for text, _ in blocks}:
+                slot.texts[text] += 1
+                slots_with[slot.path, text].add(slot)
+                pages_with[slot.path, text].add(number)
+    for (path, text), slots in slots_with.items():
+        pooled = len(pages_with[path, text]), sum(slot.pages for slot in slots)
+        for slot in slots:
+            slot.pooled[text] = pooled
+            if slot.texts[text] == 1:
+                slot.novel_texts += 1
+                slot.novel_characters += len(text)
 
 
 def _content(root: Placed, page: Page) -> str:
@@ -206,14 +247,166 @@ def _densest(region: Placed) -> Placed:
     return region
 
 
-def _packed_trees(pages: list[str]) -> Iterator[bytes]:
-    return (zlib.compress(pickle.dumps(parse_page(html)), 1) for html in pages)
-
-
-def _extract_cohorts(most_pages: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for (host, _), cohort in groupby(rows, itemgetter(0, 1)):
-        # Only a flood of identical rows can overfill a cohort; it is then aligned in several goes.
-        for together in bundles(cohort, lambda _: 1, most_pages if host else 1):
-            pages = [pickle.loads(zlib.decompress(row[-1])) for row in together]
-            for (_, _, page_id, url, _), text in zip(together, extract_together(pages)):
-                yield page_id, url, text
+def _host_counts(parsed: DataFrame, cohort_pages: int) -> tuple[DataFrame, DataFrame]:
+    """Host-wide ``slot_counts`` by (host, layout), and ``text_counts`` of shared texts by page."""
+    shown = parsed.select("host", "page", "core_words", F.inline("texts")).where("is_first")
+    shown = shown.select("host", "page", "text", "words", "core_words")
+    repeated = repeated_texts(shown)
+    trees = parsed.select("page", "page_id", "draw", "tree")
+    copies = find_copies(trees, shown, repeated, _packed_words, cohort_pages)
+
+    shapes = parsed.groupBy("host", "layout", "shape").agg(F.min("page_id").alias("first"))
+    layouts = _host_slots(materialize(shapes), cohort_pages)
+    placed = lookup(parsed.select("host", "layout", "page", "texts"), layouts, ["host", "layout"])
+    witnesses = lookup(placed, copies, ["page"], "anti")
+
+    def texts_of(pages: DataFrame) -> DataFrame:
+        texts = F.transform("texts", lambda t: t.withField("slot", F.col("slots")[t["node"]]))
+        return pages.select("host", "page", F.inline(texts))
+
+    # The texts that only one page has are summed as one row per slot, before the shuffle.
+    shared_text = F.when(F.isnotnull("seen"), F.col("text")).alias("text")
+    counts = materialize(
+        lookup(texts_of(witnesses), repeated, ["host", "text"])
+        .groupBy("host", "slot", shared_text)
+        .agg(
+            F.count("*").alias("seen"),
+            F.count_if("is_first").alias("firsts"),
+            *(F.sum(name).alias(name) for name in ("length", "characters", "linked")),
+        )
+    )
+    is_novel = F.isnull("text") | (F.col("seen") == 1)
+    novelty = {"novel_texts": F.col("seen"), "novel_characters": F.col("length")}
+    visits = witnesses.select("host", F.explode("slots").alias("slot"), F.lit(1).alias("pages"))
+    slots = materialize(
+        counts.withColumns({name: F.when(is_novel, value) for name, value in novelty.items()})
+        .unionByName(visits, allowMissingColumns=True)
+        .groupBy("host", "slot")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _SLOT_COUNTS))
+    )
+    nodes = layouts.select("host", "layout", F.posexplode("slots").alias("node", "slot"))
+    by_layout = (
+        lookup(nodes, slots, ["host", "slot"])
+        .fillna(0, _SLOT_COUNTS)
+        .groupBy("host", "layout")
+        .agg(F.collect_list(F.array("node", *_SLOT_COUNTS)).alias("slot_counts"))
+    )
+
+    shared = counts.where(F.isnotnull("text")).select("host", "slot", "text", "seen", "firsts")
+    pooled = (
+        lookup(shared, slots.select("host", "slot", "pages"), ["host", "slot"])
+        .groupBy("host", "text")
+        .agg(F.sum("firsts").alias("pooled_seen"), F.sum("pages").alias("pooled_pages"))
+        .where(F.col("pooled_seen") > 1)
+    )
+    shared = materialize(lookup(shared, pooled, ["host", "text"], "inner"))
+    text_counts = F.array("node", "block", "seen", "pooled_seen", "pooled_pages")
+    by_page = (
+        lookup(texts_of(placed), shared, ["host", "slot", "text"], "inner")
+        .groupBy("page")
+        .agg(F.collect_list(text_counts).alias("text_counts"))
+    )
+    return materialize(by_layout), materialize(by_page)
+
+
+def _host_slots(shapes: DataFrame, cohort_pages: int) -> DataFrame:
+    """Per (host, layout), the ``slots`` that its nodes have in the one wrapper of the host."""
+    sizes = shapes.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    sized = lookup(shapes, sizes.where(F.col("cohorts") > 1), ["host"])
+    # The cohort is null where it holds all shapes of its host.
+    cohort = F.pmod(F.xxhash64("layout"), F.col("cohorts")).alias("cohort")
+    dealt = sized.select("host", cohort, "first", "layout", "shape")
+    ordered = dealt.repartition("host", "cohort").sortWithinPartitions(*dealt.columns)
+    schema = "host string, cohort bigint, layout string, slots array<int>, shape string"
+    aligned = materialize(map_rows(ordered, _align_cohorts, schema))
+    layouts = aligned.where(F.isnull("shape"))
+    name, first = F.col("cohort").cast("string"), F.col("cohort").alias("first")
+    wrappers = aligned.where(F.isnotnull("shape"))
+    if wrappers.isEmpty():
+        return layouts.select("host", "layout", "slots")
+    above = _host_slots(wrappers.select("host", name.alias("layout"), "shape", first), cohort_pages)
+    above = above.toDF("host", "cohort", "onward")
+    joined = lookup(layouts.withColumn("cohort", name), above, ["host", "cohort"])
+    slots = F.transform("slots", lambda slot: F.coalesce(F.col("onward")[slot], slot))
+    return materialize(joined.select("host", "layout", slots.alias("slots")))
+
+
+def _align_cohorts(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The slots of each layout, then the shape of the wrapper if the host has further cohorts."""
+    for (host, cohort), members in groupby(rows, itemgetter(0, 1)):
+        wrapper, aligned = None, {}
+        for *_, layout, shape in members:
+            root = _from_shape(json.loads(shape))
+            wrapper = wrapper or Slot(root.label)
+            aligned[layout] = _merge(wrapper, root, match_trees(wrapper, root)[1])
+        numbers = {slot: number for number, slot in enumerate(_slots_in(wrapper))}
+        for layout, placed in aligned.items():
+            yield host, cohort, layout, [numbers[node.slot] for node in placed.walk()], None
+        if cohort is not None:
+            yield host, cohort, None, [], json.dumps(_shape(wrapper))
+
+
+def _slots_in(slot: Slot) -> Iterator[Slot]:
+    """The slots of a wrapper, in the order of ``Placed.walk``."""
+    if slot.label[2] != FURNITURE:
+        yield slot
+        for child in slot.children:
+            yield from _slots_in(child)
+
+
+def _shape(tree: Slot | Node) -> list:
+    return [tree.label, *map(_shape, tree.children)]
+
+
+def _from_shape(shape: list) -> Node:
+    return Node(tuple(shape[0]), list(map(_from_shape, shape[1:])), [])
+
+
+def _unpacked(tree: bytes) -> Page:
+    return pickle.loads(zlib.decompress(tree))
+
+
+def _packed_words(tree: bytes) -> set[str]:
+    page = _unpacked(tree)
+    return _words(_alone(page.root), page)
+
+
+def _parse_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for host, page_id, url, html in rows:
+        page = parse_page(html)
+        tree, shape = zlib.compress(pickle.dumps(page), 1), json.dumps(_shape(page.root))
+        root = _alone(page.root)
+        texts = list(_hashed_texts(root, page))
+        core_words = sum(map(itemgetter(-1), texts)) - spare_words(_words(root, page))
+        yield host, page_id, url, tree, shape, core_words, texts
+
+
+def _hashed_texts(root: Placed, page: Page) -> Iterator[tuple]:
+    """The distinct texts of each node, as ``_PARSED`` has them."""
+    earlier = set()
+    for number, node in enumerate(root.walk()):
+        totals = {}
+        for place in node.blocks:
+            text, linked = page.blocks[place]
+            _, characters, all_linked = totals.get(text, (0, 0, 0))
+            totals[text] = place, characters + len(text), all_linked + linked
+        for text, (place, characters, linked) in totals.items():
+            hashed, words = _hash(text, node.slot.path), len(set(text.split()))
+            yield number, place, hashed, hashed not in earlier, len(text), characters, linked, words
+            earlier.add(hashed)
+
+
+def _extract_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for page_id, url, tree, slot_counts, text_counts in rows:
+        page = _unpacked(tree)
+        if slot_counts is None:
+            yield page_id, url, extract_together([page])[0]
+            continue
+        root = _alone(page.root)
+        slots = list(_slots_in(root.slot))
+        for node, *counts in slot_counts:
+            vars(slots[node]).update(zip(_SLOT_COUNTS, counts))
+        for node, block, seen, *pooled in text_counts or ():
+            text = page.blocks[block][0]
+            slots[node].texts[text], slots[node].pooled[text] = seen, tuple(pooled)
+        yield page_id, url, _content(root, page)

@@ -155,6 +155,48 @@ def test_a_dominant_host_is_spread_over_tasks(spark, as_if_large):
     assert largest_partition(texts) < len(rows) / 3
 
 
+NOTICE = "Printed copies are not kept up to date."
+
+
+def host_texts(spark, pages, **options):
+    rows = [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)]
+    texts = extract_main_text(frame(spark, rows, PAGES), **options)
+    return [row.text for row in sorted(texts.collect())]
+
+
+def test_a_rare_layout_is_judged_by_its_whole_host(spark):
+    rows, expected = [], []
+    for size, notices in [(32, 8), (33, 8), (400, 20), (200, 5), (201, 4)]:
+        for n in range(size):
+            notice, url = f"<div>{NOTICE}</div>" * (n < notices), f"http://{size}.example/{n}"
+            rows.append((n, url, f"<article><p>{prose(n, 25)}</p>{notice}</article>"))
+            expected.append((n, url, prose(n, 25) + f"\n{NOTICE}" * (n < notices < 5)))
+    assert bag(extract_main_text(frame(spark, rows, PAGES))) == bag(expected)
+
+
+def test_evidence_adds_up_over_pages_of_many_shapes(spark, either_size):
+    pages, expected = [], []
+    for n in range(60):
+        sections = [(f"{n}-{k}", f"{n}.{k} {n}:{k}") for k in range(3 + n % 23)]
+        body = "".join(f"<h2>{heading}</h2><p>{line}</p>" for heading, line in sections)
+        pages.append(f"<article>{body}" + f"<div>{NOTICE}</div>" * (n % 10 == 0))
+        expected.append("\n".join(map("\n".join, sections)))
+    assert host_texts(spark, pages, cohort_pages=4) == expected == extract(*pages)
+
+
+def test_a_text_that_is_rare_in_its_slot_stays(spark):
+    lines = [[prose(n, 25), NOTICE if n < 6 else f"Note {n}"] for n in range(100)]
+    pages = [f"<article><p>{line}</p><div>{note}</div>" for line, note in lines]
+    assert host_texts(spark, pages) == list(map("\n".join, lines))
+
+
+@pytest.mark.parametrize("articles", [1, 12])
+def test_copies_all_over_a_host_count_once(spark, articles):
+    lines = [[*story(n % articles), f"Edit {n}" + " again" * (n % 5)] for n in range(120)]
+    pages = ["".join(f"<p>{line}" for line in page) for page in lines]
+    assert host_texts(spark, pages, cohort_pages=8) == list(map("\n".join, lines))
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     def article(markup):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.S)[1])
