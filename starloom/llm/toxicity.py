@@ -87,16 +87,15 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     bound: SampleBound = SampleBound(),
-    vocabulary: int = 2048,
     dimensions: int = 16,
 ) -> ToxicityModel:
     """Train embeddings and softmax jointly on the labelled texts that ``bound`` admits.
 
-    At most ``vocabulary`` n-grams get a vector. Without any labels the model calls every text
-    clean; with labels of one class only, it calls every text that.
+    Every n-gram that passes the evidence test gets a vector. Without any labels the model calls
+    every text clean; with labels of one class only, it calls every text that.
     """
     sample = materialize(labelled_sample(docs, labels, label, bound))
-    telling = _telling_grams(sample, vocabulary)
+    telling = _telling_grams(sample)
     bags = map_rows(
         sample,
         partial(_sample_bags, telling),
@@ -155,8 +154,8 @@ def _count_grams(rows: Iterator[tuple]) -> Iterator[tuple]:
     yield buckets, counts[0, buckets], counts[1, buckets]
 
 
-def _telling_grams(sample: DataFrame, most: int) -> Vocabulary:
-    """The buckets that are most typical of toxic texts, emphasized by their G statistics."""
+def _telling_grams(sample: DataFrame) -> Vocabulary:
+    """The buckets that are typical of toxic texts, emphasized by their G statistics."""
     texts, toxic_texts = sample.agg(F.count("*"), F.count_if("label")).first()
     per_partition = map_rows(
         sample, _count_grams, "bucket array<bigint>, clean array<int>, toxic array<int>"
@@ -171,13 +170,9 @@ def _telling_grams(sample: DataFrame, most: int) -> Vocabulary:
         F.when(seen > 0, 2 * seen * F.log(seen / ((clean + toxic) * share))).otherwise(0.0)
         for seen, share in ((toxic, rate), (clean, 1 - rate))
     )
-    telling = (
-        counts.where((toxic * (1 - rate) > 3 * clean * rate) & (evidence >= _LEAST_EVIDENCE))
-        .select("bucket", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(most)
-    )
-    buckets, strength = np.array(sorted(telling.collect())).reshape(-1, 2).T
+    telling = counts.where((toxic * (1 - rate) > 3 * clean * rate) & (evidence >= _LEAST_EVIDENCE))
+    table = telling.select("bucket", evidence.alias("evidence")).toArrow().sort_by("bucket")
+    buckets, strength = (column.to_numpy() for column in table.columns)
     return Vocabulary(buckets.astype(np.uint32), strength / strength.max(initial=1.0))
 
 

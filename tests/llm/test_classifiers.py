@@ -94,6 +94,18 @@ def test_insults_are_not_drowned_by_ten_times_the_prose_seen_in_training(spark,
     assert harmless < 0.5 < toxic
 
 
+def test_every_insult_of_a_large_lexicon_gets_vectors(spark):
+    letters = np.random.default_rng(1).choice(list("bfgjkpqvwxyz"), (240, 12))
+    lexicon = list(map("".join, letters))
+    insults = [[] if n % 4 else lexicon[n // 4 % 8 :: 8] for n in range(192)]
+    texts = [" ".join([prose(n, 30), *words]) for n, words in enumerate(insults)]
+    model = fit_toxicity(*labelled(spark, texts, [int(n % 4 == 0) for n in range(192)], "toxic"))
+    grams = np.unique(subwords(" ".join(lexicon)))
+    telling = np.setdiff1d(grams, subwords(" ".join(prose(n, 30) for n in range(192))))
+    assert len(telling) > 5000
+    assert np.isin(telling, model.vocabulary.buckets).all()
+
+
 def test_odd_rows_get_defined_scores(spark, quality, toxicity):
     docs = odd_documents(spark)
     scored = docs.select("text", quality.score(), toxicity.score()).collect()
