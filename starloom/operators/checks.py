@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.predicates import any_missing
+from starloom.operators.spreading import spread
 from starloom.operators.versions import with_previous_end
 
 
 def check_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are incomplete or repeated, each with its ``duplicate_count``."""
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("duplicate_count"))
+    counted = spread(rows, *keys).groupBy(*keys).agg(F.count("*").alias("duplicate_count"))
     return counted.where(any_missing(*keys) | (F.col("duplicate_count") > 1))
 
 
