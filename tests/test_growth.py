@@ -7,12 +7,16 @@ from pyspark.sql import DataFrameWriter
 
 from starloom.operators.membership import orphans
 from starloom.operators.spreading import spread
+from starloom.plans.incremental.merges import start_silver
+from starloom.plans.incremental.star import refresh_gold
 from starloom.plans.layers.silver import clean
-from starloom.schemas import CUSTOMERS, PRODUCTS, SALES
+from starloom.plans.upkeep.freshness import measure_freshness
+from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, SALES
 from starloom.session import BROADCAST_BYTES, TASK_ROWS
-from starloom.sources.tables import TODAY, read_bronze
+from starloom.sources.tables import LOAD_TIME, TODAY, read_bronze
+from starloom.sources.warehouse import Warehouse
 from tests.awkward import write_tables
-from tests.comparing import bag, largest_partition
+from tests.comparing import bag, largest_partition, plan_of
 from tests.rows import customer, line, product
 
 SIZE = 4000
@@ -91,3 +95,15 @@ def test_spreading_shares_out_a_dominant_key(spark):
     rows = spark.range(20_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key")
     dealt = spread(rows, "key")
     assert largest_partition(dealt) < 5000 and bag(dealt) == bag(rows)
+
+
+def test_a_freshness_report_is_exact_and_holds_on_to_no_data(spark, bronze):
+    warehouse = Warehouse(spark)
+    start_silver(warehouse.silver, bronze, LOAD_TIME)
+    refresh_gold(warehouse)
+    with warehouse.gold.change() as damage:
+        damage.replace(DIM_CUSTOMERS, damage.read(DIM_CUSTOMERS).where("customer_id > 2"))
+    report = measure_freshness(warehouse)
+    assert "Exchange" not in plan_of(report)
+    expected = [(DIM_CUSTOMERS, 2, 0), ("dim_products", 0, 0), (FACT_SALES, 2, 2)]
+    assert bag(report.drop("stale")) == bag(expected)
