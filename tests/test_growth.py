@@ -4,14 +4,15 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starloom.operators.membership import orphans
 from starloom.operators.spreading import spread
-from starloom.plans.incremental.merges import start_silver
+from starloom.plans.incremental.merges import merge_deliveries, start_silver
 from starloom.plans.incremental.star import refresh_gold
 from starloom.plans.layers.silver import clean
 from starloom.plans.upkeep.freshness import measure_freshness
-from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, SALES
+from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
 from starloom.session import BROADCAST_BYTES, TASK_ROWS
 from starloom.sources.tables import LOAD_TIME, TODAY, read_bronze
 from starloom.sources.warehouse import Warehouse
@@ -107,3 +108,18 @@ def test_a_freshness_report_is_exact_and_holds_on_to_no_data(spark, bronze):
     assert "Exchange" not in plan_of(report)
     expected = [(DIM_CUSTOMERS, 2, 0), ("dim_products", 0, 0), (FACT_SALES, 2, 2)]
     assert bag(report.drop("stale")) == bag(expected)
+
+
+def test_a_large_delivery_does_not_shuffle_the_fact_rows_that_stay(
+    spark, measured, bronze, watch_writes
+):
+    warehouse = Warehouse(spark)
+    start_silver(warehouse.silver, bronze, LOAD_TIME)
+    refresh_gold(warehouse)
+    changes = {"sls_quantity": F.lit(4), RECEIVED_AT: F.lit("2024-11-01").cast("timestamp_ntz")}
+    delivery = bronze[SALES].where("sls_cust_id < 500").withColumns(changes)
+    merge_deliveries(warehouse.silver, {SALES: delivery}, {}, LOAD_TIME, "first")
+    writes = watch_writes(FACT_SALES)
+    quantities = refresh_gold(warehouse).read(FACT_SALES).groupBy("quantity").count()
+    assert max(write["shuffled"] for write in writes) < SIZE / 4
+    assert dict(quantities.collect()) == {2: SIZE - 500, 4: 500}
