@@ -10,6 +10,7 @@ from starloom.operators.membership import orphans
 from starloom.operators.spreading import spread
 from starloom.plans.incremental.merges import merge_deliveries, start_silver
 from starloom.plans.incremental.star import refresh_gold
+from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import clean
 from starloom.plans.upkeep.freshness import measure_freshness
 from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
@@ -123,3 +124,17 @@ def test_a_large_delivery_does_not_shuffle_the_fact_rows_that_stay(
     quantities = refresh_gold(warehouse).read(FACT_SALES).groupBy("quantity").count()
     assert max(write["shuffled"] for write in writes) < SIZE / 4
     assert dict(quantities.collect()) == {2: SIZE - 500, 4: 500}
+
+
+def test_lines_of_popular_products_and_customers_are_linked_without_a_shuffle(spark, measured):
+    sales = spark.range(30_000).selectExpr(
+        "string(if(id % 10 = 0, id div 10, nullif(id % 7, 0))) AS sls_prd_key",
+        "if(id % 9 = 0, id div 9, nullif(id % 11, 0) - 2) AS sls_cust_id",
+    )
+    products = spark.range(2003).selectExpr("id product_key", "string(id % 2000) product_number")
+    customers = spark.range(2003).selectExpr("id customer_key", "id % 2000 customer_id")
+    linked = link_sales(sales, products, customers)
+    assert traffic(linked)["shuffled"] < 10_000
+    plain = sales.join(products, F.expr("sls_prd_key = product_number"), "left")
+    plain = plain.join(customers, F.expr("sls_cust_id = customer_id"), "left")
+    assert bag(linked) == bag(plain.select(linked.columns))
