@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.filtering import where_computed
+from starloom.operators.membership import known_groups
+from starloom.operators.spreading import spread
 from starloom.plans.quality.silver_checks import implausible_day
 from starloom.sources.scratch import materialize
 
@@ -16,13 +18,14 @@ FIGURES = ["recency_days", "order_count", "sales_amount"]
 
 def buying_figures(sales: DataFrame, customers: DataFrame, today: date) -> DataFrame:
     """Days since the last order, orders and amount of each known customer with a paid line."""
-    paid = where_computed(sales, (F.col("sls_sales") > 0) & ~implausible_day("sls_order_dt", today))
+    lines = spread(sales, "sls_cust_id", "sls_ord_num")
+    paid = where_computed(lines, (F.col("sls_sales") > 0) & ~implausible_day("sls_order_dt", today))
     figures = paid.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
         F.datediff(F.lit(today), F.max("sls_order_dt")).alias("recency_days"),
         F.count_distinct("sls_ord_num").alias("order_count"),
         F.sum("sls_sales").alias("sales_amount"),
     )
-    return figures.join(customers, F.col("customer_id") == F.col("cst_id"), "semi")
+    return known_groups(figures, "customer_id", customers.select("cst_id"))
 
 
 def with_segment(figures: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:

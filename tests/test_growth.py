@@ -1,6 +1,7 @@
 """What is broadcast, shuffled and held in one task once tables are large. All rows are made up."""
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +13,7 @@ from starloom.plans.incremental.merges import merge_deliveries, start_silver
 from starloom.plans.incremental.star import refresh_gold
 from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import clean
+from starloom.plans.models.segments import buying_figures
 from starloom.plans.upkeep.freshness import measure_freshness
 from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
 from starloom.session import BROADCAST_BYTES, TASK_ROWS
@@ -138,3 +140,9 @@ def test_lines_of_popular_products_and_customers_are_linked_without_a_shuffle(sp
     plain = sales.join(products, F.expr("sls_prd_key = product_number"), "left")
     plain = plain.join(customers, F.expr("sls_cust_id = customer_id"), "left")
     assert bag(linked) == bag(plain.select(linked.columns))
+
+
+def test_buying_figures_do_not_broadcast_the_customers(silver):
+    figures = buying_figures(silver[SALES], silver[CUSTOMERS], date(2024, 1, 6))
+    assert traffic(figures)["broadcast"] == 0
+    assert bag(figures) == bag((number, 1, 1, 6) for number in range(1, SIZE))
