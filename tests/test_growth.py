@@ -1,5 +1,6 @@
 """What is broadcast, shuffled and held in one task once tables are large. All rows are made up."""
 
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import enrich
 from starloom.operators.membership import orphans
 from starloom.operators.spreading import spread
 from starloom.plans.incremental.merges import merge_deliveries, start_silver
@@ -146,3 +148,14 @@ def test_buying_figures_do_not_broadcast_the_customers(silver):
     figures = buying_figures(silver[SALES], silver[CUSTOMERS], date(2024, 1, 6))
     assert traffic(figures)["broadcast"] == 0
     assert bag(figures) == bag((number, 1, 1, 6) for number in range(1, SIZE))
+
+
+def test_a_small_wide_table_is_joined_after_the_shuffle_for_a_large_one(spark, measured):
+    rows = spark.range(SIZE).selectExpr("id % 5 AS few", "id AS many")
+    lookups = [
+        (spark.range(size).selectExpr(f"id {key}", *(f"id + {n} {key}_{n}" for n in range(8))), key)
+        for key, size in {"few": 5, "many": SIZE}.items()
+    ]
+    enriched = enrich(rows, *lookups)
+    assert re.findall(r"\w+Join", plan_of(enriched))[0] == "BroadcastHashJoin"
+    assert enriched.where("few_7 = few + 7 AND many_7 = many + 7").count() == SIZE
