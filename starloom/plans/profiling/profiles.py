@@ -21,7 +21,7 @@ from starloom.functions.predicates import (
     out_of_range,
 )
 from starloom.operators.joins import lookup
-from starloom.operators.membership import absence_is_certain, not_in, orphans
+from starloom.operators.membership import absence_is_certain, not_in, orphans, unknown_groups
 from starloom.operators.numbering import number_rows, number_within, sort_evenly
 from starloom.operators.stacking import count_per_label, stack, stack_labelled
 from starloom.operators.statistics import value_counts
@@ -182,7 +182,7 @@ def unmatched_keys(bronze: Tables, today: date) -> DataFrame:
     found = {}
     for name, (table, key, parent_table, parent_key) in FOREIGN_KEYS.items():
         parent = silver[parent_table].select(F.col(parent_key).alias(key)).distinct()
-        missing = value_counts(silver[table], key).join(parent, key, "anti")
+        missing = unknown_groups(value_counts(silver[table], key), key, parent)
         found[name] = missing.select(
             F.col(key).cast("string").alias("key_value"),
             "row_count",

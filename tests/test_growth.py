@@ -16,6 +16,7 @@ from starloom.plans.incremental.star import refresh_gold
 from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import clean
 from starloom.plans.models.segments import buying_figures
+from starloom.plans.profiling.profiles import unmatched_keys
 from starloom.plans.upkeep.freshness import measure_freshness
 from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
 from starloom.session import BROADCAST_BYTES, TASK_ROWS
@@ -159,3 +160,9 @@ def test_a_small_wide_table_is_joined_after_the_shuffle_for_a_large_one(spark, m
     enriched = enrich(rows, *lookups)
     assert re.findall(r"\w+Join", plan_of(enriched))[0] == "BroadcastHashJoin"
     assert enriched.where("few_7 = few + 7 AND many_7 = many + 7").count() == SIZE
+
+
+def test_the_key_profile_does_not_broadcast_large_parents(bronze):
+    unmatched = unmatched_keys(bronze, TODAY)
+    assert traffic(unmatched)["broadcast"] <= 1
+    assert unmatched.collect() == [("profile_sales_customer_ref", "0", 1, True)]
