@@ -181,7 +181,7 @@ def unmatched_keys(bronze: Tables, today: date) -> DataFrame:
     silver = clean(bronze, today)
     found = {}
     for name, (table, key, parent_table, parent_key) in FOREIGN_KEYS.items():
-        parent = silver[parent_table].select(F.col(parent_key).alias(key)).distinct()
+        parent = silver[parent_table].select(F.col(parent_key).alias(key))
         missing = unknown_groups(value_counts(silver[table], key), key, parent)
         found[name] = missing.select(
             F.col(key).cast("string").alias("key_value"),

@@ -166,3 +166,8 @@ def test_the_key_profile_does_not_broadcast_large_parents(bronze):
     unmatched = unmatched_keys(bronze, TODAY)
     assert traffic(unmatched)["broadcast"] <= 1
     assert unmatched.collect() == [("profile_sales_customer_ref", "0", 1, True)]
+
+
+def test_the_key_profile_looks_for_null_parents_without_grouping_their_keys(bronze):
+    subqueries = plan_of(unmatched_keys(bronze, TODAY)).partition("= Subqueries =")[2]
+    assert subqueries and "hashpartitioning(cid" not in subqueries
