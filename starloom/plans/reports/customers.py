@@ -9,6 +9,7 @@ from starloom.functions.aggregates import total
 from starloom.functions.dates import month_number, month_of
 from starloom.functions.predicates import holds
 from starloom.operators.filtering import where_computed
+from starloom.operators.membership import known_groups
 from starloom.operators.numbering import rank_descending
 from starloom.plans.quality.silver_checks import implausible_day
 
@@ -32,12 +33,12 @@ def buying_summary(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def cohort_retention(sales: DataFrame, customers: DataFrame, today: date) -> DataFrame:
     """Per month of first order, how many of its known customers order in each later month."""
-    active = (
+    months = (
         where_computed(sales, ~implausible_day("sls_order_dt", today))
         .select(F.col("sls_cust_id").alias("cst_id"), month_of("sls_order_dt").alias("month"))
         .distinct()
-        .join(customers, "cst_id", "semi")
     )
+    active = known_groups(months, "cst_id", customers.select("cst_id"))
     # One row per customer and month is left, so even a catch-all account is a small group.
     placed = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("cst_id")))
     counted = placed.groupBy(

@@ -17,6 +17,7 @@ from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import clean
 from starloom.plans.models.segments import buying_figures
 from starloom.plans.profiling.profiles import unmatched_keys
+from starloom.plans.reports.customers import cohort_retention
 from starloom.plans.upkeep.freshness import measure_freshness
 from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
 from starloom.session import BROADCAST_BYTES, TASK_ROWS
@@ -171,3 +172,9 @@ def test_the_key_profile_does_not_broadcast_large_parents(bronze):
 def test_the_key_profile_looks_for_null_parents_without_grouping_their_keys(bronze):
     subqueries = plan_of(unmatched_keys(bronze, TODAY)).partition("= Subqueries =")[2]
     assert subqueries and "hashpartitioning(cid" not in subqueries
+
+
+def test_cohorts_do_not_broadcast_the_customers(silver):
+    cohorts = cohort_retention(silver[SALES], silver[CUSTOMERS], TODAY)
+    assert traffic(cohorts)["broadcast"] == 0
+    assert cohorts.collect() == [(date(2024, 1, 1), 0, SIZE - 1, SIZE - 1, 1.0)]
