@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.membership import known_groups
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
 _RECENT_SPANS = (90, 365)
@@ -22,15 +24,14 @@ def repeat_scores(
     """Score each known customer with an order before ``cutoff``, beside what then happened."""
     # With one row per customer and day, even a catch-all account is a small group.
     order_days = sales.select("sls_cust_id", "sls_order_dt").toDF("customer_id", "day").distinct()
+    # A history is far wider than a day, so a customer's days are gathered before any is summed up.
+    order_days = order_days.repartition(shuffle_partitions(sales.sparkSession), "customer_id")
     now = F.lit(cutoff)
-    histories = materialize(
-        order_days.groupBy("customer_id")
-        .agg(
-            _history(F.add_months(now, -months), months).alias("earlier"),
-            _history(now, months).alias("current"),
-        )
-        .join(customers, F.col("customer_id") == F.col("cst_id"), "semi")
+    buyers = order_days.groupBy("customer_id").agg(
+        _history(F.add_months(now, -months), months).alias("earlier"),
+        _history(now, months).alias("current"),
     )
+    histories = materialize(known_groups(buyers, "customer_id", customers.select("cst_id")))
     earlier, current = (
         histories.select("customer_id", f"{moment}.*").where(F.col("order_days") > 0)
         for moment in ("earlier", "current")

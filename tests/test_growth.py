@@ -15,6 +15,7 @@ from starloom.plans.incremental.merges import merge_deliveries, start_silver
 from starloom.plans.incremental.star import refresh_gold
 from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import clean
+from starloom.plans.models.repeat_purchase import repeat_scores
 from starloom.plans.models.segments import buying_figures
 from starloom.plans.profiling.profiles import unmatched_keys
 from starloom.plans.reports.customers import cohort_retention
@@ -178,3 +179,10 @@ def test_cohorts_do_not_broadcast_the_customers(silver):
     cohorts = cohort_retention(silver[SALES], silver[CUSTOMERS], TODAY)
     assert traffic(cohorts)["broadcast"] == 0
     assert cohorts.collect() == [(date(2024, 1, 1), 0, SIZE - 1, SIZE - 1, 1.0)]
+
+
+def test_repeat_scores_do_not_broadcast_the_customers(silver, watch_writes):
+    writes = watch_writes("rows-")
+    scores = repeat_scores(silver[SALES], silver[CUSTOMERS], date(2024, 5, 1))
+    assert max(write["broadcast"] for write in writes) == 0
+    assert scores.count() == SIZE - 1
