@@ -97,7 +97,7 @@ class Release:
                 retracted = self.retracted(table).toDF(KEY, "_retracted_in")
                 is_older = F.coalesce(REVISION, F.lit(0)) < F.col("_retracted_in")
                 keyed = rows.withColumn(KEY, F.expr(stored.keyed_by))
-                rows = lookup(keyed, retracted, [KEY], "anti", is_older).drop(KEY)
+                rows = lookup(keyed, retracted, [KEY], "anti", is_older, few_match=True).drop(KEY)
             self._opened[state] = rows
         return self._opened[state]
 

@@ -22,6 +22,7 @@ from starloom.plans.reports.customers import cohort_retention
 from starloom.plans.upkeep.freshness import measure_freshness
 from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
 from starloom.session import BROADCAST_BYTES, TASK_ROWS
+from starloom.sources.layer import Layer
 from starloom.sources.tables import LOAD_TIME, TODAY, read_bronze
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import write_tables
@@ -186,3 +187,14 @@ def test_repeat_scores_do_not_broadcast_the_customers(silver, watch_writes):
     scores = repeat_scores(silver[SALES], silver[CUSTOMERS], date(2024, 5, 1))
     assert max(write["broadcast"] for write in writes) == 0
     assert scores.count() == SIZE - 1
+
+
+def test_reading_past_many_retractions_shuffles_few_other_rows(spark, measured):
+    layer = Layer(spark)
+    layer.replace("a", spark.range(20_000).withColumn("note", F.lit("old")))
+    with layer.change() as draft:
+        draft.add_key("a", "id", {})
+        draft.upsert("a", spark.range(0, 20_000, 20).withColumn("note", F.lit("new")))
+    rows = layer.read("a")
+    assert traffic(rows)["shuffled"] < 4000
+    assert bag(rows) == bag((n, "old" if n % 20 else "new") for n in range(20_000))
