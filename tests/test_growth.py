@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import enrich
 from starloom.operators.membership import orphans
 from starloom.operators.spreading import spread
+from starloom.plans.incremental.facts import refresh_fact, store_star
 from starloom.plans.incremental.merges import merge_deliveries, start_silver
 from starloom.plans.incremental.star import refresh_gold
 from starloom.plans.layers.gold import link_sales
@@ -198,3 +199,16 @@ def test_reading_past_many_retractions_shuffles_few_other_rows(spark, measured):
     rows = layer.read("a")
     assert traffic(rows)["shuffled"] < 4000
     assert bag(rows) == bag((n, "old" if n % 20 else "new") for n in range(20_000))
+
+
+def test_refreshing_a_month_does_not_shuffle_the_rows_that_stay(
+    spark, measured, silver, watch_writes
+):
+    layer = Layer(spark)
+    store_star(layer, silver)
+    writes = watch_writes(FACT_SALES)
+    lines = silver[SALES].where("sls_cust_id < 800").withColumn("sls_quantity", F.lit(4))
+    assert refresh_fact(layer, lines) == ["202401"]
+    assert max(write["shuffled"] for write in writes) < SIZE / 4
+    quantities = layer.read(FACT_SALES).groupBy("quantity").count()
+    assert dict(quantities.collect()) == {2: SIZE - 800, 4: 800}
