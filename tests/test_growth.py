@@ -19,6 +19,7 @@ from starloom.plans.layers.silver import clean
 from starloom.plans.models.repeat_purchase import repeat_scores
 from starloom.plans.models.segments import buying_figures
 from starloom.plans.profiling.profiles import unmatched_keys
+from starloom.plans.quality.quarantine import accepted_lines, load_with_quarantine
 from starloom.plans.reports.customers import cohort_retention
 from starloom.plans.upkeep.freshness import measure_freshness
 from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
@@ -212,3 +213,10 @@ def test_refreshing_a_month_does_not_shuffle_the_rows_that_stay(
     assert max(write["shuffled"] for write in writes) < SIZE / 4
     quantities = layer.read(FACT_SALES).groupBy("quantity").count()
     assert dict(quantities.collect()) == {2: SIZE - 800, 4: 800}
+
+
+def test_no_task_sorts_a_whole_file_of_lines_by_verdict(spark, bronze, silver):
+    accepted = accepted_lines(load_with_quarantine(Layer(spark), bronze[SALES], silver))
+    files = accepted.select(F.input_file_name().alias("file")).groupBy("file").count()
+    sizes = dict(files.collect()).values()
+    assert max(sizes) < SIZE / 2 and sum(sizes) == SIZE - 1
