@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_together
 from starloom.errors import MissingTable
 from starloom.operators.joins import lookup
-from starloom.schemas import Columns, conform, ddl
+from starloom.schemas import FACT_SALES, SALES, Columns, conform, ddl
 from starloom.sources.filesystem import FileSystem
 from starloom.sources.tables import empty_table
 
@@ -26,6 +26,8 @@ from starloom.sources.tables import empty_table
 KEY, REVISION = "_key", "_revision"
 
 _PARTITION = "part"
+# Sales are the bulk of every release, and releases stay on disk until they are reclaimed.
+_CODECS = dict.fromkeys([SALES, FACT_SALES], "zstd")
 
 
 @dataclass(frozen=True)
@@ -239,9 +241,9 @@ class Draft(Release):
         path = f"{self.root}/{table}/{folder}"
         FileSystem.claim(path)
         if self.tables[table].partitioned_by is None:
-            arranged.write.parquet(path)
+            arranged.write.parquet(path, compression=_CODECS.get(table))
             return [folder]
-        arranged.write.partitionBy(_PARTITION).parquet(path)
+        arranged.write.partitionBy(_PARTITION).parquet(path, compression=_CODECS.get(table))
         return [f"{folder}/{name}" for name in FileSystem(self.spark, path).names_in(path)]
 
     def _enter(self, table: str, folders: list[str], in_place_of: Collection[str] = ()) -> None:

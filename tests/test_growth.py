@@ -220,3 +220,9 @@ def test_no_task_sorts_a_whole_file_of_lines_by_verdict(spark, bronze, silver):
     files = accepted.select(F.input_file_name().alias("file")).groupBy("file").count()
     sizes = dict(files.collect()).values()
     assert max(sizes) < SIZE / 2 and sum(sizes) == SIZE - 1
+
+
+def test_stored_sales_are_tightly_compressed(spark, bronze):
+    stored = Layer(spark).replace(SALES, bronze[SALES])
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+    assert bag(stored) == bag(bronze[SALES])
