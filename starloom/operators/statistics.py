@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import total
+from starloom.operators.spreading import spread
 from starloom.operators.stacking import stack, stack_labelled
 
 
@@ -20,7 +21,7 @@ def describe_rows(rows: DataFrame, *more: Column) -> DataFrame:
     ``more`` are further aggregates, taken over the distinct rows.
     """
     nulls = sum(F.isnull(name).cast("int") for name in rows.columns)
-    return value_counts(rows, *rows.columns).agg(
+    return value_counts(spread(rows, *rows.columns), *rows.columns).agg(
         total("row_count").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         total(nulls * F.col("row_count")).alias("null_cells"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import enrich
 from starloom.operators.membership import orphans
 from starloom.operators.spreading import spread
+from starloom.operators.statistics import describe_rows
 from starloom.plans.incremental.facts import refresh_fact, store_star
 from starloom.plans.incremental.merges import merge_deliveries, start_silver
 from starloom.plans.incremental.star import refresh_gold
@@ -226,3 +227,10 @@ def test_stored_sales_are_tightly_compressed(spark, bronze):
     stored = Layer(spark).replace(SALES, bronze[SALES])
     assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
     assert bag(stored) == bag(bronze[SALES])
+
+
+def test_distinct_rows_are_dealt_out_before_they_are_held_in_memory(bronze):
+    described = describe_rows(bronze[SALES])
+    steps = re.findall(r"\+- (\w+)", plan_of(described))
+    assert steps[-2:] == ["Exchange", "Scan"]
+    assert described.collect() == [(SIZE, SIZE, 0)]
