@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich, lookup
+from starloom.operators.spreading import spread
 from starloom.session import shuffle_partitions
 from starloom.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ class Baskets:
         in_large, in_small = (lookup(lines, large, ["basket"], how) for how in ("semi", "anti"))
         self._large_count = large.count()
         self._in_large = materialize(in_large.distinct()) if self._large_count else lines.limit(0)
-        self._small = materialize(_gather(in_small, "basket").select("items"))
+        self._small = materialize(_gather(spread(in_small, "basket"), "basket").select("items"))
 
     def count(self) -> int:
         """The number of baskets."""
@@ -50,7 +51,7 @@ class Baskets:
         if self._large_count:
             counted = self._count_with_large_baskets(min_shared)
         else:
-            counted = _count(_pairs_inside(self._small))
+            counted = _count(spread(_pairs_inside(self._small), *_PAIR))
         return counted.where(F.col("shared") >= min_shared)
 
     def _count_with_large_baskets(self, min_shared: int) -> DataFrame:
@@ -66,7 +67,7 @@ class Baskets:
         proposing = lookup(lines, skipped, ["basket", "item"], "anti").withColumn("block", block)
         blocks = materialize(_gather(proposing, "basket", "block"))
         inside = _pairs_inside(self._small.union(_spread(blocks).select("items")))
-        proposed = materialize(_count(inside.union(_pairs_across(blocks))))
+        proposed = materialize(_count(spread(inside.union(_pairs_across(blocks)), *_PAIR)))
         found_later = _count(_skipped_meetings(proposed, skipped, lines))
         return proposed.union(found_later).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starloom.operators.baskets import Baskets
 from starloom.operators.joins import enrich
 from starloom.operators.membership import orphans
 from starloom.operators.spreading import spread
@@ -234,3 +235,11 @@ def test_distinct_rows_are_dealt_out_before_they_are_held_in_memory(bronze):
     steps = re.findall(r"\+- (\w+)", plan_of(described))
     assert steps[-2:] == ["Exchange", "Scan"]
     assert described.collect() == [(SIZE, SIZE, 0)]
+
+
+def test_pairs_are_dealt_out_before_they_are_held_in_memory(spark):
+    lines = spark.range(12_000).selectExpr("id div 4 AS basket", "id % 4000 AS item")
+    pairs = Baskets(lines).frequent_pairs(3)
+    steps = re.findall(r"\+- (HashAggregate|Exchange)", plan_of(pairs))
+    assert steps[-1] == "Exchange"
+    assert pairs.groupBy("shared").count().collect() == [(3, 6000)]
