@@ -38,8 +38,9 @@ def describe_tables(tables: Mapping[str, DataFrame], *more: Column) -> DataFrame
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: missing and distinct values, range, commonest value and text length.
 
-    Each table is read once. Cells are counted by value before anything else, so a dominant value
-    crosses the network once per task. Figures that the caller does not select are not computed.
+    Each column is read by tasks of its own, so the tables should be stored ones, and a task holds
+    the values of one column only. Cells are counted by value before anything else, so a dominant
+    value crosses the network once per task. Figures that are not selected are not computed.
     """
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
     spark = next(iter(tables.values())).sparkSession
@@ -83,5 +84,5 @@ def _cells(rows: DataFrame, table: str, columns: list[tuple[str, str, str]]) ->
         text = F.col(name) if kind == "string" else F.lit(None)
         number = {"string": F.lit(None), "date": F.unix_date(name)}.get(kind, F.col(name))
         place = F.lit(columns.index((table, name, kind)))
-        cells += [place, text.cast("string"), number.cast("bigint")]
-    return rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("place", "text", "number"))
+        cells.append(rows.select(place, text.cast("string"), number.cast("bigint")))
+    return stack(column.toDF("place", "text", "number") for column in cells)

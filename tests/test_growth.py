@@ -12,7 +12,7 @@ from starloom.operators.baskets import Baskets
 from starloom.operators.joins import enrich
 from starloom.operators.membership import orphans
 from starloom.operators.spreading import spread
-from starloom.operators.statistics import describe_rows
+from starloom.operators.statistics import describe_columns, describe_rows
 from starloom.plans.incremental.facts import refresh_fact, store_star
 from starloom.plans.incremental.merges import merge_deliveries, start_silver
 from starloom.plans.incremental.star import refresh_gold
@@ -243,3 +243,9 @@ def test_pairs_are_dealt_out_before_they_are_held_in_memory(spark):
     steps = re.findall(r"\+- (HashAggregate|Exchange)", plan_of(pairs))
     assert steps[-1] == "Exchange"
     assert pairs.groupBy("shared").count().collect() == [(3, 6000)]
+
+
+def test_a_task_counts_the_values_of_one_column_only(bronze):
+    described = describe_columns({SALES: bronze[SALES]})
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(described))
+    assert [scan.rpartition(":")[0] for scan in scans] == bronze[SALES].columns
