@@ -15,6 +15,7 @@ from starloom.errors import UnbalancedLoad
 from starloom.functions.aggregates import total
 from starloom.functions.predicates import any_of
 from starloom.operators.joins import enrich, lookup
+from starloom.operators.membership import unknown_groups
 from starloom.operators.stacking import stack
 from starloom.plans.identity.matching import loose_number
 from starloom.plans.incremental.facts import remember_highest_key
@@ -87,8 +88,8 @@ def _identify(ids: DataFrame, bronze: Release, silver: Release, gold: Release) -
     theirs = lookup(records, ids, ["cst_id"], "semi").select(number).where(F.col("number") != "")
     still_used = lookup(silver.read(CUSTOMERS), ids, ["cst_id"], "anti").select(number)
     members = lookup(gold.read(DIM_CUSTOMERS), ids.toDF("customer_id"), ["customer_id"], "semi")
-    numbers, keys = theirs.subtract(still_used), members.select("customer_key")
-    return _Erased(ids, materialize(numbers), materialize(keys))
+    numbers = unknown_groups(theirs.distinct(), "number", still_used)
+    return _Erased(ids, materialize(numbers), materialize(members.select("customer_key")))
 
 
 def _erase_from(draft: Draft, table: str, erased: _Erased) -> bool:

@@ -16,6 +16,7 @@ from starloom.operators.statistics import describe_columns, describe_rows
 from starloom.plans.incremental.facts import refresh_fact, store_star
 from starloom.plans.incremental.merges import merge_deliveries, start_silver
 from starloom.plans.incremental.star import refresh_gold
+from starloom.plans.layers.build import load_extracts
 from starloom.plans.layers.gold import link_sales
 from starloom.plans.layers.silver import clean
 from starloom.plans.models.repeat_purchase import repeat_scores
@@ -23,6 +24,7 @@ from starloom.plans.models.segments import buying_figures
 from starloom.plans.profiling.profiles import unmatched_keys
 from starloom.plans.quality.quarantine import accepted_lines, load_with_quarantine
 from starloom.plans.reports.customers import cohort_retention
+from starloom.plans.upkeep.erasure import erase_customers
 from starloom.plans.upkeep.freshness import measure_freshness
 from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
 from starloom.session import BROADCAST_BYTES, TASK_ROWS
@@ -249,3 +251,12 @@ def test_a_task_counts_the_values_of_one_column_only(bronze):
     described = describe_columns({SALES: bronze[SALES]})
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(described))
     assert [scan.rpartition(":")[0] for scan in scans] == bronze[SALES].columns
+
+
+def test_erasure_does_not_broadcast_the_remaining_customers(spark, bronze, watch_writes):
+    warehouse = Warehouse(spark)
+    load_extracts(warehouse, bronze, LOAD_TIME)
+    writes = watch_writes("rows-")
+    erase_customers(warehouse, spark.range(1, 3))
+    assert max(write["broadcast"] for write in writes) <= 2
+    assert warehouse.silver.read(CUSTOMERS).count() == SIZE - 3
