@@ -44,12 +44,20 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
     spark = next(iter(tables.values())).sparkSession
-    cells = stack(_cells(rows, table, columns) for table, rows in tables.items())
+    cells: dict[str, list[DataFrame]] = {"text": [], "number": []}
+    for place, (table, name, kind) in enumerate(columns):
+        form, value = _cell(name, kind)
+        cells[form].append(tables[table].select(F.lit(place).alias("place"), value.alias(form)))
+    # Texts and numbers are counted apart, since Spark is much slower on keys that hold a null.
+    counted = [value_counts(stack(parts), "place", form) for form, parts in cells.items() if parts]
     # A row that weighs nothing keeps the columns of an empty table in the result.
     listed = spark.range(len(columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("place"), F.lit(0).alias("row_count")
+        F.col("id").cast("int").alias("place"),
+        F.lit(None).cast("string").alias("text"),
+        F.lit(None).cast("bigint").alias("number"),
+        F.lit(0).alias("row_count"),
     )
-    counts = stack([value_counts(cells, "place", "text", "number"), listed])
+    counts = stack([*counted, listed])
 
     table_name, column_name, kind = (F.get(F.lit(list(part)), "place") for part in zip(*columns))
     weight = F.col("row_count")
@@ -77,12 +85,8 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return described.drop("place")
 
 
-def _cells(rows: DataFrame, table: str, columns: list[tuple[str, str, str]]) -> DataFrame:
-    """One row per cell: its column's place in ``columns``, and its value as text or as a number."""
-    cells = []
-    for name, kind in rows.dtypes:
-        text = F.col(name) if kind == "string" else F.lit(None)
-        number = {"string": F.lit(None), "date": F.unix_date(name)}.get(kind, F.col(name))
-        place = F.lit(columns.index((table, name, kind)))
-        cells.append(rows.select(place, text.cast("string"), number.cast("bigint")))
-    return stack(column.toDF("place", "text", "number") for column in cells)
+def _cell(name: str, kind: str) -> tuple[str, Column]:
+    """Whether a column is counted as ``text`` or as a ``number``, and its value in that form."""
+    if kind == "string":
+        return "text", F.col(name)
+    return "number", (F.unix_date(name) if kind == "date" else F.col(name)).cast("bigint")

@@ -1,7 +1,7 @@
 """Bronze: CSV records become typed rows, validated but otherwise exactly as sent.
 
 Records come as a DataFrame of ``file_name``, ``line_no``, ``target_table`` and ``line_text``.
-Those of ``read_records`` may also be long ones that are refused already and lie in several pieces.
+Those of ``read_records`` have their ``reason`` already, and long ones lie in several pieces.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,18 +12,11 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.codegen import out_of_line
-from starloom.functions.csv_fields import (
-    field_value,
-    plain_record_pattern,
-    record_fault,
-    split_fields,
-    without_final_return,
-)
-from starloom.functions.predicates import any_of
+from starloom.functions.csv_fields import field_value, split_fields, without_final_return
 from starloom.operators.filtering import where_computed
 from starloom.operators.joins import lookup
-from starloom.schemas import BRONZE, LINEAGE, MAX_TEXT_LENGTH, Tables
-from starloom.sources.csv_files import declared_kinds, read_records
+from starloom.schemas import BRONZE, LINEAGE, Tables
+from starloom.sources.csv_files import declared_fault, read_records
 from starloom.sources.layer import Layer
 from starloom.sources.release import Draft, Release
 from starloom.sources.scratch import materialize
@@ -145,8 +138,4 @@ def _first_pieces(records: DataFrame) -> DataFrame:
 
 
 def _fault(records: DataFrame, tables: Sequence[str]) -> Column:
-    target, record = F.col("target_table"), F.col("line_text")
-    patterns = {t: plain_record_pattern(BRONZE[t].values(), MAX_TEXT_LENGTH) for t in tables}
-    plain = any_of((target == table) & record.rlike(patterns[table]) for table in tables)
-    fault = F.when(~plain, record_fault(record, declared_kinds(tables), MAX_TEXT_LENGTH))
-    return F.coalesce("reason", fault) if "reason" in records.columns else fault
+    return F.col("reason") if "reason" in records.columns else declared_fault(tables)

@@ -2,17 +2,26 @@
 
 Spark's multi-line CSV mode gives each file to a single task. Here files are split like plain text.
 Whether a line lies inside quotes follows from the number of quotes before it, and a one-row summary
-of each split is enough to carry that across splits. A record of very many lines, such as the rest
-of a file behind an unclosed quote, is never gathered: it stays in numbered pieces.
+of each split is enough to carry that across splits. A line that is a whole record stays where it
+is. A record of very many lines, such as the rest of a file behind an unclosed quote, is never
+gathered: it stays in numbered pieces.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.cleansing import strip_prefix
-from starloom.functions.csv_fields import has_open_quote, record_fault, split_fields
+from starloom.functions.csv_fields import (
+    has_open_quote,
+    plain_record_pattern,
+    record_fault,
+    split_fields,
+)
+from starloom.functions.predicates import any_of
 from starloom.operators.joins import lookup
 from starloom.operators.stacking import stack, stack_labelled
 from starloom.schemas import BRONZE, EXTRACTS, INPUTS, MAX_TEXT_LENGTH
@@ -22,6 +31,7 @@ from starloom.sources.scratch import materialize
 _FILE = ["target_table", "file_name"]
 _SPLIT = [*_FILE, "split_start"]
 _RECORD = [*_FILE, "line_no"]
+_LINE = ["target_table", "position"]
 
 # More lines than any valid record has, even if all its fields are nothing but line breaks.
 _PIECE_LINES = 2 + MAX_TEXT_LENGTH * max(map(len, BRONZE.values()))
@@ -48,21 +58,45 @@ def read_records(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     relative to a given folder, which keeps every row short, and otherwise the whole path.
 
     A record is one row, with ``piece`` 0, unless it has too many lines to be valid. Then its text
-    is that of its pieces with a line feed between them, and each has the record's ``reason``.
+    is that of its pieces with a line feed between them. Every row has the ``reason`` why its record
+    is refused, which is null for valid records and headers.
     """
-    lines = materialize(
-        stack_labelled("target_table", {name: _lines(spark, path) for name, path in paths.items()})
-    )
+    fault = declared_fault()
+
+    def store(table: str) -> DataFrame:
+        return materialize(_lines(spark, table, paths[table], fault))
+
+    # Each table is stored apart, so that loading it opens no other and gives every task a share.
+    stored = run_together(spark, [partial(store, table) for table in paths])
+    lines = stack_labelled("target_table", dict(zip(paths, stored)))
     splits = materialize(_summarize_splits(lines))
 
-    def lines_of(chosen: DataFrame) -> DataFrame:
-        placed = lookup(lines, chosen, _SPLIT, "inner")
+    def numbered(chosen: DataFrame) -> DataFrame:
+        placed = lookup(chosen, splits, _SPLIT, "inner")
         return placed.withColumn("line_no", F.col("position") + F.col("line_shift"))
 
-    # In most splits every line is a record, and those need no shuffle.
-    whole = lines_of(splits.where("plain")).select(*INPUTS[EXTRACTS])
-    pieces = materialize(_join_broken_records(lines_of(splits.where("NOT plain"))))
-    return stack([whole.withColumn("piece", F.lit(0)), _judge_long_records(pieces)])
+    broken = materialize(_broken_lines(numbered(lines.where("toggles")), splits))
+    affected = [row[0] for row in broken.select("target_table").distinct().collect()]
+    is_affected = F.col("target_table").isin(affected)
+    searched = lines.where(is_affected)
+
+    unbroken = lookup(searched, broken.select(*_LINE), _LINE, "anti", few_match=True)
+    whole = numbered(stack([lines.where(~is_affected), unbroken])).select(
+        *INPUTS[EXTRACTS],
+        F.lit(0).alias("piece"),
+        F.when(F.col("line_no") > 1, F.col("reason")).alias("reason"),
+    )
+    parts = numbered(lookup(searched, broken, _LINE, "inner", few_match=True))
+    pieces = _judge_long_records(materialize(_join_broken_records(parts)))
+    return stack([whole, pieces.withColumn("reason", F.coalesce("reason", fault))])
+
+
+def declared_fault(tables: Sequence[str] = tuple(BRONZE)) -> Column:
+    """Why ``line_text`` is no valid record of its ``target_table``, one of ``tables``, or null."""
+    target, record = F.col("target_table"), F.col("line_text")
+    patterns = {t: plain_record_pattern(BRONZE[t].values(), MAX_TEXT_LENGTH) for t in tables}
+    plain = any_of((target == table) & record.rlike(patterns[table]) for table in tables)
+    return F.when(~plain, record_fault(record, declared_kinds(tables), MAX_TEXT_LENGTH))
 
 
 def declared_kinds(tables: Iterable[str] = tuple(BRONZE)) -> Column:
@@ -71,15 +105,18 @@ def declared_kinds(tables: Iterable[str] = tuple(BRONZE)) -> Column:
     return F.coalesce(*(F.when(F.col("target_table") == t, kinds) for t, kinds in listed.items()))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, table: str, path: str, fault: Column) -> DataFrame:
+    """A table's lines, each with the ``reason`` that holds if it turns out to be a whole record."""
     folder = FileSystem(spark, path).qualify(path) + "/"
-    return spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.lit(table).alias("target_table"),
         strip_prefix(F.col("_metadata.file_path"), folder).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
         has_open_quote(F.col("value")).alias("toggles"),
     )
+    return lines.withColumn("reason", fault).drop("target_table")
 
 
 def _summarize_splits(lines: DataFrame) -> DataFrame:
@@ -91,7 +128,9 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
     counted = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
         F.min("position").alias("first_position"),
+        F.max("position").alias("last_position"),
         (F.count_if("toggles") - header_toggles.cast("int")).alias("toggle_count"),
+        F.min(F.when(F.col("toggles"), F.col("position"))).alias("first_toggle"),
         F.max(F.when(F.col("toggles"), F.col("position"))).alias("last_toggle"),
     )
     earlier = (
@@ -106,25 +145,49 @@ def _summarize_splits(lines: DataFrame) -> DataFrame:
     )
     return shifted.select(
         *_SPLIT,
+        "first_position",
+        "last_position",
         "line_shift",
+        "first_toggle",
         "toggles_before",
         F.max(F.col("last_toggle") + F.col("line_shift")).over(earlier).alias("opened_before"),
-        ((F.col("toggle_count") == 0) & (F.col("toggles_before") % 2 == 0)).alias("plain"),
     )
 
 
-def _join_broken_records(lines: DataFrame) -> DataFrame:
-    """Append every line that begins inside quotes to its record, piece by piece."""
-    earlier = (
-        Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+def _broken_lines(toggling: DataFrame, splits: DataFrame) -> DataFrame:
+    """The ``position`` of every line that is no whole record, with its record's ``first_line``.
+
+    Within a split, such lines run from a toggle that opens a quote, or from a beginning inside
+    quotes, to the next toggle or else to the end.
+    """
+    in_order = Window.partitionBy(*_SPLIT).orderBy("position")
+    opened = toggling.where(F.col("line_no") > 1).select(
+        "target_table",
+        (F.col("toggles_before") + F.row_number().over(in_order)).alias("toggles_so_far"),
+        F.col("line_no").alias("first_line"),
+        F.col("position").alias("start"),
+        F.coalesce(F.lead("position").over(in_order), "last_position").alias("stop"),
+    )
+    carried = splits.select(
+        "target_table",
+        F.col("toggles_before").alias("toggles_so_far"),
+        F.col("opened_before").alias("first_line"),
+        F.col("first_position").alias("start"),
+        F.coalesce("first_toggle", "last_position").alias("stop"),
     )
-    toggle_line = F.when(F.col("toggles") & (F.col("line_no") > 1), F.col("line_no"))
-    inside = (F.col("toggles_before") + F.count(toggle_line).over(earlier)) % 2 == 1
-    opened_on = F.coalesce(F.max(toggle_line).over(earlier), "opened_before")
-    placed = lines.withColumn("first_line", F.when(inside, opened_on).otherwise(F.col("line_no")))
+    runs = stack([opened, carried]).where(F.col("toggles_so_far") % 2 == 1)
+    # A run may fill its split, so it is listed in two steps that keep every array short.
+    step = F.lit(_PIECE_LINES)
+    stretches = runs.withColumn("start", F.explode(F.sequence("start", "stop", step)))
+    positions = F.sequence("start", F.least(F.col("start") + step - 1, "stop"))
+    return stretches.select("target_table", F.explode(positions).alias("position"), "first_line")
+
+
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that have the same ``first_line``, piece by piece."""
     piece = F.expr(f"(line_no - first_line) div {_PIECE_LINES}").alias("piece")
     first_line = F.col("first_line").alias("line_no")
-    return placed.groupBy(*_FILE, first_line, piece).agg(_joined_text("line_no"))
+    return lines.groupBy(*_FILE, first_line, piece).agg(_joined_text("line_no"))
 
 
 def _joined_text(order: str) -> Column:

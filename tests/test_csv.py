@@ -85,6 +85,25 @@ def test_records_are_numbered_by_their_first_line(spark, tmp_path):
     }
 
 
+def test_records_are_judged_whole_as_they_are_read(spark, tmp_path, tiny_splits, either_size):
+    (tmp_path / "places.csv").write_text('id,"land\nA,"x\nB,y\n"\nC\nD,"' + "E,z\n" * 90 + '"\nF,"')
+    (tmp_path / "products.csv").write_text("header\n1,k,n,2,M,,\nx,k,n,2,M,,\n")
+    (tmp_path / "categories.csv").write_text("")
+    files = {LOCATIONS: "places.csv", PRODUCTS: "products.csv", CATEGORIES: "categories.csv"}
+    records = read_records(spark, {table: str(tmp_path / name) for table, name in files.items()})
+    expected = [
+        (LOCATIONS, 1, None),
+        (LOCATIONS, 2, None),
+        (LOCATIONS, 5, "field_count"),
+        (LOCATIONS, 6, "too_long"),
+        (LOCATIONS, 97, "open_quote"),
+        (PRODUCTS, 1, None),
+        (PRODUCTS, 2, None),
+        (PRODUCTS, 3, "bad_integer"),
+    ]
+    assert bag(records.select("target_table", "line_no", "reason")) == bag(expected)
+
+
 def test_files_of_the_same_name_stay_apart(spark, tmp_path):
     for branch in ("north", "south"):
         (tmp_path / branch).mkdir()

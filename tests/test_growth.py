@@ -26,8 +26,17 @@ from starloom.plans.quality.quarantine import accepted_lines, load_with_quaranti
 from starloom.plans.reports.customers import cohort_retention
 from starloom.plans.upkeep.erasure import erase_customers
 from starloom.plans.upkeep.freshness import measure_freshness
-from starloom.schemas import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, PRODUCTS, RECEIVED_AT, SALES
+from starloom.schemas import (
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    FACT_SALES,
+    LOCATIONS,
+    PRODUCTS,
+    RECEIVED_AT,
+    SALES,
+)
 from starloom.session import BROADCAST_BYTES, TASK_ROWS
+from starloom.sources.csv_files import read_records
 from starloom.sources.layer import Layer
 from starloom.sources.tables import LOAD_TIME, TODAY, read_bronze
 from starloom.sources.warehouse import Warehouse
@@ -253,6 +262,22 @@ def test_a_task_counts_the_values_of_one_column_only(bronze):
     assert [scan.rpartition(":")[0] for scan in scans] == bronze[SALES].columns
 
 
+def test_values_are_counted_without_a_key_that_is_always_null(bronze):
+    plan = plan_of(describe_columns({SALES: bronze[SALES]}))
+    keys = {re.sub(r"#\w+", "", listed) for listed in re.findall(r"Keys \[\d\]: \[(.*)\]", plan)}
+    assert keys == {"place, text", "place, number", "place"}
+
+
+@pytest.mark.parametrize("every", [SIZE, 10], ids=["one", "too many to broadcast"])
+def test_records_with_line_breaks_do_not_move_their_split(spark, tmp_path, watch_writes, every):
+    sent = [f"K{number},DE" if number % every else f'K{number},"D\nE"' for number in range(SIZE)]
+    (tmp_path / "sent.csv").write_text("\n".join(["cid,cntry", *sent]))
+    writes = watch_writes("rows-")
+    records = read_records(spark, {LOCATIONS: str(tmp_path)})
+    assert max(moved["shuffled"] for moved in [*writes, traffic(records)]) <= 3 * SIZE // every
+    assert [row.line_text for row in records.orderBy("line_no").collect()] == ["cid,cntry", *sent]
+
+
 def test_erasure_does_not_broadcast_the_remaining_customers(spark, bronze, watch_writes):
     warehouse = Warehouse(spark)
     load_extracts(warehouse, bronze, LOAD_TIME)
